@@ -1,22 +1,23 @@
 """The JSON wire format, read strictly with Spark's own parser.
 
 Left alone, ``from_json`` ignores text after the first value and blurs types: it reads the number 7
-as the string "7" and the string "NaN" as a number. Two edits to the text close both gaps:
+as the string "7" and the string "NaN" as a number. That does no harm to a message in its feed's
+usual layout, which one regular expression recognises. For the few others, two edits to the text
+close both gaps:
 
-* every string, key or value, gets a leading mark, so a value read as text still shows its type;
+* every string, key or value, gets a leading mark, so a value that is read as text, a *token*,
+  still shows its type;
 * the message is put in an array before a closing object whose key has no mark. No message can
   forge that key, so finding it second proves that the message was exactly one object.
-
-A value read in this way is called a *token*.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.feeds import MEASURES, SYMBOL_LENGTH, Feed
 from tickloom.functions.clock import JSON_MICROSECONDS
-from tickloom.functions.numbers import finite
 
 _MARK = "~"
 _END = "end"
@@ -24,9 +25,14 @@ _END = "end"
 # A JSON string. The alternatives are spellings of infinity that only Spark's parser accepts;
 # replacing them by an unclosed quote makes the message fail.
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)|\+I|INF'
+_DECIMAL = r"-?+(?:0|[1-9]\d{0,17}+)(?:\.\d++)?+"
 
 # ISO 8601 without a zone, to at most microseconds.
-_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
+
+_TICK = ", ".join(
+    ["symbol STRING, timestamp TIMESTAMP_NTZ", *(f"{n} DOUBLE" for n in MEASURES), "reason STRING"]
+)
 
 
 def utf8_text(payload: Column) -> Column:
@@ -34,51 +40,102 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _single_object(text: Column, object_type: str) -> Column:
-    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":""}}]'))
-    items = F.from_json(wrapped, f"array<{object_type}>", {"allowSingleQuotes": "false"})
+def has_usual_layout(payload: Column, feed: Feed) -> Column:
+    """Whether a payload has just the feed's keys, in order, with plain values of the right types."""
+    values = {"symbol": f'"[A-Z]{{1,{SYMBOL_LENGTH}}}+"', "timestamp": f'"{_TIME}"'}
+    members = [f'"{key}": ?+{values.get(key, _DECIMAL)}' for key in feed.wire_keys]
+    return payload.cast("string").rlike(r"\A\{" + ", ?+".join(members) + r"\}\z")
 
-    def first_of_two(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)[_END].isNotNull(), F.get(parsed, 0))
 
-    # Passing the result through a lambda names it, so the text is parsed once.
-    return F.transform(F.array(items), first_of_two)[0]
+def is_object(payload: Column) -> Column:
+    """Whether a payload is valid UTF-8 that holds exactly one JSON object."""
+    return _tokens(payload, []).isNotNull()
 
 
-def read_tokens(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with the token of each key; null unless the text is exactly one JSON object.
+def read_tick(payload: Column, feed: Feed) -> Column:
+    """A struct of ``symbol``, ``timestamp``, all measures, and the ``reason`` if it is unusable.
 
-    An absent key and a JSON null both give a null token. Of a repeated key the last counts.
+    Another feed's measures and unknown keys are ignored. Of a repeated key the last counts.
     """
-    marked = ", ".join(f"`{_MARK}{key}`: string" for key in keys)
-    plain = ", ".join(f"`{key}`: string" for key in keys)
-    tokens = _single_object(text, f"struct<{marked}, {_END}: string>")
-    return tokens.cast(f"struct<{plain}, {_END}: string>")
+    quick = F.when(has_usual_layout(payload, feed), F.from_json(payload.cast("string"), _TICK))
+    strict = _let(_tokens(payload, feed.wire_keys), lambda found: _judge(payload, found, feed))
+    return _let(quick, lambda tick: F.when(tick["timestamp"].isNotNull(), tick).otherwise(strict))
 
 
-def read_fields(text: Column) -> Column:
+def read_fields(payload: Column, feed: Feed) -> Column:
     """An array with the ``field_name`` and ``json_type`` of each top-level key of a message.
 
-    It is null unless the text is exactly one JSON object. Of a repeated key the last counts.
+    It is null unless the payload is exactly one JSON object. Of a repeated key the last counts.
     """
 
-    def field(key: Column, token: Column) -> Column:
-        return F.struct(as_string(key).alias("field_name"), json_type(token).alias("json_type"))
+    def field(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("field_name"), kind.alias("json_type"))
 
     def last_of_each(entries: Column) -> Column:
-        keys, tokens = entries["key"], entries["value"]
-        return F.transform(
-            F.array_distinct(keys),
-            lambda key: field(key, F.element_at(tokens, F.array_position(keys, key).cast("int"))),
-        )
+        def described(key: Column) -> Column:
+            at = F.array_position(entries["key"], key).cast("int")
+            return field(_as_string(key), _json_type(F.element_at(entries["value"], at)))
 
-    latest_first = F.reverse(F.map_entries(_single_object(text, "map<string, string>")))
-    return F.transform(F.array(latest_first), last_of_each)[0]
+        return F.transform(F.array_distinct(entries["key"]), described)
 
+    usual = [
+        field(F.lit(key), F.lit("number" if key in feed.measures else "string"))
+        for key in feed.wire_keys
+    ]
+    latest_first = F.reverse(F.map_entries(_single_object(payload, "map<string, string>")))
+    known = F.when(has_usual_layout(payload, feed), F.array(*usual))
+    return known.otherwise(_let(latest_first, last_of_each))
 
-def json_type(token: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+
+def parse_time(text: Column) -> Column:
+    """A zoneless ISO 8601 time; null if it is short, zoned or names no real time."""
+    return F.when(text.rlike(rf"\A{_TIME}\z"), text.try_cast("timestamp_ntz"))
+
+
+def write_object(fields: Mapping[str, Column]) -> Column:
+    """One JSON object as UTF-8 bytes, with explicit nulls and times to the microsecond."""
+    record = F.struct(*[value.alias(key) for key, value in fields.items()])
+    return F.to_json(record, {"ignoreNullFields": "false", **JSON_MICROSECONDS}).cast("binary")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _single_object(payload: Column, object_type: str) -> Column:
+    marked = F.regexp_replace(utf8_text(payload), _STRING, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":""}}]'))
+    parsed = F.from_json(wrapped, f"array<{object_type}>", {"allowSingleQuotes": "false"})
+    return _let(parsed, lambda items: F.when(F.get(items, 1)[_END].isNotNull(), F.get(items, 0)))
+
+
+def _tokens(payload: Column, keys: Sequence[str]) -> Column:
+    """A struct with each marked key's token, which is null for an absent key and a JSON null."""
+    fields = [f"`{_MARK}{key}`: string" for key in keys] + [f"{_END}: string"]
+    return _single_object(payload, f"struct<{', '.join(fields)}>")
+
+
+def _judge(payload: Column, tokens: Column, feed: Feed) -> Column:
+    symbol = _as_string(tokens[f"{_MARK}symbol"])
+    time = parse_time(_as_string(tokens[f"{_MARK}timestamp"]))
+    own = {name: tokens[f"{_MARK}{name}"] for name in feed.measures}
+    not_numeric = F.exists(F.array(*own.values()), lambda t: ~_json_type(t).isin("number", "null"))
+    reason = (
+        F.when(F.zeroifnull(F.length(payload)) == 0, "no_payload")
+        .when(utf8_text(payload).isNull(), "bad_utf8")
+        .when(tokens.isNull(), "bad_json")
+        .when(not_numeric, "bad_measure")
+        .when(symbol.isNull() | (F.length(symbol) > SYMBOL_LENGTH), "bad_symbol")
+        .when(time.isNull(), "bad_timestamp")
+    )
+    measures = [own.get(name, F.lit(None)).try_cast("double").alias(name) for name in MEASURES]
+    return F.struct(
+        symbol.alias("symbol"), time.alias("timestamp"), *measures, reason.alias("reason")
+    )
+
+
+def _json_type(token: Column) -> Column:
     return (
         F.when(token.isNull(), "null")
         .when(token.startswith(_MARK), "string")
@@ -89,22 +146,5 @@ def json_type(token: Column) -> Column:
     )
 
 
-def as_string(token: Column) -> Column:
-    """The token's text if it is a JSON string, otherwise null."""
+def _as_string(token: Column) -> Column:
     return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
-
-
-def as_number(token: Column) -> Column:
-    """The token's value if it is a finite JSON number, otherwise null."""
-    return finite(token.try_cast("double"))
-
-
-def parse_time(text: Column) -> Column:
-    """A zoneless ISO 8601 time; null if it is short, zoned or names no real time."""
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
-
-
-def write_object(fields: Mapping[str, Column]) -> Column:
-    """One JSON object as UTF-8 bytes, with explicit nulls and times to the microsecond."""
-    record = F.struct(*[value.alias(key) for key, value in fields.items()])
-    return F.to_json(record, {"ignoreNullFields": "false", **JSON_MICROSECONDS}).cast("binary")

@@ -16,20 +16,17 @@ from tickloom.operators.skew import join_lookup
 
 
 def moving_average(
-    ticks: DataFrame,
+    ticks: DataFrame | Series,
     value: str,
     output: str,
     *,
     rows: int = AVERAGE_ROWS,
     min_values: int = 1,
-    keys: Sequence[str] = ("symbol",),
-    order: Sequence[str] = TICK_ORDER,
-    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the mean of ``value`` over each tick and those just before it, ``rows`` in all.
 
     A null takes a place in the frame but is not averaged; fewer than ``min_values`` numbers give
-    null. The frame restarts with each key, so adding the batch to ``keys`` confines it to a batch.
+    null. A plain frame is averaged per symbol over all of its history.
     """
 
     def mean(window: WindowSpec) -> dict[str, Column]:
@@ -39,7 +36,13 @@ def moving_average(
             average = F.when(F.count(value).over(frame) >= min_values, average)
         return {output: average}
 
-    return Series.of(ticks, keys, order, like=like).rolling(mean, before=rows - 1).rows
+    series = ticks if isinstance(ticks, Series) else Series.of(ticks)
+    return series.rolling(mean, before=rows - 1).rows
+
+
+def per_batch(ticks: DataFrame, like: DataFrame | None = None) -> Series:
+    """Ticks as series that restart with every batch."""
+    return Series.of(ticks, ["batch_id", "symbol"], like=like)
 
 
 def time_window_average(ticks: DataFrame, value: str, window_seconds: int) -> DataFrame:
@@ -110,7 +113,7 @@ def exponential_average(ticks: DataFrame, value: str, output: str, span: int) ->
 def batch_drift(prices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per symbol, how far averages that restart with each batch stray from continuous ones."""
     continuous = moving_average(prices, "price", "continuous")
-    both = moving_average(continuous, "price", "batched", keys=["symbol", "batch_id"], like=prices)
+    both = moving_average(per_batch(continuous, like=prices), "price", "batched")
     distance = F.abs(F.col("continuous") - F.col("batched"))
     drift = F.when(distance < tolerance, 0.0).otherwise(distance)
     return (

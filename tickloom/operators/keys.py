@@ -10,6 +10,8 @@ from tickloom.operators.skew import join_lookup
 
 CANDIDATE_ORDER = ("batch_id", "price_seq", "volume_seq")
 
+_FIRST_VERSION = {"first_batch_id": "batch_id", "first_seq": "seq", "first_price": "price"}
+
 
 def first_of(columns: Sequence[str], order: Sequence[str], among: Column | None = None) -> Column:
     """An aggregate: the ``columns``, as a struct, of the first row by a unique ``order``."""
@@ -75,17 +77,15 @@ def refused_candidates(candidates: DataFrame, holders: DataFrame) -> DataFrame:
 
 def combine_versions() -> list[Column]:
     """Aggregates that merge summaries of a key's versions, in any order and any grouping."""
-    last, first = F.struct("batch_id", "seq"), F.struct("first_batch_id", "first_seq")
+    last_fields = ("batch_id", "seq", *PRICES.measures)
+    last, first = F.max(F.struct(*last_fields)), F.min(F.struct(*_FIRST_VERSION))
     return [
-        *[F.max_by(name, last).alias(name) for name in ("seq", "batch_id", *PRICES.measures)],
+        *[last[name].alias(name) for name in last_fields],
+        *[first[name].alias(name) for name in _FIRST_VERSION],
         F.sum("version_count").alias("version_count"),
-        *[F.min_by(name, first).alias(name) for name in _FIRST_VERSION],
     ]
 
 
-_FIRST_VERSION = {"first_price": "price", "first_batch_id": "batch_id", "first_seq": "seq"}
-
-
 def latest_versions(prices: DataFrame) -> DataFrame:
     """Per key, its last version by batch and seq, the number of versions and the first of them."""
     alone = {name: F.col(source) for name, source in _FIRST_VERSION.items()}

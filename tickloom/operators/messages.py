@@ -1,12 +1,13 @@
 """Between broker messages and typed ticks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import FEEDS, MEASURES, MESSAGE_KEY, SYMBOL_LENGTH, Feed
+from tickloom.feeds import FEEDS, MEASURES, MESSAGE_KEY, Feed
 from tickloom.functions import wire
+from tickloom.functions.numbers import finite
 
 _OFFSET_BITS = 44
 
@@ -18,7 +19,9 @@ def of_feeds(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def is_decodable() -> Column:
     """Whether the payload is valid UTF-8 that holds exactly one JSON object."""
-    return wire.read_tokens(wire.utf8_text(F.col("payload")), ["symbol"]).isNotNull()
+    payload = F.col("payload")
+    usual = _per_topic(FEEDS, lambda feed: wire.has_usual_layout(payload, feed))
+    return F.when(usual, True).otherwise(wire.is_object(payload))
 
 
 def classify(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -28,43 +31,20 @@ def classify(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     ``reason``. Any other gets the first fault as its ``reason`` and keeps its ``payload``.
     """
     payload = F.col("payload")
-    tokens = wire.read_tokens(wire.utf8_text(payload), ["symbol", "timestamp", *MEASURES])
+    tick = _per_topic(feeds, lambda feed: wire.read_tick(payload, feed))
     # Filters are not pushed through a generator, so none of them repeats the parse.
-    parsed = of_feeds(messages, feeds).withColumn("tokens", F.explode(F.array(tokens)))
-
-    owner = {name: F.col("topic") == feed.topic for feed in FEEDS for name in feed.measures}
-    own = {name: F.when(owner[name], F.col(f"tokens.{name}")) for name in MEASURES}
-    numeric = [wire.json_type(token).isin("number", "null") for token in own.values()]
-    feed_name = F.coalesce(*[F.when(F.col("topic") == feed.topic, feed.name) for feed in feeds])
-    fields = F.struct(
-        feed_name.alias("feed"),
-        wire.as_string(F.col("tokens.symbol")).alias("symbol"),
-        wire.parse_time(wire.as_string(F.col("tokens.timestamp"))).alias("event_time"),
-        F.col("tokens").isNotNull().alias("is_object"),
-        F.least(*numeric).alias("is_numeric"),
-    )
-    typed = parsed.select("*", F.inline(F.array(fields)))
-
-    unreadable = (
-        F.when(F.coalesce(F.length(payload), F.lit(0)) == 0, "no_payload")
-        .when(wire.utf8_text(payload).isNull(), "bad_utf8")
-        .otherwise("bad_json")
+    parsed = of_feeds(messages, feeds).select(
+        *MESSAGE_KEY, "received_at", "payload", F.inline(F.array(tick))
     )
-    reason = (
-        F.when(~F.col("is_object"), unreadable)
-        .when(~F.col("is_numeric"), "bad_measure")
-        .when(F.col("symbol").isNull() | (F.length("symbol") > SYMBOL_LENGTH), "bad_symbol")
-        .when(F.col("event_time").isNull(), "bad_timestamp")
-    )
-    return typed.select(
+    return parsed.select(
         *MESSAGE_KEY,
         "received_at",
-        "feed",
+        _per_topic(feeds, lambda feed: F.lit(feed.name)).alias("feed"),
         "symbol",
-        "event_time",
-        *[wire.as_number(token).alias(name) for name, token in own.items()],
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), payload).alias("payload"),
+        F.col("timestamp").alias("event_time"),
+        *[finite(name).alias(name) for name in MEASURES],
+        "reason",
+        F.when(F.col("reason").isNotNull(), payload).alias("payload"),
     )
 
 
@@ -106,10 +86,8 @@ def message_id() -> Column:
 
 def schema_drift(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """How often and since when each topic has carried each key with each JSON type."""
-    fields = wire.read_fields(wire.utf8_text(F.col("payload")))
-    declared = [
-        (F.col("topic") == feed.topic) & F.col("field_name").isin(*feed.wire_keys) for feed in feeds
-    ]
+    fields = _per_topic(feeds, lambda feed: wire.read_fields(F.col("payload"), feed))
+    declared = _per_topic(feeds, lambda feed: F.col("field_name").isin(*feed.wire_keys))
     return (
         of_feeds(messages, feeds)
         # The outer form keeps the optimiser from adding a filter that parses a second time.
@@ -117,9 +95,14 @@ def schema_drift(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFram
         .where(F.col("field_name").isNotNull())
         .groupBy("topic", "field_name", "json_type")
         .agg(
-            F.greatest(F.lit(False), *declared).alias("is_declared"),
+            declared.alias("is_declared"),
             F.count("*").alias("message_count"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
     )
+
+
+def _per_topic(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
+    """The value for the feed in whose topic a message is; null in any other topic."""
+    return F.coalesce(*[F.when(F.col("topic") == feed.topic, value(feed)) for feed in feeds])

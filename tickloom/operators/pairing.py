@@ -34,18 +34,16 @@ def stack_feeds(prices: DataFrame, volumes: DataFrame) -> DataFrame:
 
 
 def average_feeds(
-    ticks: DataFrame,
-    scope: Sequence[str] = (),
-    arrival: Sequence[str] = ("seq",),
-    like: DataFrame | None = None,
+    ticks: DataFrame, scope: Sequence[str] = (), arrival: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Add each feed's moving average to stacked ticks, restarting with each value of ``scope``.
 
-    Ticks with the same time follow each other by ``arrival``.
+    Ticks with the same time follow each other by ``arrival``. A symbol's prices and volumes end
+    up in the same task, so pairing them afterwards needs no second shuffle unless a key is hot.
     """
     measured = ticks.withColumn("_value", F.coalesce(*[feed.measure for feed in FEEDS]))
-    keys, order = ["feed", *scope, "symbol"], ["event_time", *arrival]
-    averaged = moving_average(measured, "_value", "_average", keys=keys, order=order, like=like)
+    series = Series.of(measured, [*scope, "symbol", "feed"], ["event_time", *arrival])
+    averaged = moving_average(series.placed_by([*scope, "symbol"]), "_value", "_average")
     own = {feed.average: F.when(in_feed(feed), F.col("_average")) for feed in FEEDS}
     return averaged.withColumns(own).drop("_value", "_average")
 

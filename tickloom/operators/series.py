@@ -96,7 +96,7 @@ class Series:
     hot: HotKeys
     slices: int
     backwards: bool = False
-    tasks: int | None = None
+    place: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @classmethod
     def of(
@@ -114,8 +114,10 @@ class Series:
         """
         sampled = rows if like is None else like
         hot = find_hot_keys(sampled, keys)
-        number, slices = _cut(sampled, hot, order) if hot else (F.lit(None).cast("int"), 0)
-        return cls(rows.withColumn(SLICE, number), tuple(order), hot, slices)
+        if not hot:
+            return cls(rows.withColumn(SLICE, F.lit(None).cast("int")), tuple(order), hot, 0)
+        points = _cut_points(sampled, hot, order)
+        return cls(_number_slices(rows, hot, order, points), tuple(order), hot, len(points))
 
     @property
     def rows(self) -> DataFrame:
@@ -139,24 +141,30 @@ class Series:
 
     def slice_per_task(self) -> "Series":
         """Give each slice of a series without keys a task of its own, in the series' order."""
-        placed = self.sliced.withColumn(SLICE, F.zeroifnull(F.col(SLICE) - 1))
-        return replace(self, sliced=placed, tasks=max(1, self.slices))
+        if not self.hot:
+            return self
+        return replace(self, place=lambda rows: rows.repartitionById(self.slices + 1, SLICE))
+
+    def placed_by(self, keys: Sequence[str]) -> "Series":
+        """Shuffle by only some of the keys, so that a later grouping by them finds its rows."""
+        columns = [*keys, SLICE] if self.hot else keys
+        return replace(self, place=lambda rows: rows.repartition(*columns))
 
     def rolling(
         self,
-        columns: Callable[[WindowSpec], Mapping[str, Column]],
+        columns: Callable[[WindowSpec], dict[str, Column]],
         *,
         before: int = 0,
         after: int = 0,
     ) -> "Series":
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
         if not self.hot:
-            return self.with_columns(**columns(self.window))
+            return replace(self, sliced=self.place(self.sliced).withColumns(columns(self.window)))
         padded = self.sliced.withColumn("_lent", F.lit(False))
         for direction, count in ((self, before), (self.reversed(), after)):
             if count:
                 padded = padded.unionByName(direction._lend(count).withColumn("_lent", F.lit(True)))
-        computed = padded.withColumns(dict(columns(self.window)))
+        computed = self.place(padded).withColumns(columns(self.window))
         return replace(self, sliced=computed.where(~F.col("_lent")).drop("_lent"))
 
     def lagged(self, **columns: str) -> "Series":
@@ -174,8 +182,7 @@ class Series:
             )
             for name, each in aggregates.items()
         }
-        placed = self.sliced.repartitionById(self.tasks, SLICE) if self.tasks else self.sliced
-        rows = placed.withColumns(local)
+        rows = self.place(self.sliced).withColumns(local)
         if self.hot:
             resumed = {
                 name: each.resume(F.col("_earlier")[name], F.col(name))
@@ -191,7 +198,7 @@ class Series:
         position = F.struct(*self.order)
         totals = (
             self.sliced.where(self.hot.is_hot)
-            .groupBy(*self.hot.keys, SLICE)
+            .groupBy(SLICE, *self.hot.keys)
             .agg(*[each.of_group(position).alias(name) for name, each in aggregates.items()])
         )
         earlier = self._along_key([SLICE]).rowsBetween(Window.unboundedPreceding, -1)
@@ -228,26 +235,38 @@ class Series:
         return [F.desc(name) if self.backwards else F.asc(name) for name in columns]
 
 
-def _cut(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> tuple[Column, int]:
-    """A row's slice number, and how many slices there are.
+def _position(hot: HotKeys, order: Sequence[str]) -> Column:
+    return F.struct(hot.key_hash.alias("_key"), *order)
 
-    The number is the count of cut points at or before the row, found by binary search. The cut
-    points are literals, so a row lands in the same slice whenever a task is run again.
-    """
-    position = F.struct(hot.key_hash.alias("_key"), *order)
+
+def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> list[str]:
+    """The positions at which slices start, in order and as JSON."""
     fraction = min(1.0, _SAMPLES_PER_CUT / hot.slice_rows)
-    sample = rows.sample(fraction, seed=0).where(hot.is_hot).select(position.alias("position"))
-    rank = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
-    spacing = round(hot.slice_rows * fraction)
-    picked = sample.withColumn("rank", rank).where(F.col("rank") % spacing == 0)
-    points = [row[0] for row in picked.select(F.to_json("position", JSON_MICROSECONDS)).collect()]
-    # A point with a null order sorts first in its key and keeps slices from spanning two keys.
-    points += [json.dumps({"_key": key}) for key in hot.hashes]
-    point_type = ArrayType(sample.schema["position"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), point_type))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    steps = [1 << bit for bit in reversed(range(len(points).bit_length()))]
-    return F.when(hot.is_hot, F.aggregate(F.lit(steps), F.lit(0), advance)), len(points)
+    sample = rows.sample(fraction, seed=0).where(hot.is_hot)
+    rank = F.row_number().over(Window.partitionBy(hot.key_hash).orderBy(*order))
+    text = F.to_json(_position(hot, order), JSON_MICROSECONDS)
+    ranked = sample.select(hot.key_hash, rank.alias("rank"), text)
+    inner = ranked.where(F.col("rank") % round(hot.slice_rows * fraction) == 0).collect()
+    # A position with a null order comes first in its key and keeps a slice from spanning two keys.
+    starts = [(key, 0, json.dumps({"_key": key})) for key in hot.hashes]
+    return [point for _, _, point in sorted(starts + inner)]
+
+
+def _number_slices(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], points: Sequence[str]
+) -> DataFrame:
+    """Give each row of a hot key the count of cut points at or before it.
+
+    This is a binary search with one projection per level, so that it compiles to plain comparisons.
+    The points are literals, so a row lands in the same slice whenever a task is run again.
+    """
+    located = rows.withColumns(
+        {"_position": F.when(hot.is_hot, _position(hot, order)), SLICE: F.when(hot.is_hot, 0)}
+    )
+    level_type = ArrayType(located.schema["_position"].dataType)
+    for level in reversed(range(len(points).bit_length())):
+        pivots = f"[{','.join(points[2**level - 1 :: 2 ** (level + 1)])}]"
+        passed = F.get(F.from_json(F.lit(pivots), level_type), SLICE) <= F.col("_position")
+        located = located.withColumn(SLICE, 2 * F.col(SLICE) + F.when(passed, 1).otherwise(0))
+    # The generator stops the optimiser from expanding the levels into one exponential expression.
+    return located.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_position")

@@ -30,16 +30,16 @@ def direction_runs(prices: DataFrame) -> DataFrame:
         Series.of(prices)
         .lagged(_previous="price")
         .with_columns(_move=F.when(price > previous, 1).when(price < previous, -1))
-        .running(_earlier_move=running_last(move).before_row(), _position=running_count())
+        .running(_earlier_move=running_last(move).before_row(), _number=running_count())
         .running(
             run_no=running_sum(flip.cast("int")),
-            _run_start=running_max(F.when(flip, F.col("_position")).otherwise(1)),
+            _run_start=running_max(F.when(flip, F.col("_number")).otherwise(1)),
         )
         .with_columns(
             trend_direction=F.coalesce(move, earlier_direction),
-            trend_duration=F.col("_position") - F.col("_run_start"),
+            trend_duration=F.col("_number") - F.col("_run_start"),
         )
-        .rows.drop("_previous", "_move", "_earlier_move", "_position", "_run_start")
+        .rows.drop("_previous", "_move", "_earlier_move", "_number", "_run_start")
     )
 
 

@@ -23,7 +23,7 @@ def volume_moving_avg(spark: SparkSession, data_dir: str, rows: int = AVERAGE_RO
 def batch_scoped_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving average of price that a consumer gets when it starts afresh with each batch."""
     ticks = cleaned(read_measure(spark, data_dir, PRICES, "batch_id"))
-    return averages.moving_average(ticks, "price", PRICES.average, keys=["batch_id", "symbol"])
+    return averages.moving_average(averages.per_batch(ticks), "price", PRICES.average)
 
 
 def time_window_moving_avg(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ from tickloom.feeds import PRICES, TICK_KEY, VOLUMES
 from tickloom.functions.clock import Grain
 from tickloom.functions.numbers import finite
 from tickloom.loads import ticks as loads
-from tickloom.operators.averages import moving_average
+from tickloom.operators.averages import moving_average, per_batch
 from tickloom.operators.validation import cleaned
 from tickloom.session import output_folder
 from tickloom.sources.dataset import read_table, snapshot_name
@@ -78,7 +78,7 @@ def late_tick_restatement(
     prices = read_table(spark, data_dir, "price_ticks")
     table = Warehouse(spark, output).table(PRICES.table)
     pending = cleaned(loads.unstored(table, prices))
-    as_loaded = moving_average(pending, "price", PRICES.average, keys=["batch_id", "symbol"])
+    as_loaded = moving_average(per_batch(pending), "price", PRICES.average)
     loads.append_records(table, as_loaded, snapshot_name(prices))
     loads.restate_averages(table)
     restated = table.read().where(F.col("settled_batch_id").isNotNull())

@@ -2,15 +2,19 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.filesystem import Folder
 
 SETTING_PREFIX = "spark.tickloom."
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Jobs give the same results in any other session."""
@@ -60,10 +64,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the optimiser the
     rows' true size. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    table = shared_folder(spark).session_child("tickloom-step") / "rows"
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return _store(rows, shared_folder(rows.sparkSession).session_child("tickloom-step"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A ``materialize`` for jobs that run for long: its tables last only for the block."""
+    with shared_folder(spark).staging_child() as folder:
+        yield lambda rows: _store(rows, folder)
 
 
 @contextmanager
@@ -74,3 +82,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark actions side by side, wait for all, and raise the first error."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for result in results:
+        result.result()
+
+
+def _store(rows: DataFrame, parent: Folder) -> DataFrame:
+    path = parent.fresh_child("rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

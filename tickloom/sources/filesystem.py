@@ -1,8 +1,9 @@
 """Folders on whichever file system the cluster is configured for."""
 
+import copy
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,14 +12,19 @@ class Folder:
     """A path that is resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        given = self._hadoop("fs.Path")(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
-        self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
+    @property
+    def path(self) -> str:
+        return self._path.toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -28,8 +34,28 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
-        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
+        matches = self._files.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joining in the JVM takes one call, however many paths there are.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(matches)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\r\n")
+        start = len(self.path) + 1
+        return sorted(path[start:] for path in joined.split("\r\n"))
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file in this folder, if there is one."""
+        if not (self / name).exists():
+            return None
+        with closing(self._files.open((self / name)._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file in this folder; it appears whole or not at all."""
+        draft = self.fresh_child("_draft")
+        with closing(self._files.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        draft.rename(self / name)
 
     def rename(self, target: "Folder") -> None:
         """Give the folder a name that is not taken yet."""
@@ -55,3 +81,6 @@ class Folder:
             yield child
         finally:
             self._files.delete(child._path, True)
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")

@@ -13,10 +13,11 @@ what it changes, however large the table is, and ``compact`` folds the changes i
 A table expects one writer at a time and a file system that renames a folder in one step.
 """
 
+import json
 import logging
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import NamedTuple
 
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickloom.functions.clock import Grain, moment, utc_now
-from tickloom.session import cached
+from tickloom.session import staging
 from tickloom.sources.filesystem import Folder
 from tickloom.sources.retries import with_retries
 
 LOAD_ID, CHANGE, PART_KEY = "load_id", "change_type", "part_key"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
+DEFINITION_FILE = "_definition.json"
 FILE_ROWS = 8_000_000
 
 _APPEND, _MERGE, _REPLACE = "append", "merge", "replace"
@@ -50,6 +52,20 @@ class TableSpec:
     grain: Grain | None = None
     time_column: str = "event_time"
 
+    def to_json(self) -> str:
+        tidy = {"columns": " ".join(self.columns.split()), "grain": self.grain and self.grain.value}
+        return json.dumps(asdict(self) | tidy)
+
+    @classmethod
+    def stored_in(cls, folder: Folder) -> "TableSpec | None":
+        """The definition with which the table in a folder was created, if there is one."""
+        text = folder.read_text(DEFINITION_FILE)
+        if text is None:
+            return None
+        fields = json.loads(text)
+        grain = fields["grain"] and Grain(fields["grain"])
+        return cls(**fields | {"key": tuple(fields["key"]), "grain": grain})
+
 
 class Load(NamedTuple):
     """One finished write. Ids sort in the order in which the loads were made."""
@@ -66,11 +82,11 @@ class Load(NamedTuple):
 class Table:
     """A stored table. Opening it creates it if it is absent and otherwise leaves it as it is."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, location: str, database: str):
+    def __init__(self, spark: SparkSession, spec: TableSpec, folder: Folder, database: str):
         self.spark = spark
         self.spec = spec
         self.name = f"{database}.{spec.name}"
-        self._folder = Folder(spark, location)
+        self._folder = folder
         self._files = f"{self.name}_loads"
         self._schema = StructType.fromDDL(spec.columns)
         self._periods = [PART_KEY] if spec.grain else []
@@ -175,7 +191,8 @@ class Table:
         """Append the rows, one per key, whose key is not stored yet."""
         if self.has_load(load) or not self.loads():
             return self.append(rows, load)
-        with cached(rows):
+        with staging(self.spark) as stage:
+            rows = stage(rows)
             new = rows.join(self.read_around(rows), list(self.spec.key), "left_anti")
             return self.append(new, load)
 
@@ -194,7 +211,8 @@ class Table:
         if self.has_load(load) or not self.loads():
             return self.append(summaries, load)
         key = list(self.spec.key)
-        with cached(summaries):
+        with staging(self.spark) as stage:
+            summaries = stage(summaries)
             stored = self.read_around(summaries).join(summaries, key, "left_semi")
             old = stored.select(*summaries.columns, F.lit(True).alias("is_stored"))
             both = old.unionByName(summaries.withColumn("is_stored", F.lit(False)))
@@ -219,13 +237,17 @@ class Table:
         return [self._load_folder(load).path for load in self.loads() if load.id < first]
 
     def _open(self) -> None:
+        stored = TableSpec.stored_in(self._folder)
+        if stored is None:
+            self._folder.write_text(DEFINITION_FILE, self.spec.to_json())
+        elif stored.to_json() != self.spec.to_json():
+            raise ValueError(f"{self._folder.path} holds a different table: {stored}")
         if self.spark.catalog.tableExists(self.name):
             self._check_location()
             # A writer may have stopped between finishing its folder and telling the catalog.
             for load in self.loads()[-1:]:
                 self._register(load, self._partition_folders(self._load_folder(load)))
             return
-        self._folder.create()
         partitioning = ", ".join(f"{name} STRING" for name in (LOAD_ID, *self._partitioning))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._files} ({self.spec.columns}) USING parquet"
@@ -278,22 +300,22 @@ class Table:
         number = loads[-1].number + 1 if loads else 1
 
         def attempt() -> tuple[Load, list[str]]:
-            with self._folder.staging_child() as staging:
-                writer.parquet(staging.path)
-                return self._publish(staging, number, name, replacing)
+            with self._folder.staging_child() as written:
+                writer.parquet(written.path)
+                return self._publish(written, number, name, replacing)
 
         self._register(*with_retries(attempt, f"load {name} into {self.name}"))
         _log.info("%s took load %s", self.name, name)
         return True
 
     def _publish(
-        self, staging: Folder, number: int, name: str, replacing: bool
+        self, written: Folder, number: int, name: str, replacing: bool
     ) -> tuple[Load, list[str]]:
         """Turn written files into a load, and return it with its partition folders."""
-        folders = self._partition_folders(staging)
+        folders = self._partition_folders(written)
         inserts_only = all(path.startswith(f"{CHANGE}={INSERT}") for path in folders)
         load = Load(number, _REPLACE if replacing else _APPEND if inserts_only else _MERGE, name)
-        staging.rename(self._load_folder(load))
+        written.rename(self._load_folder(load))
         return load, folders
 
     def _conform(self, changes: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ class Warehouse:
         self, spark: SparkSession, location: str | None = None, database: str | None = None
     ):
         self.spark = spark
-        self.location = Folder(spark, output_folder(spark, location)).path
+        self._folder = Folder(spark, output_folder(spark, location))
+        self.location = self._folder.path
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"tickloom_{digest[:16]}"
         spark.sql(
@@ -87,14 +88,21 @@ class Warehouse:
         )
 
     def table(self, name: str, grain: Grain | None = None) -> Table:
-        """One of the standard tables, created if absent; ``grain`` overrides its partitioning."""
+        """One of the standard tables. If it is absent, it is created, partitioned by ``grain``."""
         if name not in TABLES:
             raise ValueError(f"Unknown table {name!r}; choose from {', '.join(TABLES)}")
-        return self.open(replace(TABLES[name], grain=grain) if grain else TABLES[name])
+        if grain:
+            return self.open(replace(TABLES[name], grain=grain))
+        return self.open(TableSpec.stored_in(self._folder / name) or TABLES[name])
 
     def open(self, spec: TableSpec) -> Table:
         """The table with this definition, created if absent."""
-        return Table(self.spark, spec, f"{self.location}/{spec.name}", self.database)
+        return Table(self.spark, spec, self._folder / spec.name, self.database)
+
+    def tables(self) -> list[Table]:
+        """All tables in the folder, whichever application stored them."""
+        names = [path.partition("/")[0] for path in self._folder.find(f"*/{DEFINITION_FILE}")]
+        return [self.open(TableSpec.stored_in(self._folder / name)) for name in names]
 
     def progress(self, job: str) -> str:
         """The folder in which a streaming job records how far it has read."""

@@ -1,14 +1,21 @@
-"""Matching live prices and volumes across runs. Each feed must arrive in ``received_at`` order."""
+"""Matching live prices and volumes across runs. Each feed must arrive in ``received_at`` order.
+
+Each feed has a watermark, its latest time of arrival, and a tick waits until the other feed's
+watermark has passed its deadline. An old event time therefore drops nothing, and either feed may
+run ahead. The waiting ticks are in a table and not in the state of a stream-stream join, which
+would take in a whole backlog row by row, keep all copies of a tick in one task, and never release
+the ticks that still wait when the feeds end.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS, PRICES, RUN_SECONDS, TICK_KEY, VOLUMES, Feed
-from tickloom.functions.clock import EPOCH, HOUR_SECONDS, moment, seconds, seconds_between
+from tickloom.functions.clock import HOUR_SECONDS, moment, seconds
 from tickloom.operators.pairing import in_feed, join_feeds, stack_feeds
 from tickloom.operators.series import Series, running_max, running_min
 from tickloom.operators.validation import accepted, cleaned
-from tickloom.session import cached
+from tickloom.session import cached, staging
 from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.job import StreamJob
@@ -25,17 +32,34 @@ LIVE_PAIRS = TableSpec(
     event_time TIMESTAMP_NTZ NOT NULL, price DOUBLE, volume DOUBLE, price_volume_ratio DOUBLE
     """,
 )
+JOINABLE = TableSpec("live_pairs_waiting", f"{_ARRIVAL}, price DOUBLE, volume DOUBLE")
 UNPAIRED = TableSpec("unpaired_alerts", _ARRIVAL)
-WAITING = TableSpec("waiting_ticks", f"{_ARRIVAL}, settled BOOLEAN NOT NULL")
-FEED_CLOCKS = TableSpec("feed_clocks", "feed STRING NOT NULL, received_at TIMESTAMP_NTZ NOT NULL")
+UNDECIDED = TableSpec("unpaired_alerts_waiting", f"{_ARRIVAL}, settled BOOLEAN NOT NULL")
 
 
-class CrossRunJoin(StreamJob):
-    """Pair prices and volumes that arrive up to ``wait_seconds`` apart.
+class Watermarks:
+    """The latest time of arrival in each feed, kept across restarts."""
 
-    The watermark follows the time of arrival, so a tick is never dropped for an old event time,
-    and it leaves the state once the other feed has moved past its waiting time.
-    """
+    def __init__(self, warehouse: Warehouse, owner: TableSpec):
+        columns = "feed STRING NOT NULL, received_at TIMESTAMP_NTZ NOT NULL"
+        self.table = warehouse.open(TableSpec(f"{owner.name}_watermarks", columns))
+
+    def advance(self, ticks: DataFrame, load: str) -> None:
+        times = ticks.unionByName(self.table.read(before=load), allowMissingColumns=True)
+        latest = times.groupBy("feed").agg(F.max("received_at").alias("received_at"))
+        self.table.replace(latest, load)
+
+    def overdue(self, wait_seconds: int) -> Column:
+        """Whether the other feed has moved past the last moment at which a counterpart counts."""
+        deadline = F.col("received_at") + seconds(wait_seconds)
+        overdue = F.lit(False)
+        for feed, reached in self.table.contents().collect():
+            overdue |= (F.col("feed") != feed) & (deadline < moment(reached))
+        return overdue
+
+
+class CrossRunJoin(StreamJob):
+    """Pair prices and volumes that arrive up to ``wait_seconds`` apart."""
 
     name = "cross-run-join"
 
@@ -43,29 +67,32 @@ class CrossRunJoin(StreamJob):
         super().__init__(warehouse)
         self.wait_seconds = wait_seconds
         self.pairs = warehouse.open(LIVE_PAIRS)
+        self.waiting = warehouse.open(JOINABLE)
+        self.watermarks = Watermarks(warehouse, LIVE_PAIRS)
 
     def prepare(self, prices: DataFrame, volumes: DataFrame) -> DataFrame:
-        def arriving(ticks: DataFrame, feed: Feed) -> DataFrame:
-            # A watermark needs an instant. Its delay admits ticks that tie with the latest one.
-            instant = F.timestamp_seconds(seconds_between(moment(EPOCH), F.col("received_at")))
-            name = f"{feed.name}_arrival"
-            timed = cleaned(ticks).select("seq", *TICK_KEY, feed.measure, instant.alias(name))
-            return timed.withWatermark(name, f"{RUN_SECONDS} seconds")
-
-        arrival, wait = F.col("price_arrival"), seconds(self.wait_seconds)
-        joined = join_feeds(arriving(prices, PRICES), arriving(volumes, VOLUMES))
-        return joined.where(F.col("volume_arrival").between(arrival - wait, arrival + wait))
+        ticks = stack_feeds(prices, volumes)
+        return cleaned(ticks.select("feed", "seq", *TICK_KEY, "received_at", "price", "volume"))
 
     def process(self, rows: DataFrame, load: str) -> None:
-        self.pairs.append(rows, load)
+        waiting = self.waiting.read(before=load).select(*rows.columns, F.lit(False).alias("is_new"))
+        with cached(rows):
+            ticks = rows.withColumn("is_new", F.lit(True)).unionByName(waiting)
 
+            def side(feed: Feed) -> DataFrame:
+                own = ticks.where(in_feed(feed))
+                return own.select("seq", *TICK_KEY, "received_at", "is_new", feed.measure)
 
-class UnpairedAlerts(StreamJob):
-    """Alert on each tick whose counterpart does not arrive within ``wait_seconds`` of it.
+            apart = F.abs(F.col("price_received_at") - F.col("volume_received_at"))
+            unseen = F.col("price_is_new") | F.col("volume_is_new")
+            joined = join_feeds(side(PRICES), side(VOLUMES))
+            self.pairs.append(joined.where(unseen & (apart <= seconds(self.wait_seconds))), load)
+            self.watermarks.advance(rows, load)
+            self.waiting.replace(ticks.where(~self.watermarks.overdue(self.wait_seconds)), load)
 
-    A tick waits until the other feed's clock has passed its deadline. The waiting ticks are in a
-    table, not in a join's state, so that ``finish`` can report them when the feeds have ended.
-    """
+
+class UnpairedAlerts(StreamJob):
+    """Alert on each tick whose counterpart does not arrive within ``wait_seconds`` of it."""
 
     name = "unpaired-alerts"
 
@@ -73,8 +100,8 @@ class UnpairedAlerts(StreamJob):
         super().__init__(warehouse)
         self.wait_seconds = wait_seconds
         self.alerts = warehouse.open(UNPAIRED)
-        self.waiting = warehouse.open(WAITING)
-        self.clocks = warehouse.open(FEED_CLOCKS)
+        self.waiting = warehouse.open(UNDECIDED)
+        self.watermarks = Watermarks(warehouse, UNPAIRED)
 
     def prepare(self, prices: DataFrame, volumes: DataFrame) -> DataFrame:
         ticks = accepted(stack_feeds(prices, volumes))
@@ -82,11 +109,10 @@ class UnpairedAlerts(StreamJob):
 
     def process(self, rows: DataFrame, load: str) -> None:
         waiting = self.waiting.read(before=load).select(*rows.columns)
-        with cached(self._settle(rows.unionByName(waiting))) as ticks:
-            times = ticks.unionByName(self.clocks.read(before=load), allowMissingColumns=True)
-            latest = times.groupBy("feed").agg(F.max("received_at").alias("received_at"))
-            self.clocks.replace(latest, load)
-            overdue = self._overdue()
+        with staging(self.warehouse.spark) as stage:
+            ticks = stage(self._settle(rows.unionByName(waiting)))
+            self.watermarks.advance(ticks, load)
+            overdue = self.watermarks.overdue(self.wait_seconds)
             self.alerts.append(ticks.where(overdue & ~F.col("settled")), load)
             self.waiting.replace(ticks.where(~overdue), load)
 
@@ -102,7 +128,7 @@ class UnpairedAlerts(StreamJob):
         arrival, wait = F.col("received_at"), seconds(self.wait_seconds)
         arrivals = {feed.name: F.when(in_feed(feed), arrival) for feed in FEEDS}
         nearest = (
-            Series.of(ticks, TICK_KEY, ["received_at", "feed", "seq"])
+            Series.of(ticks, ["event_time", "symbol"], ["received_at", "feed", "seq"])
             .running(**{f"last_{name}": running_max(time) for name, time in arrivals.items()})
             .reversed()
             .running(**{f"next_{name}": running_min(time) for name, time in arrivals.items()})
@@ -115,11 +141,3 @@ class UnpairedAlerts(StreamJob):
         close = [other("last") >= arrival - wait, other("next") <= arrival + wait]
         settled = nearest.rows.withColumn("settled", F.greatest("settled", *close))
         return settled.select(*ticks.columns)
-
-    def _overdue(self) -> Column:
-        """Whether the other feed has moved past the last moment at which a counterpart counts."""
-        deadline = F.col("received_at") + seconds(self.wait_seconds)
-        overdue = F.lit(False)
-        for clock in self.clocks.read().collect():
-            overdue |= (F.col("feed") != clock.feed) & (deadline < moment(clock.received_at))
-        return overdue

@@ -14,6 +14,7 @@ from tickloom.operators.market import top_per_group
 from tickloom.operators.messages import decode
 from tickloom.operators.offsets import ARRIVAL_ORDER
 from tickloom.operators.prices import breakouts, snapshot
+from tickloom.operators.series import Series
 from tickloom.operators.validation import cleaned, with_positive
 from tickloom.session import cached
 from tickloom.sources.tables import TableSpec
@@ -103,9 +104,8 @@ class ContinuousAverage(StreamJob):
         recent = self.recent.read(before=load).select(*rows.columns, F.lit(False).alias("is_new"))
         with cached(rows):
             prices = rows.withColumn("is_new", F.lit(True)).unionByName(recent)
-            averaged = moving_average(
-                prices, "price", PRICES.average, rows=self.frame_rows, order=order
-            )
+            series = Series.of(prices, order=order)
+            averaged = moving_average(series, "price", PRICES.average, rows=self.frame_rows)
             self.averaged.append(averaged.where("is_new"), load)
             latest_first = [F.desc(name) for name in order]
             tails = top_per_group(prices, ["symbol"], latest_first, self.frame_rows - 1, "age")

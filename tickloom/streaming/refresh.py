@@ -6,12 +6,11 @@ however the stream is cut, delayed or replayed. When a micro-batch adds to a run
 stored, that run's stored rows are read back, and those whose values change are updated.
 """
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.feeds import (
@@ -26,11 +25,10 @@ from tickloom.feeds import (
     Feed,
 )
 from tickloom.functions.clock import floor_time, moment
-from tickloom.operators.keys import first_per_key
-from tickloom.operators.messages import classify, message_id, well_formed
+from tickloom.operators.messages import classify, malformed, message_id, well_formed
 from tickloom.operators.offsets import ARRIVAL_ORDER, cut_into_batches
 from tickloom.operators.pairing import average_feeds, in_feed, pair_first_copies
-from tickloom.session import cached
+from tickloom.session import Stage, run_together, staging
 from tickloom.sources.tables import CHANGE, INSERT, UPDATE
 from tickloom.sources.warehouse import ANALYTICS, QUARANTINE, RUN_COUNTS, Warehouse
 from tickloom.streaming.job import StreamJob
@@ -75,23 +73,23 @@ class Refresh(StreamJob):
         return classify(messages, self.feeds).withColumn("run_start", run_start)
 
     def process(self, rows: DataFrame, load: str) -> None:
-        with ExitStack() as stack:
-
-            def keep(frame: DataFrame) -> DataFrame:
-                return stack.enter_context(cached(frame))
-
-            arrived, stored = self._meet_stored(keep(rows), load, keep)
-            ticks = keep(self._averaged(arrived, stored))
-            for feed, table in self.tables.items():
-                table.merge(ticks.where(in_feed(feed) & F.col(CHANGE).isNotNull()), load)
-            self.quarantine.append(arrived.where(F.col("reason").isNotNull()), load)
-
+        with staging(self.warehouse.spark) as stage:
+            arrived, stored = self._meet_stored(stage(rows), load, stage)
+            ticks = stage(self._averaged(arrived, stored))
             tallies = [_message_tally(arrived)]
-            if self.analytics:
-                pairs = keep(_changed_pairs(ticks))
-                claims = keep(self._claims(pairs, load))
-                self.analytics.merge(claims, load)
-                tallies += [pairs.select("run_start", "joined_rows"), _claim_tally(claims)]
+
+            def store_pairs() -> None:
+                pairs = stage(self._with_claims(_changed_pairs(ticks), ticks, load))
+                self.analytics.merge(pairs.where(F.col(CHANGE).isNotNull()), load)
+                tallies.append(_pair_tally(pairs))
+
+            changed = ticks.where(F.col(CHANGE).isNotNull())
+            writes = [
+                partial(table.merge, changed.where(in_feed(feed)), load)
+                for feed, table in self.tables.items()
+            ]
+            writes.append(partial(self.quarantine.append, malformed(arrived), load))
+            run_together(self.warehouse.spark, writes + [store_pairs] if self.analytics else writes)
             counts = _sum_by_run(_union(tallies)).withColumn("load_name", F.lit(load))
             self.counts.append(counts, load)
 
@@ -100,7 +98,7 @@ class Refresh(StreamJob):
         return _sum_by_run(self.counts.read())
 
     def _meet_stored(
-        self, arrived: DataFrame, load: str, keep: Callable[[DataFrame], DataFrame]
+        self, arrived: DataFrame, load: str, stage: Stage
     ) -> tuple[DataFrame, DataFrame | None]:
         """The messages that are not stored yet, and the stored ticks of their runs, if any.
 
@@ -129,10 +127,10 @@ class Refresh(StreamJob):
                 F.col(feed.average).alias("stored_average"),
             )
 
-        stored = keep(_union([stored_ticks(feed) for feed in self.feeds]))
+        stored = stage(_union([stored_ticks(feed) for feed in self.feeds]))
         refused = self.quarantine.read_since(earlier, before=load)
         seen = stored.select(*MESSAGE_KEY).union(refused.select(*MESSAGE_KEY))
-        return keep(arrived.join(seen, list(MESSAGE_KEY), "left_anti")), stored
+        return stage(arrived.join(seen, list(MESSAGE_KEY), "left_anti")), stored
 
     def _averaged(self, arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
         """New and stored ticks with their averages; ``change_type`` is null where nothing moved."""
@@ -151,18 +149,23 @@ class Refresh(StreamJob):
         averaged = average_feeds(ticks, _SCOPE, _POSITION)
         return averaged.withColumns({"id": message_id(), CHANGE: change}).drop("stored_average")
 
-    def _claims(self, pairs: DataFrame, load: str) -> DataFrame:
-        """The pairs that get their key: it is free, or held by the same run or a later one."""
+    def _with_claims(self, pairs: DataFrame, ticks: DataFrame, load: str) -> DataFrame:
+        """Give a ``change_type`` to each key's earliest pair, unless an earlier run holds the key.
+
+        A key has at most one pair per run, so the window is short however often a tick is re-sent.
+        """
         holder = F.struct("run_start", F.col("price_batch_id").alias("batch_id")).alias("holder")
-        holders = self.analytics.read_around(pairs, before=load).select(*TICK_KEY, holder)
-        earliest = first_per_key(pairs, _SCOPE).join(holders, list(TICK_KEY), "left")
-        free, batch = F.col("holder").isNull(), F.col("batch_id")
-        return earliest.where(free | (F.struct(*_SCOPE) <= F.col("holder"))).withColumns(
+        holders = self.analytics.read_around(ticks, before=load).select(*TICK_KEY, holder)
+        rank = F.row_number().over(Window.partitionBy(*TICK_KEY).orderBy(*_SCOPE))
+        ranked = pairs.withColumn("rank", rank).join(holders, list(TICK_KEY), "left")
+        claim = F.when(F.col("holder").isNull(), INSERT).when(
+            F.struct(*_SCOPE) <= F.col("holder"), UPDATE
+        )
+        return ranked.withColumns(
             {
-                "id": F.col("price_id"),
-                "price_batch_id": batch,
-                "volume_batch_id": batch,
-                CHANGE: F.when(free, INSERT).otherwise(UPDATE),
+                "price_batch_id": F.col("batch_id"),
+                "volume_batch_id": F.col("batch_id"),
+                CHANGE: F.when(F.col("rank") == 1, claim),
             }
         )
 
@@ -176,7 +179,7 @@ def _changed_pairs(ticks: DataFrame) -> DataFrame:
     added = (combinations(F.lit(True)) - combinations(~F.col("is_new"))).alias("joined_rows")
     changed = (F.count(CHANGE) > 0).alias("changed")
     pairs = pair_first_copies(ticks, _SCOPE, _POSITION, per_feed=["id"], also=[added, changed])
-    return pairs.where("changed").drop("changed", "volume_id")
+    return pairs.where("changed").drop("changed", "volume_id").withColumnRenamed("price_id", "id")
 
 
 def _message_tally(arrived: DataFrame) -> DataFrame:
@@ -185,11 +188,11 @@ def _message_tally(arrived: DataFrame) -> DataFrame:
     return arrived.select("run_start", *per_feed, (~good).cast("long").alias("rejected_rows"))
 
 
-def _claim_tally(claims: DataFrame) -> DataFrame:
+def _pair_tally(pairs: DataFrame) -> DataFrame:
     """A stored pair counts for its run, and no longer for the run that held its key before."""
-    gained = claims.select("run_start", F.lit(1).alias("analytics_rows"))
-    lost = claims.where(F.col("holder").isNotNull()).select("holder.run_start", F.lit(-1))
-    return gained.union(lost)
+    stored = F.col(CHANGE).isNotNull().cast("long").alias("analytics_rows")
+    lost = pairs.where(F.col(CHANGE) == UPDATE).select("holder.run_start", F.lit(0), F.lit(-1))
+    return pairs.select("run_start", "joined_rows", stored).union(lost)
 
 
 def _sum_by_run(tallies: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tickloom.operators.bars import combine_price_bars, price_bars
 from tickloom.operators.keys import first_per_key
 from tickloom.operators.market import top_per_group
 from tickloom.operators.validation import cleaned, with_positive
-from tickloom.session import cached
+from tickloom.session import staging
 from tickloom.sources.tables import CHANGE, DELETE, INSERT, UPDATE, TableSpec
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.job import StreamJob
@@ -160,7 +160,8 @@ class ActivitySessions(StreamJob):
             F.count("*").alias("tick_count"),
             F.sum("volume").alias("total_volume"),
         )
-        with cached(pieces.drop("slot")) as new:
+        with staging(self.warehouse.spark) as stage:
+            new = stage(pieces.drop("slot"))
             stored = self._within_reach(new, load).select(*new.columns)
             both = new.withColumn("is_new", F.lit(True)).unionByName(
                 stored.withColumn("is_new", F.lit(False))
