@@ -23,7 +23,7 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected)]
     shapes = [[(field.name, field.type) for field in table.schema] for table in tables]
     assert shapes[0] == shapes[1]
     assert tables[0].num_rows == tables[1].num_rows

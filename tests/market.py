@@ -101,9 +101,9 @@ def build_market(seed: int = 7, count: int = 1500) -> dict[str, list[dict]]:
 
 def _ticks(rng: random.Random, count: int) -> list[dict]:
     def time() -> datetime:
-        within_hour = timedelta(minutes=rng.randrange(24) * 2.5)
+        slot = timedelta(hours=rng.choice([*range(8), 23]), minutes=rng.randrange(24) * 2.5)
         nudge = timedelta(microseconds=rng.choice([0, 0, 0, 1, -1, 500_000]))
-        return rng.choice(_DAYS) + timedelta(hours=rng.choice([*range(8), 23])) + within_hour + nudge
+        return rng.choice(_DAYS) + slot + nudge
 
     level, ticks = 100.0, []
     for event_time in sorted(time() for _ in range(count)):

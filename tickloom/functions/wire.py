@@ -41,7 +41,7 @@ def utf8_text(payload: Column) -> Column:
 
 
 def has_usual_layout(payload: Column, feed: Feed) -> Column:
-    """Whether a payload has just the feed's keys, in order, with plain values of the right types."""
+    """Whether a payload has just the feed's keys, in order, with plain, well-typed values."""
     values = {"symbol": f'"[A-Z]{{1,{SYMBOL_LENGTH}}}+"', "timestamp": f'"{_TIME}"'}
     members = [f'"{key}": ?+{values.get(key, _DECIMAL)}' for key in feed.wire_keys]
     return payload.cast("string").rlike(r"\A\{" + ", ?+".join(members) + r"\}\z")
@@ -58,7 +58,7 @@ def read_tick(payload: Column, feed: Feed) -> Column:
     Another feed's measures and unknown keys are ignored. Of a repeated key the last counts.
     """
     quick = F.when(has_usual_layout(payload, feed), F.from_json(payload.cast("string"), _TICK))
-    strict = _let(_tokens(payload, feed.wire_keys), lambda found: _judge(payload, found, feed))
+    strict = _let(_tokens(payload, feed.wire_keys), lambda found: _tick_of(payload, found, feed))
     return _let(quick, lambda tick: F.when(tick["timestamp"].isNotNull(), tick).otherwise(strict))
 
 
@@ -116,7 +116,7 @@ def _tokens(payload: Column, keys: Sequence[str]) -> Column:
     return _single_object(payload, f"struct<{', '.join(fields)}>")
 
 
-def _judge(payload: Column, tokens: Column, feed: Feed) -> Column:
+def _tick_of(payload: Column, tokens: Column, feed: Feed) -> Column:
     symbol = _as_string(tokens[f"{_MARK}symbol"])
     time = parse_time(_as_string(tokens[f"{_MARK}timestamp"]))
     own = {name: tokens[f"{_MARK}{name}"] for name in feed.measures}

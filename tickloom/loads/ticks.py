@@ -1,5 +1,6 @@
 """Storing and maintaining the records of a single feed."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import replace
 from itertools import pairwise
@@ -17,6 +18,8 @@ from tickloom.operators.validation import accepted, cleaned, rejected
 from tickloom.sources.tables import FILE_ROWS, PART_KEY, Table, TableSpec
 from tickloom.sources.warehouse import Warehouse
 
+_BATCH_LOAD = re.compile(r"batches_-?\d+_to_(?P<last>-?\d+)")
+
 _RECORD = """
     feed STRING NOT NULL, seq BIGINT NOT NULL, symbol STRING, event_time TIMESTAMP_NTZ,
     price DOUBLE, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, volume DOUBLE,
@@ -27,10 +30,7 @@ REJECTED_TICKS = TableSpec("rejected_ticks", f"{_RECORD}, reject_reason STRING N
 
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
-    """
-    hour_start TIMESTAMP_NTZ NOT NULL, batch_id BIGINT, row_count BIGINT, symbols BINARY,
-    ticks BINARY
-    """,
+    "hour_start TIMESTAMP_NTZ NOT NULL, row_count BIGINT, symbols BINARY, ticks BINARY",
 )
 
 CURRENT_PRICES = TableSpec(
@@ -45,20 +45,24 @@ CURRENT_PRICES = TableSpec(
 )
 
 
-def unstored(table: Table, ticks: DataFrame) -> DataFrame:
-    """The records of batches after the last one in the table. Batches must be loaded whole."""
-    last = table.read().agg(F.max("batch_id")).first()[0] if table.loads() else None
-    return ticks if last is None else ticks.where(F.col("batch_id") > last)
+def pending_loads(
+    table: Table, ticks: DataFrame, count: int = 1
+) -> Iterator[tuple[str, DataFrame]]:
+    """Cut the batches after the table's last into ``count`` named loads, oldest first.
 
-
-def batch_ranges(ticks: DataFrame, loads: int = 2) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a backlog into loads of consecutive batches, oldest first, each with a stable name."""
-    first, last = ticks.agg(F.min("batch_id"), F.max("batch_id")).first()
+    A load's name records its range of batches, so finding the last one scans no data. Batches
+    must be complete by the time they are loaded.
+    """
+    ranges = filter(None, (_BATCH_LOAD.fullmatch(load.name) for load in table.loads()))
+    loaded = max((int(match["last"]) for match in ranges), default=None)
+    batch = F.col("batch_id")
+    pending = ticks if loaded is None else ticks.where(batch > loaded)
+    first, last = pending.agg(F.min(batch), F.max(batch)).first()
     if first is None:
         return
-    edges = {first + (last + 1 - first) * part // loads for part in range(loads + 1)}
+    edges = {first + (last + 1 - first) * part // count for part in range(count + 1)}
     for start, end in pairwise(sorted(edges)):
-        yield f"batches-{start}-{end - 1}", ticks.where(F.col("batch_id").between(start, end - 1))
+        yield f"batches_{start}_to_{end - 1}", ticks.where(batch.between(start, end - 1))
 
 
 def append_records(table: Table, ticks: DataFrame, load: str) -> bool:
@@ -68,7 +72,7 @@ def append_records(table: Table, ticks: DataFrame, load: str) -> bool:
 
 def append_backlog(table: Table, ticks: DataFrame, loads: int = 2) -> Table:
     """Append the batches that the table lacks, in several loads so that a failure loses little."""
-    for load, part in batch_ranges(unstored(table, ticks), loads):
+    for load, part in pending_loads(table, ticks, loads):
         append_records(table, part, load)
     return table
 
@@ -84,19 +88,21 @@ def stored_batches(table: Table) -> DataFrame:
     )
 
 
-def screen(passed: Table, failed: Table, ticks: DataFrame, load: str) -> None:
-    """Divide stacked records, unchanged, by whether they meet the constraints of the tables."""
-    passed.replace(accepted(ticks), load)
-    failed.replace(rejected(ticks), load)
+def screen(passed: Table, failed: Table, ticks: DataFrame) -> None:
+    """Divide new batches of stacked records, unchanged, by whether they meet the constraints."""
+    for table, select in ((passed, accepted), (failed, rejected)):
+        for load, part in pending_loads(table, ticks):
+            table.append(select(part), load)
 
 
-def summarise_activity(table: Table, prices: DataFrame, load: str) -> bool:
+def summarise_activity(table: Table, prices: DataFrame) -> None:
     """Append hourly sketches of the batches that the table has not seen; readers merge them."""
-    return table.append(hourly_activity(accepted(unstored(table, prices))), load)
+    for load, part in pending_loads(table, prices):
+        table.append(hourly_activity(accepted(part)), load)
 
 
 def upsert_corrections(table: Table, prices: DataFrame, load: str) -> bool:
-    """Merge price records into a table of each key's latest version; loads may come in any order."""
+    """Merge prices into a table of each key's latest version; loads may come in any order."""
     return table.accumulate(latest_versions(cleaned(prices)), load, combine_versions())
 
 

@@ -71,7 +71,7 @@ def _features(series: Series) -> DataFrame:
 
 
 def _usual_values(features: DataFrame) -> DataFrame:
-    """Per symbol, each feature's median and a scale that leans on the market's if trades are few."""
+    """Per symbol, each feature's median and scale; with few trades it leans on the market's."""
     quantiles = [F.percentile_approx(n, [0.05, 0.5, 0.95], 1000).alias(n) for n in FEATURES]
     own = materialize(features.groupBy("symbol").agg(F.count("*").alias("trades"), *quantiles))
     scales = {name: (F.col(name)[2] - F.col(name)[0]) / _NORMAL_SPAN for name in FEATURES}

@@ -57,6 +57,6 @@ def score(rows: DataFrame, chances: dict[str, float]) -> DataFrame:
 
 
 def _paths() -> list[Column]:
-    """A row's contexts from the coarsest to the finest, such as ``1``, ``1/true``, ``1/true/-2``."""
+    """A row's contexts from coarse to fine, such as ``1``, ``1/true``, ``1/true/-2``."""
     parts = [F.col(name).cast("string") for name in CONTEXT]
     return [F.concat_ws("/", *parts[: depth + 1]) for depth in range(len(parts))]

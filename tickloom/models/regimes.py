@@ -1,16 +1,17 @@
 """Rising and falling regimes behind noisy prices: a two-state hidden Markov model.
 
+A regime sets the chance that a move of a given size goes up. Nothing is assumed about the sizes
+themselves, which are measured in the symbol's typical move so far. One market-wide model thus
+serves calm and wild symbols alike, and a slipped price counts as no more than one large move.
+
 Each series is cut into short stretches, and a stretch is one row of arrays. Tasks run the
 forward-backward recursion on thousands of stretches in step, and Baum-Welch sums their statistics,
 so even a single symbol is fitted by the whole cluster. A stretch also sees a margin of its
 neighbours' ticks; the chain forgets within a few dozen, so the cuts leave no visible seam.
-
-Returns are measured in the stretch's median move. One market-wide model thus serves calm and wild
-symbols alike, and a slipped price counts as no more than one clear move.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -18,32 +19,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import TICK_KEY
-from tickloom.operators.series import Series, running_count
+from tickloom.operators.series import Series, running_count, running_last
 
+REGIMES = ("falling", "rising")
 STRETCH_TICKS = 256
 MARGIN_TICKS = 32
 
-_FALLING, _RISING = 0, 1
-# Beyond this many median moves, a return adds no more to a regime's drift.
+# In typical moves: the upper ends of the size classes, and the most that a move adds to the drift.
+_SIZE_LIMITS = (0.6, 1.2, 2.4, np.inf)
 _DRIFT_LIMIT = 10.0
 
+# A tick's outcome is a fall of some size class, a rise of some size class, or no move.
+_SIZES = len(_SIZE_LIMITS)
+_NO_MOVE = 2 * _SIZES
+
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """Per regime, falling then rising: its mean signal, its chance to last, and its drift.
-
-    The signal is the hyperbolic tangent of a return in median moves, which is also the drift's unit.
-    """
+    """Per regime: the chance of a rise by size class, the chance to last, and the drift."""
 
-    means: tuple[float, float] = (-0.45, 0.45)
-    stays: tuple[float, float] = (0.85, 0.85)
-    drifts: tuple[float, float] = (0.0, 0.0)
-    variance: float = 0.3
+    rises: np.ndarray = field(default_factory=lambda: np.repeat([[0.2], [0.8]], _SIZES, axis=1))
+    stays: np.ndarray = field(default_factory=lambda: np.full(2, 0.88))
+    drifts: np.ndarray = field(default_factory=lambda: np.zeros(2))
 
     @property
-    def durations(self) -> tuple[float, ...]:
+    def durations(self) -> np.ndarray:
         """How many ticks each regime lasts on average."""
-        return tuple(1 / (1 - stay) for stay in self.stays)
+        return 1 / (1 - self.stays)
 
 
 def stretches(
@@ -52,9 +54,22 @@ def stretches(
     margin: int = MARGIN_TICKS,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Per stretch, its own ``ticks`` and the log returns of these and of the margins around them."""
-    series = Series.of(prices.select("seq", *TICK_KEY, "price"), like=like)
-    numbered = series.lagged(previous="price").running(number=running_count()).rows
+    """Per stretch, its own ``ticks`` and the scaled ``moves`` of these and of the margins.
+
+    The typical move is the geometric mean of the symbol's absolute log returns other than zero.
+    """
+    log_size = F.log(F.nullifzero(F.abs("move")))
+    numbered = (
+        Series.of(prices.select("seq", *TICK_KEY, "price"), like=like)
+        .lagged(previous="price")
+        .with_columns(move=F.log("price") - F.log("previous"))
+        .running(
+            number=running_count(),
+            log_sizes=running_sum(log_size),
+            moved=running_sum((F.col("move") != 0).cast("int")),
+        )
+        .rows.withColumn("unit", F.exp(F.try_divide("log_sizes", "moved")))
+    )
 
     def stretch_at(offset: int) -> Column:
         return F.expr(f"greatest(number - 1 + {offset}, 0) div {length}")
@@ -62,8 +77,8 @@ def stretches(
     copies = numbered.withColumn(
         "stretch", F.explode(F.sequence(stretch_at(-margin), stretch_at(margin)))
     )
-    move = F.coalesce(F.log("price") - F.log("previous"), F.lit(float("nan"))).alias("move")
-    own = F.when(F.col("stretch") == stretch_at(0), F.struct("event_time", "seq", "price"))
+    move = F.zeroifnull(F.col("move") / F.col("unit")).alias("move")
+    own = F.when(F.col("stretch") == stretch_at(0), F.struct("event_time", "seq", "price", "unit"))
     grouped = copies.groupBy("symbol", "stretch").agg(
         F.sort_array(F.collect_list(own)).alias("ticks"),
         F.sort_array(F.collect_list(F.struct("number", move)))["move"].alias("moves"),
@@ -73,15 +88,15 @@ def stretches(
     return grouped.where(F.col("own_count") > 0)
 
 
-def fit(stretched: DataFrame, max_passes: int = 30, tolerance: float = 1e-3) -> RegimeModel:
+def fit(stretched: DataFrame, max_passes: int = 30, tolerance: float = 2e-4) -> RegimeModel:
     """Baum-Welch, until a pass gains less than ``tolerance`` in log-likelihood per tick."""
     model, previous = RegimeModel(), -np.inf
     for _ in range(max_passes):
         totals = _expected_totals(stretched, model)
-        if not totals or not totals["weight"].sum():
+        if totals.empty:
             break
         model = _maximise(totals)
-        likelihood = totals["likelihood"].sum() / totals["weight"].sum()
+        likelihood = totals["likelihood"].sum() / totals["ticks"].sum()
         if likelihood - previous < tolerance:
             break
         previous = likelihood
@@ -91,104 +106,88 @@ def fit(stretched: DataFrame, max_passes: int = 30, tolerance: float = 1e-3) ->
 def label(stretched: DataFrame, model: RegimeModel) -> DataFrame:
     """Each tick's likelier regime, with that regime's log drift per tick and mean duration."""
 
-    @F.pandas_udf("rising ARRAY<DOUBLE>, unit DOUBLE")
-    def infer(moves: pd.Series, lead_in: pd.Series, own_count: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("ARRAY<DOUBLE>")
+    def infer(moves: pd.Series, lead_in: pd.Series, own_count: pd.Series) -> pd.Series:
         chains = _Chains(moves, lead_in, own_count)
-        rising = chains.smooth(model)[0][..., _RISING]
-        own = [chances[mask] for chances, mask in zip(rising.T, chains.own.T)]
-        return pd.DataFrame({"rising": own, "unit": chains.units})
+        rising = chains.smooth(model)[0][..., REGIMES.index("rising")]
+        return pd.Series([chances[mask] for chances, mask in zip(rising.T, chains.own.T)])
 
-    inferred = stretched.withColumn("found", infer("moves", "lead_in", "own_count"))
-    ticks = inferred.select("symbol", "found.unit", F.inline(F.arrays_zip("ticks", "found.rising")))
-    state = F.when(F.col("rising") >= 0.5, _RISING).otherwise(_FALLING)
+    inferred = stretched.withColumn("rising", infer("moves", "lead_in", "own_count"))
+    ticks = inferred.select("symbol", F.inline(F.arrays_zip("ticks", "rising")))
+    regime = (F.col("rising") >= 0.5).cast("int")
     return ticks.select(
         "ticks.seq",
         "symbol",
         "ticks.event_time",
         "ticks.price",
-        F.lit(["falling", "rising"])[state].alias("regime"),
+        F.lit(list(REGIMES))[regime].alias("regime"),
         F.col("rising").alias("rising_probability"),
-        (F.lit(list(model.drifts))[state] * F.col("unit")).alias("regime_drift"),
-        F.lit(list(model.durations))[state].alias("regime_duration"),
+        (F.lit(model.drifts.tolist())[regime] * F.col("ticks.unit")).alias("regime_drift"),
+        F.lit(model.durations.tolist())[regime].alias("regime_duration"),
     )
 
 
 class _Chains:
-    """A batch of stretches as matrices of time steps by stretches, padded with missing values."""
+    """A batch of stretches as matrices of time steps by stretches, padded with flat ticks."""
 
     def __init__(self, moves: pd.Series, lead_in: pd.Series, own_count: pd.Series):
-        steps = np.arange(moves.map(len).max())[:, None]
-        returns = np.full((len(moves), len(steps)), np.nan)
-        returns[(steps < moves.map(len).to_numpy()).T] = np.concatenate(moves.to_list())
-        sizes = np.ma.masked_equal(np.abs(np.nan_to_num(returns.T)), 0)
-        self.units = np.ma.median(sizes, axis=0).filled(0.0)
-        self.scaled = np.nan_to_num(returns.T) / np.where(self.units > 0, self.units, 1)
-        self.signal = np.tanh(self.scaled)
-        self.observed = ~np.isnan(returns.T)
+        lengths = moves.map(len).to_numpy()
+        steps = np.arange(lengths.max())[:, None]
+        self.scaled = scaled = np.zeros((len(steps), len(moves)))
+        scaled.T[(steps < lengths).T] = np.concatenate(moves.to_list())
+        sizes = np.searchsorted(_SIZE_LIMITS, np.abs(scaled))
+        self.outcomes = np.where(scaled == 0, _NO_MOVE, sizes + _SIZES * (scaled > 0))
         self.own = (steps >= lead_in.to_numpy()) & (steps < (lead_in + own_count).to_numpy())
 
     def smooth(self, model: RegimeModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per step: each regime's chance, the chance that it just continued, the log-likelihood."""
-        stays = np.array(model.stays)
-        transition = np.diag(stays) + np.fliplr(np.diag(1 - stays))
-        density = np.exp(-((self.signal[..., None] - model.means) ** 2) / (2 * model.variance))
-        density /= np.sqrt(2 * np.pi * model.variance)
-        density[~self.observed] = 1.0
-
-        forward = np.full((len(density) + 1, *density.shape[1:]), 0.5)
-        evidence = np.empty(self.signal.shape)
-        for step, likely in enumerate(density):
+        transition = np.diag(model.stays) + np.fliplr(np.diag(1 - model.stays))
+        emitted = np.vstack([1 - model.rises.T, model.rises.T, np.ones(2)])[self.outcomes]
+        forward = np.full((len(emitted) + 1, *emitted.shape[1:]), 0.5)
+        evidence = np.empty(self.outcomes.shape)
+        for step, likely in enumerate(emitted):
             joint = forward[step] @ transition * likely
-            evidence[step] = joint.sum(axis=1)
+            evidence[step] = joint[:, 0] + joint[:, 1]
             forward[step + 1] = joint / evidence[step][:, None]
-        density /= evidence[..., None]
-        backward = np.ones(density.shape)
-        for step in range(len(density) - 1, 0, -1):
-            backward[step - 1] = (density[step] * backward[step]) @ transition.T
-        continued = forward[:-1] * stays * density * backward
+        emitted /= evidence[..., None]
+        backward = np.ones(emitted.shape)
+        for step in range(len(emitted) - 1, 0, -1):
+            backward[step - 1] = (emitted[step] * backward[step]) @ transition.T
+        continued = forward[:-1] * model.stays * emitted * backward
         return (forward[1:] * backward).clip(0, 1), continued, np.log(evidence)
 
 
-_TOTALS = ("weight", "signal", "square", "drift", "continued", "likelihood")
+_OUTCOMES = [f"outcome_{number}" for number in range(_NO_MOVE)]
+_TOTALS = ["ticks", "continued", "drift", "likelihood", *_OUTCOMES]
 
 
-def _expected_totals(stretched: DataFrame, model: RegimeModel) -> dict[str, np.ndarray]:
-    """The sums that Baum-Welch needs, each as one number per regime."""
+def _expected_totals(stretched: DataFrame, model: RegimeModel) -> pd.DataFrame:
+    """The sums that Baum-Welch needs, in one row per regime."""
 
     def partial_totals(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
             chains = _Chains(chunk["moves"], chunk["lead_in"], chunk["own_count"])
-            counted = chains.own & chains.observed
-            chances, continued, likelihood = (part[counted] for part in chains.smooth(model))
-            signal, drift = chains.signal[counted], chains.scaled[counted]
-            yield pd.DataFrame(
-                {
-                    "regime": [_FALLING, _RISING],
-                    "weight": chances.sum(axis=0),
-                    "signal": signal @ chances,
-                    "square": signal**2 @ chances,
-                    "drift": drift.clip(-_DRIFT_LIMIT, _DRIFT_LIMIT) @ chances,
-                    "continued": continued.sum(axis=0),
-                    "likelihood": likelihood @ chances,
-                }
-            )
+            chances, continued, likelihood = (part[chains.own] for part in chains.smooth(model))
+            drift = chains.scaled[chains.own].clip(-_DRIFT_LIMIT, _DRIFT_LIMIT)
+            outcomes = chains.outcomes[chains.own]
+            counts = [np.bincount(outcomes, weights, _NO_MOVE)[:_NO_MOVE] for weights in chances.T]
+            sums = [chances.sum(0), continued.sum(0), drift @ chances, likelihood @ chances, counts]
+            yield pd.DataFrame(np.column_stack(sums), columns=_TOTALS).reset_index(names="regime")
 
     schema = ", ".join(["regime BIGINT", *(f"{name} DOUBLE" for name in _TOTALS)])
     partials = stretched.select("moves", "lead_in", "own_count").mapInPandas(partial_totals, schema)
     regimes = sorted(partials.groupBy("regime").sum(*_TOTALS).collect())
-    return dict(zip(_TOTALS, np.array([sums[1:] for sums in regimes]).T))
+    return pd.DataFrame(regimes, columns=["regime", *_TOTALS])
 
 
-def _maximise(totals: dict[str, np.ndarray]) -> RegimeModel:
-    """The likeliest parameters, with one tick's worth of the default model against empty regimes."""
+def _maximise(totals: pd.DataFrame) -> RegimeModel:
+    """The likeliest model. One tick's worth of the default keeps chances off zero and one."""
     default = RegimeModel()
-    weight = totals["weight"] + 1
-    means = (totals["signal"] + default.means) / weight
-    scatter = totals["square"] - 2 * means * totals["signal"] + means**2 * totals["weight"]
-    order = np.argsort(means)
+    falls, rises = np.hsplit(totals[_OUTCOMES].to_numpy(), 2)
+    ticks, continued, drift = totals[["ticks", "continued", "drift"]].to_numpy().T
+    order = np.argsort(drift / (ticks + 1))
     return RegimeModel(
-        means=tuple(means[order].tolist()),
-        stays=tuple(((totals["continued"] + default.stays) / weight)[order].tolist()),
-        drifts=tuple((totals["drift"] / weight)[order].tolist()),
-        variance=max(0.01, float(scatter.sum() / totals["weight"].sum())),
+        rises=((rises + default.rises) / (rises + falls + 1))[order],
+        stays=((continued + default.stays) / (ticks + 1))[order],
+        drifts=(drift / (ticks + 1))[order],
     )

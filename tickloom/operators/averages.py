@@ -1,6 +1,5 @@
 """Moving averages by rows, by time and with exponential weights."""
 
-from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -8,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.feeds import AVERAGE_ROWS, PRICES, TICK_KEY, TICK_ORDER
+from tickloom.feeds import AVERAGE_ROWS, PRICES, TICK_KEY
 from tickloom.functions.clock import floor_time, seconds
 from tickloom.operators.scans import exit_states, scan
 from tickloom.operators.series import Series, running_sum

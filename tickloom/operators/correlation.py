@@ -62,7 +62,7 @@ def closest_peers(
         columns = np.argsort(-scores, axis=1, kind="stable")[:, :count]
         at = np.repeat(np.arange(len(symbols)), columns.shape[1]), columns.ravel()
         peers = {"symbol": symbols[at[0]], "peer_symbol": symbols[at[1]], "score": scores[at]}
-        return pd.DataFrame(peers | {"correlation": matrix[at], "shared_hours": shared[at]}).dropna()
+        return pd.DataFrame(peers).assign(correlation=matrix[at], shared_hours=shared[at]).dropna()
 
     schema = (
         "symbol STRING, peer_symbol STRING, score DOUBLE, correlation DOUBLE, shared_hours BIGINT"

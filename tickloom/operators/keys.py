@@ -57,12 +57,15 @@ def key_holders(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def refused_candidates(candidates: DataFrame, holders: DataFrame) -> DataFrame:
-    """The candidate pairs that do not get their key, each with its ``conflict_kind``."""
-    stored_batch = F.col("stored_batch_id")
+    """The candidate pairs that do not get their key, each with its ``conflict_kind``.
+
+    A key that its own batch has stored was stored by this very candidate, which is no conflict.
+    """
+    holder_batch = F.coalesce("stored_batch_id", "batch_id")
     outcome = holders.select(
         *TICK_KEY,
-        F.coalesce(stored_batch, "batch_id").alias("holder_batch_id"),
-        F.when(stored_batch.isNull(), F.struct(*CANDIDATE_ORDER)).alias("winner"),
+        holder_batch.alias("holder_batch_id"),
+        F.when(holder_batch == F.col("batch_id"), F.struct(*CANDIDATE_ORDER)).alias("winner"),
     )
     judged = join_lookup(candidates, outcome, TICK_KEY, spread_by=CANDIDATE_ORDER)
     later = F.col("batch_id") > F.col("holder_batch_id")

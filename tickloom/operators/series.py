@@ -45,10 +45,11 @@ class Running:
         """The same aggregate without the current row."""
         return replace(self, last_row=-1)
 
-    def of_group(self, position: Column) -> Column:
+    def of_group(self, position: Column, backwards: bool) -> Column:
         """The aggregate of a group whose rows come in no particular order."""
         if self.order_matters:
-            return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+            last = F.min_by if backwards else F.max_by
+            return last(self.value, F.when(self.value.isNotNull(), position))
         return self.fold(self.value)
 
 
@@ -117,7 +118,7 @@ class Series:
         if not hot:
             return cls(rows.withColumn(SLICE, F.lit(None).cast("int")), tuple(order), hot, 0)
         points = _cut_points(sampled, hot, order)
-        return cls(_number_slices(rows, hot, order, points), tuple(order), hot, len(points))
+        return cls(_number_slices(rows, hot, order, points), tuple(order), hot, len(points) + 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -143,7 +144,7 @@ class Series:
         """Give each slice of a series without keys a task of its own, in the series' order."""
         if not self.hot:
             return self
-        return replace(self, place=lambda rows: rows.repartitionById(self.slices + 1, SLICE))
+        return replace(self, place=lambda rows: rows.repartitionById(self.slices, SLICE))
 
     def placed_by(self, keys: Sequence[str]) -> "Series":
         """Shuffle by only some of the keys, so that a later grouping by them finds its rows."""
@@ -196,11 +197,10 @@ class Series:
     def _earlier_slices(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """For each slice, the aggregates over all slices of its key that precede it."""
         position = F.struct(*self.order)
-        totals = (
-            self.sliced.where(self.hot.is_hot)
-            .groupBy(SLICE, *self.hot.keys)
-            .agg(*[each.of_group(position).alias(name) for name, each in aggregates.items()])
-        )
+        per_slice = [
+            each.of_group(position, self.backwards).alias(name) for name, each in aggregates.items()
+        ]
+        totals = self.sliced.where(self.hot.is_hot).groupBy(SLICE, *self.hot.keys).agg(*per_slice)
         earlier = self._along_key([SLICE]).rowsBetween(Window.unboundedPreceding, -1)
         folded = [
             each.fold(F.col(name)).over(earlier).alias(name) for name, each in aggregates.items()
@@ -240,7 +240,7 @@ def _position(hot: HotKeys, order: Sequence[str]) -> Column:
 
 
 def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> list[str]:
-    """The positions at which slices start, in order and as JSON."""
+    """The positions at which one slice gives way to the next, in order and as JSON."""
     fraction = min(1.0, _SAMPLES_PER_CUT / hot.slice_rows)
     sample = rows.sample(fraction, seed=0).where(hot.is_hot)
     rank = F.row_number().over(Window.partitionBy(hot.key_hash).orderBy(*order))
@@ -249,7 +249,7 @@ def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> list[str
     inner = ranked.where(F.col("rank") % round(hot.slice_rows * fraction) == 0).collect()
     # A position with a null order comes first in its key and keeps a slice from spanning two keys.
     starts = [(key, 0, json.dumps({"_key": key})) for key in hot.hashes]
-    return [point for _, _, point in sorted(starts + inner)]
+    return [point for _, _, point in sorted(starts + inner)[1:]]
 
 
 def _number_slices(

@@ -15,9 +15,8 @@ _SKETCH_BITS = 14
 
 
 def hourly_activity(ticks: DataFrame) -> DataFrame:
-    """Per hour, the last batch, the row count and sketches of the distinct symbols and ticks."""
+    """Per hour, the row count and sketches of the distinct symbols and the distinct ticks."""
     return ticks.groupBy(Grain.HOUR.floor("event_time").alias("hour_start")).agg(
-        F.max("batch_id").alias("batch_id"),
         F.count("*").alias("row_count"),
         # Hashing first also counts the empty symbol, which a sketch would skip.
         F.theta_sketch_agg(F.xxhash64("symbol"), _SKETCH_BITS).alias("symbols"),

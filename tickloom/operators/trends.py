@@ -126,7 +126,7 @@ class _Swings:
 
 
 def swings(prices: DataFrame, reversal: float = 0.01) -> DataFrame:
-    """Each symbol's alternating peaks and troughs, confirmed by a move of more than ``reversal``."""
+    """Each symbol's alternating peaks and troughs, confirmed by a move beyond ``reversal``."""
     series = Series.of(prices.select("seq", *TICK_KEY, "price"))
     step = _Swings(reversal)
     return scan(series, step, step.SCHEMA, _swing_entries(series, step))

@@ -6,7 +6,7 @@ from tickloom.loads.ticks import HOURLY_ACTIVITY, summarise_activity
 from tickloom.operators import sketches
 from tickloom.operators.pairing import trades
 from tickloom.operators.validation import accepted
-from tickloom.sources.dataset import read_feeds, read_table, snapshot_name
+from tickloom.sources.dataset import read_feeds, read_table
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -16,7 +16,7 @@ def approx_active_symbols(
     """Distinct symbols and ticks per hour, day and month, from stored hourly sketches."""
     prices = read_table(spark, data_dir, "price_ticks")
     table = Warehouse(spark, output).open(HOURLY_ACTIVITY)
-    summarise_activity(table, prices, snapshot_name(prices))
+    summarise_activity(table, prices)
     return sketches.activity_estimates(table.read())
 
 

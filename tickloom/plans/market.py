@@ -64,7 +64,9 @@ def correlated_peers(spark: SparkSession, data_dir: str, count: int = 5) -> Data
     return correlation.closest_peers(market.hourly_returns(_prices(spark, data_dir)), count)
 
 
-def comoving_symbol_groups(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
+def comoving_symbol_groups(
+    spark: SparkSession, data_dir: str, threshold: float = 0.75
+) -> DataFrame:
     """Group the symbols that move together, directly or through a chain of others."""
     return correlation.correlated_groups(market.hourly_returns(_prices(spark, data_dir)), threshold)
 

@@ -47,7 +47,8 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each symbol's volume per hour of the held-out last day, beside what it traded."""
     volumes = with_positive(read_measure(spark, data_dir, VOLUMES), "volume")
     split = hold_out_last_day(materialize(forecast.hourly_totals(volumes)))
-    compared = forecast.forecast_day(split.training).join(split.held_out, ["symbol", "hour"], "left")
+    expected = forecast.forecast_day(split.training)
+    compared = expected.join(split.held_out, ["symbol", "hour"], "left")
     midnight = F.lit(split.day).cast("date").cast("timestamp_ntz")
     return compared.select(
         "symbol",

@@ -10,7 +10,7 @@ from tickloom.operators.averages import batch_drift
 from tickloom.operators.keys import first_per_key, repeated_keys
 from tickloom.operators.pairing import batch_counts, reconcile, stack_feeds
 from tickloom.operators.validation import accepted, cleaned, with_finite, with_positive
-from tickloom.sources.dataset import read_feeds, read_measure, read_table, snapshot_name
+from tickloom.sources.dataset import read_feeds, read_measure, read_table
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,7 @@ def tick_constraint_rejects(
     ticks = stack_feeds(*read_feeds(spark, data_dir))
     warehouse = Warehouse(spark, output)
     passed, failed = warehouse.open(loads.ACCEPTED_TICKS), warehouse.open(loads.REJECTED_TICKS)
-    loads.screen(passed, failed, ticks, snapshot_name(ticks))
+    loads.screen(passed, failed, ticks)
     return failed.read().select("feed", "seq", *TICK_KEY, "reject_reason")
 
 
@@ -36,7 +36,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, the records consumed, rejected and joined, and the hourly partitions it touches."""
+    """Per batch, the records loaded, rejected and joined, and the hourly partitions touched."""
     return batch_counts(stack_feeds(*read_feeds(spark, data_dir)))
 
 

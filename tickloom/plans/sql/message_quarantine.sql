@@ -1,2 +1,2 @@
 SELECT topic, partition_id, msg_offset, received_at, reason, octet_length(payload) AS payload_bytes
-FROM judged_messages WHERE reason IS NOT NULL
+FROM classified_messages WHERE reason IS NOT NULL

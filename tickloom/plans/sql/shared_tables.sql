@@ -23,8 +23,9 @@ WITH prices AS (
     SELECT *,
            avg(volume) OVER (PARTITION BY symbol ORDER BY event_time, seq ROWS 4 PRECEDING)
                AS history_avg,
-           avg(volume) OVER (PARTITION BY symbol, batch_id ORDER BY event_time, seq ROWS 4 PRECEDING)
-               AS batch_avg
+           avg(volume) OVER (
+               PARTITION BY symbol, batch_id ORDER BY event_time, seq ROWS 4 PRECEDING
+           ) AS batch_avg
     FROM volumes
 ), first_prices AS (
     SELECT * FROM prices QUALIFY seq = min(seq) OVER (PARTITION BY symbol, event_time)
@@ -64,8 +65,8 @@ WITH prices AS (
            field.value ->> '$' AS content,
            if(topic = 'stock_volumes', field.key = 'volume',
               field.key IN ('price', 'open_price', 'high_price', 'low_price')) AS is_measure,
-           if(is_measure AND isfinite(try_cast(content AS DOUBLE)), try_cast(content AS DOUBLE), NULL)
-               AS measure
+           try_cast(content AS DOUBLE) AS number,
+           if(is_measure AND isfinite(number), number, NULL) AS measure
     FROM texts, json_each(object) AS field
     WHERE topic IN ('stock_prices', 'stock_volumes')
     QUALIFY field.id = max(field.id) OVER (PARTITION BY topic, partition_id, msg_offset, field.key)
@@ -74,7 +75,7 @@ WITH prices AS (
            max(content) FILTER (field_name = 'symbol' AND kind = 'string') AS symbol,
            max(try_cast(content AS TIMESTAMP)) FILTER (
                field_name = 'timestamp'
-               AND regexp_full_match(content, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+               AND content SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?'
            ) AS event_time,
            max(measure) FILTER (field_name = 'price') AS price,
            max(measure) FILTER (field_name = 'open_price') AS open_price,
@@ -83,7 +84,7 @@ WITH prices AS (
            max(measure) FILTER (field_name = 'volume') AS volume,
            bool_or(is_measure AND kind NOT IN ('number', 'null')) AS has_bad_measure
     FROM wire_fields GROUP BY ALL
-), judged_messages AS (
+), classified_messages AS (
     SELECT *, time_bucket(INTERVAL 2 MINUTES, received_at) AS run_start,
            CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'no_payload'
                 WHEN body IS NULL THEN 'bad_utf8'
@@ -97,7 +98,7 @@ WITH prices AS (
 ), wire_ticks AS (
     SELECT *, avg(price) OVER frame AS price_moving_avg,
            avg(volume) OVER frame AS trading_volume_moving_avg
-    FROM judged_messages WHERE reason IS NULL
+    FROM classified_messages WHERE reason IS NULL
     WINDOW frame AS (
         PARTITION BY topic, run_start, symbol
         ORDER BY event_time, partition_id, msg_offset ROWS 4 PRECEDING

@@ -6,7 +6,7 @@ WITH exact AS (
     WHERE event_time IS NOT NULL AND length(symbol) <= 6 AND isfinite(price) AND price > 0
     WINDOW history AS (PARTITION BY symbol ORDER BY event_time, tick_id)
 ), quotes AS (
-    -- Printing rounds the exact binary value, with ties going to the even digit.
+    -- Printing works on the exact binary value, with ties going to the even digit.
     SELECT symbol, event_time, base_volume, printf('%.2f', price)::DOUBLE AS price,
            printf('%.2f', open_price)::DOUBLE AS open_price,
            printf('%.2f', high_price)::DOUBLE AS high_price,

@@ -12,7 +12,7 @@ from tickloom.loads import ticks as loads
 from tickloom.operators.averages import moving_average, per_batch
 from tickloom.operators.validation import cleaned
 from tickloom.session import output_folder
-from tickloom.sources.dataset import read_table, snapshot_name
+from tickloom.sources.dataset import read_table
 from tickloom.sources.tables import PART_KEY, Table
 from tickloom.sources.warehouse import Warehouse
 
@@ -74,12 +74,12 @@ def partition_compaction(
 def late_tick_restatement(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Update the stored moving averages that ticks of later batches made stale; return those rows."""
+    """Update the stored moving averages that later batches made stale, and return those rows."""
     prices = read_table(spark, data_dir, "price_ticks")
     table = Warehouse(spark, output).table(PRICES.table)
-    pending = cleaned(loads.unstored(table, prices))
-    as_loaded = moving_average(per_batch(pending), "price", PRICES.average)
-    loads.append_records(table, as_loaded, snapshot_name(prices))
+    for load, part in loads.pending_loads(table, prices):
+        as_loaded = moving_average(per_batch(cleaned(part)), "price", PRICES.average)
+        loads.append_records(table, as_loaded, load)
     loads.restate_averages(table)
     restated = table.read().where(F.col("settled_batch_id").isNotNull())
     return restated.select("seq", *TICK_KEY, "batch_id", "settled_batch_id", PRICES.average)
@@ -88,9 +88,9 @@ def late_tick_restatement(
 def correction_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of current prices in which a re-sent or corrected tick replaces the earlier."""
     table = Warehouse(spark, output).open(loads.CURRENT_PRICES)
-    pending = loads.unstored(table, read_table(spark, data_dir, "price_ticks"))
-    for load, prices in loads.batch_ranges(pending):
-        loads.upsert_corrections(table, prices, load)
+    prices = read_table(spark, data_dir, "price_ticks")
+    for load, part in loads.pending_loads(table, prices, 2):
+        loads.upsert_corrections(table, part, load)
     return table.contents().drop("first_batch_id", "first_seq")
 
 

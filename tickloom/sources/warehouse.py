@@ -9,7 +9,7 @@ from tickloom.feeds import MESSAGE_KEY, PRICES, TICK_KEY, VOLUMES
 from tickloom.functions.clock import Grain
 from tickloom.session import output_folder
 from tickloom.sources.filesystem import Folder
-from tickloom.sources.tables import Table, TableSpec, sql_string
+from tickloom.sources.tables import DEFINITION_FILE, Table, TableSpec, sql_string
 
 ANALYTICS = "stock_analytics_data"
 QUARANTINE = "quarantined_messages"

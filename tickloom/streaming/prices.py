@@ -56,7 +56,9 @@ class SymbolSnapshots(StreamJob):
         return snapshot(prices, ["event_time", *ARRIVAL_ORDER])
 
     def process(self, rows: DataFrame, load: str) -> None:
-        self.snapshots.upsert(rows, load)
+        if not self.snapshots.upsert(rows, load):
+            # A replayed batch must still be computed in full, because that is what saves its state.
+            rows.write.format("noop").mode("append").save()
 
 
 class BreakoutAlerts(StreamJob):

@@ -139,7 +139,7 @@ class VolumeLeaders(StreamJob):
 
 
 class ActivitySessions(StreamJob):
-    """Group each symbol's trades into sessions that end after more than ``gap_seconds`` of quiet."""
+    """Group each symbol's trades into sessions that a pause beyond ``gap_seconds`` ends."""
 
     name = "activity-sessions"
 
