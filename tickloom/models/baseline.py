@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.skew import find_hot_keys
+from tickloom.operators.skew import HOT_SLICES, find_hot_keys
 from tickloom.session import materialize
 
 # A volume must be this much beyond the limit to go, so that rounding noise drops nothing.
@@ -27,7 +27,7 @@ def clipped_baseline(
     instead, one aggregation per pass.
     """
     histogram = materialize(volumes.groupBy("symbol", "volume").agg(F.count("*").alias("trades")))
-    wide = find_hot_keys(histogram, ["symbol"], slice_rows=task_values // 2)
+    wide = find_hot_keys(histogram, ["symbol"], slice_rows=task_values // HOT_SLICES)
 
     @F.pandas_udf(_RESULT)
     def clip(sizes: pd.Series, trades: pd.Series) -> pd.DataFrame:
@@ -73,7 +73,7 @@ def _clip_in_passes(volumes: DataFrame, deviations: float) -> DataFrame:
             (F.col("total") - F.count("*")).alias("dropped_count"),
             (F.max("clip_rounds") + drops.cast("int")).alias("clip_rounds"),
             mean.alias("baseline_mean"),
-            F.stddev_pop("volume").alias("baseline_stddev"),
+            F.when(least < most, F.stddev_pop("volume")).otherwise(0.0).alias("baseline_stddev"),
             F.when(drops, F.greatest(least, mean - reach)).otherwise(least).alias("low"),
             F.when(drops, F.least(most, mean + reach)).otherwise(most).alias("high"),
             drops.alias("drops"),

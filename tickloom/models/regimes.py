@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import TICK_KEY
-from tickloom.operators.series import Series, running_count, running_last
+from tickloom.operators.series import Series, running_count, running_sum
 
 REGIMES = ("falling", "rising")
 STRETCH_TICKS = 256

@@ -1,6 +1,6 @@
 """How traded volume responds to price moves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_positive, relative_move
@@ -17,11 +17,12 @@ def volume_on_move(trades: DataFrame, min_pairs: int = 10) -> DataFrame:
         F.count("*").alias("pair_count"),
         F.regr_intercept("volume", "move").alias("intercept"),
         F.regr_slope("volume", "move").alias("slope"),
-        F.try_divide(
-            F.regr_slope("volume", "move") * F.covar_pop("volume", "move"), F.var_pop("volume")
-        ).alias("r_squared"),
-        (F.min("move") < F.max("move")).alias("moves_differ"),
-    )
-    return fits.where((F.col("pair_count") >= min_pairs) & F.col("moves_differ")).drop(
-        "moves_differ"
+        F.when(_varies("volume"), F.regr_r2("volume", "move")).alias("r_squared"),
+        ((F.count("*") >= min_pairs) & _varies("move")).alias("has_line"),
     )
+    return fits.where("has_line").drop("has_line")
+
+
+def _varies(name: str) -> Column:
+    """Whether a group's values differ. Merged moments of equal values need not be exactly zero."""
+    return F.min(name) < F.max(name)

@@ -87,13 +87,12 @@ def exponential_average(ticks: DataFrame, value: str, output: str, span: int) ->
     The recurrence is linear. A slice of a long series can thus be run on its own first, and the
     level that enters it added afterwards, faded by the slice's length.
     """
-    weight = 2 / (span + 1)
     keep = (span - 1) / (span + 1)
 
     def step(state: list | None, rows: pa.RecordBatch) -> tuple[list, pa.RecordBatch]:
         values = rows[value].to_numpy().tolist()
         level, first, count = state or (values[0], values[0], 0)
-        levels = list(accumulate(values, lambda old, new: weight * new + keep * old, initial=level))
+        levels = list(accumulate(values, lambda old, new: new + keep * (old - new), initial=level))
         result = rows.append_column(output, pa.array(levels[1:], pa.float64()))
         return [levels[-1], first, count + len(values)], result
 

@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import MEASURES, PRICES, TICK_KEY
-from tickloom.operators.skew import join_lookup
-
-CANDIDATE_ORDER = ("batch_id", "price_seq", "volume_seq")
 
 _FIRST_VERSION = {"first_batch_id": "batch_id", "first_seq": "seq", "first_price": "price"}
 
@@ -50,31 +47,16 @@ def repeated_keys(ticks: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") > 1)
 
 
-def key_holders(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per key, its first candidate pair and, if the key is taken, the ``stored_batch_id``."""
-    taken = stored.select(*TICK_KEY, F.col("price_batch_id").alias("stored_batch_id"))
-    return first_per_key(candidates, CANDIDATE_ORDER).join(taken, list(TICK_KEY), "left")
-
-
-def refused_candidates(candidates: DataFrame, holders: DataFrame) -> DataFrame:
-    """The candidate pairs that do not get their key, each with its ``conflict_kind``.
-
-    A key that its own batch has stored was stored by this very candidate, which is no conflict.
-    """
-    holder_batch = F.coalesce("stored_batch_id", "batch_id")
-    outcome = holders.select(
-        *TICK_KEY,
-        holder_batch.alias("holder_batch_id"),
-        F.when(holder_batch == F.col("batch_id"), F.struct(*CANDIDATE_ORDER)).alias("winner"),
-    )
-    judged = join_lookup(candidates, outcome, TICK_KEY, spread_by=CANDIDATE_ORDER)
-    later = F.col("batch_id") > F.col("holder_batch_id")
-    return judged.where(~F.col("winner").eqNullSafe(F.struct(*CANDIDATE_ORDER))).select(
-        "price_seq",
-        "volume_seq",
-        *TICK_KEY,
-        "batch_id",
-        F.when(later, "already_stored").otherwise("repeated_in_batch").alias("conflict_kind"),
+def refused_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The candidate pairs whose key another stored pair holds, each with its ``conflict_kind``."""
+    pair = F.struct("price_seq", "volume_seq")
+    holders = stored.select(*TICK_KEY, "price_batch_id", pair.alias("holder"))
+    later = F.col("batch_id") > F.col("price_batch_id")
+    kind = F.when(later, "already_stored").otherwise("repeated_in_batch")
+    return (
+        candidates.join(holders, list(TICK_KEY))
+        .where(pair != F.col("holder"))
+        .select("price_seq", "volume_seq", *TICK_KEY, "batch_id", kind.alias("conflict_kind"))
     )
 
 

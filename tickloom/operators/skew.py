@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from tickloom.session import setting
 
-# A hot key is cut into slices of a quarter of one core's share of the rows, within these limits.
-# The limit on their number comes first: it bounds everything that is collected or broadcast.
+# A key is hot if it holds more than one core's share of the rows, taken as an eighth at most.
+# It is then cut into slices of a quarter of that share, within the limits below. The limit on the
+# number of slices comes first: it bounds everything that is collected or broadcast.
 MAX_SLICES = 16_384
-MIN_SLICE_ROWS = 20_000
-MAX_SLICE_ROWS = 4_000_000
+MIN_SLICE_ROWS = 10_000
+MAX_SLICE_ROWS = 2_000_000
+HOT_SLICES = 4
 
-_SAMPLES_PER_SLICE = 32
+_MIN_CORES = 8
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more than two slices' worth of rows, identified by their hashes.
+    """The keys that hold several slices' worth of rows, identified by their hashes.
 
     The figures come from a sample. They steer how work is spread and never affect a result.
     """
@@ -61,15 +64,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int | None =
         .select(_key_hash(keys).alias("key_hash"))
         .rollup("key_hash")
         .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > 2 * least)
+        .where(F.col("size") > HOT_SLICES * least)
         .orderBy(F.desc("size"))
         .limit(MAX_SLICES)
     )
     sizes = dict(largest.collect())
     total = sizes.pop(None, 0)
-    share = total / (4 * spark.sparkContext.defaultParallelism)
-    slice_rows = math.ceil(max(least, min(share, most), total / MAX_SLICES))
-    hot = {key: size for key, size in sizes.items() if size > 2 * slice_rows}
+    share = total / max(_MIN_CORES, spark.sparkContext.defaultParallelism)
+    slice_rows = math.ceil(max(least, min(share / HOT_SLICES, most), total / MAX_SLICES))
+    hot = {key: size for key, size in sizes.items() if size > HOT_SLICES * slice_rows}
     most_slices = math.ceil(max(hot.values(), default=1) / slice_rows)
     return HotKeys(tuple(keys), tuple(sorted(hot)), slice_rows, most_slices)
 

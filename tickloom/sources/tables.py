@@ -326,7 +326,9 @@ class Table:
         rows = changes.select(*[self._value(field, given) for field in self._schema], CHANGE)
         if not self.spec.grain:
             return rows
-        return rows.withColumn(PART_KEY, self._period_label()).hint("rebalance", PART_KEY)
+        labelled = rows.withColumn(PART_KEY, self._period_label())
+        # A task's rows fall into so few months that gathering them would not repay the shuffle.
+        return labelled if self.spec.grain is Grain.MONTH else labelled.hint("rebalance", PART_KEY)
 
     def _value(self, field: StructField, given: set[str]) -> Column:
         if field.name not in given and not field.nullable:

@@ -41,8 +41,8 @@ _SPECS = (
     TableSpec(
         ANALYTICS,
         f"""
-        {_TICK}, {_PRICE}, {_VOLUME}, price_volume_ratio DOUBLE,
-        run_start TIMESTAMP_NTZ, price_batch_id BIGINT, volume_batch_id BIGINT
+        {_TICK}, {_PRICE}, {_VOLUME}, price_volume_ratio DOUBLE, run_start TIMESTAMP_NTZ,
+        price_seq BIGINT, volume_seq BIGINT, price_batch_id BIGINT, volume_batch_id BIGINT
         """,
         key=TICK_KEY,
     ),
