@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows
-from tests.market import frame
-from tickloom.sources import kafka
-from tickloom.sources.dataset import ENVELOPE
+from tests.market import column, frame, message, write_dataset
+from tickloom.feeds import FEEDS
+from tickloom.sources import jdbc, kafka
+from tickloom.sources.dataset import ENVELOPE, stream_table
 from tickloom.sources.jdbc import Database, DatabaseTable
 from tickloom.sources.warehouse import ANALYTICS, TABLES
+from tickloom.streaming.refresh import Refresh
 
 TIME = datetime(2024, 3, 10, 2, 30, 0, 1)
 SYMBOLS = ["AB", "AB ", "ab", " AB", "", " ", "𝔸𝔹ℂ𝔻𝔼𝔽", "'; --"]
@@ -40,14 +42,14 @@ def test_values_survive_and_a_repeat_adds_nothing(spark, table, pairs):
 
 
 def test_a_retry_continues_after_the_rows_that_were_committed(table, pairs):
-    save, attempts = DataFrameWriter.save, []
+    save, attempts = DataFrameWriter.jdbc, []
 
-    def lose_first_reply(writer):
-        attempts.append(save(writer))
+    def lose_first_reply(*arguments):
+        attempts.append(save(*arguments))
         if len(attempts) == 1:
             raise ConnectionError("connection reset")
 
-    with patch.object(DataFrameWriter, "save", lose_first_reply):
+    with patch.object(DataFrameWriter, "jdbc", lose_first_reply):
         table.insert_new(pairs)
     assert len(attempts) == 2 and table.read().count() == len(SYMBOLS)
 
@@ -57,6 +59,33 @@ def test_the_database_enforces_the_key(table, pairs):
         table.insert_new(pairs.union(pairs))
 
 
+def test_the_refresh_keeps_a_database_in_step(spark, warehouse, tmp_path):
+    job = Refresh(warehouse, mirror=Database.from_settings(spark))
+    # The second tick is the earlier one, so it changes the averages that the first has stored.
+    for offset, minute in enumerate([5, 4]):
+        time = f"2024-03-10T02:0{minute}:00"
+        fields = {"symbol": "AB", "price": minute, "volume": minute, "timestamp": time}
+        messages = [message(feed.topic, offset, fields) for feed in FEEDS]
+        inbox = write_dataset(tmp_path / "inbox", {"feed_messages": messages})
+        job.drain(stream_table(spark, inbox, "feed_messages"))
+    assert len(job.mirrors) == 3
+    for stored, mirror in job.mirrors.items():
+        expected = stored.contents().drop("processed_at")
+        assert_same_rows(mirror.read().select(expected.columns), expected)
+    assert column(job.mirrors[job.analytics].read(), "price_moving_avg", "event_time") == [4, 4.5]
+
+
+def test_postgresql_gets_a_partition_per_hour(pairs):
+    spec = TABLES["stock_prices"]
+    assert Database("jdbc:postgresql://db.example/ticks").has_range_partitions
+    definition = jdbc.create_table_sql(spec.name, pairs.schema, jdbc.primary_key(spec), True)
+    assert definition.endswith('KEY ("event_time", "id")) PARTITION BY RANGE ("event_time")')
+    assert jdbc.create_partitions_sql(spec, pairs) == [
+        "CREATE TABLE IF NOT EXISTS stock_prices_2024_03_10_02 PARTITION OF stock_prices"
+        " FOR VALUES FROM ('2024-03-10 02:00:00') TO ('2024-03-10 03:00:00')"
+    ]
+
+
 def test_kafka_records_become_messages_in_utc(spark):
     schema = (
         "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import RUN_SECONDS
 from tickloom.plans.catalog import jobs
-from tickloom.session import build_session
+from tickloom.session import build_session, setting
 from tickloom.sources import kafka
 from tickloom.sources.dataset import stream_table
+from tickloom.sources.jdbc import Database
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.refresh import Refresh, RunRule
 
@@ -34,7 +35,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         raise SystemExit("Give --data, or set spark.tickloom.kafka.bootstrap.servers")
     warehouse = Warehouse(spark, options.output, options.database)
-    job = Refresh(warehouse, rule=RunRule(options.every, options.batch_messages))
+    mirror = Database.from_settings(spark) if setting(spark, "jdbc.url") else None
+    job = Refresh(warehouse, rule=RunRule(options.every, options.batch_messages), mirror=mirror)
     period = None if options.once else options.every
     job.start(messages, every_seconds=period, progress=options.progress).awaitTermination()
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import MEASURES, PRICES, TICK_KEY
+from tickloom.feeds import PRICES, TICK_KEY, Feed
 
 _FIRST_VERSION = {"first_batch_id": "batch_id", "first_seq": "seq", "first_price": "price"}
 
@@ -30,21 +30,21 @@ def first_per_key(
     return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
 
 
-def repeated_keys(ticks: DataFrame) -> DataFrame:
-    """The keys that occur more than once in one of the stacked feeds, and if their copies agree."""
+def repeated_keys(ticks: DataFrame, feed: Feed) -> DataFrame:
+    """The keys that occur more than once among a feed's ticks, and whether their copies differ."""
 
     def varies(name: str) -> Column:
         # The measures are finite or null, so infinity can stand for null.
         value = F.coalesce(name, F.lit(float("inf")))
         return F.min(value) != F.max(value)
 
-    groups = ticks.groupBy("feed", *TICK_KEY).agg(
+    groups = ticks.groupBy(*TICK_KEY).agg(
         F.count("*").alias("copies"),
         F.count_distinct("batch_id").alias("batch_count"),
         F.min("seq").alias("kept_seq"),
-        F.greatest(*map(varies, MEASURES)).alias("values_differ"),
+        F.greatest(F.lit(False), *map(varies, feed.measures)).alias("values_differ"),
     )
-    return groups.where(F.col("copies") > 1)
+    return groups.where(F.col("copies") > 1).select(F.lit(feed.name).alias("feed"), "*")
 
 
 def refused_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:

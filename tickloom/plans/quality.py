@@ -27,7 +27,8 @@ def tick_constraint_rejects(
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols and times that a feed has more than once, and whether the copies disagree."""
-    return repeated_keys(cleaned(stack_feeds(*read_feeds(spark, data_dir))))
+    prices, volumes = map(cleaned, read_feeds(spark, data_dir))
+    return repeated_keys(prices, PRICES).union(repeated_keys(volumes, VOLUMES))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,6 @@ class MessageLog:
         )
         return self._table.append(positioned, load)
 
-    def read(self, since: str | None = None) -> DataFrame:
-        """All messages, or those of the named load and the loads after it."""
-        return self._table.read_since([since]) if since else self._table.read()
+    def read(self, load: str | None = None) -> DataFrame:
+        """All messages, or those of the named load."""
+        return self._table.changes(load) if load else self._table.read()

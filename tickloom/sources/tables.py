@@ -123,6 +123,11 @@ class Table:
         """The current rows in just the declared columns."""
         return self.read().select(self._schema.names)
 
+    def changes(self, name: str) -> DataFrame:
+        """Everything that the named load wrote, with its ``change_type``."""
+        ids = [load.id for load in self.loads() if load.name == name]
+        return self.spark.table(self._files).where(F.col(LOAD_ID).isin(ids))
+
     def read_since(self, names: Collection[str], before: str | None = None) -> DataFrame:
         """The current rows written by the earliest of the named loads or after it."""
         first = next((load.id for load in self.loads(before) if load.name in names), None)
@@ -223,10 +228,10 @@ class Table:
         """Make these rows the whole table. Readers see the old rows until the new are complete."""
         return self._write(rows.withColumn(CHANGE, F.lit(INSERT)), load, replacing=True)
 
-    def compact(self) -> bool:
-        """Rewrite the current rows as a single load of well-sized files."""
+    def compact(self, min_loads: int = 2) -> bool:
+        """Rewrite the current rows as one load of well-sized files, if they lie in enough loads."""
         loads = _since_replace(self.loads())
-        if len(loads) < 2:
+        if len(loads) < min_loads:
             return False
         rows = self.read() if self.spec.grain else self.read().hint("rebalance")
         return self.replace(rows, f"compaction-{loads[-1].number}")

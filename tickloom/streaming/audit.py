@@ -13,8 +13,10 @@ from tickloom.streaming.refresh import Refresh
 
 def hourly_contents(job: Refresh) -> DataFrame:
     """Per table and hour of ticks, the stored rows, their distinct keys and the latest time."""
-    tables = [table for table in (*job.tables.values(), job.analytics) if table]
-    rows = [t.read().select(F.lit(t.spec.name).alias("table_name"), *TICK_KEY) for t in tables]
+    rows = [
+        table.read().select(F.lit(table.spec.name).alias("table_name"), *TICK_KEY)
+        for table in job.tick_tables
+    ]
     hour = Grain.HOUR.floor("event_time").alias("hour_start")
     return (
         reduce(DataFrame.union, rows)

@@ -46,7 +46,7 @@ class GroupDelivery(StreamJob):
         start = F.col("next_offset")
         self.delivered.append(offered.where(start.isNull() | (F.col("msg_offset") >= start)), load)
 
-        stored = self.delivered.read_since([load]).groupBy(*GROUP_PARTITION)
+        stored = self.delivered.changes(load).groupBy(*GROUP_PARTITION)
         reached = stored.agg((F.max("msg_offset") + 1).alias("next_offset"))
         self.commits.append(reached.withColumn("committed_at", moment(utc_now())), load)
 

@@ -21,6 +21,9 @@ from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.job import StreamJob
 
+# The snapshot table is small and updated throughout, so it is cheap to compact as it goes.
+_COMPACT_AFTER = 30
+
 _TICK = "seq BIGINT NOT NULL, symbol STRING NOT NULL, event_time TIMESTAMP_NTZ NOT NULL"
 
 SNAPSHOTS = TableSpec(
@@ -59,6 +62,7 @@ class SymbolSnapshots(StreamJob):
         if not self.snapshots.upsert(rows, load):
             # A replayed batch must still be computed in full, because that is what saves its state.
             rows.write.format("noop").mode("append").save()
+        self.snapshots.compact(min_loads=_COMPACT_AFTER)
 
 
 class BreakoutAlerts(StreamJob):

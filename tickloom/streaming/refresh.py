@@ -29,7 +29,8 @@ from tickloom.operators.messages import classify, malformed, message_id, well_fo
 from tickloom.operators.offsets import ARRIVAL_ORDER, cut_into_batches
 from tickloom.operators.pairing import average_feeds, in_feed, pair_first_copies
 from tickloom.session import Stage, run_together, staging
-from tickloom.sources.tables import CHANGE, INSERT, UPDATE
+from tickloom.sources.jdbc import Database, DatabaseTable
+from tickloom.sources.tables import CHANGE, INSERT, UPDATE, Table
 from tickloom.sources.warehouse import ANALYTICS, QUARANTINE, RUN_COUNTS, Warehouse
 from tickloom.streaming.job import StreamJob
 
@@ -54,11 +55,16 @@ LIVE = RunRule(BATCH_SECONDS, BATCH_MESSAGES)
 class Refresh(StreamJob):
     """Load the given feeds' tables, and with both feeds also the analytics table.
 
-    Bad messages go to the quarantine table, and each load adds its share of the run log.
+    Bad messages go to the quarantine table, and each load adds its share of the run log. With a
+    ``mirror``, the tick tables are also kept in that database before progress is recorded.
     """
 
     def __init__(
-        self, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, rule: RunRule = SCHEDULED
+        self,
+        warehouse: Warehouse,
+        feeds: Sequence[Feed] = FEEDS,
+        rule: RunRule = SCHEDULED,
+        mirror: Database | None = None,
     ):
         super().__init__(warehouse)
         self.name = "-".join(["refresh", *(feed.name for feed in feeds)])
@@ -67,6 +73,13 @@ class Refresh(StreamJob):
         self.analytics = warehouse.table(ANALYTICS) if set(feeds) == set(FEEDS) else None
         self.quarantine = warehouse.table(QUARANTINE)
         self.counts = warehouse.table(RUN_COUNTS)
+        mirrored = self.tick_tables if mirror else []
+        self.mirrors = {t: DatabaseTable(warehouse.spark, mirror, t.spec) for t in mirrored}
+
+    @property
+    def tick_tables(self) -> list[Table]:
+        """The feeds' tables and, if the job pairs them, the analytics table."""
+        return [table for table in (*self.tables.values(), self.analytics) if table]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         run_start = floor_time("received_at", self.rule.seconds)
@@ -92,6 +105,8 @@ class Refresh(StreamJob):
             run_together(self.warehouse.spark, writes + [store_pairs] if self.analytics else writes)
             counts = _sum_by_run(_union(tallies)).withColumn("load_name", F.lit(load))
             self.counts.append(counts, load)
+        for table, mirror in self.mirrors.items():
+            mirror.merge(table.changes(load))
 
     def run_log(self) -> DataFrame:
         """Per run, the ticks consumed, the messages rejected, and the pairs joined and stored."""
