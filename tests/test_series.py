@@ -96,7 +96,7 @@ def copies_of_one_tick(spark, count):
 def test_copies_of_one_tick_are_spread_without_any_setting(spark):
     series = Series.of(copies_of_one_tick(spark, 900_000))
     largest = series.sliced.groupBy("symbol", SLICE).count().agg(F.max("count")).first()[0]
-    assert len(series.hot.hashes) == 1
+    assert len(series.hot.slices) == 1
     assert largest < 2 * series.hot.slice_rows < 300_000
 
 

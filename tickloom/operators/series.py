@@ -248,7 +248,7 @@ def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> list[str
     ranked = sample.select(hot.key_hash, rank.alias("rank"), text)
     inner = ranked.where(F.col("rank") % round(hot.slice_rows * fraction) == 0).collect()
     # A position with a null order comes first in its key and keeps a slice from spanning two keys.
-    starts = [(key, 0, json.dumps({"_key": key})) for key in hot.hashes]
+    starts = [(key, 0, json.dumps({"_key": key})) for key in hot.slices]
     return [point for _, _, point in sorted(starts + inner)[1:]]
 
 

@@ -1,7 +1,8 @@
 """Finding keys with too many rows for one task, and joining on them."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from tickloom.session import setting
 # A key is hot if it holds more than one core's share of the rows, taken as an eighth at most.
 # It is then cut into slices of a quarter of that share, within the limits below. The limit on the
 # number of slices comes first: it bounds everything that is collected or broadcast.
-MAX_SLICES = 16_384
+MAX_SLICES = 65_536
 MIN_SLICE_ROWS = 10_000
 MAX_SLICE_ROWS = 2_000_000
 HOT_SLICES = 4
@@ -23,30 +24,44 @@ _SAMPLES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold several slices' worth of rows, identified by their hashes.
+    """The hot keys, by their hashes, with about how many slices' worth of rows each holds.
 
     The figures come from a sample. They steer how work is spread and never affect a result.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    slices: Mapping[int, int]
     slice_rows: int
-    most_slices: int
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.slices)
 
     @property
     def key_hash(self) -> Column:
-        return _key_hash(self.keys)
+        return F.expr(_hash_sql(self.keys))
 
     @property
     def is_hot(self) -> Column:
-        return self.key_hash.isin(list(self.hashes))
+        return is_among(_hash_sql(self.keys), self.slices)
+
+    @property
+    def salts(self) -> Column:
+        """Into how many parts a row's key is split: its slices, raised to a power of two."""
+        tiers = defaultdict(list)
+        for key, slices in self.slices.items():
+            tiers[1 << (slices - 1).bit_length()].append(key)
+        known = [F.when(is_among(_hash_sql(self.keys), keys), n) for n, keys in tiers.items()]
+        return F.coalesce(*known, F.lit(1))
+
+
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """``isin`` for thousands of integers, built in one call to the JVM instead of one each."""
+    listed = ", ".join(f"{number}L" for number in sorted(numbers))
+    return F.expr(f"{expression} IN ({listed})") if numbers else F.lit(False)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> HotKeys:
@@ -61,20 +76,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int | None =
     fraction = min(1.0, _SAMPLES_PER_SLICE / least)
     largest = (
         rows.sample(fraction, seed=0)
-        .select(_key_hash(keys).alias("key_hash"))
+        .selectExpr(f"{_hash_sql(keys)} AS key_hash")
         .rollup("key_hash")
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > HOT_SLICES * least)
         .orderBy(F.desc("size"))
-        .limit(MAX_SLICES)
+        .limit(MAX_SLICES // HOT_SLICES)
     )
     sizes = dict(largest.collect())
     total = sizes.pop(None, 0)
     share = total / max(_MIN_CORES, spark.sparkContext.defaultParallelism)
-    slice_rows = math.ceil(max(least, min(share / HOT_SLICES, most), total / MAX_SLICES))
-    hot = {key: size for key, size in sizes.items() if size > HOT_SLICES * slice_rows}
-    most_slices = math.ceil(max(hot.values(), default=1) / slice_rows)
-    return HotKeys(tuple(keys), tuple(sorted(hot)), slice_rows, most_slices)
+    size = math.ceil(max(least, min(share / HOT_SLICES, most), total / MAX_SLICES))
+    slices = {key: math.ceil(n / size) for key, n in sizes.items() if n > HOT_SLICES * size}
+    return HotKeys(tuple(keys), slices, size)
 
 
 def join_lookup(
@@ -97,7 +111,6 @@ def join_lookup(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(hot.is_hot, hot.most_slices).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), hot.salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

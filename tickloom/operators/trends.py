@@ -16,6 +16,7 @@ from tickloom.operators.series import (
     running_max,
     running_sum,
 )
+from tickloom.operators.skew import is_among
 
 
 def direction_runs(prices: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def _swing_entries(series: Series, step: _Swings) -> dict[int, tuple[bool, _Poin
                 state = (rising, candidate)
         if not unproven:
             return entries
-        again = exit_states(series.where(F.col(SLICE).isin(unproven)), step, entries)
+        again = exit_states(series.where(is_among(SLICE, unproven)), step, entries)
         exits = {number: state for chain in again for number, state in chain.items()}
         chains = [{n: exits.get(n, state) for n, state in chain.items()} for chain in chains]
         tried |= {number: entries[number] for number in unproven}

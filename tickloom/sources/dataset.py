@@ -59,7 +59,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream that picks up files as they are added, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would silently skip a file that is added with a week-old modification time.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder for the file source; a glob may also match a single file.

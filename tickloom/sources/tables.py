@@ -163,6 +163,15 @@ class Table:
         stored = stored.where(time.between(moment(first), moment(last)))
         return stored.where(F.col(PART_KEY).isin(periods[0])) if grain else stored
 
+    def matching(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """The current rows whose key occurs in ``rows``, which should be stored or staged.
+
+        Spark then knows their size. If they are few it broadcasts them, and the table is only
+        scanned, not shuffled.
+        """
+        key = list(self.spec.key)
+        return self.read_around(rows, before).join(rows.select(key).distinct(), key, "left_semi")
+
     def latest_time(self) -> datetime | None:
         """The greatest stored time of a partitioned table, read from its last partition only."""
         last = self.partitions().agg(F.max(PART_KEY)).first()[0]
@@ -198,7 +207,7 @@ class Table:
             return self.append(rows, load)
         with staging(self.spark) as stage:
             rows = stage(rows)
-            new = rows.join(self.read_around(rows), list(self.spec.key), "left_anti")
+            new = rows.join(self.matching(rows), list(self.spec.key), "left_anti")
             return self.append(new, load)
 
     def merge(self, changes: DataFrame, load: str) -> bool:
@@ -215,14 +224,13 @@ class Table:
         """Fold one summary per key into the stored ones, using the aggregates in ``combine``."""
         if self.has_load(load) or not self.loads():
             return self.append(summaries, load)
-        key = list(self.spec.key)
         with staging(self.spark) as stage:
             summaries = stage(summaries)
-            stored = self.read_around(summaries).join(summaries, key, "left_semi")
+            stored = self.matching(summaries)
             old = stored.select(*summaries.columns, F.lit(True).alias("is_stored"))
             both = old.unionByName(summaries.withColumn("is_stored", F.lit(False)))
-            change = F.when(F.bool_or("is_stored"), UPDATE).otherwise(INSERT)
-            return self.merge(both.groupBy(key).agg(*combine, change.alias(CHANGE)), load)
+            change = F.when(F.bool_or("is_stored"), UPDATE).otherwise(INSERT).alias(CHANGE)
+            return self.merge(both.groupBy(*self.spec.key).agg(*combine, change), load)
 
     def replace(self, rows: DataFrame, load: str) -> bool:
         """Make these rows the whole table. Readers see the old rows until the new are complete."""
@@ -301,7 +309,6 @@ class Table:
             .write.partitionBy(self._partitioning)
             .option("maxRecordsPerFile", FILE_ROWS)
         )
-
         number = loads[-1].number + 1 if loads else 1
 
         def attempt() -> tuple[Load, list[str]]:

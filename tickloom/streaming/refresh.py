@@ -145,7 +145,9 @@ class Refresh(StreamJob):
         stored = stage(_union([stored_ticks(feed) for feed in self.feeds]))
         refused = self.quarantine.read_since(earlier, before=load)
         seen = stored.select(*MESSAGE_KEY).union(refused.select(*MESSAGE_KEY))
-        return stage(arrived.join(seen, list(MESSAGE_KEY), "left_anti")), stored
+        if not arrived.join(seen, list(MESSAGE_KEY)).isEmpty():
+            arrived = stage(arrived.join(seen, list(MESSAGE_KEY), "left_anti"))
+        return arrived, stored
 
     def _averaged(self, arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
         """New and stored ticks with their averages; ``change_type`` is null where nothing moved."""
@@ -170,7 +172,7 @@ class Refresh(StreamJob):
         A key has at most one pair per run, so the window is short however often a tick is re-sent.
         """
         holder = F.struct("run_start", F.col("price_batch_id").alias("batch_id")).alias("holder")
-        holders = self.analytics.read_around(ticks, before=load).select(*TICK_KEY, holder)
+        holders = self.analytics.matching(ticks, before=load).select(*TICK_KEY, holder)
         rank = F.row_number().over(Window.partitionBy(*TICK_KEY).orderBy(*_SCOPE))
         ranked = pairs.withColumn("rank", rank).join(holders, list(TICK_KEY), "left")
         claim = F.when(F.col("holder").isNull(), INSERT).when(
