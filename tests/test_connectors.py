@@ -41,6 +41,14 @@ def test_values_survive_and_a_repeat_adds_nothing(spark, table, pairs):
     assert_same_rows(table.read().select(pairs.columns), pairs)
 
 
+@pytest.mark.parametrize("years", [[1969, 9999], [1501, 2024]])
+def test_distant_times_survive_a_repeated_load(spark, table, years):
+    rows = [(year, "AB", TIME.replace(year=year)) for year in years]
+    ticks = frame(spark, "id BIGINT, symbol STRING, event_time TIMESTAMP_NTZ", rows)
+    table.insert_new(ticks, passes=2)
+    assert_same_rows(table.read().select(ticks.columns), ticks)
+
+
 def test_a_retry_continues_after_the_rows_that_were_committed(table, pairs):
     save, attempts = DataFrameWriter.jdbc, []
 

@@ -11,7 +11,7 @@ import pytest
 
 from tests.market import START, frame
 from tickloom.feeds import FEEDS, MEASURES, VOLUMES
-from tickloom.operators.messages import classify, is_decodable, message_id, schema_drift
+from tickloom.operators.messages import classify, mark_decodable, message_id, schema_drift
 from tickloom.sources.dataset import ENVELOPE
 
 TIME = '"2024-03-10T02:30:00"'
@@ -170,7 +170,7 @@ def test_ticks_agree_with_python(mutants, mutant_log):
 
 
 def test_decodability_agrees_with_python(mutants, mutant_log):
-    found = dict(mutant_log.select("msg_offset", is_decodable()).collect())
+    found = dict(mark_decodable(mutant_log).select("msg_offset", "decodable").collect())
     assert found == {at: parse(payload) is not None for at, (_, payload) in enumerate(mutants)}
 
 

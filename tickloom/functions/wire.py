@@ -11,13 +11,14 @@ close both gaps:
   forge that key, so finding it second proves that the message was exactly one object.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.feeds import MEASURES, SYMBOL_LENGTH, Feed
 from tickloom.functions.clock import JSON_MICROSECONDS
+from tickloom.functions.evaluation import let
 
 _MARK = "~"
 _END = "end"
@@ -58,8 +59,8 @@ def read_tick(payload: Column, feed: Feed) -> Column:
     Another feed's measures and unknown keys are ignored. Of a repeated key the last counts.
     """
     quick = F.when(has_usual_layout(payload, feed), F.from_json(payload.cast("string"), _TICK))
-    strict = _let(_tokens(payload, feed.wire_keys), lambda found: _tick_of(payload, found, feed))
-    return _let(quick, lambda tick: F.when(tick["timestamp"].isNotNull(), tick).otherwise(strict))
+    strict = let(_tokens(payload, feed.wire_keys), lambda found: _tick_of(payload, found, feed))
+    return let(quick, lambda tick: F.when(tick["timestamp"].isNotNull(), tick).otherwise(strict))
 
 
 def read_fields(payload: Column, feed: Feed) -> Column:
@@ -84,7 +85,7 @@ def read_fields(payload: Column, feed: Feed) -> Column:
     ]
     latest_first = F.reverse(F.map_entries(_single_object(payload, "map<string, string>")))
     known = F.when(has_usual_layout(payload, feed), F.array(*usual))
-    return known.otherwise(_let(latest_first, last_of_each))
+    return known.otherwise(let(latest_first, last_of_each))
 
 
 def parse_time(text: Column) -> Column:
@@ -98,16 +99,11 @@ def write_object(fields: Mapping[str, Column]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false", **JSON_MICROSECONDS}).cast("binary")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _single_object(payload: Column, object_type: str) -> Column:
     marked = F.regexp_replace(utf8_text(payload), _STRING, f'"{_MARK}$1')
     wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":""}}]'))
     parsed = F.from_json(wrapped, f"array<{object_type}>", {"allowSingleQuotes": "false"})
-    return _let(parsed, lambda items: F.when(F.get(items, 1)[_END].isNotNull(), F.get(items, 0)))
+    return let(parsed, lambda items: F.when(F.get(items, 1)[_END].isNotNull(), F.get(items, 0)))
 
 
 def _tokens(payload: Column, keys: Sequence[str]) -> Column:

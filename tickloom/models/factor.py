@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.evaluation import computed_once
 from tickloom.operators.correlation import MIN_SHARED_HOURS, as_matrix, return_vectors
 from tickloom.session import materialize
 
@@ -55,13 +56,12 @@ def _standardised(vectors: DataFrame) -> DataFrame:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    # A generator computes each figure once per symbol; a projection would fold it into the lambda.
     mean = total(F.col("returns")) / F.size("returns")
     length = F.sqrt(total(F.transform("returns", lambda value: (value - F.col("mean")) ** 2)))
     scaled = F.transform("returns", lambda value: (value - F.col("mean")) / F.col("length"))
     return (
-        vectors.withColumn("mean", F.explode(F.array(mean)))
-        .withColumn("length", F.explode(F.array(length)))
+        vectors.withColumn("mean", computed_once(mean))
+        .withColumn("length", computed_once(length))
         .select("symbol", "hours", scaled.alias("returns"))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS, MEASURES, MESSAGE_KEY, Feed
 from tickloom.functions import wire
+from tickloom.functions.evaluation import computed_once
 from tickloom.functions.numbers import finite
 
 _OFFSET_BITS = 44
@@ -17,11 +18,23 @@ def of_feeds(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
 
 
-def is_decodable() -> Column:
-    """Whether the payload is valid UTF-8 that holds exactly one JSON object."""
+def spread(messages: DataFrame) -> DataFrame:
+    """Scanned messages on all cores, if they came in so few splits that most cores would idle.
+
+    Messages compress so well that one split of them can hold a minute of parsing.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if 2 * messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores, *MESSAGE_KEY)
+
+
+def mark_decodable(messages: DataFrame) -> DataFrame:
+    """Add ``decodable``: whether the payload is valid UTF-8 that holds exactly one JSON object."""
     payload = F.col("payload")
     usual = _per_topic(FEEDS, lambda feed: wire.has_usual_layout(payload, feed))
-    return F.when(usual, True).otherwise(wire.is_object(payload))
+    decodable = F.when(usual, True).otherwise(wire.is_object(payload))
+    return messages.withColumn("decodable", computed_once(decodable))
 
 
 def classify(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import BATCH_MESSAGES
-from tickloom.operators.messages import is_decodable
+from tickloom.operators.messages import mark_decodable
 from tickloom.operators.series import Series, running_count, running_max
 
 PARTITION = ("topic", "partition_id")
@@ -33,8 +33,7 @@ def high_water_marks(messages: DataFrame) -> DataFrame:
     """Per partition, its range of offsets and the offset after its last decodable message."""
     offset = F.col("msg_offset")
     return (
-        # A generator makes both aggregates share one parse.
-        messages.withColumn("decodable", F.explode(F.array(is_decodable())))
+        mark_decodable(messages)
         .groupBy(*PARTITION)
         .agg(
             F.count("*").alias("message_count"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import AVERAGE_ROWS, RUN_SECONDS, TICK_ORDER
 from tickloom.functions.clock import Grain, date_of, floor_time, seconds_between
+from tickloom.functions.evaluation import computed_once
 from tickloom.functions.numbers import finite, is_finite
 from tickloom.operators.series import Series, running_max
 
@@ -95,8 +96,7 @@ def price_spikes(prices: DataFrame, limit: float = REGULAR_MOVE, reach: int = 2)
     judged = (
         Series.of(prices)
         .rolling(neighbours, before=reach, after=reach)
-        # A generator keeps the filters below from sorting each neighbourhood again.
-        .rows.withColumn("_ordered", F.explode(F.array(F.sort_array(F.array_compact("_around")))))
+        .rows.withColumn("_ordered", computed_once(F.sort_array(F.array_compact("_around"))))
         .where(size >= 3)
         .withColumn("local_median", middle[0] / 2 + middle[1] / 2)
         .withColumn("deviation", F.col("price") / F.col("local_median") - 1)

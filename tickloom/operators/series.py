@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from tickloom.feeds import TICK_ORDER
 from tickloom.functions.clock import JSON_MICROSECONDS
+from tickloom.functions.evaluation import computed_once
 from tickloom.operators.skew import HotKeys, find_hot_keys
 
 SLICE = "_slice"
@@ -268,5 +269,5 @@ def _number_slices(
         pivots = f"[{','.join(points[2**level - 1 :: 2 ** (level + 1)])}]"
         passed = F.get(F.from_json(F.lit(pivots), level_type), SLICE) <= F.col("_position")
         located = located.withColumn(SLICE, 2 * F.col(SLICE) + F.when(passed, 1).otherwise(0))
-    # The generator stops the optimiser from expanding the levels into one exponential expression.
-    return located.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_position")
+    # Copied into a filter or a join key, the levels would expand exponentially.
+    return located.withColumn(SLICE, computed_once(F.col(SLICE))).drop("_position")

@@ -30,9 +30,9 @@ def message_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 def bounded_batch_read(spark: SparkSession, data_dir: str, size: int = BATCH_MESSAGES) -> DataFrame:
     """Cut each topic's decodable messages into full batches by arrival, for a paced catch-up."""
-    log = messages.of_feeds(read_table(spark, data_dir, "feed_messages"))
+    log = messages.mark_decodable(messages.of_feeds(read_table(spark, data_dir, "feed_messages")))
     # Numbering reads its input twice; storing the positions keeps that to one parse.
-    usable = materialize(log.where(messages.is_decodable()).select(*MESSAGE_KEY, "received_at"))
+    usable = materialize(log.where("decodable").select(*MESSAGE_KEY, "received_at"))
     return offsets.cut_into_batches(usable, size).select(*MESSAGE_KEY, "batch_no", "batch_position")
 
 

@@ -25,7 +25,14 @@ from tickloom.feeds import (
     Feed,
 )
 from tickloom.functions.clock import floor_time, moment
-from tickloom.operators.messages import classify, malformed, message_id, well_formed
+from tickloom.operators.messages import (
+    classify,
+    malformed,
+    message_id,
+    of_feeds,
+    spread,
+    well_formed,
+)
 from tickloom.operators.offsets import ARRIVAL_ORDER, cut_into_batches
 from tickloom.operators.pairing import average_feeds, in_feed, pair_first_copies
 from tickloom.session import Stage, run_together, staging
@@ -82,12 +89,13 @@ class Refresh(StreamJob):
         return [table for table in (*self.tables.values(), self.analytics) if table]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        run_start = floor_time("received_at", self.rule.seconds)
-        return classify(messages, self.feeds).withColumn("run_start", run_start)
+        return of_feeds(messages, self.feeds).select(*MESSAGE_KEY, "received_at", "payload")
 
     def process(self, rows: DataFrame, load: str) -> None:
+        run_start = floor_time("received_at", self.rule.seconds)
+        classified = classify(spread(rows), self.feeds).withColumn("run_start", run_start)
         with staging(self.warehouse.spark) as stage:
-            arrived, stored = self._meet_stored(stage(rows), load, stage)
+            arrived, stored = self._meet_stored(stage(classified), load, stage)
             ticks = stage(self._averaged(arrived, stored))
             tallies = [_message_tally(arrived)]
 
