@@ -5,25 +5,26 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from tickloom.operators.pairing import join_feeds
 from tickloom.plans.catalog import jobs
 
 JOBS = jobs()
 
 
+def explained(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 @pytest.fixture
 def plan(spark, sample_dir, configure):
     """The plan of a job when no table is small enough to be broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
-
-    def explain(name):
-        result = JOBS[name](spark, sample_dir)
-        with redirect_stdout(io.StringIO()) as text:
-            result.explain()
-        return text.getvalue()
-
-    return explain
+    return lambda name: explained(JOBS[name](spark, sample_dir))
 
 
 @pytest.mark.parametrize(
@@ -71,3 +72,17 @@ def test_one_operator_does_all_the_parsing(plan, name):
 
 def test_payloads_are_not_read_for_offset_audits(plan):
     assert "payload" not in plan("offset_gap_audit") + plan("consumer_lag_history")
+
+
+def test_spark_can_split_the_join_of_a_much_repeated_tick(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 64)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    ticks = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id AS seq", "string(id) AS symbol", "TIMESTAMP_NTZ '2024-03-01' AS event_time"
+    )
+    resent = ticks.withColumn("symbol", F.expr("if(seq % 3 = 0, '0', symbol)"))
+    joined = join_feeds(resent.withColumn("price", F.lit(1)), ticks.withColumn("volume", F.lit(2)))
+    assert joined.toArrow().num_rows == 60_000
+    assert "skew=true" in explained(joined)

@@ -7,7 +7,7 @@ import pytest
 
 from tests.market import column, price_series
 from tickloom.operators.averages import exponential_average
-from tickloom.operators.trends import swings
+from tickloom.operators.swings import peaks_and_troughs
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def test_swings(spark, paths):
     for prices in paths.values():
         expected += plain_swings(list(enumerate(prices, first)))
         first += len(prices)
-    found = swings(price_series(spark, **paths)).select("seq", "swing", "confirmed_seq")
+    found = peaks_and_troughs(price_series(spark, **paths)).select("seq", "swing", "confirmed_seq")
     assert sorted(found.collect()) == expected
 
 

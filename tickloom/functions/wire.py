@@ -1,9 +1,9 @@
-"""The JSON wire format, read strictly with Spark's own parser.
+"""The JSON wire format, read strictly and inside the JVM.
 
-Left alone, ``from_json`` ignores text after the first value and blurs types: it reads the number 7
-as the string "7" and the string "NaN" as a number. That does no harm to a message in its feed's
-usual layout, which one regular expression recognises. For the few others, two edits to the text
-close both gaps:
+Nearly all messages have their feed's usual layout. One regular expression proves that, and their
+values are then simply cut out of the text. The others go to ``from_json``, which left alone ignores
+text after the first value and blurs types: it reads the number 7 as the string "7" and the string
+"NaN" as a number. Two edits to the text close both gaps:
 
 * every string, key or value, gets a leading mark, so a value that is read as text, a *token*,
   still shows its type;
@@ -26,15 +26,11 @@ _END = "end"
 # A JSON string. The alternatives are spellings of infinity that only Spark's parser accepts;
 # replacing them by an unclosed quote makes the message fail.
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)|\+I|INF'
-_DECIMAL = r"-?+(?:0|[1-9]\d{0,17}+)(?:\.\d++)?+"
+_DECIMAL = r"-?+(?:0|[1-9]\d{0,17}+)(?:\.\d++)?+(?:[eE][-+]?+\d{1,3}+)?+"
 
 # ISO 8601 without a zone, to at most microseconds.
 _TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
 
-_TICK = ", ".join(
-    ["symbol STRING, timestamp TIMESTAMP_NTZ", *(f"{n} DOUBLE" for n in MEASURES), "reason STRING"]
-)
-
 
 def utf8_text(payload: Column) -> Column:
     """The payload as text; null unless it is valid UTF-8."""
@@ -54,13 +50,12 @@ def is_object(payload: Column) -> Column:
 
 
 def read_tick(payload: Column, feed: Feed) -> Column:
-    """A struct of ``symbol``, ``timestamp``, all measures, and the ``reason`` if it is unusable.
+    """A struct of ``symbol``, ``event_time``, all measures, and any ``fault`` but a bad time.
 
     Another feed's measures and unknown keys are ignored. Of a repeated key the last counts.
     """
-    quick = F.when(has_usual_layout(payload, feed), F.from_json(payload.cast("string"), _TICK))
-    strict = let(_tokens(payload, feed.wire_keys), lambda found: _tick_of(payload, found, feed))
-    return let(quick, lambda tick: F.when(tick["timestamp"].isNotNull(), tick).otherwise(strict))
+    parsed = let(_tokens(payload, feed.wire_keys), lambda found: _from_tokens(payload, found, feed))
+    return F.when(has_usual_layout(payload, feed), _cut_out(payload, feed)).otherwise(parsed)
 
 
 def read_fields(payload: Column, feed: Feed) -> Column:
@@ -112,23 +107,33 @@ def _tokens(payload: Column, keys: Sequence[str]) -> Column:
     return _single_object(payload, f"struct<{', '.join(fields)}>")
 
 
-def _tick_of(payload: Column, tokens: Column, feed: Feed) -> Column:
+def _tick(symbol: Column, time: Column, numbers: Mapping[str, Column], fault: Column) -> Column:
+    measures = [numbers.get(name, F.lit(None)).try_cast("double").alias(name) for name in MEASURES]
+    named = symbol.alias("symbol"), time.alias("event_time")
+    return F.struct(*named, *measures, fault.cast("string").alias("fault"))
+
+
+def _cut_out(payload: Column, feed: Feed) -> Column:
+    """The tick in a payload of the usual layout, where only separators are quotes and commas."""
+    text, cut = payload.cast("string"), F.substring_index
+    symbol, time = cut(cut(text, '"', 4), '"', -1), cut(cut(text, '"', -2), '"', 1)
+    numbers = {name: cut(cut(text, ",", at), ":", -1) for at, name in enumerate(feed.measures, 2)}
+    return _tick(symbol, time.try_cast("timestamp_ntz"), numbers, F.lit(None))
+
+
+def _from_tokens(payload: Column, tokens: Column, feed: Feed) -> Column:
     symbol = _as_string(tokens[f"{_MARK}symbol"])
     time = parse_time(_as_string(tokens[f"{_MARK}timestamp"]))
     own = {name: tokens[f"{_MARK}{name}"] for name in feed.measures}
     not_numeric = F.exists(F.array(*own.values()), lambda t: ~_json_type(t).isin("number", "null"))
-    reason = (
+    fault = (
         F.when(F.zeroifnull(F.length(payload)) == 0, "no_payload")
         .when(utf8_text(payload).isNull(), "bad_utf8")
         .when(tokens.isNull(), "bad_json")
         .when(not_numeric, "bad_measure")
         .when(symbol.isNull() | (F.length(symbol) > SYMBOL_LENGTH), "bad_symbol")
-        .when(time.isNull(), "bad_timestamp")
-    )
-    measures = [own.get(name, F.lit(None)).try_cast("double").alias(name) for name in MEASURES]
-    return F.struct(
-        symbol.alias("symbol"), time.alias("timestamp"), *measures, reason.alias("reason")
     )
+    return _tick(symbol, time, own, fault)
 
 
 def _json_type(token: Column) -> Column:

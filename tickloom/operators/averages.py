@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tickloom.feeds import AVERAGE_ROWS, PRICES, TICK_KEY
 from tickloom.functions.clock import floor_time, seconds
 from tickloom.operators.scans import exit_states, scan
-from tickloom.operators.series import Series, running_sum
+from tickloom.operators.series import Running, Series, running_sum
 from tickloom.operators.skew import join_lookup
 
 
@@ -51,25 +51,24 @@ def time_window_average(ticks: DataFrame, value: str, window_seconds: int) -> Da
     slots as long as the window, which makes each window the head of one slot plus the tail of the
     slot before. Both are running sums, so the cost per tick is constant and nothing is subtracted.
     """
-    per_time = ticks.groupBy(*TICK_KEY).agg(F.sum(value).alias("total"), F.count(value).alias("n"))
-    # Each time appears once as it is, and once more when it is about to leave the window.
-    entries = per_time.withColumn("leaving", F.explode(F.lit([False, True])))
     leaving, time = F.col("leaving"), F.col("event_time")
-    shifted = F.when(leaving, time + seconds(window_seconds)).otherwise(time)
 
-    def slotted(rows: DataFrame) -> DataFrame:
-        moved = rows.withColumn("event_time", shifted)
+    def entries(rows: DataFrame) -> DataFrame:
+        """Each time once as it is, and once more at the last moment at which it still counts."""
+        twice = rows.withColumn("leaving", F.explode(F.lit([False, True])))
+        last_moment = F.when(leaving, time + seconds(window_seconds)).otherwise(time)
+        moved = twice.withColumn("event_time", last_moment)
         return moved.withColumn("slot", floor_time("event_time", window_seconds))
 
-    def sums(prefix: str, condition: Column) -> dict:
+    def sums(prefix: str, condition: Column) -> dict[str, Running]:
         return {
             f"{prefix}_{name}": running_sum(F.when(condition, F.zeroifnull(name)).otherwise(0))
             for name in ("total", "n")
         }
 
-    sample = ticks.withColumn("leaving", F.lit(False))
+    per_time = ticks.groupBy(*TICK_KEY).agg(F.sum(value).alias("total"), F.count(value).alias("n"))
     series = Series.of(
-        slotted(entries), ["symbol", "slot"], ["event_time", "leaving"], like=slotted(sample)
+        entries(per_time), ["slot", "symbol"], ["event_time", "leaving"], like=entries(ticks)
     )
     summed = series.running(**sums("head", ~leaving)).reversed().running(**sums("tail", leaving))
     count = F.col("head_n") + F.col("tail_n")

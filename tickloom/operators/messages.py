@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import FEEDS, MEASURES, MESSAGE_KEY, Feed
+from tickloom.feeds import FEEDS, MEASURES, MESSAGE_KEY, TICK_KEY, Feed
 from tickloom.functions import wire
 from tickloom.functions.evaluation import computed_once
 from tickloom.functions.numbers import finite
@@ -45,19 +45,18 @@ def classify(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """
     payload = F.col("payload")
     tick = _per_topic(feeds, lambda feed: wire.read_tick(payload, feed))
-    # Filters are not pushed through a generator, so none of them repeats the parse.
-    parsed = of_feeds(messages, feeds).select(
-        *MESSAGE_KEY, "received_at", "payload", F.inline(F.array(tick))
-    )
-    return parsed.select(
+    # The projection is compiled, and the generator after it keeps filters from repeating it.
+    parsed = of_feeds(messages, feeds).withColumn("tick", tick)
+    flat = parsed.select(*MESSAGE_KEY, "received_at", "payload", F.inline(F.array("tick")))
+    reason = F.coalesce("fault", F.when(F.col("event_time").isNull(), "bad_timestamp"))
+    return flat.select(
         *MESSAGE_KEY,
         "received_at",
         _per_topic(feeds, lambda feed: F.lit(feed.name)).alias("feed"),
-        "symbol",
-        F.col("timestamp").alias("event_time"),
+        *TICK_KEY,
         *[finite(name).alias(name) for name in MEASURES],
-        "reason",
-        F.when(F.col("reason").isNotNull(), payload).alias("payload"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), payload).alias("payload"),
     )
 
 

@@ -1,22 +1,10 @@
-"""Direction in a price series: runs, crossing averages and swings."""
+"""Direction in a price series: runs and crossing averages."""
 
-from typing import NamedTuple
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.feeds import AVERAGE_ROWS, TICK_KEY
-from tickloom.operators.scans import exit_states, scan
-from tickloom.operators.series import (
-    SLICE,
-    Series,
-    running_count,
-    running_last,
-    running_max,
-    running_sum,
-)
-from tickloom.operators.skew import is_among
+from tickloom.feeds import AVERAGE_ROWS
+from tickloom.operators.series import Series, running_count, running_last, running_max, running_sum
 
 
 def direction_runs(prices: DataFrame) -> DataFrame:
@@ -68,96 +56,3 @@ def crossovers(
         .running(_earlier_side=running_last(F.col("crossing")).before_row())
     )
     return sided.rows.where(F.col("crossing") != F.col("_earlier_side")).drop("_earlier_side")
-
-
-class _Point(NamedTuple):
-    micros: int
-    seq: int
-    price: float
-
-
-class _Swings:
-    """The step that confirms peaks and troughs.
-
-    Its state is the direction, the candidate, and the first lowest and first highest point seen.
-    """
-
-    SCHEMA = (
-        "seq BIGINT, symbol STRING, event_time TIMESTAMP_NTZ, price DOUBLE, swing STRING,"
-        " confirmed_seq BIGINT"
-    )
-
-    def __init__(self, reversal: float):
-        self.down, self.up = 1 - reversal, 1 + reversal
-
-    def follow(self, rising: bool, candidate: _Point, points) -> tuple[bool, _Point, list]:
-        """The direction and candidate after some points, and the swings that they confirm."""
-        confirmed = []
-        for point in points:
-            price, level = point.price, candidate.price
-            if price > level if rising else price < level:
-                candidate = point
-            elif price < level * self.down if rising else price > level * self.up:
-                confirmed.append((candidate, "peak" if rising else "trough", point.seq))
-                rising, candidate = not rising, point
-        return rising, candidate, confirmed
-
-    def is_calm(self, low: _Point, high: _Point) -> bool:
-        """Whether a stretch is too narrow to reverse in, so that only its extremes matter."""
-        return low.price >= high.price * self.down and high.price <= low.price * self.up
-
-    def __call__(self, state: list | None, rows: pa.RecordBatch) -> tuple[list, pa.RecordBatch]:
-        columns = (rows["event_time"].cast(pa.int64()), rows["seq"], rows["price"])
-        points = list(map(_Point, *(column.to_numpy().tolist() for column in columns)))
-        rising, *known = state or (True, points[0])
-        candidate, *extremes = map(_Point._make, known)
-        rising, candidate, confirmed = self.follow(rising, candidate, points)
-        low = min(extremes + points, key=lambda point: point.price)
-        high = max(extremes + points, key=lambda point: point.price)
-        turns = [turn for turn, _, _ in confirmed]
-        output = {
-            "seq": pa.array([turn.seq for turn in turns], pa.int64()),
-            "symbol": rows["symbol"][: len(turns)],
-            "event_time": pa.array([turn.micros for turn in turns], pa.timestamp("us")),
-            "price": pa.array([turn.price for turn in turns], pa.float64()),
-            "swing": pa.array([kind for _, kind, _ in confirmed], pa.string()),
-            "confirmed_seq": pa.array([seq for _, _, seq in confirmed], pa.int64()),
-        }
-        return [rising, candidate, low, high], pa.record_batch(output)
-
-
-def swings(prices: DataFrame, reversal: float = 0.01) -> DataFrame:
-    """Each symbol's alternating peaks and troughs, confirmed by a move beyond ``reversal``."""
-    series = Series.of(prices.select("seq", *TICK_KEY, "price"))
-    step = _Swings(reversal)
-    return scan(series, step, step.SCHEMA, _swing_entries(series, step))
-
-
-def _swing_entries(series: Series, step: _Swings) -> dict[int, tuple[bool, _Point]]:
-    """The exact direction and candidate with which each slice of a long series is entered.
-
-    All slices are run at once from a guess, and again if the slice before them turns out to end
-    differently. A reversal erases the past, so the second pass nearly always confirms the first.
-    Calm slices erase nothing, but they are crossed exactly by their two extremes.
-    """
-    chains = exit_states(series, step, {})
-    tried = {}
-    while True:
-        entries, unproven = {}, []
-        for chain in chains:
-            state = None
-            for number, (rising, *points) in chain.items():
-                candidate, low, high = map(_Point._make, points)
-                if state is not None:
-                    entries[number] = state
-                    if step.is_calm(low, high):
-                        rising, candidate, _ = step.follow(*state, sorted([low, high]))
-                    elif tried.get(number) != state:
-                        unproven.append(number)
-                state = (rising, candidate)
-        if not unproven:
-            return entries
-        again = exit_states(series.where(is_among(SLICE, unproven)), step, entries)
-        exits = {number: state for chain in again for number, state in chain.items()}
-        chains = [{n: exits.get(n, state) for n, state in chain.items()} for chain in chains]
-        tried |= {number: entries[number] for number in unproven}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import AVERAGE_ROWS, PRICES, TICK_KEY, VOLUMES
-from tickloom.operators import averages, prices, trends
+from tickloom.operators import averages, prices, swings, trends
 from tickloom.operators.validation import cleaned, with_finite, with_positive
 from tickloom.sources.dataset import read_measure, read_table
 
@@ -76,7 +76,7 @@ def trend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_swings(spark: SparkSession, data_dir: str, reversal: float = 0.01) -> DataFrame:
     """Reduce each price series to its peaks and troughs, ignoring reversals of 1% or less."""
-    return trends.swings(_positive(spark, data_dir), reversal)
+    return swings.peaks_and_troughs(_positive(spark, data_dir), reversal)
 
 
 def moving_avg_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
