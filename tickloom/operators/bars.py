@@ -73,11 +73,7 @@ def price_bars(prices: DataFrame, bar_seconds: int) -> DataFrame:
 
 def cumulative_vwap(trades: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Each trade with its symbol's volume and volume-weighted price so far that day."""
-
-    def dated(ticks: DataFrame) -> DataFrame:
-        return ticks.withColumn("trade_date", date_of())
-
-    days = Series.of(dated(trades), SYMBOL_DAY, ["event_time"], like=like and dated(like))
+    days = Series.per_day(trades, ["event_time"], like=like)
     summed = days.running(day_volume=running_sum(F.col("volume")), value=running_sum(_turnover()))
     vwap = (F.col("value") / F.col("day_volume")).alias("day_vwap")
     return summed.rows.select(*TICK_KEY, "price", "volume", "day_volume", vwap)
@@ -111,7 +107,7 @@ def time_weighted_prices(prices: DataFrame) -> DataFrame:
     def stood(window: WindowSpec) -> dict[str, Column]:
         return {"stood": seconds_between(F.col("event_time"), F.lead("event_time").over(window))}
 
-    days = Series.of(prices.withColumn("trade_date", date_of()), SYMBOL_DAY)
+    days = Series.per_day(prices)
     covered = seconds_between(F.min("event_time"), F.max("event_time")).cast("double")
     return (
         days.rolling(stood, after=1)

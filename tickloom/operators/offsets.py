@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import BATCH_MESSAGES
+from tickloom.functions.clock import Grain, seconds_between
 from tickloom.operators.messages import mark_decodable
-from tickloom.operators.series import Series, running_count, running_max
+from tickloom.operators.series import Series, running_count, running_max, running_min
+from tickloom.session import materialize
 
 PARTITION = ("topic", "partition_id")
 GROUP_PARTITION = ("group_id", *PARTITION)
@@ -97,3 +99,29 @@ def lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
         F.greatest(F.col("end_offset") - F.col("next_offset"), F.lit(0)).alias("offset_lag"),
         F.coalesce(F.col("next_offset") < F.col("previous_offset"), F.lit(False)).alias("rewound"),
     )
+
+
+def commit_latencies(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group, topic and hour of arrival, how long messages waited to be committed past.
+
+    Each partition is walked from its end, with a group's commits placed among the offsets. The
+    earliest commit seen so far is then the first one that covered the current message.
+    """
+    subscriptions = materialize(commits.select("group_id", "topic").distinct())
+    offered = messages.select(*PARTITION, "msg_offset", "received_at").join(subscriptions, "topic")
+    marks = commits.groupBy(*GROUP_PARTITION, F.col("next_offset").alias("msg_offset")).agg(
+        F.min("committed_at").alias("committed_at")
+    )
+    # A commit has no time of arrival, so it sorts just before the first offset that it leaves.
+    both = offered.unionByName(marks, allowMissingColumns=True)
+    series = Series.of(both, GROUP_PARTITION, ["msg_offset", "received_at"]).reversed()
+    covered = series.running(covered_at=running_min(F.col("committed_at"))).rows
+    wait = seconds_between(F.col("received_at"), F.col("covered_at")).cast("double")
+    waited = covered.where(F.col("received_at").isNotNull()).withColumn("wait", wait)
+    hour = Grain.HOUR.floor("received_at").alias("received_hour")
+    return waited.groupBy("group_id", "topic", hour).agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.col("wait").isNull()).alias("uncommitted_count"),
+        F.avg("wait").alias("mean_wait_seconds"),
+        F.max("wait").alias("max_wait_seconds"),
+    )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import TICK_KEY, TICK_ORDER
-from tickloom.functions.clock import date_of
 from tickloom.functions.numbers import absolute_move, finite, log_return, relative_move
 from tickloom.operators.series import Series, running_max, running_min, running_product
 from tickloom.operators.skew import join_lookup
@@ -104,11 +103,7 @@ def deepest_drawdowns(prices: DataFrame) -> DataFrame:
 
 def daily_volatility(prices: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Per symbol and day, the root of the summed squared tick returns; nights do not count."""
-
-    def dated(ticks: DataFrame) -> DataFrame:
-        return ticks.withColumn("trade_date", date_of())
-
-    days = Series.of(dated(prices), ["symbol", "trade_date"], like=like and dated(like))
+    days = Series.per_day(prices, like=like)
     steps = days.lagged(previous="price").rows.where(F.col("previous").isNotNull())
     move = log_return("price", "previous")
     return steps.groupBy("symbol", "trade_date").agg(

@@ -7,7 +7,7 @@ from tickloom.feeds import AVERAGE_ROWS, RUN_SECONDS, TICK_ORDER
 from tickloom.functions.clock import Grain, date_of, floor_time, seconds_between
 from tickloom.functions.evaluation import computed_once
 from tickloom.functions.numbers import finite, is_finite
-from tickloom.operators.series import Series, running_max
+from tickloom.operators.series import Series, running_last, running_max
 
 # The largest move between two ticks that the feed makes in regular trading.
 REGULAR_MOVE = 0.035
@@ -47,6 +47,25 @@ def fault_profile(prices: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def quote_contradictions(prices: DataFrame) -> DataFrame:
+    """Per symbol and day, how often the sender's open, high and low contradict its own ticks.
+
+    The reported extremes are never reset, so they must not narrow from one tick to the next, and a
+    day has one open. A sender that restarted and lost its state shows up here, although each of
+    its records is consistent in itself.
+    """
+    high, low = F.col("high_price"), F.col("low_price")
+    seen = Series.of(prices).running(
+        last_high=running_last(high).before_row(), last_low=running_last(low).before_row()
+    )
+    narrowed = (high < F.col("last_high")) | (low > F.col("last_low"))
+    return seen.rows.groupBy("symbol", date_of().alias("trade_date")).agg(
+        F.count("*").alias("tick_count"),
+        F.count_if(narrowed).alias("narrowed_ticks"),
+        (~F.min("open_price").eqNullSafe(F.max("open_price"))).alias("open_changed"),
+    )
+
+
 def lateness(ticks: DataFrame, late_seconds: int = RUN_SECONDS) -> DataFrame:
     """Per stacked feed and hour, how many ticks came early, late or after a newer one.
 

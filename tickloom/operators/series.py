@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickloom.feeds import TICK_ORDER
-from tickloom.functions.clock import JSON_MICROSECONDS
+from tickloom.functions.clock import JSON_MICROSECONDS, date_of
 from tickloom.functions.evaluation import computed_once
 from tickloom.operators.skew import HotKeys, find_hot_keys
 
@@ -90,7 +90,8 @@ class Series:
     """Rows that form one ordered series per key.
 
     ``sliced`` holds the rows with their slice number, which is null outside hot keys and
-    otherwise belongs to one key and rises along it.
+    otherwise belongs to one key and rises along it. ``place`` may shuffle the rows ahead of a
+    window, in a way that keeps each slice together.
     """
 
     sliced: DataFrame
@@ -121,6 +122,15 @@ class Series:
         points = _cut_points(sampled, hot, order)
         return cls(_number_slices(rows, hot, order, points), tuple(order), hot, len(points) + 1)
 
+    @classmethod
+    def per_day(
+        cls, ticks: DataFrame, order: Sequence[str] = TICK_ORDER, *, like: DataFrame | None = None
+    ) -> "Series":
+        """One series per symbol and ``trade_date``, which is added to the ticks."""
+        dated = ticks.withColumn("trade_date", date_of())
+        sampled = dated if like is None else like.withColumn("trade_date", date_of())
+        return cls.of(dated, ["symbol", "trade_date"], order, like=sampled)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""

@@ -47,6 +47,12 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.lag_history(log, read_table(spark, data_dir, "offset_commits"))
 
 
+def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer group and hour, how long messages waited until the group had processed them."""
+    log = read_table(spark, data_dir, "feed_messages")
+    return offsets.commit_latencies(log, read_table(spark, data_dir, "offset_commits"))
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each partition's offsets, where messages may have been lost."""
     return offsets.offset_gaps(read_table(spark, data_dir, "feed_messages"))

@@ -52,6 +52,11 @@ def price_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fault_profile(prices, read_table(spark, data_dir, "listings"))
 
 
+def reported_quote_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, how often the reported open, high and low contradict earlier ticks."""
+    return quality.quote_contradictions(cleaned(read_table(spark, data_dir, "price_ticks")))
+
+
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and hour, how many ticks came early, later than one refresh, or out of order."""
     return quality.lateness(accepted(stack_feeds(*read_feeds(spark, data_dir))))

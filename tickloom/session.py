@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tickloom.sources.filesystem import Folder
 
 SETTING_PREFIX = "spark.tickloom."
 
+T = TypeVar("T")
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -84,12 +86,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
-    """Run independent Spark actions side by side, wait for all, and raise the first error."""
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side. An error is raised once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for result in results:
-        result.result()
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
 
 
 def _store(rows: DataFrame, parent: Folder) -> DataFrame:

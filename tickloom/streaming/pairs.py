@@ -109,11 +109,11 @@ class UnpairedAlerts(StreamJob):
 
     def process(self, rows: DataFrame, load: str) -> None:
         waiting = self.waiting.read(before=load).select(*rows.columns)
+        self.watermarks.advance(rows, load)
+        overdue, unsettled = self.watermarks.overdue(self.wait_seconds), ~F.col("settled")
         with staging(self.warehouse.spark) as stage:
-            ticks = stage(self._settle(rows.unionByName(waiting)))
-            self.watermarks.advance(ticks, load)
-            overdue = self.watermarks.overdue(self.wait_seconds)
-            self.alerts.append(ticks.where(overdue & ~F.col("settled")), load)
+            ticks = stage(self._settle(rows.unionByName(waiting)).where(unsettled | ~overdue))
+            self.alerts.append(ticks.where(unsettled & overdue), load)
             self.waiting.replace(ticks.where(~overdue), load)
 
     def finish(self) -> None:

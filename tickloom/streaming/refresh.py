@@ -96,21 +96,14 @@ class Refresh(StreamJob):
         classified = classify(spread(rows), self.feeds).withColumn("run_start", run_start)
         with staging(self.warehouse.spark) as stage:
             arrived, stored = self._meet_stored(stage(classified), load, stage)
-            ticks = stage(self._averaged(arrived, stored))
-            tallies = [_message_tally(arrived)]
-
-            def store_pairs() -> None:
-                pairs = stage(self._with_claims(_changed_pairs(ticks), ticks, load))
-                self.analytics.merge(pairs.where(F.col(CHANGE).isNotNull()), load)
-                tallies.append(_pair_tally(pairs))
-
-            changed = ticks.where(F.col(CHANGE).isNotNull())
-            writes = [
-                partial(table.merge, changed.where(in_feed(feed)), load)
-                for feed, table in self.tables.items()
-            ]
-            writes.append(partial(self.quarantine.append, malformed(arrived), load))
-            run_together(self.warehouse.spark, writes + [store_pairs] if self.analytics else writes)
+            ticks = self._averaged(arrived, stored)
+            if self.analytics:
+                ticks = stage(ticks)
+            writes = [partial(self._store_feed, feed, ticks, load) for feed in self.feeds]
+            writes.append(partial(self._store_rejects, arrived, load))
+            if self.analytics:
+                writes.append(partial(self._store_pairs, ticks, load, stage))
+            tallies = [t for t in run_together(self.warehouse.spark, writes) if t is not None]
             counts = _sum_by_run(_union(tallies)).withColumn("load_name", F.lit(load))
             self.counts.append(counts, load)
         for table, mirror in self.mirrors.items():
@@ -174,6 +167,20 @@ class Refresh(StreamJob):
         averaged = average_feeds(ticks, _SCOPE, _POSITION)
         return averaged.withColumns({"id": message_id(), CHANGE: change}).drop("stored_average")
 
+    def _store_feed(self, feed: Feed, ticks: DataFrame, load: str) -> None:
+        self.tables[feed].merge(ticks.where(in_feed(feed) & F.col(CHANGE).isNotNull()), load)
+
+    def _store_rejects(self, arrived: DataFrame, load: str) -> DataFrame:
+        """Quarantine the bad messages, and return what all new messages add to the run log."""
+        self.quarantine.append(malformed(arrived), load)
+        return _message_tally(arrived)
+
+    def _store_pairs(self, ticks: DataFrame, load: str, stage: Stage) -> DataFrame:
+        """Update the analytics table, and return what the pairs add to the run log."""
+        pairs = stage(self._with_claims(_changed_pairs(ticks), ticks, load))
+        self.analytics.merge(pairs.where(F.col(CHANGE).isNotNull()), load)
+        return _pair_tally(pairs)
+
     def _with_claims(self, pairs: DataFrame, ticks: DataFrame, load: str) -> DataFrame:
         """Give a ``change_type`` to each key's earliest pair, unless an earlier run holds the key.
 
