@@ -3,6 +3,7 @@ import pytest
 from tests.market import message, write_dataset
 from tickloom.cli import main
 from tickloom.plans.catalog import jobs
+from tickloom.sources.warehouse import ANALYTICS, Warehouse
 
 
 def test_help_describes_every_job(capsys):
@@ -33,6 +34,19 @@ def test_refresh_then_compact_then_query(spark, tmp_path, capsys):
     assert spark.table("market.stock_prices").count() == 2
 
 
+def test_exported_ticks_recover_a_pair_that_the_refresh_split(spark, tmp_path):
+    fields = {"symbol": "AB", "price": 6, "volume": 4, "timestamp": "2024-03-01T10:00:00"}
+    messages = [message("stock_prices", 0, fields, 119), message("stock_volumes", 0, fields, 120)]
+    inbox = write_dataset(tmp_path / "inbox", {"feed_messages": messages})
+    folders = ["--data", inbox, "--output", str(tmp_path / "tables")]
+    analytics = Warehouse(spark, folders[-1]).table(ANALYTICS)
+    main(["refresh", "--once", *folders])
+    assert analytics.read().isEmpty()
+    main(["export", *folders])
+    main(["run", "split_pair_recovery", *folders])
+    assert analytics.read().select("symbol", "price_volume_ratio").collect() == [("AB", 1.5)]
+
+
 def test_refresh_needs_a_source(spark, tmp_path):
     with pytest.raises(SystemExit, match="--data"):
         main(["refresh", "--output", str(tmp_path)])

@@ -9,6 +9,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import RUN_SECONDS
+from tickloom.loads.ticks import export_records
 from tickloom.plans.catalog import jobs
 from tickloom.session import build_session, setting
 from tickloom.sources import kafka
@@ -52,6 +53,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.query), options)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    export_records(Warehouse(spark, options.output, options.database), options.data)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     for table in Warehouse(spark, options.output, options.database).tables():
         if not options.tables or table.spec.name in options.tables:
@@ -115,6 +120,12 @@ def _parser() -> argparse.ArgumentParser:
     sql.set_defaults(command=_sql)
     sql.add_argument("query")
 
+    export = commands.add_parser(
+        "export", parents=[stored], help="turn the stored ticks into input for the other jobs"
+    )
+    export.set_defaults(command=_export)
+    export.add_argument("--data", required=True, help="folder for the two new input tables")
+
     compact = commands.add_parser(
         "compact", parents=[stored], help="merge small loads, and list the folders left unused"
     )

@@ -35,6 +35,11 @@ class Feed:
         """The table that stores the feed, which is named after its topic."""
         return self.topic
 
+    @property
+    def records(self) -> str:
+        """The input table of the feed's decoded records."""
+        return f"{self.name}_ticks"
+
     @property
     def wire_keys(self) -> tuple[str, ...]:
         """The keys of a message, in the order in which they are published."""

@@ -8,13 +8,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import TICK_KEY, TICK_ORDER
-from tickloom.functions.clock import Grain
+from tickloom.feeds import FEEDS, TICK_KEY, TICK_ORDER
+from tickloom.functions.clock import EPOCH, Grain, moment, seconds_between
 from tickloom.operators.averages import restated_averages
 from tickloom.operators.keys import combine_versions, latest_versions
 from tickloom.operators.series import Series, running_count
 from tickloom.operators.sketches import hourly_activity
 from tickloom.operators.validation import accepted, cleaned, rejected
+from tickloom.sources.dataset import write_table
 from tickloom.sources.tables import FILE_ROWS, PART_KEY, Table, TableSpec
 from tickloom.sources.warehouse import Warehouse
 
@@ -123,6 +124,18 @@ def compact_to(warehouse: Warehouse, table: Table, grain: Grain) -> Table:
     return compacted
 
 
+def export_records(warehouse: Warehouse, data_dir: str) -> None:
+    """Write the stored prices and volumes to a new input folder, for the jobs on decoded records.
+
+    A tick that came as a message takes its id as its seq, and its run's second as its batch.
+    """
+    run = seconds_between(moment(EPOCH), F.col("run_start")).cast("long")
+    numbers = {"seq": F.col("id"), "batch_id": F.coalesce(run, "batch_id")}
+    for feed in FEEDS:
+        stored = warehouse.table(feed.table).read().withColumns(numbers)
+        write_table(stored, data_dir, feed.records)
+
+
 def export_tape(ticks: DataFrame, folder: str) -> DataFrame:
     """Write ticks to a new folder in global time order, and return them with ``tape_position``.
 

@@ -3,6 +3,7 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.feeds import FEEDS, TICK_KEY, Feed
 
@@ -38,14 +39,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write rows as an input table that does not exist yet."""
+    rows.select(StructType.fromDDL(SCHEMAS[name]).names).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     """The decoded price records and volume records."""
-    return tuple(read_table(spark, data_dir, f"{feed.name}_ticks") for feed in FEEDS)
+    return tuple(read_table(spark, data_dir, feed.records) for feed in FEEDS)
 
 
 def read_measure(spark: SparkSession, data_dir: str, feed: Feed, *extra: str) -> DataFrame:
     """A feed's records with just their seq, symbol, time, main measure and ``extra`` columns."""
-    ticks = read_table(spark, data_dir, f"{feed.name}_ticks")
+    ticks = read_table(spark, data_dir, feed.records)
     return ticks.select("seq", *TICK_KEY, *extra, feed.measure)
 
 
@@ -69,4 +75,4 @@ def stream_table(
 
 def stream_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     """The decoded price records and volume records as two streams."""
-    return tuple(stream_table(spark, data_dir, f"{feed.name}_ticks") for feed in FEEDS)
+    return tuple(stream_table(spark, data_dir, feed.records) for feed in FEEDS)
