@@ -61,6 +61,10 @@ def test_scans_get_the_filters_and_only_the_needed_columns(plan):
     assert "GreaterThan(price,0.0)" in text and "IsNotNull(event_time)" in text
 
 
+def test_pairing_reads_only_the_measures_that_are_used(plan):
+    assert "high_price" not in plan("ohlcv_bars") + plan("volume_move_regression")
+
+
 def test_rankings_are_cut_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan("daily_top_movers"))
 

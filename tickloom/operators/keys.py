@@ -10,15 +10,18 @@ from tickloom.feeds import PRICES, TICK_KEY, Feed
 _FIRST_VERSION = {"first_batch_id": "batch_id", "first_seq": "seq", "first_price": "price"}
 
 
-def first_of(columns: Sequence[str], order: Sequence[str], among: Column | None = None) -> Column:
-    """An aggregate: the ``columns``, as a struct, of the first row by a unique ``order``."""
+def first_of(
+    columns: Sequence[str], order: Sequence[str], among: Column | None = None
+) -> dict[str, Column]:
+    """Aggregates for the ``columns`` of the first row by a unique ``order``."""
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     if among is not None:
         rank = F.when(among, rank)
-    if len(order) > 1:
-        return F.min_by(F.struct(*columns), rank)
-    # Plain values keep the aggregate in a hash table, where a struct would force a sort.
-    return F.struct(*[F.min_by(name, rank).alias(name) for name in columns])
+    if len(order) == 1:
+        # Plain values can be pruned and aggregated in a hash table; a struct forces a sort.
+        return {name: F.min_by(name, rank) for name in columns}
+    row = F.min_by(F.struct(*columns), rank)
+    return {name: row[name] for name in columns}
 
 
 def first_per_key(
@@ -26,8 +29,8 @@ def first_per_key(
 ) -> DataFrame:
     """The first row of each key. It is an aggregate, so copies collapse before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
-    first = first_of(others, order).alias("_first")
-    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
+    first = [value.alias(name) for name, value in first_of(others, order).items()]
+    return rows.groupBy(*keys).agg(*first)
 
 
 def repeated_keys(ticks: DataFrame, feed: Feed) -> DataFrame:

@@ -63,20 +63,14 @@ def pair_first_copies(
     adds aggregates over all copies.
     """
     present = set(ticks.columns)
-    own = {feed: [n for n in (*feed.measures, feed.average) if n in present] for feed in FEEDS}
-    sides = [
-        first_of([*own[feed], *per_feed], arrival, in_feed(feed)).alias(f"_{feed.name}")
-        for feed in FEEDS
-    ]
+    values = []
+    for feed in FEEDS:
+        own = [name for name in (*feed.measures, feed.average) if name in present]
+        for name, value in first_of([*own, *per_feed], arrival, in_feed(feed)).items():
+            values.append(value.alias(name if name in own else f"{feed.name}_{name}"))
     paired = F.bool_or(in_feed(PRICES)) & F.bool_or(in_feed(VOLUMES))
-    grouped = ticks.groupBy(*scope, *TICK_KEY).agg(*sides, *also, paired.alias("_paired"))
-    values = {
-        name if name in own[feed] else f"{feed.name}_{name}": F.col(f"_{feed.name}.{name}")
-        for feed in FEEDS
-        for name in (*own[feed], *per_feed)
-    }
-    pairs = grouped.where("_paired").withColumns(values).drop("_paired", "_price", "_volume")
-    return pairs.withColumn(RATIO, price_volume_ratio())
+    grouped = ticks.groupBy(*scope, *TICK_KEY).agg(*values, *also, paired.alias("_paired"))
+    return grouped.where("_paired").drop("_paired").withColumn(RATIO, price_volume_ratio())
 
 
 def trades(prices: DataFrame, volumes: DataFrame) -> DataFrame:
