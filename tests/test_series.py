@@ -47,13 +47,14 @@ def frames(window):
 def test_frames_longer_than_a_slice(rows):
     series = Series.of(rows, ["key"], ORDER)
     assert series.slices > 40
-    rolled = series.rolling(frames, before=40, after=3)
+    rolled = series.rolling(frames, ["value"], before=40, after=3)
     assert_same_rows(rolled.rows, rows.withColumns(frames(plain_window())))
 
 
 def test_frames_across_empty_slices(rows):
     sparse = rows.where((F.col("at") != 5) & (F.col("value") > 1.3))
-    rolled = Series.of(sparse, ["key"], ORDER, like=rows).rolling(frames, before=40, after=3)
+    series = Series.of(sparse, ["key"], ORDER, like=rows)
+    rolled = series.rolling(frames, ["value"], before=40, after=3)
     assert_same_rows(rolled.rows, sparse.withColumns(frames(plain_window())))
 
 

@@ -15,6 +15,10 @@ TICK_KEY = ("symbol", "event_time")
 TICK_ORDER = ("event_time", "seq")
 MESSAGE_KEY = ("topic", "partition_id", "msg_offset")
 
+# The tick key for steps that sort by it. Spark compares a sort's first column much faster than the
+# rest, and the time settles nearly every comparison.
+TICK_SORT_KEY = ("event_time", "symbol")
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import FEEDS, TICK_KEY, TICK_ORDER
+from tickloom.feeds import FEEDS, TICK_SORT_KEY, TICK_ORDER
 from tickloom.functions.clock import EPOCH, Grain, moment, seconds_between
 from tickloom.operators.averages import restated_averages
 from tickloom.operators.keys import combine_versions, latest_versions
@@ -41,7 +41,7 @@ CURRENT_PRICES = TableSpec(
     price DOUBLE, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, version_count BIGINT,
     first_price DOUBLE, first_batch_id BIGINT, first_seq BIGINT
     """,
-    key=TICK_KEY,
+    key=TICK_SORT_KEY,
     grain=Grain.DAY,
 )
 

@@ -32,7 +32,8 @@ def examples(prices: DataFrame, like: DataFrame | None = None) -> DataFrame:
             "went_up": F.lead("price").over(window) > F.col("price"),
         }
 
-    described = Series.of(prices, like=like).rolling(features, before=_MOMENTUM_MOVES + 1, after=1)
+    series = Series.of(prices, like=like)
+    described = series.rolling(features, ["price"], before=_MOMENTUM_MOVES + 1, after=1)
     labelled = described.rows.where(F.col("went_up").isNotNull())
     return labelled.select("seq", *TICK_KEY, date_of().alias("trade_date"), *CONTEXT, "went_up")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.feeds import AVERAGE_ROWS, PRICES, TICK_KEY
+from tickloom.feeds import AVERAGE_ROWS, PRICES, TICK_KEY, TICK_SORT_KEY
 from tickloom.functions.clock import floor_time, seconds
 from tickloom.operators.scans import exit_states, scan
 from tickloom.operators.series import Running, Series, running_sum
@@ -36,7 +36,7 @@ def moving_average(
         return {output: average}
 
     series = ticks if isinstance(ticks, Series) else Series.of(ticks)
-    return series.rolling(mean, before=rows - 1).rows
+    return series.rolling(mean, [value], before=rows - 1).rows
 
 
 def per_batch(ticks: DataFrame, like: DataFrame | None = None) -> Series:
@@ -77,7 +77,7 @@ def time_window_average(ticks: DataFrame, value: str, window_seconds: int) -> Da
         count.alias("window_count"),
         F.try_divide(F.col("head_total") + F.col("tail_total"), count).alias("window_avg"),
     )
-    return join_lookup(ticks, windows, TICK_KEY, spread_by=["seq"])
+    return join_lookup(ticks, windows, TICK_SORT_KEY, spread_by=["seq"])
 
 
 def exponential_average(ticks: DataFrame, value: str, output: str, span: int) -> DataFrame:
@@ -136,7 +136,7 @@ def restated_averages(stored: DataFrame, rows: int = AVERAGE_ROWS) -> DataFrame:
         frame = window.rowsBetween(1 - rows, 0)
         return {"_average": F.avg("price").over(frame), "_batch": F.max("batch_id").over(frame)}
 
-    framed = Series.of(stored).rolling(settled, before=rows - 1).rows
+    framed = Series.of(stored).rolling(settled, ["price", "batch_id"], before=rows - 1).rows
     average, batch = F.col("_average"), F.col("_batch")
     up_to_date = batch.eqNullSafe(F.col("settled_batch_id")) & average.eqNullSafe(
         F.col(PRICES.average)

@@ -110,7 +110,7 @@ def time_weighted_prices(prices: DataFrame) -> DataFrame:
     days = Series.per_day(prices)
     covered = seconds_between(F.min("event_time"), F.max("event_time")).cast("double")
     return (
-        days.rolling(stood, after=1)
+        days.rolling(stood, ["event_time"], after=1)
         .rows.groupBy(*SYMBOL_DAY)
         .agg(
             F.count("*").alias("tick_count"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import PRICES, TICK_KEY, Feed
+from tickloom.feeds import PRICES, TICK_KEY, TICK_SORT_KEY, Feed
 
 _FIRST_VERSION = {"first_batch_id": "batch_id", "first_seq": "seq", "first_price": "price"}
 
@@ -25,7 +25,7 @@ def first_of(
 
 
 def first_per_key(
-    rows: DataFrame, order: Sequence[str] = ("seq",), keys: Sequence[str] = TICK_KEY
+    rows: DataFrame, order: Sequence[str] = ("seq",), keys: Sequence[str] = TICK_SORT_KEY
 ) -> DataFrame:
     """The first row of each key. It is an aggregate, so copies collapse before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
@@ -57,7 +57,7 @@ def refused_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     later = F.col("batch_id") > F.col("price_batch_id")
     kind = F.when(later, "already_stored").otherwise("repeated_in_batch")
     return (
-        candidates.join(holders, list(TICK_KEY))
+        candidates.join(holders, list(TICK_SORT_KEY))
         .where(pair != F.col("holder"))
         .select("price_seq", "volume_seq", *TICK_KEY, "batch_id", kind.alias("conflict_kind"))
     )
@@ -78,4 +78,4 @@ def latest_versions(prices: DataFrame) -> DataFrame:
     """Per key, its last version by batch and seq, the number of versions and the first of them."""
     alone = {name: F.col(source) for name, source in _FIRST_VERSION.items()}
     versions = prices.withColumns({**alone, "version_count": F.lit(1)})
-    return versions.groupBy(*TICK_KEY).agg(*combine_versions())
+    return versions.groupBy(*TICK_SORT_KEY).agg(*combine_versions())

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import FEEDS, PRICES, TICK_KEY, VOLUMES, Feed
+from tickloom.feeds import FEEDS, PRICES, TICK_KEY, TICK_SORT_KEY, VOLUMES, Feed
 from tickloom.functions.clock import Grain, date_of
 from tickloom.functions.numbers import is_positive, price_volume_ratio
 from tickloom.operators.averages import moving_average
@@ -69,7 +69,7 @@ def pair_first_copies(
         for name, value in first_of([*own, *per_feed], arrival, in_feed(feed)).items():
             values.append(value.alias(name if name in own else f"{feed.name}_{name}"))
     paired = F.bool_or(in_feed(PRICES)) & F.bool_or(in_feed(VOLUMES))
-    grouped = ticks.groupBy(*scope, *TICK_KEY).agg(*values, *also, paired.alias("_paired"))
+    grouped = ticks.groupBy(*TICK_SORT_KEY, *scope).agg(*values, *also, paired.alias("_paired"))
     return grouped.where("_paired").drop("_paired").withColumn(RATIO, price_volume_ratio())
 
 
@@ -85,7 +85,7 @@ def join_feeds(prices: DataFrame, volumes: DataFrame, scope: Sequence[str] = ())
     Other columns that both feeds have become ``price_<name>`` and ``volume_<name>``. Both sides
     are shuffled as they are, which lets Spark split the join of a much repeated key.
     """
-    keys = [*scope, *TICK_KEY]
+    keys = [*TICK_SORT_KEY, *scope]
     clashing = (set(prices.columns) & set(volumes.columns)) - set(keys)
 
     def renamed(ticks: DataFrame, feed: Feed) -> DataFrame:

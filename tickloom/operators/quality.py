@@ -114,7 +114,7 @@ def price_spikes(prices: DataFrame, limit: float = REGULAR_MOVE, reach: int = 2)
     middle = [F.get(ordered, F.shiftright(index, 1)) for index in (size - 1, size)]
     judged = (
         Series.of(prices)
-        .rolling(neighbours, before=reach, after=reach)
+        .rolling(neighbours, ["price"], before=reach, after=reach)
         .rows.withColumn("_ordered", computed_once(F.sort_array(F.array_compact("_around"))))
         .where(size >= 3)
         .withColumn("local_median", middle[0] / 2 + middle[1] / 2)
@@ -132,7 +132,7 @@ def volume_surges(
         full = F.lag("volume", rows).over(window).isNotNull()
         return {"_prior": F.when(full, F.sum("volume").over(window.rowsBetween(-rows, -1)))}
 
-    summed = Series.of(volumes, like=like).rolling(prior, before=rows).rows
+    summed = Series.of(volumes, like=like).rolling(prior, ["volume"], before=rows).rows
     return (
         summed.where(rows * F.col("volume") > factor * F.col("_prior"))
         .withColumn("prior_avg", F.col("_prior") / rows)

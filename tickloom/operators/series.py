@@ -165,17 +165,22 @@ class Series:
     def rolling(
         self,
         columns: Callable[[WindowSpec], dict[str, Column]],
+        reads: Sequence[str],
         *,
         before: int = 0,
         after: int = 0,
     ) -> "Series":
-        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
+        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
+
+        ``reads`` names the columns, besides keys and order, that they take from other rows.
+        """
         if not self.hot:
             return replace(self, sliced=self.place(self.sliced).withColumns(columns(self.window)))
         padded = self.sliced.withColumn("_lent", F.lit(False))
         for direction, count in ((self, before), (self.reversed(), after)):
             if count:
-                padded = padded.unionByName(direction._lend(count).withColumn("_lent", F.lit(True)))
+                lent = direction._lend(count, reads).withColumn("_lent", F.lit(True))
+                padded = padded.unionByName(lent, allowMissingColumns=True)
         computed = self.place(padded).withColumns(columns(self.window))
         return replace(self, sliced=computed.where(~F.col("_lent")).drop("_lent"))
 
@@ -183,6 +188,7 @@ class Series:
         """Add the preceding row's value of each given column, under the keyword's name."""
         return self.rolling(
             lambda window: {name: F.lag(source).over(window) for name, source in columns.items()},
+            list(columns.values()),
             before=1,
         )
 
@@ -218,14 +224,15 @@ class Series:
         ]
         return totals.select(SLICE, F.struct(*folded).alias("_earlier"))
 
-    def _lend(self, count: int) -> DataFrame:
+    def _lend(self, count: int, reads: Sequence[str]) -> DataFrame:
         """Copies of the ``count`` rows that precede each slice, numbered as part of that slice.
 
         A slice may be shorter than ``count``, so a row goes to every slice up to the one in which
         the ``count``-th row after it lies.
         """
         from_end = F.row_number().over(self.reversed().window)
-        tails = self.sliced.where(self.hot.is_hot).withColumn("_from_end", from_end)
+        needed = dict.fromkeys([*self.hot.keys, SLICE, *self.order, *reads])
+        tails = self.sliced.where(self.hot.is_hot).select(*needed).withColumn("_from_end", from_end)
         tails = tails.where(F.col("_from_end") <= count).drop("_from_end")
         along = self._along_key(self.order)
         whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -51,7 +51,7 @@ def crossovers(
     gap, band = F.col("short_avg") - F.col("long_avg"), margin * F.col("long_avg")
     sided = (
         Series.of(prices)
-        .rolling(averages, before=long_rows - 1)
+        .rolling(averages, ["price"], before=long_rows - 1)
         .with_columns(crossing=F.when(gap > band, "up").when(gap < -band, "down"))
         .running(_earlier_side=running_last(F.col("crossing")).before_row())
     )

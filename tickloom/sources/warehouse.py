@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from tickloom.feeds import MESSAGE_KEY, PRICES, TICK_KEY, VOLUMES
+from tickloom.feeds import MESSAGE_KEY, PRICES, TICK_SORT_KEY, VOLUMES
 from tickloom.functions.clock import Grain
 from tickloom.session import output_folder
 from tickloom.sources.filesystem import Folder
@@ -44,7 +44,7 @@ _SPECS = (
         {_TICK}, {_PRICE}, {_VOLUME}, price_volume_ratio DOUBLE, run_start TIMESTAMP_NTZ,
         price_seq BIGINT, volume_seq BIGINT, price_batch_id BIGINT, volume_batch_id BIGINT
         """,
-        key=TICK_KEY,
+        key=TICK_SORT_KEY,
     ),
     TableSpec(
         QUARANTINE,

@@ -10,7 +10,7 @@ the ticks that still wait when the feeds end.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import FEEDS, PRICES, RUN_SECONDS, TICK_KEY, VOLUMES, Feed
+from tickloom.feeds import FEEDS, PRICES, RUN_SECONDS, TICK_KEY, TICK_SORT_KEY, VOLUMES, Feed
 from tickloom.functions.clock import HOUR_SECONDS, moment, seconds
 from tickloom.operators.pairing import in_feed, join_feeds, stack_feeds
 from tickloom.operators.series import Series, running_max, running_min
@@ -128,7 +128,7 @@ class UnpairedAlerts(StreamJob):
         arrival, wait = F.col("received_at"), seconds(self.wait_seconds)
         arrivals = {feed.name: F.when(in_feed(feed), arrival) for feed in FEEDS}
         nearest = (
-            Series.of(ticks, ["event_time", "symbol"], ["received_at", "feed", "seq"])
+            Series.of(ticks, TICK_SORT_KEY, ["received_at", "feed", "seq"])
             .running(**{f"last_{name}": running_max(time) for name, time in arrivals.items()})
             .reversed()
             .running(**{f"next_{name}": running_min(time) for name, time in arrivals.items()})

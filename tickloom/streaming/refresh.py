@@ -21,6 +21,7 @@ from tickloom.feeds import (
     PRICES,
     RUN_SECONDS,
     TICK_KEY,
+    TICK_SORT_KEY,
     VOLUMES,
     Feed,
 )
@@ -188,8 +189,8 @@ class Refresh(StreamJob):
         """
         holder = F.struct("run_start", F.col("price_batch_id").alias("batch_id")).alias("holder")
         holders = self.analytics.matching(ticks, before=load).select(*TICK_KEY, holder)
-        rank = F.row_number().over(Window.partitionBy(*TICK_KEY).orderBy(*_SCOPE))
-        ranked = pairs.withColumn("rank", rank).join(holders, list(TICK_KEY), "left")
+        rank = F.row_number().over(Window.partitionBy(*TICK_SORT_KEY).orderBy(*_SCOPE))
+        ranked = pairs.withColumn("rank", rank).join(holders, list(TICK_SORT_KEY), "left")
         claim = F.when(F.col("holder").isNull(), INSERT).when(
             F.struct(*_SCOPE) <= F.col("holder"), UPDATE
         )

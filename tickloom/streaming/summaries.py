@@ -8,7 +8,7 @@ what it changes.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.feeds import RUN_SECONDS, TICK_KEY
+from tickloom.feeds import RUN_SECONDS, TICK_KEY, TICK_SORT_KEY
 from tickloom.functions.clock import Grain, floor_time, moment, seconds
 from tickloom.operators.bars import combine_price_bars, price_bars
 from tickloom.operators.keys import first_per_key
@@ -27,7 +27,7 @@ FIRST_ARRIVALS = TableSpec(
     symbol STRING NOT NULL, event_time TIMESTAMP_NTZ NOT NULL, seq BIGINT NOT NULL, volume DOUBLE,
     received_at TIMESTAMP_NTZ NOT NULL
     """,
-    key=TICK_KEY,
+    key=TICK_SORT_KEY,
     grain=Grain.DAY,
 )
 PRICE_BARS = TableSpec(
