@@ -144,6 +144,8 @@ def test_mistakes_are_refused(spark, warehouse, table, tmp_path):
         table.append(notes(spark, "new", 3).drop("id"), "second")
     with pytest.raises(ValueError, match="load name"):
         table.append(notes(spark, "new", 3), "../second")
+    with pytest.raises(ValueError, match="as a pattern"):
+        Warehouse(spark, str(tmp_path / "ticks[1]"))
     with pytest.raises(ValueError, match="is stored at"):
         Warehouse(spark, str(tmp_path / "other"), warehouse.database).open(SPEC)
 

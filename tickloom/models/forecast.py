@@ -45,6 +45,6 @@ def forecast_day(totals: DataFrame) -> DataFrame:
     gap = F.col("own") - F.col("pooled")
     noise_share = F.try_divide(F.sum("variance"), (days - 1) * F.sum(gap * gap))
     noise = estimates.agg(F.coalesce(noise_share, F.lit(1.0))).first()[0]
-    credibility = min(1.0, 1 - noise) if noise < 1 else 0.0
+    credibility = min(1.0, max(0.0, 1 - noise))
     forecast = credibility * F.col("own") + (1 - credibility) * F.col("pooled")
     return estimates.select("symbol", "hour", forecast.alias("forecast_volume"))

@@ -12,6 +12,8 @@ class Folder:
     """A path that is resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if set(path) & set("*?[]{}"):
+            raise ValueError(f"Hadoop would read this folder's name as a pattern: {path}")
         self._jvm = spark._jvm
         given = self._hadoop("fs.Path")(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
