@@ -1,4 +1,7 @@
-"""The database sink on embedded Derby, and the parts of the Kafka connector that need no broker."""
+"""The database sink on embedded Derby, and the parts of the Kafka connector that need no broker.
+
+The host names and the awkward symbols are made up for the tests.
+"""
 
 import json
 from datetime import UTC, datetime
