@@ -76,16 +76,6 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _store(rows, folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the actions inside the block, and release them after it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. An error is raised once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
