@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import list_array, offsets_of
 from tickloom.llm.linking import Forest, label_components
+from tickloom.llm.rows import hash_sample
 from tickloom.operators.skew import join_lookup
 from tickloom.session import materialize
 
@@ -79,7 +80,7 @@ def _has_direction(vector: str) -> Column:
 def _range_join(points: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there, and the ``root`` that they lead to."""
     wanted = min(max_pivots, math.ceil(points.count() / cell_rows))
-    sample = points.select("vector").orderBy(F.xxhash64("vector")).limit(wanted).toArrow()
+    sample = hash_sample(points.select("vector"), wanted).toArrow()
     pivots = _spread_out(sample["vector"], min_cosine)
     placed = materialize(_place(points, pivots, math.sqrt(2 - 2 * min_cosine)))
     cells = len(pivots)

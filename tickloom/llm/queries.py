@@ -1,26 +1,70 @@
 """Ready-made corpus jobs. Each takes a session and a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import decontamination, embedding_dedup, mixing, sharding, simhash
-from tickloom.llm.corpus import read_corpus
+from tickloom.llm.corpus import read_corpus, readable, tokenizer_file
+from tickloom.llm.decontamination import contamination
+from tickloom.llm.embedding_dedup import embedding_groups
+from tickloom.llm.html_extraction import main_text, train_extractor
+from tickloom.llm.mixing import Recipe, allocation
+from tickloom.llm.quality import MIN_SCORE, score_quality, train_quality
+from tickloom.llm.rule_ensemble import RuleEnsemble
+from tickloom.llm.sharding import write_shards
+from tickloom.llm.simhash import simhash_groups
+from tickloom.llm.suffix_dedup import remove_repeats
+from tickloom.llm.token_counts import count_tokens, section
+from tickloom.llm.token_store import write_tokens
 from tickloom.session import output_folder
 
-RECIPE = mixing.Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
+RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 SHARD_BYTES = 16 << 20
+COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
+TRAINING_TOKENIZER, END_ID = "word_bpe_49k.json", 1
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other clutter."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text("html", train_extractor(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out from training."""
+    docs = read_corpus(spark, data_dir, "documents")
+    scores = score_quality(docs, quality_model(docs, data_dir))
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of three-word shingles differ by three bits or less."""
+    groups = simhash_groups(read_corpus(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors that a cosine of 0.95 or more links, and keep the lowest id of each."""
-    return embedding_dedup.embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left once the 50-byte strings of earlier documents are cut out."""
+    return remove_repeats(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in ten-word windows of the benchmark, and of which items."""
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.contamination(docs, benchmark).select(
+    return contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -32,19 +76,56 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weighing 5, 2, 1, ... fill 150% of it all."""
-    return mixing.allocation(read_corpus(spark, data_dir, "documents"), RECIPE).selectExpr(
+    return allocation(read_corpus(spark, data_dir, "documents"), RECIPE).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
 
-def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose fingerprints of three-word shingles differ by three bits or less."""
-    groups = simhash.simhash_groups(read_corpus(spark, data_dir, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens, and how many are in its first sentence, its body and its last line."""
+    text = readable("text")
+    lead_end = F.length(F.regexp_extract(text, r"^[^.!?\n]*+[.!?]*+\s*+", 0))
+    body_end = F.length(text) - F.length(F.substring_index(text, "\n", -1))
+    body_end = F.when(body_end > 0, F.greatest(body_end, lead_end)).otherwise(F.length(text))
+    spans = {
+        "lead": (F.lit(0), lead_end),
+        "body": (lead_end, body_end),
+        "last_line": (body_end, F.length(text)),
+    }
+    sections = F.array(*(section(name, *span) for name, span in spans.items()))
+    vocabulary = tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)
+    counts = count_tokens(read_corpus(spark, data_dir, "documents"), "text", sections, vocabulary)
+    tokens = F.map_from_arrays("sections.name", "sections.tokens")
+    by_name = [tokens[name].cast("long").alias(f"{name}_tokens") for name in spans]
+    return counts.select("doc_id", "n_tokens", *by_name, "n_crossing")
+
+
+def token_id_output(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all documents as token ids, and give each one's place and checksum from the files."""
+    return stored_tokens(read_corpus(spark, data_dir, "documents"), output)
 
 
 def document_sharding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as shards of at most 16 MiB of text, and list where each one went."""
     docs = read_corpus(spark, data_dir, "documents")
-    stored = sharding.write_shards(docs, output_folder(spark, output), SHARD_BYTES)
+    stored = write_shards(docs, output_folder(spark, output), SHARD_BYTES)
     return stored.select("row.doc_id", "shard", "depth", "n_bytes")
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> RuleEnsemble:
+    """Rules fitted to the folder's labels of these documents, less the held-out fifth."""
+    labels = read_corpus(docs.sparkSession, data_dir, "labels")
+    return train_quality(docs, labels.where(~_is_held_out()))
+
+
+def stored_tokens(
+    docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write documents to a token store; read back their ``start``, ``n_tokens`` and checksum."""
+    tokenizer = tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
+    store = write_tokens(docs, output_folder(docs.sparkSession, output), tokenizer, END_ID)
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

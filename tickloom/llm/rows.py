@@ -38,6 +38,15 @@ def repeat(rows: DataFrame, times: str) -> DataFrame:
     return spread.withColumn("copy", F.explode(numbers)).drop("_from")
 
 
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, the same ones however the input is partitioned."""
+    lot = F.xxhash64(*rows.columns)
+    # Thinning first keeps each of many tasks from sending its own ``size`` rows to the limit.
+    share = (2 * size + 20) / max(rows.count(), 1)
+    thinned = rows.where(F.shiftrightunsigned(lot, 1) <= share * 2.0**63)
+    return thinned.distinct().orderBy(lot).limit(size)
+
+
 def part_starts(rows: DataFrame, size: Column) -> DataFrame:
     """For each ``part``, the total size of all lower parts as ``part_start``.
 
