@@ -55,6 +55,16 @@ def test_jobs_shuffle_little_and_stay_in_the_jvm(plan, name, shuffles):
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", text)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("trend_runs", 1), ("max_drawdown", 2), ("moving_avg_crossovers", 1)]
+)
+def test_chained_steps_over_hot_keys_do_not_repeat_the_source(plan, configure, name, shuffles):
+    configure("spark.tickloom.sliceRows", 100)
+    text = plan(name)
+    assert "BroadcastHashJoin" in text and text.count("price_ticks.parquet") == 1
+    assert len(re.findall(r"\bExchange ", text)) == shuffles
+
+
 def test_scans_get_the_filters_and_only_the_needed_columns(plan):
     text = plan("daily_top_movers")
     assert "struct<seq:bigint,symbol:string,event_time:timestamp_ntz,price:double>" in text

@@ -80,7 +80,7 @@ def deepest_drawdowns(prices: DataFrame) -> DataFrame:
     high = F.struct((-price).alias("rank"), "event_time", "price")
     depth = 1 - price / F.col("peak.price")
     fall = F.struct((-depth).alias("rank"), *TICK_ORDER, depth.alias("depth"), "price", "peak")
-    series = Series.of(prices.select("seq", *TICK_KEY, "price"))
+    series = Series.of(prices.select("seq", *TICK_KEY, "price"), chained=True)
     falls = series.running(peak=running_min(high)).running(fall=running_min(fall)).rows
 
     still_down = (price < F.col("fall.peak.price")).alias("still_down")

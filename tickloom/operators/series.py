@@ -8,7 +8,9 @@ neighbours is handed over exactly:
 * ``rolling`` lends it the few rows that its frames reach;
 * ``running`` gives it one aggregate of everything before it.
 
-Only the rows of hot keys are read again for that. With no hot key the plan is the plain window.
+Only the rows of hot keys are read again for that. For a chain of steps they are stored once, and so
+is what each step hands over, so that the steps add to the plan instead of doubling it. With no hot
+key the plan is the plain window.
 """
 
 import json
@@ -23,6 +25,7 @@ from tickloom.feeds import TICK_ORDER
 from tickloom.functions.clock import JSON_MICROSECONDS, date_of
 from tickloom.functions.evaluation import computed_once
 from tickloom.operators.skew import HotKeys, find_hot_keys
+from tickloom.session import materialize
 
 SLICE = "_slice"
 
@@ -91,7 +94,7 @@ class Series:
 
     ``sliced`` holds the rows with their slice number, which is null outside hot keys and
     otherwise belongs to one key and rises along it. ``place`` may shuffle the rows ahead of a
-    window, in a way that keeps each slice together.
+    window, in a way that keeps each slice together. ``hand_over`` may store what slices pass on.
     """
 
     sliced: DataFrame
@@ -100,6 +103,7 @@ class Series:
     slices: int
     backwards: bool = False
     place: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    hand_over: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @classmethod
     def of(
@@ -109,18 +113,27 @@ class Series:
         order: Sequence[str] = TICK_ORDER,
         *,
         like: DataFrame | None = None,
+        chained: bool = False,
     ) -> "Series":
         """Arrange rows by key, ascending in ``order``, which must not tie within a key.
 
         The rows are sampled at once. If they are costly to compute, ``like`` names a cheaper
-        frame with much the same keys and order to sample instead.
+        frame with much the same keys and order to sample instead. ``chained`` says that more than
+        one step will follow.
         """
         sampled = rows if like is None else like
         hot = find_hot_keys(sampled, keys)
         if not hot:
             return cls(rows.withColumn(SLICE, F.lit(None).cast("int")), tuple(order), hot, 0)
-        points = _cut_points(sampled, hot, order)
-        return cls(_number_slices(rows, hot, order, points), tuple(order), hot, len(points) + 1)
+        if not chained:
+            points = _cut_points(sampled, hot, order)
+            return cls(_number_slices(rows, hot, order, points), tuple(order), hot, len(points) + 1)
+        stored = materialize(rows.where(hot.is_hot))
+        points = _cut_points(stored, hot, order)
+        sliced = _number_slices(stored, hot, order, points).unionByName(
+            rows.where(~hot.is_hot), allowMissingColumns=True
+        )
+        return cls(sliced, tuple(order), hot, len(points) + 1, hand_over=materialize)
 
     @classmethod
     def per_day(
@@ -180,7 +193,7 @@ class Series:
         for direction, count in ((self, before), (self.reversed(), after)):
             if count:
                 lent = direction._lend(count, reads).withColumn("_lent", F.lit(True))
-                padded = padded.unionByName(lent, allowMissingColumns=True)
+                padded = padded.unionByName(self.hand_over(lent), allowMissingColumns=True)
         computed = self.place(padded).withColumns(columns(self.window))
         return replace(self, sliced=computed.where(~F.col("_lent")).drop("_lent"))
 
@@ -207,17 +220,22 @@ class Series:
                 for name, each in aggregates.items()
             }
             # One row per slice, and the number of slices is capped.
-            earlier = F.broadcast(self._earlier_slices(aggregates))
+            earlier = F.broadcast(self.hand_over(self._earlier_slices(aggregates)))
             rows = rows.join(earlier, SLICE, "left").withColumns(resumed).drop("_earlier")
         return replace(self, sliced=rows)
 
+    @property
+    def _hot_rows(self) -> DataFrame:
+        """The test on the slice lets Spark skip the source where the hot rows are stored apart."""
+        return self.sliced.where(self.hot.is_hot & F.col(SLICE).isNotNull())
+
     def _earlier_slices(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """For each slice, the aggregates over all slices of its key that precede it."""
         position = F.struct(*self.order)
         per_slice = [
             each.of_group(position, self.backwards).alias(name) for name, each in aggregates.items()
         ]
-        totals = self.sliced.where(self.hot.is_hot).groupBy(SLICE, *self.hot.keys).agg(*per_slice)
+        totals = self._hot_rows.groupBy(SLICE, *self.hot.keys).agg(*per_slice)
         earlier = self._along_key([SLICE]).rowsBetween(Window.unboundedPreceding, -1)
         folded = [
             each.fold(F.col(name)).over(earlier).alias(name) for name, each in aggregates.items()
@@ -232,7 +250,7 @@ class Series:
         """
         from_end = F.row_number().over(self.reversed().window)
         needed = dict.fromkeys([*self.hot.keys, SLICE, *self.order, *reads])
-        tails = self.sliced.where(self.hot.is_hot).select(*needed).withColumn("_from_end", from_end)
+        tails = self._hot_rows.select(*needed).withColumn("_from_end", from_end)
         tails = tails.where(F.col("_from_end") <= count).drop("_from_end")
         along = self._along_key(self.order)
         whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -16,7 +16,7 @@ def direction_runs(prices: DataFrame) -> DataFrame:
     earlier_direction = F.coalesce("_earlier_move", F.lit(1))
     flip = F.coalesce(move != earlier_direction, F.lit(False))
     return (
-        Series.of(prices)
+        Series.of(prices, chained=True)
         .lagged(_previous="price")
         .with_columns(_move=F.when(price > previous, 1).when(price < previous, -1))
         .running(_earlier_move=running_last(move).before_row(), _number=running_count())
@@ -50,7 +50,7 @@ def crossovers(
 
     gap, band = F.col("short_avg") - F.col("long_avg"), margin * F.col("long_avg")
     sided = (
-        Series.of(prices)
+        Series.of(prices, chained=True)
         .rolling(averages, ["price"], before=long_rows - 1)
         .with_columns(crossing=F.when(gap > band, "up").when(gap < -band, "down"))
         .running(_earlier_side=running_last(F.col("crossing")).before_row())
