@@ -12,7 +12,7 @@ from tickloom.models import anomalies, baseline, clusters, factor, forecast, reg
 from tickloom.operators.market import hourly_returns
 from tickloom.operators.validation import with_positive
 from tickloom.plans import models
-from tickloom.plans.sql import with_shared_tables
+from tickloom.plans.sql import statement, with_shared_tables
 from tickloom.session import materialize
 from tickloom.sources.dataset import read_table
 
@@ -163,10 +163,14 @@ def test_planted_anomalies_score_highest_for_their_own_symbol(spark, sliced):
     assert list(flagged.main_feature)[1:] == ["spacing", "price_move"]
 
 
-def test_every_trade_gets_a_score_and_few_are_flagged(spark, sample_dir):
+def test_every_pair_gets_a_score_and_few_trades_are_flagged(spark, sample_dir):
     found = pandas(models.tick_anomaly_scores(spark, sample_dir))
-    assert len(found) == len(given("SELECT symbol FROM trades", sample_dir))
-    assert np.isfinite(found.anomaly_score).all() and 0 < found.is_anomaly.mean() < 0.03
+    assert len(found) == run_sql(statement("tick_analytics"), sample_dir).num_rows
+    traded, unusable = found[np.isfinite(found.anomaly_score)], found[found.anomaly_score == np.inf]
+    assert len(traded) == len(given("SELECT symbol FROM trades", sample_dir))
+    assert 0 < traded.is_anomaly.mean() < 0.03
+    assert len(traded) + len(unusable) == len(found) and unusable.is_anomaly.all()
+    assert (unusable.main_feature == "unusable_volume").equals(unusable.price > 0)
 
 
 def test_planted_regimes_are_recovered_wherever_the_series_is_cut(spark):
@@ -184,7 +188,21 @@ def test_planted_regimes_are_recovered_wherever_the_series_is_cut(spark):
     assert list(learnt.regime_duration) == pytest.approx([10, 20], rel=0.3)
 
     uncut = regimes.label(regimes.stretches(prices, length=10_000), model)
-    assert np.allclose(found.rising_probability, column(uncut, "rising_probability"), atol=1e-4)
+    assert np.allclose(found.rising_probability, column(uncut, "rising_probability"), 0, 1e-9)
+
+
+def test_long_regimes_are_fitted_and_labelled_as_if_uncut(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "BLOCK_STRETCHES", 4)
+    rng = np.random.default_rng(3)
+    moves = np.repeat([0.0004, -0.0004] * 4, 200) + rng.normal(0, 0.002, 1600)
+    prices = price_series(spark, A=100 * np.exp(moves.cumsum()), B=[1, 2, 3])
+    cut, uncut = (materialize(regimes.stretches(prices, length)) for length in (70, 10_000))
+    slow = regimes.RegimeModel(np.repeat([[0.45], [0.55]], 4, axis=1), np.full(2, 0.995))
+    labels = [column(regimes.label(rows, slow), "rising_probability") for rows in (cut, uncut)]
+    assert np.allclose(*labels, 0, 1e-9)
+    assert np.allclose(*(regimes.fit(rows, tolerance=1).stays for rows in (cut, uncut)), 0, 1e-9)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        regimes.fit(uncut, max_passes=1)
 
 
 def test_every_tick_gets_a_regime(spark, data_dir):

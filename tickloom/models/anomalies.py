@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import TICK_KEY
 from tickloom.functions.clock import seconds_between
+from tickloom.functions.numbers import finite, is_positive
 from tickloom.operators.series import Series
 from tickloom.operators.skew import join_lookup
 from tickloom.session import materialize
@@ -26,11 +27,26 @@ _NORMAL_SPAN = 3.29
 _CLIP = 3.0
 
 
-def score_trades(
-    trades: DataFrame, threshold: float = 6.0, like: DataFrame | None = None
-) -> DataFrame:
+def score_pairs(pairs: DataFrame) -> DataFrame:
+    """Score all pairs by a model of those that are trades, with a positive price and volume.
+
+    On logarithmic scales the others lie infinitely far out, and say which measure is unusable.
+    """
+    measures = [finite(name).alias(name) for name in ("price", "volume")]
+    pairs = materialize(pairs.select(*TICK_KEY, *measures))
+    priced, traded = (is_positive(name).eqNullSafe(True) for name in ("price", "volume"))
+    verdict = {
+        "anomaly_score": F.lit(float("inf")),
+        "main_feature": F.when(priced, "unusable_volume").otherwise("unusable_price"),
+        "is_anomaly": F.lit(True),
+    }
+    scored = score_trades(pairs.where(priced & traded))
+    return scored.unionByName(pairs.where(~(priced & traded)).withColumns(verdict))
+
+
+def score_trades(trades: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Each trade's ``anomaly_score``, its most extreme feature, and if it passes the threshold."""
-    series = Series.of(trades.select(*TICK_KEY, "price", "volume"), order=["event_time"], like=like)
+    series = Series.of(trades.select(*TICK_KEY, "price", "volume"), order=["event_time"])
     features = materialize(_features(series))
 
     def with_model(rows: DataFrame, model: DataFrame) -> DataFrame:

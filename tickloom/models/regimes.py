@@ -6,24 +6,28 @@ serves calm and wild symbols alike, and a slipped price counts as no more than o
 
 Each series is cut into short stretches, and a stretch is one row of arrays. Tasks run the
 forward-backward recursion on thousands of stretches in step, and Baum-Welch sums their statistics,
-so even a single symbol is fitted by the whole cluster. A stretch also sees a margin of its
-neighbours' ticks; the chain forgets within a few dozen, so the cuts leave no visible seam.
+so even a single symbol is fitted by the whole cluster. The cuts change no result: a stretch reduces
+to a 2x2 transfer matrix, and the products of these give each one the exact forward vector that
+enters it and the exact backward vector that leaves it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import TICK_KEY
 from tickloom.operators.series import Series, running_count, running_sum
+from tickloom.session import Stage, materialize, staging
 
 REGIMES = ("falling", "rising")
 STRETCH_TICKS = 256
-MARGIN_TICKS = 32
+BLOCK_STRETCHES = 4096
 
 # In typical moves: the upper ends of the size classes, and the most that a move adds to the drift.
 _SIZE_LIMITS = (0.6, 1.2, 2.4, np.inf)
@@ -49,18 +53,15 @@ class RegimeModel:
 
 
 def stretches(
-    prices: DataFrame,
-    length: int = STRETCH_TICKS,
-    margin: int = MARGIN_TICKS,
-    like: DataFrame | None = None,
+    prices: DataFrame, length: int = STRETCH_TICKS, like: DataFrame | None = None
 ) -> DataFrame:
-    """Per stretch, its own ``ticks`` and the scaled ``moves`` of these and of the margins.
+    """Per symbol and ``stretch``, counted from 0, its ``ticks`` and their scaled ``moves``.
 
     The typical move is the geometric mean of the symbol's absolute log returns other than zero.
     """
     log_size = F.log(F.nullifzero(F.abs("move")))
     numbered = (
-        Series.of(prices.select("seq", *TICK_KEY, "price"), like=like)
+        Series.of(prices.select("seq", *TICK_KEY, "price"), like=like, chained=True)
         .lagged(previous="price")
         .with_columns(move=F.log("price") - F.log("previous"))
         .running(
@@ -70,49 +71,39 @@ def stretches(
         )
         .rows.withColumn("unit", F.exp(F.try_divide("log_sizes", "moved")))
     )
-
-    def stretch_at(offset: int) -> Column:
-        return F.expr(f"greatest(number - 1 + {offset}, 0) div {length}")
-
-    copies = numbered.withColumn(
-        "stretch", F.explode(F.sequence(stretch_at(-margin), stretch_at(margin)))
-    )
     move = F.zeroifnull(F.col("move") / F.col("unit")).alias("move")
-    own = F.when(F.col("stretch") == stretch_at(0), F.struct("event_time", "seq", "price", "unit"))
-    grouped = copies.groupBy("symbol", "stretch").agg(
-        F.sort_array(F.collect_list(own)).alias("ticks"),
-        F.sort_array(F.collect_list(F.struct("number", move)))["move"].alias("moves"),
-        F.count_if(stretch_at(0) < F.col("stretch")).alias("lead_in"),
-        F.count(own).alias("own_count"),
-    )
-    return grouped.where(F.col("own_count") > 0)
+    ticks = F.sort_array(F.collect_list(F.struct("event_time", "seq", "price", "unit", move)))
+    grouped = numbered.groupBy("symbol", F.expr(f"(number - 1) div {length}").alias("stretch"))
+    return grouped.agg(ticks.alias("ticks"), ticks["move"].alias("moves"))
 
 
-def fit(stretched: DataFrame, max_passes: int = 30, tolerance: float = 2e-4) -> RegimeModel:
+def fit(stretched: DataFrame, max_passes: int = 300, tolerance: float = 2e-4) -> RegimeModel:
     """Baum-Welch, until a pass gains less than ``tolerance`` in log-likelihood per tick."""
-    model, previous = RegimeModel(), -np.inf
+    model, previous, last = RegimeModel(), -np.inf, _last_stretch(stretched)
     for _ in range(max_passes):
-        totals = _expected_totals(stretched, model)
+        with staging(stretched.sparkSession) as stage:
+            totals = _expected_totals(_with_borders(stretched, model, last, stage), model)
         if totals.empty:
-            break
+            return model
         model = _maximise(totals)
         likelihood = totals["likelihood"].sum() / totals["ticks"].sum()
         if likelihood - previous < tolerance:
-            break
+            return model
         previous = likelihood
-    return model
+    raise ArithmeticError(f"The regime model did not converge in {max_passes} passes")
 
 
 def label(stretched: DataFrame, model: RegimeModel) -> DataFrame:
     """Each tick's likelier regime, with that regime's log drift per tick and mean duration."""
 
     @F.pandas_udf("ARRAY<DOUBLE>")
-    def infer(moves: pd.Series, lead_in: pd.Series, own_count: pd.Series) -> pd.Series:
-        chains = _Chains(moves, lead_in, own_count)
-        rising = chains.smooth(model)[0][..., REGIMES.index("rising")]
-        return pd.Series([chances[mask] for chances, mask in zip(rising.T, chains.own.T)])
+    def infer(moves: pd.Series, borders: pd.Series) -> pd.Series:
+        chains = _Chains(moves, model)
+        rising = chains.smooth(borders)[0][..., REGIMES.index("rising")]
+        return pd.Series([chances[mask] for chances, mask in zip(rising.T, chains.real.T)])
 
-    inferred = stretched.withColumn("rising", infer("moves", "lead_in", "own_count"))
+    bordered = _with_borders(stretched, model, _last_stretch(stretched), materialize)
+    inferred = bordered.withColumn("rising", infer("moves", "borders"))
     ticks = inferred.select("symbol", F.inline(F.arrays_zip("ticks", "rising")))
     regime = (F.col("rising") >= 0.5).cast("int")
     return ticks.select(
@@ -128,33 +119,99 @@ def label(stretched: DataFrame, model: RegimeModel) -> DataFrame:
 
 
 class _Chains:
-    """A batch of stretches as matrices of time steps by stretches, padded with flat ticks."""
+    """A batch of stretches as matrices of time steps by stretches.
+
+    Only a symbol's last stretch can be short, and the flat ticks that pad it tell nothing.
+    """
 
-    def __init__(self, moves: pd.Series, lead_in: pd.Series, own_count: pd.Series):
+    def __init__(self, moves: pd.Series, model: RegimeModel):
         lengths = moves.map(len).to_numpy()
-        steps = np.arange(lengths.max())[:, None]
-        self.scaled = scaled = np.zeros((len(steps), len(moves)))
-        scaled.T[(steps < lengths).T] = np.concatenate(moves.to_list())
+        self.real = np.arange(lengths.max())[:, None] < lengths
+        self.scaled = scaled = np.zeros(self.real.shape)
+        scaled.T[self.real.T] = np.concatenate(moves.to_list())
         sizes = np.searchsorted(_SIZE_LIMITS, np.abs(scaled))
         self.outcomes = np.where(scaled == 0, _NO_MOVE, sizes + _SIZES * (scaled > 0))
-        self.own = (steps >= lead_in.to_numpy()) & (steps < (lead_in + own_count).to_numpy())
-
-    def smooth(self, model: RegimeModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self._transition = np.diag(model.stays) + np.fliplr(np.diag(1 - model.stays))
+        self._emitted = np.vstack([1 - model.rises.T, model.rises.T, np.ones(2)])[self.outcomes]
+
+    def transfers(self) -> np.ndarray:
+        """Per stretch, up to a factor: the chance of its moves and its last regime, by first."""
+        product = np.eye(2)
+        for likely in self._emitted:
+            moved = (product.reshape(-1, 2) @ self._transition).reshape(-1, 2, 2)
+            product = moved * likely[:, None, :]
+            product /= product.sum(axis=(1, 2), keepdims=True)
+        return product.reshape(-1, 4)
+
+    def smooth(self, borders: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per step: each regime's chance, the chance that it just continued, the log-likelihood."""
-        transition = np.diag(model.stays) + np.fliplr(np.diag(1 - model.stays))
-        emitted = np.vstack([1 - model.rises.T, model.rises.T, np.ones(2)])[self.outcomes]
-        forward = np.full((len(emitted) + 1, *emitted.shape[1:]), 0.5)
+        transition, shape = self._transition, self._emitted.shape
+        forward, backward = np.empty((shape[0] + 1, *shape[1:])), np.empty(shape)
+        forward[0], backward[-1] = np.hsplit(np.stack(borders), 2)
         evidence = np.empty(self.outcomes.shape)
-        for step, likely in enumerate(emitted):
+        for step, likely in enumerate(self._emitted):
             joint = forward[step] @ transition * likely
             evidence[step] = joint[:, 0] + joint[:, 1]
             forward[step + 1] = joint / evidence[step][:, None]
-        emitted /= evidence[..., None]
-        backward = np.ones(emitted.shape)
+        emitted = self._emitted / evidence[..., None]
         for step in range(len(emitted) - 1, 0, -1):
             backward[step - 1] = (emitted[step] * backward[step]) @ transition.T
-        continued = forward[:-1] * model.stays * emitted * backward
-        return (forward[1:] * backward).clip(0, 1), continued, np.log(evidence)
+        continued = forward[:-1] * transition.diagonal() * emitted * backward
+        chances = forward[1:] * backward
+        total = chances[..., :1] + chances[..., 1:]
+        return chances / total, continued / total, np.log(evidence)
+
+
+def _last_stretch(stretched: DataFrame) -> int:
+    return stretched.agg(F.max("stretch")).first()[0] or 0
+
+
+def _with_borders(stretched: DataFrame, model: RegimeModel, last: int, stage: Stage) -> DataFrame:
+    """Add ``borders``: the forward vector before each stretch and the backward vector after it."""
+
+    @F.pandas_udf("ARRAY<DOUBLE>")
+    def transfer(moves: pd.Series) -> pd.Series:
+        return pd.Series(list(_Chains(moves, model).transfers()))
+
+    transfers = stretched.select("symbol", "stretch", transfer("moves").alias("transfer"))
+    return stretched.join(_borders(transfers, last, stage), ["symbol", "stretch"])
+
+
+def _borders(transfers: DataFrame, last: int, stage: Stage) -> DataFrame:
+    """Multiply the matrices in blocks. A long series' blocks are in turn stretches of their own."""
+
+    def times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        product = left @ right
+        return product / product.sum()
+
+    def hand_down(block: np.ndarray, outer: np.ndarray) -> list[np.ndarray]:
+        matrices = block.reshape(-1, 2, 2)
+        entering = accumulate(matrices[:-1], times, initial=outer[:2])
+        leaving = accumulate(matrices[:0:-1].transpose(0, 2, 1), times, initial=outer[2:])
+        return list(np.hstack([list(entering), list(leaving)[::-1]]))
+
+    @F.pandas_udf("ARRAY<DOUBLE>")
+    def combined(blocks: pd.Series) -> pd.Series:
+        return blocks.map(lambda block: reduce(times, block.reshape(-1, 2, 2)).ravel())
+
+    @F.pandas_udf("ARRAY<ARRAY<DOUBLE>>")
+    def inner_borders(blocks: pd.Series, borders: pd.Series) -> pd.Series:
+        return pd.Series(map(hand_down, blocks, borders))
+
+    in_order = F.sort_array(F.collect_list(F.struct("stretch", "transfer")))["transfer"]
+    block = F.expr(f"stretch div {BLOCK_STRETCHES}").alias("block")
+    blocks = transfers.groupBy("symbol", block).agg(F.flatten(in_order).alias("matrices"))
+    if last < BLOCK_STRETCHES:
+        blocks = blocks.withColumn("borders", F.lit([0.5] * 4))
+    else:
+        blocks = stage(blocks)
+        coarse = blocks.select("symbol", "block", combined("matrices")).toDF(*transfers.columns)
+        outer = _borders(coarse, last // BLOCK_STRETCHES, stage).toDF("symbol", "block", "borders")
+        blocks = blocks.join(outer, ["symbol", "block"])
+    each = F.posexplode_outer(inner_borders("matrices", "borders")).alias("place", "borders")
+    return blocks.select("symbol", "block", each).selectExpr(
+        "symbol", f"block * {BLOCK_STRETCHES} + place AS stretch", "borders"
+    )
 
 
 _OUTCOMES = [f"outcome_{number}" for number in range(_NO_MOVE)]
@@ -166,16 +223,17 @@ def _expected_totals(stretched: DataFrame, model: RegimeModel) -> pd.DataFrame:
 
     def partial_totals(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            chains = _Chains(chunk["moves"], chunk["lead_in"], chunk["own_count"])
-            chances, continued, likelihood = (part[chains.own] for part in chains.smooth(model))
-            drift = chains.scaled[chains.own].clip(-_DRIFT_LIMIT, _DRIFT_LIMIT)
-            outcomes = chains.outcomes[chains.own]
+            chains = _Chains(chunk["moves"], model)
+            smoothed = chains.smooth(chunk["borders"])
+            chances, continued, likelihood = (part[chains.real] for part in smoothed)
+            drift = chains.scaled[chains.real].clip(-_DRIFT_LIMIT, _DRIFT_LIMIT)
+            outcomes = chains.outcomes[chains.real]
             counts = [np.bincount(outcomes, weights, _NO_MOVE)[:_NO_MOVE] for weights in chances.T]
             sums = [chances.sum(0), continued.sum(0), drift @ chances, likelihood @ chances, counts]
             yield pd.DataFrame(np.column_stack(sums), columns=_TOTALS).reset_index(names="regime")
 
     schema = ", ".join(["regime BIGINT", *(f"{name} DOUBLE" for name in _TOTALS)])
-    partials = stretched.select("moves", "lead_in", "own_count").mapInPandas(partial_totals, schema)
+    partials = stretched.select("moves", "borders").mapInPandas(partial_totals, schema)
     regimes = sorted(partials.groupBy("regime").sum(*_TOTALS).collect())
     return pd.DataFrame(regimes, columns=["regime", *_TOTALS])
 

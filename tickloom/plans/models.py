@@ -11,7 +11,7 @@ from tickloom.models.holdout import hold_out_last_day
 from tickloom.models.regression import volume_on_move
 from tickloom.operators.keys import first_per_key
 from tickloom.operators.market import hourly_returns
-from tickloom.operators.pairing import trades
+from tickloom.operators.pairing import pair_first_copies, stack_feeds, trades
 from tickloom.operators.validation import accepted, with_positive
 from tickloom.session import materialize
 from tickloom.sources.dataset import read_feeds, read_measure
@@ -65,9 +65,9 @@ def symbol_behaviour_clusters(spark: SparkSession, data_dir: str, kinds: int = 4
 
 
 def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every trade by how far its move, size, ratio and spacing lie from its symbol's norm."""
-    prices, volumes = read_feeds(spark, data_dir)
-    return anomalies.score_trades(trades(prices, volumes), like=accepted(prices))
+    """Score every pair by how far its move, size, ratio and spacing lie from its symbol's norm."""
+    ticks = accepted(stack_feeds(*read_feeds(spark, data_dir)))
+    return anomalies.score_pairs(pair_first_copies(ticks))
 
 
 def trend_regime_model(spark: SparkSession, data_dir: str) -> DataFrame:
