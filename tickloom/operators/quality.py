@@ -7,7 +7,7 @@ from tickloom.feeds import AVERAGE_ROWS, RUN_SECONDS, TICK_ORDER
 from tickloom.functions.clock import Grain, date_of, floor_time, seconds_between
 from tickloom.functions.evaluation import computed_once
 from tickloom.functions.numbers import finite, is_finite
-from tickloom.operators.series import Series, running_last, running_max
+from tickloom.operators.series import Series, running_max, running_min
 
 # The largest move between two ticks that the feed makes in regular trading.
 REGULAR_MOVE = 0.035
@@ -50,19 +50,22 @@ def fault_profile(prices: DataFrame, listings: DataFrame) -> DataFrame:
 def quote_contradictions(prices: DataFrame) -> DataFrame:
     """Per symbol and day, how often the sender's open, high and low contradict its own ticks.
 
-    The reported extremes are never reset, so they must not narrow from one tick to the next, and a
-    day has one open. A sender that restarted and lost its state shows up here, although each of
-    its records is consistent in itself.
+    The reported extremes are never reset, so they must span all earlier extremes and prices, and a
+    day keeps the open that it first reported. A sender that restarted and lost its state shows up
+    here, although each of its records is consistent in itself.
     """
-    high, low = F.col("high_price"), F.col("low_price")
+    # Negating the day makes the minimum the earliest open of the latest day.
+    opening = F.struct((-F.unix_date(date_of())).alias("rank"), *TICK_ORDER, "open_price")
     seen = Series.of(prices).running(
-        last_high=running_last(high).before_row(), last_low=running_last(low).before_row()
+        highest=running_max(F.greatest("high_price", "price")).before_row(),
+        lowest=running_min(F.least("low_price", "price")).before_row(),
+        opening=running_min(F.when(F.col("open_price").isNotNull(), opening)),
     )
-    narrowed = (high < F.col("last_high")) | (low > F.col("last_low"))
+    narrowed = (F.col("high_price") < F.col("highest")) | (F.col("low_price") > F.col("lowest"))
     return seen.rows.groupBy("symbol", date_of().alias("trade_date")).agg(
         F.count("*").alias("tick_count"),
         F.count_if(narrowed).alias("narrowed_ticks"),
-        (~F.min("open_price").eqNullSafe(F.max("open_price"))).alias("open_changed"),
+        F.count_if(F.col("open_price") != F.col("opening.open_price")).alias("changed_opens"),
     )
 
 

@@ -1,10 +1,13 @@
 WITH compared AS (
-    SELECT symbol, event_time::DATE AS trade_date, open_price,
-           high_price < lag(high_price IGNORE NULLS) OVER history
-               OR low_price > lag(low_price IGNORE NULLS) OVER history AS narrowed
+    SELECT symbol, event_time::DATE AS trade_date,
+           high_price < max(greatest(high_price, price)) OVER earlier
+               OR low_price > min(least(low_price, price)) OVER earlier AS narrowed,
+           open_price <> first_value(open_price IGNORE NULLS) OVER that_day AS open_changed
     FROM prices
-    WINDOW history AS (PARTITION BY symbol ORDER BY event_time, seq)
+    WINDOW that_day AS (PARTITION BY symbol, event_time::DATE ORDER BY event_time, seq),
+           earlier AS (PARTITION BY symbol ORDER BY event_time, seq
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT symbol, trade_date, count(*) AS tick_count,
-       count(*) FILTER (narrowed) AS narrowed_ticks, count(DISTINCT open_price) > 1 AS open_changed
+       count(*) FILTER (narrowed) AS narrowed_ticks, count(*) FILTER (open_changed) AS changed_opens
 FROM compared GROUP BY ALL
