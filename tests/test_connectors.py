@@ -70,6 +70,18 @@ def test_the_database_enforces_the_key(table, pairs):
         table.insert_new(pairs.union(pairs))
 
 
+def test_an_existing_table_keeps_its_own_columns(spark, pairs, tmp_path):
+    database = Database(f"jdbc:derby:memory:{tmp_path.name}", {"create": "true"})
+    own = pairs.selectExpr("symbol", "event_time AS timestamp", "price").where("price IS NULL")
+    types = {"createTableColumnTypes": "symbol VARCHAR(12)", **database.options}
+    own.write.jdbc(database.url, ANALYTICS, properties=types)
+    table, rows = DatabaseTable(spark, database, TABLES[ANALYTICS]), pairs.where("id IN (0, 2, 3)")
+    table.insert_new(rows, passes=2)
+    table.merge(pairs.where("id = 3").selectExpr("*", "'delete' AS change_type"))
+    expected = rows.where("id < 3").drop("id")
+    assert_same_rows(table.read().select(expected.columns), expected)
+
+
 def test_the_refresh_keeps_a_database_in_step(spark, warehouse, tmp_path):
     job = Refresh(warehouse, mirror=Database.from_settings(spark))
     # The second tick is the earlier one, so it changes the averages that the first has stored.
