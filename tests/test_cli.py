@@ -1,6 +1,6 @@
 import pytest
 
-from tests.market import message, write_dataset
+from tests.market import START, message, write_dataset
 from tickloom.cli import main
 from tickloom.plans.catalog import jobs
 from tickloom.sources.warehouse import ANALYTICS, Warehouse
@@ -28,7 +28,7 @@ def test_refresh_then_compact_then_query(spark, tmp_path, capsys):
         inbox = write_dataset(tmp_path / "inbox", {"feed_messages": messages})
         main(["refresh", "--data", inbox, "--once", *stored])
     main(["compact", "stock_prices", *stored])
-    assert capsys.readouterr().out.count("/stock_prices/load_id=") == 2
+    assert capsys.readouterr().out.count("/stock_prices/shelf=00000000/load_id=") == 2
     main(["sql", "SELECT sum(price_volume_ratio) FROM stock_analytics_data", *stored])
     assert "|3.0 " in capsys.readouterr().out
     assert spark.table("market.stock_prices").count() == 2
@@ -45,6 +45,30 @@ def test_exported_ticks_recover_a_pair_that_the_refresh_split(spark, tmp_path):
     main(["export", *folders])
     main(["run", "split_pair_recovery", *folders])
     assert analytics.read().select("symbol", "price_volume_ratio").collect() == [("AB", 1.5)]
+    main(["run", "hourly_partition_listing", *folders])
+    assert Warehouse(spark, folders[-1]).table("stock_prices").read().count() == 1
+
+
+def test_a_refresh_with_its_own_settings_can_be_listed_and_read_unchanged(spark, tmp_path, capsys):
+    days = (1, 2, 4)
+    fields = [{"symbol": "AB", "price": n, "timestamp": f"2024-03-0{n}T10:00:00"} for n in days]
+    messages = [message("stock_prices", n, tick, second=20 * n) for n, tick in enumerate(fields)]
+    commit = messages[0] | {"group_id": "old", "next_offset": 1, "committed_at": START}
+    inbox = write_dataset(tmp_path / "in", {"feed_messages": messages, "offset_commits": [commit]})
+    stored = ["--output", str(tmp_path / "tables")]
+    settings = ["--group", "old", "--price-grain", "day", "--every", "5", "--run-seconds", "60"]
+    main(["refresh", "--data", inbox, "--once", *settings, *stored])
+
+    files, saved = sorted((tmp_path / "tables").rglob("*")), str(tmp_path / "range")
+    main(["partitions", "stock_prices", *stored])
+    listing = capsys.readouterr().out
+    assert [f"stock_prices_2024_03_0{day}|" in listing for day in days] == [False, True, True]
+    bounds = ["--after", "2024-03-02T10:00", "--until", "2024-03-04T10:00"]
+    main(["read", "stock_prices", *bounds, "--save", saved, *stored])
+    assert spark.read.parquet(saved).select("price", "price_moving_avg").collect() == [(4, 3)]
+    with pytest.raises(ValueError, match="holds no table"):
+        main(["read", "current_prices", *stored])
+    assert sorted((tmp_path / "tables").rglob("*")) == files
 
 
 def test_refresh_needs_a_source(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Batch loads that are repeated, reordered, interrupted or given more input."""
 
+import shutil
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -13,7 +15,8 @@ from tickloom.loads import analytics, ticks
 from tickloom.operators.offsets import offset_gaps
 from tickloom.operators.pairing import stack_feeds
 from tickloom.plans.catalog import jobs
-from tickloom.plans.sql import statement
+from tickloom.plans.sql import has_statement, statement
+from tickloom.sources import kafka
 from tickloom.sources.dataset import read_feeds, read_table
 from tickloom.sources.message_log import MessageLog
 from tickloom.sources.tables import Table
@@ -50,6 +53,98 @@ def test_a_job_takes_in_only_what_is_new(spark, market, odd_dir, tmp_path, name)
     assert_same_rows(repeated, run_sql(statement(name), odd_dir))
 
 
+def late_and_out_of_order(market):
+    """Parts of the newer batches, with fewer volumes than prices; then all other rows."""
+    steps = {"price_ticks": 2, "volume_ticks": 3, "feed_messages": 2}
+    for first in (True, False):
+        yield {
+            table: [
+                row
+                for number, row in enumerate(market[table])
+                if (row["received_at"].month == 3 and number % step == 0) == first
+            ]
+            for table, step in steps.items()
+        }
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "analytics_table_load",
+        "approx_active_symbols",
+        "correction_upsert",
+        "daily_partition_load",
+        "hourly_partition_listing",
+        "late_tick_restatement",
+        "message_quarantine",
+        "monthly_partition_load",
+        "partition_compaction",
+        "price_range_read",
+        "stored_key_conflicts",
+        "table_replay_publish",
+        "tick_constraint_rejects",
+    ],
+)
+def test_a_job_equals_its_fresh_run_however_rows_arrive(spark, market, odd_dir, tmp_path, name):
+    for part in late_and_out_of_order(market):
+        reused = JOBS[name](spark, write_dataset(tmp_path / "in", part), str(tmp_path / "out"))
+    fresh = run_sql(statement(name), odd_dir) if has_statement(name) else JOBS[name](spark, odd_dir)
+    assert_same_rows(reused, fresh)
+
+
+def test_late_halves_are_not_left_as_split_pairs(spark, market, warehouse, odd_dir, tmp_path):
+    for number, part in enumerate(late_and_out_of_order(market)):
+        only_new = write_dataset(tmp_path / f"in{number}", part)
+        JOBS["split_pair_recovery"](spark, only_new, warehouse.location)
+    split = warehouse.table(ANALYTICS).read().where("price_batch_id <> volume_batch_id")
+    expected = run_sql(statement("split_pair_recovery"), odd_dir).select(["symbol", "event_time"])
+    assert_same_rows(split.select("symbol", "event_time"), expected)
+    assert_unique_ids(warehouse.table(ANALYTICS))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "time"),
+    [
+        ("message_quarantine", "feed_messages", "received_at"),
+        ("tick_history_publish", "source_ticks", "event_time"),
+    ],
+)
+def test_a_longer_file_may_replace_another(spark, market, odd_dir, tmp_path, name, table, time):
+    early = [row for row in market[table] if row[time] and row[time].month == 2]
+    for number, rows in enumerate([early, market[table], market[table]]):
+        (written,) = Path(write_dataset(tmp_path / str(number), {table: rows})).glob("*/*.parquet")
+        shutil.copy(written, tmp_path / f"{table}.parquet")
+        result = JOBS[name](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(result, run_sql(statement(name), odd_dir))
+
+
+def test_another_record_under_a_stored_seq_is_an_error(spark, market, warehouse, tmp_path):
+    record = next(row for row in market["volume_ticks"] if row["symbol"] == "HOT")
+    folders = [
+        write_dataset(tmp_path / str(volume), {"volume_ticks": [record | {"volume": volume}]})
+        for volume in (1, 2)
+    ]
+    JOBS["daily_partition_load"](spark, folders[0], warehouse.location)
+    with pytest.raises(ValueError, match="already holds a different row"):
+        JOBS["daily_partition_load"](spark, folders[1], warehouse.location)
+
+
+def test_the_broker_gets_each_message_once_even_after_an_outage(
+    spark, market, warehouse, tmp_path, configure, monkeypatch
+):
+    configure("spark.tickloom.kafka.bootstrap.servers", "broker.invalid:9092")
+    parts, sent = late_and_out_of_order(market), []
+    monkeypatch.setattr(kafka, "publish", Mock(side_effect=OSError("down")))
+    with pytest.raises(OSError):
+        inbox = write_dataset(tmp_path / "in", next(parts))
+        JOBS["table_replay_publish"](spark, inbox, warehouse.location)
+    monkeypatch.setattr(kafka, "publish", lambda messages: sent.append(messages.count()))
+    write_dataset(tmp_path / "in", next(parts))
+    for _ in range(2):
+        published = JOBS["table_replay_publish"](spark, inbox, warehouse.location)
+    assert sum(sent) == published.count() and sent[-1] == 0
+
+
 def test_corrections_may_load_in_any_order_and_twice(spark, warehouse, odd_dir):
     table = warehouse.open(ticks.CURRENT_PRICES)
     prices = read_table(spark, odd_dir, "price_ticks")
@@ -61,7 +156,7 @@ def test_corrections_may_load_in_any_order_and_twice(spark, warehouse, odd_dir):
 
 def test_recovery_completes_the_table_and_then_adds_nothing(spark, warehouse, odd_dir):
     table, stacked = warehouse.table(ANALYTICS), stack_feeds(*read_feeds(spark, odd_dir))
-    analytics.load_batches(table, stacked)
+    analytics.load_batches(table, ticks.receive(warehouse, stacked))
     before = table.read()
     assert not analytics.recover_split_pairs(table, stacked).isEmpty()
     assert analytics.recover_split_pairs(table, stacked).isEmpty()
@@ -90,11 +185,12 @@ def test_a_second_restatement_changes_nothing(spark, warehouse, odd_dir):
 
 def test_a_replayed_load_does_not_refuse_its_own_rows(spark, warehouse, odd_dir):
     table, stacked = warehouse.table(ANALYTICS), stack_feeds(*read_feeds(spark, odd_dir))
-    broken = Mock(append=Mock(side_effect=OSError("down")))
-    with pytest.raises(OSError):
-        analytics.load_reporting_conflicts(table, broken, stacked, "all")
+    received = ticks.receive(warehouse, stacked, deliveries=2)
     refused = warehouse.open(analytics.REFUSED_PAIRS)
-    analytics.load_reporting_conflicts(table, refused, stacked, "all")
+    broken = Mock(wraps=refused, merge=Mock(side_effect=OSError("down")))
+    with pytest.raises(OSError):
+        analytics.load_reporting_conflicts(table, broken, received)
+    analytics.load_reporting_conflicts(table, refused, received)
     assert_same_rows(refused.contents(), run_sql(statement("stored_key_conflicts"), odd_dir))
     expected = run_sql(statement("analytics_table_load"), odd_dir).drop_columns("batch_id")
     assert_same_rows(table.read().select(expected.column_names), expected)
@@ -102,14 +198,18 @@ def test_a_replayed_load_does_not_refuse_its_own_rows(spark, warehouse, odd_dir)
 
 def test_an_interrupted_compaction_can_be_rerun(spark, warehouse, odd_dir, monkeypatch):
     prices = read_table(spark, odd_dir, "price_ticks")
-    hourly = ticks.append_backlog(warehouse.table("stock_prices"), prices)
+    table = ticks.append_backlog(warehouse.table("stock_prices"), prices)
+    hourly = table.contents()
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "_publish", Mock(side_effect=OSError("down")))
-        ticks.compact_to(warehouse, hourly, Grain.DAY)
-    daily = ticks.compact_to(warehouse, hourly, Grain.DAY)
-    assert_same_rows(daily.contents(), hourly.contents())
-    days = JOBS["partition_compaction"](spark, odd_dir, warehouse.location).collect()
-    assert {day.file_count for day in days} == {1} and len(daily.loads()) == 1
+        table.compact(grain=Grain.DAY)
+    assert table.spec.grain is warehouse.table("stock_prices").spec.grain is Grain.HOUR
+    for _ in range(2):
+        days = JOBS["partition_compaction"](spark, odd_dir, warehouse.location).collect()
+    daily = warehouse.table("stock_prices")
+    assert_same_rows(daily.contents(), hourly)
+    assert {day.file_count for day in days} == {1} and daily.version == 3
+    assert spark.table(daily.name).select("part_key").distinct().count() == len(days)
 
 
 def test_tape_files_hold_unbroken_runs(spark, odd_dir, configure, tmp_path):

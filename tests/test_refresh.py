@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_sql
-from tests.market import message, write_dataset
+from tests.market import frame, message, write_dataset
 from tickloom.feeds import PRICES, VOLUMES
+from tickloom.operators.messages import message_id
+from tickloom.plans import ingest
 from tickloom.plans.sql import statement
-from tickloom.sources.dataset import stream_table
+from tickloom.sources.dataset import stream_messages, stream_table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.audit import batch_contents, hourly_contents
 from tickloom.streaming.refresh import COUNTS, Refresh, RunRule
@@ -109,6 +111,55 @@ def test_single_feed_jobs_can_share_a_warehouse(warehouse, deliver):
     assert run_log(job) == [(1, 1, 1, 0, 0)]
 
 
+def test_ticks_that_single_feed_jobs_stored_are_paired(spark, warehouse, odd_dir):
+    for job in (ingest.price_feed_ingest, ingest.volume_feed_ingest, ingest.analytics_refresh):
+        pairs = job(spark, odd_dir, warehouse.location)
+    assert_same_rows(pairs, run_sql(statement("analytics_refresh"), odd_dir))
+    fresh = Refresh(Warehouse(spark)).drain(stream_messages(spark, odd_dir))
+    assert_same_rows(Refresh(warehouse).run_log(), fresh.run_log())
+    assert_same_rows(hourly_contents(Refresh(warehouse)), hourly_contents(fresh))
+
+
+def test_a_backlog_drains_in_committed_batches_and_is_compacted(
+    spark, warehouse, configure, tmp_path
+):
+    for offset in range(3):
+        pair = [tick(feed, offset, 9 - offset, 3 * offset + 3) for feed in (PRICES, VOLUMES)]
+        inbox = write_dataset(tmp_path / "inbox", {"feed_messages": pair})
+    configure("spark.tickloom.triggerBytes", 1)
+    job = Refresh(warehouse)
+    job.compact_loads = 2
+    job.drain(stream_messages(spark, inbox))
+    assert len(list(tmp_path.glob("warehouse/_progress/*/commits/[0-9]"))) == 3
+    assert [len(table.superseded()) for table in warehouse.tables()] == [2] * 5
+    assert run_log(job) == [(3, 3, 0, 3, 3)]
+    stored = job.analytics.read().orderBy("event_time").select("price", PRICES.average)
+    assert stored.collect() == [(9, 9), (6, 7.5), (3, 6)]
+
+
+def test_another_run_rule_is_refused_on_existing_tables(warehouse):
+    Refresh(warehouse, [VOLUMES])
+    with pytest.raises(ValueError, match="run_rule"):
+        Refresh(warehouse, rule=RunRule(seconds=60))
+
+
+def test_message_ids_rise_with_the_position_and_stay_apart_from_seqs(spark):
+    schema = "partition_id BIGINT, msg_offset BIGINT"
+    positions = [(0, 0), (0, 2**58 - 1), (1, 0), (2, 2**57 - 1), (3, 0), (999, 2**49 - 1)]
+    ids = [row[0] for row in frame(spark, schema, positions).select(message_id()).collect()]
+    assert ids == sorted(set(ids)) and ids[-1] < -(2**62)
+    with pytest.raises(Exception, match="does not fit an id"):
+        frame(spark, schema, [(1000, 2**49)]).select(message_id()).collect()
+
+
+def test_an_ill_formed_message_takes_a_place_in_a_live_batch(warehouse, deliver):
+    job = Refresh(warehouse, [PRICES], RunRule(seconds=5, batch_messages=3))
+    job.drain(deliver(message(PRICES.topic, 0, b"{}"), message(PRICES.topic, 1, b"{")))
+    job.drain(deliver(*(tick(PRICES, offset, offset, 1) for offset in (2, 3, 4))))
+    stored = job.tables[PRICES].read().orderBy("msg_offset")
+    assert [row.batch_id for row in stored.collect()] == [0, 0, 1]
+
+
 def test_live_batches_close_by_size_and_by_age(warehouse, deliver):
     job = Refresh(warehouse, rule=RunRule(seconds=5, batch_messages=3))
     arrivals = [0, 1, 2, 3, 4.999, 5]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.market import frame
 from tickloom.functions.clock import Grain
+from tickloom.sources import tables
+from tickloom.sources.filesystem import Folder
 from tickloom.sources.retries import with_retries
 from tickloom.sources.tables import CHANGE, DELETE, Table, TableSpec
 from tickloom.sources.warehouse import Warehouse
@@ -99,6 +101,33 @@ def test_compaction_keeps_the_rows_and_removes_no_file(spark, table, tmp_path):
     assert not table.append(notes(spark, "again", 1), "first")
 
 
+def test_a_write_lists_and_registers_no_more_as_history_grows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "SHELF_LOADS", 3)
+    table, find, costs = warehouse.open(SPEC), Folder.find, []
+
+    def counting_find(folder, pattern):
+        found = find(folder, pattern)
+        listed.update(name for name in found if name.startswith("load_id"))
+        return found
+
+    monkeypatch.setattr(Folder, "find", counting_find)
+    for day in range(5):
+        listed = set()
+        for load in ("early", "late"):
+            table.append(notes(spark, load, 1), f"{load}-{day}")
+        table.compact()
+        costs.append((len(listed), spark.sql(f"SHOW PARTITIONS {table.name}_loads").count()))
+    assert costs[-1] == costs[-2] and costs[-1][1] == 4
+    assert len(stored(table)) == 10 and len(table.superseded()) == 14
+    assert table.read(before="late-4").count() == 9
+
+
+def test_a_late_key_does_not_widen_the_lookup_to_the_hours_between(spark, warehouse):
+    table = warehouse.open(TableSpec("flat", SPEC.columns, SPEC.key))
+    table.append(notes(spark, "old", *range(24)), "first")
+    assert sorted(row.id for row in table.read_around(notes(spark, "", 1, 23)).collect()) == [1, 23]
+
+
 def test_replacing_by_no_rows_empties_the_table(spark, table):
     table.replace(notes(spark, "none"), "second")
     assert stored(table) == [] and table.partitions().isEmpty()

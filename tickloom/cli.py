@@ -2,22 +2,36 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feeds import RUN_SECONDS
+from tickloom.feeds import FEEDS, RUN_SECONDS
+from tickloom.functions.clock import Grain
 from tickloom.loads.ticks import export_records
+from tickloom.operators.offsets import committed_positions
 from tickloom.plans.catalog import jobs
-from tickloom.session import build_session, setting
+from tickloom.session import build_session, materialize, setting
 from tickloom.sources import kafka
-from tickloom.sources.dataset import stream_table
+from tickloom.sources.dataset import read_table, stream_messages
 from tickloom.sources.jdbc import Database
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.job import COMPACT_LOADS
 from tickloom.streaming.refresh import Refresh, RunRule
 
+_READERS = {
+    str: {"type": str},
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": argparse.BooleanOptionalAction},
+    datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
+    Grain: {"type": Grain, "metavar": "|".join(grain.value for grain in Grain)},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -29,19 +43,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.data:
-        messages = stream_table(spark, options.data, "feed_messages", options.max_per_trigger)
+        messages = stream_messages(spark, options.data, options.max_per_trigger)
     elif kafka.is_configured(spark):
-        source = kafka.source_options(spark, messages_per_batch=options.max_per_trigger)
+        source = kafka.source_options(spark, FEEDS, options.max_per_trigger, options.start_offsets)
         messages = kafka.stream_topics(spark, source)
     else:
         raise SystemExit("Give --data, or set spark.tickloom.kafka.bootstrap.servers")
     warehouse = Warehouse(spark, options.output, options.database)
     mirror = Database.from_settings(spark) if setting(spark, "jdbc.url") else None
-    job = Refresh(warehouse, rule=RunRule(options.every, options.batch_messages), mirror=mirror)
+    job = Refresh(
+        warehouse,
+        rule=RunRule(options.run_seconds, options.batch_messages),
+        mirror=mirror,
+        grains={feed: getattr(options, f"{feed.name}_grain") for feed in FEEDS},
+        positions=_positions(spark, options) if options.group else None,
+    )
+    job.compact_loads = options.compact_loads
     period = None if options.once else options.every
     job.start(messages, every_seconds=period, progress=options.progress).awaitTermination()
 
 
+def _positions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not (folder := options.commits or options.data):
+        raise SystemExit("--group needs --commits or --data")
+    commits = read_table(spark, folder, "offset_commits")
+    positions = materialize(committed_positions(commits.where(commits.group_id == options.group)))
+    if positions.isEmpty():
+        raise SystemExit(f"The group {options.group} has no commits")
+    return positions
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     chosen = {name: getattr(options, name) for name in _job_options(options.job)}
     _deliver(options.job(spark, options.data, **chosen), options)
@@ -53,6 +84,16 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.query), options)
 
 
+def _partitions(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = Warehouse(spark, options.output, options.database).existing(options.table)
+    _deliver(table.partitions().orderBy("range_start"), options)
+
+
+def _read(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = Warehouse(spark, options.output, options.database).existing(options.table)
+    _deliver(table.read_range(options.after, options.until), options)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     export_records(Warehouse(spark, options.output, options.database), options.data)
 
@@ -60,7 +101,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     for table in Warehouse(spark, options.output, options.database).tables():
         if not options.tables or table.spec.name in options.tables:
-            table.compact()
+            table.compact(grain=table.spec.grain and options.grain)
             for folder in table.superseded():
                 print(folder)
 
@@ -77,7 +118,7 @@ def _job_options(job: Callable) -> dict[str, tuple[type, object]]:
     found = {}
     for name, parameter in inspect.signature(job).parameters.items():
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-        if parameter.default is not parameter.empty and kind in (str, int, float, bool):
+        if parameter.default is not parameter.empty and kind in _READERS:
             found[name] = (kind, parameter.default)
     return found
 
@@ -97,12 +138,25 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = commands.add_parser("refresh", parents=[stored], help="load the three tick tables")
     refresh.set_defaults(command=_refresh)
-    refresh.add_argument("--data", help="folder with feed_messages.parquet; default is the broker")
+    source = refresh.add_mutually_exclusive_group()
+    source.add_argument("--data", help="folder with feed_messages.parquet; default is the broker")
+    source.add_argument("--start-offsets", type=json.loads, help="the broker's, by topic, as JSON")
+    refresh.add_argument("--group", help="pass over what this consumer group has committed")
+    refresh.add_argument("--commits", help="folder with offset_commits.parquet; default is --data")
     refresh.add_argument("--progress", help="folder for the read position; default is in --output")
-    refresh.add_argument("--every", type=int, default=RUN_SECONDS, help="seconds per run")
+    refresh.add_argument("--every", type=int, default=RUN_SECONDS, help="seconds between triggers")
+    refresh.add_argument(
+        "--run-seconds", type=int, default=RUN_SECONDS, help="what averages and pairs stay within"
+    )
     refresh.add_argument("--once", action="store_true", help="drain the backlog and stop")
     refresh.add_argument("--batch-messages", type=int, help="close a topic's batch at this size")
     refresh.add_argument("--max-per-trigger", type=int, help="files or broker messages at a time")
+    refresh.add_argument(
+        "--compact-loads", type=int, default=COMPACT_LOADS, help="triggers between compactions"
+    )
+    for feed in FEEDS:
+        summary = f"partitions of a new {feed.table}"
+        refresh.add_argument(f"--{feed.name}-grain", help=summary, **_READERS[Grain])
 
     run = commands.add_parser("run", help="run one of the ready-made jobs")
     run.set_defaults(command=_run)
@@ -113,13 +167,24 @@ def _parser() -> argparse.ArgumentParser:
         one.set_defaults(job=job)
         one.add_argument("--data", required=True, help="folder of the input tables")
         for option, (kind, default) in _job_options(job).items():
-            how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-            one.add_argument(f"--{option.replace('_', '-')}", default=default, **how)
+            one.add_argument(f"--{option.replace('_', '-')}", default=default, **_READERS[kind])
 
     sql = commands.add_parser("sql", parents=[stored, shown], help="query the stored tables")
     sql.set_defaults(command=_sql)
     sql.add_argument("query")
 
+    listing = commands.add_parser(
+        "partitions", parents=[stored, shown], help="list a table's time partitions"
+    )
+    listing.set_defaults(command=_partitions)
+    listing.add_argument("table")
+
+    read = commands.add_parser("read", parents=[stored, shown], help="read a table's range of time")
+    read.set_defaults(command=_read)
+    read.add_argument("table")
+    read.add_argument("--after", help="rows later than this", **_READERS[datetime])
+    read.add_argument("--until", help="rows up to and including this", **_READERS[datetime])
+
     export = commands.add_parser(
         "export", parents=[stored], help="turn the stored ticks into input for the other jobs"
     )
@@ -131,4 +196,5 @@ def _parser() -> argparse.ArgumentParser:
     )
     compact.set_defaults(command=_compact)
     compact.add_argument("tables", nargs="*", help="default is all")
+    compact.add_argument("--grain", help="also change their time partitions", **_READERS[Grain])
     return parser

@@ -1,25 +1,40 @@
-"""Storing and maintaining the records of a single feed."""
+"""Storing and maintaining decoded records.
+
+A record is new if its feed's seq is not stored, so files, batches and feeds may come in any order.
+A table that keeps the records themselves knows which it has. Tables of summaries and pairs work
+through the ledger of received records instead.
+"""
 
-import re
 from collections.abc import Iterator
-from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import FEEDS, TICK_SORT_KEY, TICK_ORDER
+from tickloom.feeds import FEEDS, MEASURES, PRICES, TICK_KEY, TICK_ORDER, TICK_SORT_KEY
 from tickloom.functions.clock import EPOCH, Grain, moment, seconds_between
-from tickloom.operators.averages import restated_averages
+from tickloom.operators.averages import restated_averages, rows_in_reach
 from tickloom.operators.keys import combine_versions, latest_versions
+from tickloom.operators.pairing import in_feed
 from tickloom.operators.series import Series, running_count
 from tickloom.operators.sketches import hourly_activity
 from tickloom.operators.validation import accepted, cleaned, rejected
+from tickloom.session import materialize
 from tickloom.sources.dataset import write_table
-from tickloom.sources.tables import FILE_ROWS, PART_KEY, Table, TableSpec
+from tickloom.sources.ledger import Ledger, unseen
+from tickloom.sources.tables import (
+    CHANGE,
+    FILE_ROWS,
+    INSERT,
+    LOAD_ID,
+    PART_KEY,
+    UPDATE,
+    Table,
+    TableSpec,
+)
 from tickloom.sources.warehouse import Warehouse
 
-_BATCH_LOAD = re.compile(r"batches_-?\d+_to_(?P<last>-?\d+)")
+_RESTATEMENT = "restatement"
 
 _RECORD = """
     feed STRING NOT NULL, seq BIGINT NOT NULL, symbol STRING, event_time TIMESTAMP_NTZ,
@@ -46,38 +61,47 @@ CURRENT_PRICES = TableSpec(
 )
 
 
-def pending_loads(
-    table: Table, ticks: DataFrame, count: int = 1
-) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the batches after the table's last into ``count`` named loads, oldest first.
-
-    A load's name records its range of batches, so finding the last one scans no data. Batches
-    must be complete by the time they are loaded.
-    """
-    ranges = filter(None, (_BATCH_LOAD.fullmatch(load.name) for load in table.loads()))
-    loaded = max((int(match["last"]) for match in ranges), default=None)
+def split_by_batch(ticks: DataFrame, count: int) -> list[DataFrame]:
+    """The ticks in up to ``count`` parts of consecutive batches, oldest first."""
+    if count == 1:
+        return [ticks]
     batch = F.col("batch_id")
-    pending = ticks if loaded is None else ticks.where(batch > loaded)
-    first, last = pending.agg(F.min(batch), F.max(batch)).first()
+    first, last = ticks.agg(F.min(batch), F.max(batch)).first()
     if first is None:
-        return
+        return []
     edges = {first + (last + 1 - first) * part // count for part in range(count + 1)}
-    for start, end in pairwise(sorted(edges)):
-        yield f"batches_{start}_to_{end - 1}", ticks.where(batch.between(start, end - 1))
+    return [ticks.where(batch.between(start, end - 1)) for start, end in pairwise(sorted(edges))]
 
 
-def append_records(table: Table, ticks: DataFrame, load: str) -> bool:
-    """Append the records that meet the table's constraints. A record's seq becomes its id."""
-    return table.append(cleaned(ticks).withColumn("id", F.col("seq")), load)
+def pending_loads(
+    table: Table, ticks: DataFrame, count: int = 1
+) -> Iterator[tuple[str, DataFrame]]:
+    """The valid records that a feed's table lacks, in ``count`` named loads, with seq as id."""
+    records, version = cleaned(ticks).withColumn("id", F.col("seq")), table.version
+    new = unseen(records, table, ["id"], _content(records))
+    for number, part in enumerate(split_by_batch(new, count), version + 1):
+        yield f"records-{number}", part
 
 
 def append_backlog(table: Table, ticks: DataFrame, loads: int = 2) -> Table:
-    """Append the batches that the table lacks, in several loads so that a failure loses little."""
+    """Append the records that the table lacks, in several loads so that a failure loses little."""
     for load, part in pending_loads(table, ticks, loads):
-        append_records(table, part, load)
+        table.append(part, load)
     return table
 
 
+def receive(warehouse: Warehouse, ticks: DataFrame, deliveries: int = 1) -> Ledger:
+    """Add the stacked records that are new to the warehouse's ledger, unchanged."""
+    ledger = Ledger(warehouse, "received_ticks", _RECORD)
+    for part in split_by_batch(_unseen_records(ticks, ledger.table), deliveries):
+        ledger.add(part)
+    return ledger
+
+
+def receive_prices(warehouse: Warehouse, prices: DataFrame, deliveries: int = 1) -> Ledger:
+    return receive(warehouse, prices.withColumn("feed", F.lit(PRICES.name)), deliveries)
+
+
 def stored_batches(table: Table) -> DataFrame:
     """Control totals of a price table per batch and partition, to check it against its source."""
     groups = table.read().groupBy("batch_id", PART_KEY)
@@ -90,16 +114,15 @@ def stored_batches(table: Table) -> DataFrame:
 
 
 def screen(passed: Table, failed: Table, ticks: DataFrame) -> None:
-    """Divide new batches of stacked records, unchanged, by whether they meet the constraints."""
+    """Divide new stacked records, unchanged, by whether they meet the constraints."""
     for table, select in ((passed, accepted), (failed, rejected)):
-        for load, part in pending_loads(table, ticks):
-            table.append(select(part), load)
+        table.append(_unseen_records(select(ticks), table), f"records-{table.version + 1}")
 
 
-def summarise_activity(table: Table, prices: DataFrame) -> None:
-    """Append hourly sketches of the batches that the table has not seen; readers merge them."""
-    for load, part in pending_loads(table, prices):
-        table.append(hourly_activity(accepted(part)), load)
+def summarise_activity(table: Table, received: Ledger) -> None:
+    """Append hourly sketches of the prices that the table has not seen; readers merge them."""
+    for load, ticks, _ in received.unread_by(table):
+        table.append(hourly_activity(accepted(ticks.where(in_feed(PRICES)))), load)
 
 
 def upsert_corrections(table: Table, prices: DataFrame, load: str) -> bool:
@@ -107,32 +130,38 @@ def upsert_corrections(table: Table, prices: DataFrame, load: str) -> bool:
     return table.accumulate(latest_versions(cleaned(prices)), load, combine_versions())
 
 
-def restate_averages(table: Table) -> bool:
-    """Update the stored moving averages into whose frames later batches have put ticks."""
-    return table.upsert(restated_averages(table.read()), f"restatement-{len(table.loads())}")
+def restate_averages(table: Table, new: DataFrame | None = None) -> None:
+    """Store ``new`` prices with their average over all history, and update the ones they change.
 
-
-def compact_to(warehouse: Warehouse, table: Table, grain: Grain) -> Table:
-    """Rewrite a table as ``<name>_by_<grain>``, in few files of bounded size per period.
-
-    The source is only read, and the copy changes in one step, so an interruption loses nothing.
-    A rerun does nothing until the source has taken another load.
+    Rows that other jobs stored since the last restatement are brought in line too. Only the
+    symbols of these rows are windowed, each from its earliest such row on.
     """
-    name = f"{table.spec.name}_by_{grain.value}"
-    compacted = warehouse.open(replace(table.spec, name=name, grain=grain))
-    compacted.replace(table.read(), f"through-load-{len(table.loads())}")
-    return compacted
+    last = next((load.id for load in table.history() if load.name.startswith(_RESTATEMENT)), "")
+    stored = table.read().drop("processed_at").withColumn(CHANGE, F.lit(UPDATE))
+    new = stored.limit(0) if new is None else new.withColumn(CHANGE, F.lit(INSERT))
+    if table.version:
+        touched = stored.where(F.col(LOAD_ID) > last).select(*TICK_KEY).union(new.select(*TICK_KEY))
+        reached = materialize(rows_in_reach(stored, touched))
+        stored = reached.withColumn(CHANGE, F.when(~F.col("is_lead_in"), UPDATE))
+    ticks = stored.unionByName(new, allowMissingColumns=True)
+    restated = restated_averages(ticks, record_numbers()["batch_id"])
+    changed = (F.col(CHANGE) == INSERT) | (F.col(CHANGE) == UPDATE) & F.col("is_restated")
+    table.merge(restated.where(changed), f"{_RESTATEMENT}-{table.version + 1}")
+
+
+def record_numbers() -> dict[str, Column]:
+    """A stored tick's seq and batch; for one from a message, its id and its run's second."""
+    run = seconds_between(moment(EPOCH), F.col("run_start")).cast("long")
+    return {"seq": F.col("id"), "batch_id": F.coalesce(run, "batch_id")}
 
 
 def export_records(warehouse: Warehouse, data_dir: str) -> None:
     """Write the stored prices and volumes to a new input folder, for the jobs on decoded records.
 
-    A tick that came as a message takes its id as its seq, and its run's second as its batch.
+    The records keep their ids, so loading them into the same warehouse stores none of them again.
     """
-    run = seconds_between(moment(EPOCH), F.col("run_start")).cast("long")
-    numbers = {"seq": F.col("id"), "batch_id": F.coalesce(run, "batch_id")}
     for feed in FEEDS:
-        stored = warehouse.table(feed.table).read().withColumns(numbers)
+        stored = warehouse.table(feed.table).read().withColumns(record_numbers())
         write_table(stored, data_dir, feed.records)
 
 
@@ -148,3 +177,11 @@ def export_tape(ticks: DataFrame, folder: str) -> DataFrame:
     tape = numbered.drop("_untimed").sortWithinPartitions("tape_position")
     tape.write.option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
     return ticks.sparkSession.read.schema(tape.schema).parquet(folder)
+
+
+def _unseen_records(ticks: DataFrame, table: Table) -> DataFrame:
+    return unseen(ticks, table, ["seq", "feed"], _content(ticks))
+
+
+def _content(ticks: DataFrame) -> list[str]:
+    return [name for name in (*TICK_KEY, *MEASURES) if name in ticks.columns]

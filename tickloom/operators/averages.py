@@ -3,7 +3,7 @@
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -125,24 +125,33 @@ def batch_drift(prices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     )
 
 
-def restated_averages(stored: DataFrame, rows: int = AVERAGE_ROWS) -> DataFrame:
-    """The stored prices that need a new average because a later batch added to their frame.
+def rows_in_reach(stored: DataFrame, touched: DataFrame, rows: int = AVERAGE_ROWS) -> DataFrame:
+    """Each touched symbol's stored rows from its earliest touched time on, and a few before them.
 
-    They come with that average, over all history, and the ``settled_batch_id`` that it covers.
-    Rows that already hold both are left out.
+    Those have ``is_lead_in``. They are picked before the shuffle, so history is only scanned.
     """
+    starts = touched.groupBy("symbol").agg(F.min("event_time").alias("start"))
+    own = join_lookup(stored, starts, ["symbol"], spread_by=["id"])
+    own = own.withColumn("is_lead_in", F.col("event_time") < F.col("start")).drop("start")
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("event_time"), F.desc("id"))
+    earlier = own.where("is_lead_in").withColumn("age", F.row_number().over(backwards))
+    return own.where("NOT is_lead_in").union(earlier.where(F.col("age") < rows).drop("age"))
 
-    def settled(window: WindowSpec) -> dict[str, Column]:
+
+def restated_averages(stored: DataFrame, batch: Column, rows: int = AVERAGE_ROWS) -> DataFrame:
+    """Rows of the price table with the average over all of them, and whether it ``is_restated``.
+
+    A row whose frame holds a later batch than its own gets that as its ``settled_batch_id``.
+    """
+
+    def framed(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(1 - rows, 0)
-        return {"_average": F.avg("price").over(frame), "_batch": F.max("batch_id").over(frame)}
+        return {"_average": F.avg("price").over(frame), "_latest": F.max("_batch").over(frame)}
 
-    framed = Series.of(stored).rolling(settled, ["price", "batch_id"], before=rows - 1).rows
-    average, batch = F.col("_average"), F.col("_batch")
-    up_to_date = batch.eqNullSafe(F.col("settled_batch_id")) & average.eqNullSafe(
-        F.col(PRICES.average)
-    )
-    return (
-        framed.where((batch > F.col("batch_id")) & ~up_to_date)
-        .withColumns({PRICES.average: average, "settled_batch_id": batch})
-        .drop("_average", "_batch")
+    series = Series.of(stored.withColumn("_batch", batch), order=["event_time", "id"])
+    values = {PRICES.average: F.col("_average"), "settled_batch_id": F.nullif("_latest", "_batch")}
+    same = [value.eqNullSafe(F.col(name)) for name, value in values.items()]
+    restated = series.rolling(framed, ["price", "_batch"], before=rows - 1).rows.withColumns(
+        values | {"is_restated": ~F.least(*same)}
     )
+    return restated.drop("_average", "_batch", "_latest")

@@ -59,7 +59,7 @@ def refused_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         candidates.join(holders, list(TICK_SORT_KEY))
         .where(pair != F.col("holder"))
-        .select("price_seq", "volume_seq", *TICK_KEY, "batch_id", kind.alias("conflict_kind"))
+        .withColumn("conflict_kind", kind)
     )
 
 

@@ -10,7 +10,10 @@ from tickloom.functions import wire
 from tickloom.functions.evaluation import computed_once
 from tickloom.functions.numbers import finite
 
-_OFFSET_BITS = 44
+# The faults of messages that hold no JSON object at all.
+UNDECODABLE = ("no_payload", "bad_utf8", "bad_json")
+
+_POSITION_BITS = 58
 
 
 def of_feeds(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -18,6 +21,11 @@ def of_feeds(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
 
 
+def feed_of_topic(feeds: Sequence[Feed] = FEEDS) -> Column:
+    """The name of the feed in whose topic a message is."""
+    return _per_topic(feeds, lambda feed: F.lit(feed.name))
+
+
 def spread(messages: DataFrame) -> DataFrame:
     """Scanned messages on all cores, if they came in so few splits that most cores would idle.
 
@@ -52,7 +60,7 @@ def classify(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return flat.select(
         *MESSAGE_KEY,
         "received_at",
-        _per_topic(feeds, lambda feed: F.lit(feed.name)).alias("feed"),
+        feed_of_topic(feeds).alias("feed"),
         *TICK_KEY,
         *[finite(name).alias(name) for name in MEASURES],
         reason.alias("reason"),
@@ -85,15 +93,20 @@ def encode(feed: Feed) -> Column:
 def message_id() -> Column:
     """A row id that follows from a message's position in its topic, so a replay repeats it.
 
-    Partition and offset are packed into one positive number. Positions too large for that, beyond
-    half a million partitions or 17 trillion offsets, get a negative hash.
+    Ids rise with partition and offset from the lowest 64-bit number, far from any record's seq.
+    Five bits give the length of the partition's number, which leaves the offset 58 bits in
+    partition 0 or 1 and 49 in partition 1,000. A position beyond that is an error, so two messages
+    never share an id.
     """
     partition, offset = F.col("partition_id"), F.col("msg_offset")
-    fits = (F.shiftright(offset, _OFFSET_BITS) == 0) & (
-        F.shiftright(partition, 63 - _OFFSET_BITS) == 0
-    )
-    hashed = F.xxhash64(partition, offset).bitwiseOR(F.lit(-(2**63)))
-    return F.when(fits, F.shiftleft(partition, _OFFSET_BITS) + offset).otherwise(hashed)
+    length = F.when(partition == 0, 0).otherwise(F.length(F.bin(partition))).cast("long")
+    offset_bits = _POSITION_BITS - F.greatest(length - 1, F.lit(0)).cast("int")
+    fits = (length < 32) & (F.call_function("shiftright", offset, offset_bits) == 0)
+    # The number's leading one follows from its length, and is dropped.
+    high = F.call_function("shiftleft", partition, offset_bits).bitwiseAND(2**_POSITION_BITS - 1)
+    packed = F.shiftleft(length, _POSITION_BITS) + high + offset + -(2**63)
+    fault = F.format_string("Offset %d of partition %d does not fit an id", offset, partition)
+    return F.when(fits, packed).otherwise(F.raise_error(fault))
 
 
 def schema_drift(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

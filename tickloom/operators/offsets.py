@@ -31,6 +31,12 @@ def cut_into_batches(
     return numbered.withColumns(batch).drop("_number")
 
 
+def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages from each partition's ``next_offset`` on, and all of the other partitions."""
+    placed = messages.join(positions.select(*PARTITION, "next_offset"), list(PARTITION), "left")
+    return placed.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+
+
 def high_water_marks(messages: DataFrame) -> DataFrame:
     """Per partition, its range of offsets and the offset after its last decodable message."""
     offset = F.col("msg_offset")

@@ -1,6 +1,9 @@
-"""Turning ticks into the messages of the two feeds."""
+"""Turning ticks into the messages of the two feeds.
 
-from pyspark.sql import DataFrame
+Every message names its tick by ``source_id`` and ``source_checksum``, so none is published twice.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS, PRICES, TICK_KEY, Feed
@@ -11,6 +14,8 @@ from tickloom.operators.series import Series, running_last, running_max, running
 # A relative price move raises the base volume by this many times as much.
 VOLUME_SENSITIVITY = 10
 
+_ORIGIN = ("source_id", "source_checksum")
+
 
 def quote_history(ticks: DataFrame) -> DataFrame:
     """Whole quotes from bare prices: open, high and low in cents, and a volume scaled by the move.
@@ -19,22 +24,29 @@ def quote_history(ticks: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     series = Series.of(ticks.distinct(), order=["event_time", "tick_id"], like=ticks)
+    origin = _origin("tick_id", "price", "base_volume")
     # Rounding keeps the order of prices, so it can come before the extremes and be done once.
-    quoted = series.with_columns(price=round_to_cents(price)).running(
+    quoted = series.with_columns(price=round_to_cents(price), **origin).running(
         open_price=running_last(price).before_row(),
         high_price=running_max(price),
         low_price=running_min(price),
     )
     opened = quoted.rows.withColumn("open_price", F.coalesce("open_price", price))
     volume = F.col("base_volume") * (1 + relative_move(price, "open_price") * VOLUME_SENSITIVITY)
-    return opened.select(*TICK_KEY, *PRICES.measures, volume.try_cast("long").alias("volume"))
+    volume = volume.try_cast("long").alias("volume")
+    return opened.select(*_ORIGIN, *TICK_KEY, *PRICES.measures, volume)
 
 
 def split_into_messages(quotes: DataFrame) -> DataFrame:
     """A price message and a volume message for each quote, from one pass over the quotes."""
-    return quotes.select(F.inline(F.array(*[encode(feed) for feed in FEEDS])))
+    return quotes.select(F.inline(F.array(*[encode(feed) for feed in FEEDS])), *_ORIGIN)
 
 
 def feed_messages(ticks: DataFrame, feed: Feed) -> DataFrame:
-    """One message of the feed for each tick."""
-    return ticks.select(encode(feed).alias("message")).select("message.*")
+    """One message of the feed for each record."""
+    named = ticks.withColumns(_origin("seq", *feed.measures))
+    return named.withColumn("message", encode(feed)).select("message.*", *_ORIGIN)
+
+
+def _origin(number: str, *measures: str) -> dict[str, Column]:
+    return dict(zip(_ORIGIN, (F.col(number), F.xxhash64(*TICK_KEY, *measures))))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.loads.ticks import HOURLY_ACTIVITY, summarise_activity
+from tickloom.loads.ticks import HOURLY_ACTIVITY, receive_prices, summarise_activity
 from tickloom.operators import sketches
 from tickloom.operators.pairing import trades
 from tickloom.operators.validation import accepted
@@ -14,9 +14,9 @@ def approx_active_symbols(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Distinct symbols and ticks per hour, day and month, from stored hourly sketches."""
-    prices = read_table(spark, data_dir, "price_ticks")
-    table = Warehouse(spark, output).open(HOURLY_ACTIVITY)
-    summarise_activity(table, prices)
+    warehouse, prices = Warehouse(spark, output), read_table(spark, data_dir, "price_ticks")
+    table = warehouse.open(HOURLY_ACTIVITY)
+    summarise_activity(table, receive_prices(warehouse, prices))
     return sketches.activity_estimates(table.read())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.feeds import BATCH_MESSAGES, FEEDS, MESSAGE_KEY, PRICES, TICK_KEY, VOLUMES, Feed
 from tickloom.operators.pairing import PAIR_VALUES
 from tickloom.sources import kafka
-from tickloom.sources.dataset import read_table, stream_table
+from tickloom.sources.dataset import read_table, stream_messages
 from tickloom.sources.tables import PART_KEY
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.audit import batch_contents
@@ -22,7 +22,7 @@ def analytics_refresh(
     Returns the analytics table: per symbol and time, the pair of the first two-minute run in which
     both halves arrived. Run again on the same output, it reads only new messages.
     """
-    messages = stream_table(spark, data_dir, "feed_messages")
+    messages = stream_messages(spark, data_dir)
     job = Refresh(Warehouse(spark, output)).drain(messages, progress=progress)
     return job.analytics.read().select(*TICK_KEY, "run_start", *PAIR_VALUES)
 
@@ -38,7 +38,10 @@ def volume_feed_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def live_broker_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the three tables in batches that close after five seconds or 10,000 ticks per topic.
+    """Load the three tables in batches that close after five seconds or 10,000 decoded messages.
+
+    The seconds are fixed slots of the broker's clock, so a replay forms the same batches. Each
+    topic counts its own messages, also those that decode but are ill-formed.
 
     It reads the broker if the session names one, and otherwise the archived log. Returns, for each
     batch, how many rows it put into each table and when its last message arrived.
@@ -47,14 +50,14 @@ def live_broker_ingest(spark: SparkSession, data_dir: str, output: str | None =
         per_trigger = len(FEEDS) * BATCH_MESSAGES * spark.sparkContext.defaultParallelism
         messages = kafka.stream_topics(spark, kafka.source_options(spark, FEEDS, per_trigger))
     else:
-        messages = stream_table(spark, data_dir, "feed_messages")
+        messages = stream_messages(spark, data_dir)
     return batch_contents(Refresh(Warehouse(spark, output), rule=LIVE).drain(messages))
 
 
 def resume_from_commits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver to each consumer group the messages from its latest commit on, rewinds included."""
     job = GroupDelivery(Warehouse(spark, output), read_table(spark, data_dir, "offset_commits"))
-    delivered = job.drain(stream_table(spark, data_dir, "feed_messages")).delivered.read()
+    delivered = job.drain(stream_messages(spark, data_dir)).delivered.read()
     size = F.length("payload").cast("long").alias("payload_bytes")
     return delivered.select("group_id", *MESSAGE_KEY, "received_at", size)
 
@@ -63,7 +66,7 @@ def _ingest(
     spark: SparkSession, data_dir: str, output: str | None, feed: Feed, *extra: str
 ) -> DataFrame:
     job = Refresh(Warehouse(spark, output), [feed])
-    stored = job.drain(stream_table(spark, data_dir, "feed_messages")).tables[feed].read()
+    stored = job.drain(stream_messages(spark, data_dir)).tables[feed].read()
     return stored.select(
         "partition_id", "msg_offset", *TICK_KEY, "run_start", *feed.measures, feed.average, *extra
     )

@@ -8,7 +8,7 @@ from tickloom.operators import messages, offsets, publishing
 from tickloom.operators.validation import cleaned, with_positive
 from tickloom.session import materialize
 from tickloom.sources import kafka
-from tickloom.sources.dataset import read_feeds, read_table, snapshot_name
+from tickloom.sources.dataset import read_feeds, read_table
 from tickloom.sources.message_log import MessageLog
 from tickloom.sources.warehouse import QUARANTINE, Warehouse
 
@@ -23,7 +23,7 @@ def message_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     """Store every unusable message with its bytes and its first fault, so it can be repaired."""
     log = read_table(spark, data_dir, "feed_messages")
     table = Warehouse(spark, output).table(QUARANTINE)
-    table.insert_new(messages.malformed(messages.classify(log)), snapshot_name(log))
+    table.insert_new(messages.malformed(messages.classify(log)), f"scan-{table.version + 1}")
     size = F.length("payload").cast("long").alias("payload_bytes")
     return table.read().select(*MESSAGE_KEY, "received_at", "reason", size)
 
@@ -68,11 +68,12 @@ def tick_history_publish(
 ) -> DataFrame:
     """Derive whole quotes from the sender's ticks and publish each as a price and a volume.
 
-    Returns what a consumer decodes from the published messages.
+    A tick is published once, with the quote that follows from the history at that time. Returns
+    what a consumer decodes from all messages published so far.
     """
     ticks = read_table(spark, data_dir, "source_ticks")
     quotes = publishing.quote_history(with_positive(ticks, "price"))
-    decoded = _publish(publishing.split_into_messages(quotes), output, snapshot_name(ticks))
+    decoded = _publish(publishing.split_into_messages(quotes), output, "source_ticks")
     return decoded.withColumn("volume", F.col("volume").try_cast("long"))
 
 
@@ -84,15 +85,14 @@ def table_replay_publish(
     replayed = publishing.feed_messages(cleaned(prices), PRICES).unionByName(
         publishing.feed_messages(cleaned(volumes), VOLUMES)
     )
-    return _publish(replayed, output, snapshot_name(replayed))
+    return _publish(replayed, output, "records")
 
 
-def _publish(outgoing: DataFrame, output: str | None, load: str) -> DataFrame:
-    """Record messages in the warehouse's log, and from there send them to the broker, if any."""
+def _publish(outgoing: DataFrame, output: str | None, source: str) -> DataFrame:
+    """Record new messages in the warehouse's log, and send them on to the broker, if any."""
     spark = outgoing.sparkSession
     log = MessageLog(Warehouse(spark, output))
-    log.publish(outgoing, load)
-    published = log.read(load)
+    log.publish(outgoing, source)
     if kafka.is_configured(spark):
-        kafka.publish(published)
-    return messages.decode(published).select("topic", *TICK_KEY, *MEASURES)
+        log.forward(kafka.publish)
+    return messages.decode(log.read(source)).select("topic", *TICK_KEY, *MEASURES)

@@ -4,7 +4,9 @@ WITH batched AS (
            (row_number() OVER (
                PARTITION BY topic, opened ORDER BY received_at, partition_id, msg_offset
            ) - 1) // 10000 AS batch_no
-    FROM wire_ticks
+    FROM classified_messages
+    WHERE reason IS NULL OR reason IN ('bad_measure', 'bad_symbol', 'bad_timestamp')
+    QUALIFY reason IS NULL
 ), pairs AS (
     SELECT opened, batch_no FROM batched
     GROUP BY opened, batch_no, symbol, event_time HAVING count(DISTINCT topic) = 2

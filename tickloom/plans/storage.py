@@ -1,6 +1,6 @@
 """Partitioned tick tables: loading, reading, compacting and correcting them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,7 @@ from tickloom.feeds import PRICES, TICK_KEY, VOLUMES
 from tickloom.functions.clock import Grain
 from tickloom.functions.numbers import finite
 from tickloom.loads import ticks as loads
-from tickloom.operators.averages import moving_average, per_batch
-from tickloom.operators.validation import cleaned
+from tickloom.operators.pairing import in_feed
 from tickloom.session import output_folder
 from tickloom.sources.dataset import read_table
 from tickloom.sources.tables import PART_KEY, Table
@@ -46,22 +45,32 @@ def monthly_partition_load(
 
 
 def price_range_read(
-    spark: SparkSession, data_dir: str, output: str | None = None, hours: int = 24
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    after: datetime | None = None,
+    until: datetime | None = None,
+    hours: int | None = 24,
 ) -> DataFrame:
-    """Store prices by hour, then read the latest ``hours`` from only the partitions they touch."""
+    """Store prices by hour, then read a range of time from only the partitions that it touches.
+
+    Without ``after``, the range is the ``hours`` up to ``until`` or else up to the latest price.
+    Without ``hours`` too, it has no lower bound.
+    """
     table = _stored_prices(Warehouse(spark, output), data_dir)
-    until = table.latest_time()
-    after = until and until - timedelta(hours=hours)
-    return table.read_range(after, until).select("seq", *TICK_KEY, *PRICES.measures)
+    if hours and not after:
+        until = until or table.latest_time()
+        after = until and until - timedelta(hours=hours)
+    return _as_records(table.read_range(after, until)).select("seq", *TICK_KEY, *PRICES.measures)
 
 
 def partition_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Fold the many small files of the hourly price table into days, and describe each day."""
-    warehouse = Warehouse(spark, output)
-    daily = loads.compact_to(warehouse, _stored_prices(warehouse, data_dir, 2), Grain.DAY)
-    rows = daily.read().withColumn("file", F.input_file_name())
+    table = _stored_prices(Warehouse(spark, output), data_dir, 2)
+    table.compact(grain=Grain.DAY)
+    rows = table.read().withColumn("file", F.input_file_name())
     return rows.groupBy(PART_KEY).agg(
         F.size(F.collect_set(F.hour("event_time"))).cast("long").alias("hours_merged"),
         F.count("*").alias("row_count"),
@@ -77,20 +86,18 @@ def late_tick_restatement(
     """Update the stored moving averages that later batches made stale, and return those rows."""
     prices = read_table(spark, data_dir, "price_ticks")
     table = Warehouse(spark, output).table(PRICES.table)
-    for load, part in loads.pending_loads(table, prices):
-        as_loaded = moving_average(per_batch(cleaned(part)), "price", PRICES.average)
-        loads.append_records(table, as_loaded, load)
-    loads.restate_averages(table)
-    restated = table.read().where(F.col("settled_batch_id").isNotNull())
+    for new in [part for _, part in loads.pending_loads(table, prices, 2)] or [None]:
+        loads.restate_averages(table, new)
+    restated = _as_records(table.read()).where(F.col("settled_batch_id").isNotNull())
     return restated.select("seq", *TICK_KEY, "batch_id", "settled_batch_id", PRICES.average)
 
 
 def correction_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of current prices in which a re-sent or corrected tick replaces the earlier."""
-    table = Warehouse(spark, output).open(loads.CURRENT_PRICES)
-    prices = read_table(spark, data_dir, "price_ticks")
-    for load, part in loads.pending_loads(table, prices, 2):
-        loads.upsert_corrections(table, part, load)
+    warehouse, prices = Warehouse(spark, output), read_table(spark, data_dir, "price_ticks")
+    table = warehouse.open(loads.CURRENT_PRICES)
+    for load, ticks, _ in loads.receive_prices(warehouse, prices, deliveries=2).unread_by(table):
+        loads.upsert_corrections(table, ticks.where(in_feed(PRICES)), load)
     return table.contents().drop("first_batch_id", "first_seq")
 
 
@@ -102,6 +109,10 @@ def time_ordered_export(spark: SparkSession, data_dir: str, output: str | None =
     return tape.select("seq", "tape_position", *TICK_KEY, "price")
 
 
+def _as_records(stored: DataFrame) -> DataFrame:
+    return stored.withColumns(loads.record_numbers())
+
+
 def _stored_prices(warehouse: Warehouse, data_dir: str, load_count: int = 1) -> Table:
     prices = read_table(warehouse.spark, data_dir, "price_ticks")
     return loads.append_backlog(warehouse.table(PRICES.table), prices, load_count)

@@ -1,11 +1,12 @@
 """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.feeds import FEEDS, TICK_KEY, Feed
+from tickloom.session import setting
+
+TRIGGER_BYTES_PER_CORE = 128 << 20
 
 ENVELOPE = (
     "topic STRING, partition_id BIGINT, msg_offset BIGINT, msg_key BINARY, payload BINARY,"
@@ -55,24 +56,33 @@ def read_measure(spark: SparkSession, data_dir: str, feed: Feed, *extra: str) ->
     return ticks.select("seq", *TICK_KEY, *extra, feed.measure)
 
 
-def snapshot_name(rows: DataFrame) -> str:
-    """A load name that stays the same for as long as the rows come from the same files."""
-    digest = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
-    return f"files-{digest[:16]}"
-
-
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """One input table as a stream that picks up files as they are added, oldest first."""
     # By default Spark would silently skip a file that is added with a week-old modification time.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A plain path must be a folder for the file source; a glob may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def stream_messages(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The archived log as a stream. A backlog comes in bounded micro-batches that each commit."""
+    usual = TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    size = int(setting(spark, "triggerBytes") or usual)
+    return stream_table(spark, data_dir, "feed_messages", files_per_batch, size)
+
+
 def stream_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     """The decoded price records and volume records as two streams."""
     return tuple(stream_table(spark, data_dir, feed.records) for feed in FEEDS)

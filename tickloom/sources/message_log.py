@@ -1,41 +1,58 @@
 """A table that stands in for the broker: it takes published messages and gives them positions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import moment, utc_now
 from tickloom.sources.dataset import ENVELOPE
+from tickloom.sources.ledger import Ledger, unseen
 from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
 
+FORWARDED = TableSpec("forwarded_counts", "topic STRING NOT NULL, count BIGINT NOT NULL")
+
+_ORIGIN = "source STRING NOT NULL, source_id BIGINT NOT NULL, source_checksum BIGINT NOT NULL"
+
 # The low bits of ``monotonically_increasing_id``, which count a task's rows.
 _ROW_BITS = 33
 
 
 class MessageLog:
-    """Published messages, in the same columns as an archive of the broker."""
+    """Published messages in the columns of an archive of the broker, and what each was made of."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = warehouse.open(TableSpec("published_messages", ENVELOPE))
+        self._warehouse = warehouse
+        self._ledger = Ledger(warehouse, "published_messages", f"{ENVELOPE}, {_ORIGIN}")
 
-    def publish(self, messages: DataFrame, load: str) -> bool:
-        """Append each ``payload`` to its ``topic``, without a key and exactly once.
+    def publish(self, messages: DataFrame, source: str) -> None:
+        """Append each ``payload`` to its ``topic``, without a key and once per ``source_id``.
 
-        Every task writes a log partition of its own, so nothing is shuffled, and every load has
-        its own range of offsets.
+        Every task writes a log partition of its own, so the first load shuffles nothing, and every
+        load has its own range of offsets.
         """
-        first_offset = len(self._table.loads(before=load)) << _ROW_BITS
+        table, key = self._ledger.table, ["source_id", "source", "topic"]
+        new = unseen(messages.withColumn("source", F.lit(source)), table, key, ["source_checksum"])
         row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        by_topic = messages.withColumn("_row", row).sortWithinPartitions("topic", "_row")
+        by_topic = new.withColumn("_row", row).sortWithinPartitions("topic", "_row")
         positioned = by_topic.withColumns(
             {
                 "partition_id": F.spark_partition_id(),
-                "msg_offset": first_offset + row,
+                "msg_offset": (table.version << _ROW_BITS) + row,
                 "received_at": moment(utc_now()),
             }
         )
-        return self._table.append(positioned, load)
-
-    def read(self, load: str | None = None) -> DataFrame:
-        """All messages, or those of the named load."""
-        return self._table.changes(load) if load else self._table.read()
+        self._ledger.add(positioned)
+
+    def forward(self, send: Callable[[DataFrame], None]) -> None:
+        """Hand on the messages that are not sent yet. A load whose sending fails is sent again."""
+        receipts = self._warehouse.open(FORWARDED)
+        for delivery in self._ledger.unread_by(receipts):
+            send(delivery.rows)
+            receipts.append(delivery.rows.groupBy("topic").count(), delivery.load)
+
+    def read(self, source: str | None = None) -> DataFrame:
+        """All messages, or those made of one source."""
+        messages = self._ledger.table.read()
+        return messages.where(F.col("source") == source) if source else messages

@@ -3,22 +3,25 @@
 A table is an ordinary partitioned Parquet table in the catalog, ``<name>_loads``, and a view,
 ``<name>``, of its current rows::
 
-    <table>/load_id=0000000001-append-<load name>/change_type=insert/part_key=2024_03_01_09/...
+    <table>/shelf=00000000/load_id=0000000001-append-<name>/change_type=insert/part_key=2024_03/...
 
 Every write has a name. It goes to a hidden folder that is renamed once it is complete, and a name
 that the table already has is skipped. Stored files are never rewritten: an update or a delete is
 appended like any row, and the view hides the older versions of its key. A write therefore costs
-what it changes, however large the table is, and ``compact`` folds the changes in.
+what it changes, however large the table is, and ``compact`` folds the changes in. Loads lie on
+shelves of a few hundred, so that finding the recent ones does not list all that there ever were.
 
 A table expects one writer at a time and a file system that renames a folder in one step.
 """
 
+import copy
 import json
 import logging
 import re
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickloom.functions.clock import Grain, moment, utc_now
+from tickloom.operators.spans import during
 from tickloom.session import staging
 from tickloom.sources.filesystem import Folder
 from tickloom.sources.retries import with_retries
@@ -34,8 +38,11 @@ LOAD_ID, CHANGE, PART_KEY = "load_id", "change_type", "part_key"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 DEFINITION_FILE = "_definition.json"
 FILE_ROWS = 8_000_000
+SHELF_LOADS = 256
 
 _APPEND, _MERGE, _REPLACE = "append", "merge", "replace"
+_SHELF, _NEW_GRAIN = "shelf", "_grain"
+_PARTITIONS_PER_STATEMENT = 1000
 _log = logging.getLogger(__name__)
 
 
@@ -58,12 +65,16 @@ class TableSpec:
 
     @classmethod
     def stored_in(cls, folder: Folder) -> "TableSpec | None":
-        """The definition with which the table in a folder was created, if there is one."""
+        """The definition of the table in a folder, if there is one."""
         text = folder.read_text(DEFINITION_FILE)
         if text is None:
             return None
         fields = json.loads(text)
         grain = fields["grain"] and Grain(fields["grain"])
+        for note in folder.find(f"{_NEW_GRAIN}-*") if grain else []:
+            _, number, planned = note.split("-")
+            if (folder / _regraining(int(number), Grain(planned)).path).exists():
+                grain = Grain(planned)
         return cls(**fields | {"key": tuple(fields["key"]), "grain": grain})
 
 
@@ -78,6 +89,14 @@ class Load(NamedTuple):
     def id(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.name}"
 
+    @property
+    def shelf(self) -> str:
+        return f"{_SHELF}={self.number // SHELF_LOADS:08d}"
+
+    @property
+    def path(self) -> str:
+        return f"{self.shelf}/{LOAD_ID}={self.id}"
+
 
 class Table:
     """A stored table. Opening it creates it if it is absent and otherwise leaves it as it is."""
@@ -93,15 +112,33 @@ class Table:
         self._partitioning = [CHANGE, *self._periods]
         self._open()
 
+    @property
+    def version(self) -> int:
+        """How many loads the table has taken."""
+        return next((load.number for load in self.history()), 0)
+
+    def history(self) -> Iterator[Load]:
+        """All finished loads, newest first. A shelf is listed only when it is reached."""
+        for shelf in reversed(self._folder.find("*=*")):
+            if not shelf.startswith(_SHELF):
+                raise ValueError(f"{self._folder.path} holds {shelf} outside any shelf")
+            for folder in reversed((self._folder / shelf).find(f"{LOAD_ID}=*")):
+                number, kind, name = folder.partition("=")[2].split("-", 2)
+                yield Load(int(number), kind, name)
+
     def loads(self, before: str | None = None) -> list[Load]:
-        """The finished loads in order; with ``before``, only those that precede the named one."""
-        loads = []
-        for folder in self._folder.find(f"{LOAD_ID}=*"):
-            number, kind, name = folder.partition("=")[2].split("-", 2)
-            if name == before:
+        """The recent loads in order; with ``before``, only those that precede the named one.
+
+        They reach back to the replacement before the last one, and over a whole shelf at least.
+        These are the names by which a repeated write is recognised.
+        """
+        loads, replacements = [], 0
+        for load in self.history():
+            loads.append(load)
+            replacements += load.kind == _REPLACE
+            if replacements >= 2 and len(loads) >= SHELF_LOADS:
                 break
-            loads.append(Load(int(number), kind, name))
-        return loads
+        return list(takewhile(lambda load: load.name != before, reversed(loads)))
 
     def has_load(self, name: str) -> bool:
         return any(load.name == name for load in self.loads())
@@ -129,9 +166,9 @@ class Table:
         return self.spark.table(self._files).where(F.col(LOAD_ID).isin(ids))
 
     def read_since(self, names: Collection[str], before: str | None = None) -> DataFrame:
-        """The current rows written by the earliest of the named loads or after it."""
-        first = next((load.id for load in self.loads(before) if load.name in names), None)
-        return self.read(before).where(F.col(LOAD_ID) >= F.lit(first))
+        """The current rows, less those of loads that are known to precede all the named ones."""
+        ids = {load.name: load.id for load in self.loads(before)}
+        return self.read(before).where(F.col(LOAD_ID) >= min(ids.get(name, "") for name in names))
 
     def read_range(self, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows later than ``after`` up to and including ``until``; either may be left open.
@@ -151,17 +188,15 @@ class Table:
         return rows
 
     def read_around(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """The current rows in the time span of ``rows``, from only the partitions they fall in."""
+        """The current rows near the times of ``rows``, from only the partitions they fall in."""
         stored = self.read(before)
         if not self.loads(before):
             return stored
-        time, grain = F.col(self.spec.time_column), self.spec.grain
-        labels = [F.collect_set(self._period_label())] if grain else []
-        first, last, *periods = rows.agg(F.min(time), F.max(time), *labels).first()
-        if first is None:
-            return stored.where(F.lit(False))
-        stored = stored.where(time.between(moment(first), moment(last)))
-        return stored.where(F.col(PART_KEY).isin(periods[0])) if grain else stored
+        stored = stored.where(during(rows, self.spec.time_column))
+        if not self.spec.grain:
+            return stored
+        periods = rows.agg(F.collect_set(self._period_label())).first()[0]
+        return stored.where(F.col(PART_KEY).isin(periods))
 
     def matching(self, rows: DataFrame, before: str | None = None) -> DataFrame:
         """The current rows whose key occurs in ``rows``, which should be stored or staged.
@@ -236,18 +271,44 @@ class Table:
         """Make these rows the whole table. Readers see the old rows until the new are complete."""
         return self._write(rows.withColumn(CHANGE, F.lit(INSERT)), load, replacing=True)
 
-    def compact(self, min_loads: int = 2) -> bool:
-        """Rewrite the current rows as one load of well-sized files, if they lie in enough loads."""
+    def compact(self, min_loads: int = 2, grain: Grain | None = None) -> bool:
+        """Rewrite the current rows as one load of well-sized files, if they lie in enough loads.
+
+        With another ``grain``, the rewrite also changes the table's partitions from then on.
+        """
+        if grain not in (None, self.spec.grain):
+            return self._regrain(grain)
         loads = _since_replace(self.loads())
         if len(loads) < min_loads:
             return False
-        rows = self.read() if self.spec.grain else self.read().hint("rebalance")
+        rows, time = self.read(), self.spec.time_column
+        if not self.spec.grain:
+            rows = rows.repartitionByRange(time) if self._is_looked_up else rows.hint("rebalance")
         return self.replace(rows, f"compaction-{loads[-1].number}")
 
     def superseded(self) -> list[str]:
         """The folders that no longer hold current rows, for the owner's retention policy."""
         first = self._first_current_id()
-        return [self._load_folder(load).path for load in self.loads() if load.id < first]
+        return sorted((self._folder / load.path).path for load in self.history() if load.id < first)
+
+    @property
+    def _is_looked_up(self) -> bool:
+        """Whether keys are searched for by time, which is cheap in files that are sorted by it."""
+        return bool(self.spec.key) and self.spec.time_column in self._schema.names
+
+    def _regrain(self, grain: Grain) -> bool:
+        if not self.spec.grain:
+            raise ValueError(f"{self.spec.name} is not partitioned by time")
+        # The note counts only once the load that it points to exists, so both change in one step.
+        load = _regraining(self.version + 1, grain)
+        note = f"{_NEW_GRAIN}-{load.number:010d}-{grain.value}"
+        if not (self._folder / note).exists():
+            self._folder.write_text(note, "")
+        regrained = copy.copy(self)
+        regrained.spec = replace(self.spec, grain=grain)
+        regrained.replace(self.read(), load.name)
+        self.spec = regrained.spec
+        return True
 
     def _open(self) -> None:
         stored = TableSpec.stored_in(self._folder)
@@ -259,15 +320,20 @@ class Table:
             self._check_location()
             # A writer may have stopped between finishing its folder and telling the catalog.
             for load in self.loads()[-1:]:
-                self._register(load, self._partition_folders(self._load_folder(load)))
+                self._register(load, self._partition_folders(self._folder / load.path))
             return
-        partitioning = ", ".join(f"{name} STRING" for name in (LOAD_ID, *self._partitioning))
+        levels = (_SHELF, LOAD_ID, *self._partitioning)
+        partitioning = ", ".join(f"{name} STRING" for name in levels)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._files} ({self.spec.columns}) USING parquet"
             f" PARTITIONED BY ({partitioning}) LOCATION {sql_string(self._folder.path)}"
         )
-        if self.loads():
-            self.spark.catalog.recoverPartitions(self._files)
+        folders = [
+            f"{load.path}/{folder}"
+            for load in _since_replace(self.loads(), back=2)
+            for folder in self._partition_folders(self._folder / load.path)
+        ]
+        self._alter_partitions("ADD IF NOT EXISTS", folders, " ")
         self._define_view()
 
     def _check_location(self) -> None:
@@ -327,7 +393,8 @@ class Table:
         folders = self._partition_folders(written)
         inserts_only = all(path.startswith(f"{CHANGE}={INSERT}") for path in folders)
         load = Load(number, _REPLACE if replacing else _APPEND if inserts_only else _MERGE, name)
-        written.rename(self._load_folder(load))
+        (self._folder / load.shelf).create()
+        written.rename(self._folder / load.path)
         return load, folders
 
     def _conform(self, changes: DataFrame) -> DataFrame:
@@ -336,11 +403,14 @@ class Table:
             changes = changes.withColumn("processed_at", moment(utc_now()))
         given = set(changes.columns)
         rows = changes.select(*[self._value(field, given) for field in self._schema], CHANGE)
-        if not self.spec.grain:
-            return rows
-        labelled = rows.withColumn(PART_KEY, self._period_label())
+        if self.spec.grain:
+            rows = rows.withColumn(PART_KEY, self._period_label())
         # A task's rows fall into so few months that gathering them would not repay the shuffle.
-        return labelled if self.spec.grain is Grain.MONTH else labelled.hint("rebalance", PART_KEY)
+        if self.spec.grain not in (None, Grain.MONTH):
+            rows = rows.hint("rebalance", PART_KEY)
+        if self._is_looked_up:
+            rows = rows.sortWithinPartitions(*self._partitioning, self.spec.time_column)
+        return rows
 
     def _value(self, field: StructField, given: set[str]) -> Column:
         if field.name not in given and not field.nullable:
@@ -351,22 +421,27 @@ class Table:
         return value.cast(field.dataType.simpleString()).alias(field.name)
 
     def _register(self, load: Load, folders: Sequence[str]) -> None:
-        def partition(folder: str) -> str:
-            pairs = [(LOAD_ID, load.id), *(part.split("=") for part in folder.split("/"))]
-            return "PARTITION (" + ", ".join(f"{key} = '{value}'" for key, value in pairs) + ")"
-
-        if folders:
-            partitions = " ".join(map(partition, folders))
-            self.spark.sql(f"ALTER TABLE {self._files} ADD IF NOT EXISTS {partitions}")
-        if load.kind == _REPLACE:
-            self._define_view()
+        self._alter_partitions("ADD IF NOT EXISTS", (f"{load.path}/{f}" for f in folders), " ")
+        if load.kind != _REPLACE:
+            return
+        self._define_view()
+        # What was just replaced stays in the catalog, for running readers and for a replay.
+        oldest = _since_replace(self.loads(), back=2)[0]
+        if oldest.number > 1:
+            known = self.spark.sql(f"SHOW PARTITIONS {self._files}").collect()
+            unused = (row.partition for row in known if row.partition < oldest.path)
+            self._alter_partitions("DROP IF EXISTS", unused, ", ")
+
+    def _alter_partitions(self, action: str, folders: Iterable[str], separator: str) -> None:
+        """Change what the catalog lists. The table is external, so no file is touched."""
+        values = [re.sub("=([^/]*)", r" = '\1'", folder).replace("/", ", ") for folder in folders]
+        for start in range(0, len(values), _PARTITIONS_PER_STATEMENT):
+            some = (f"PARTITION ({v})" for v in values[start : start + _PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self._files} {action} {separator.join(some)}")
 
     def _partition_folders(self, load_folder: Folder) -> list[str]:
         return load_folder.find("/".join(f"{name}=*" for name in self._partitioning))
 
-    def _load_folder(self, load: Load) -> Folder:
-        return self._folder / f"{LOAD_ID}={load.id}"
-
     def _first_current_id(self) -> str:
         return next((load.id for load in _since_replace(self.loads())), "")
 
@@ -374,9 +449,13 @@ class Table:
         return self.spec.grain.label(F.col(self.spec.time_column))
 
 
-def _since_replace(loads: list[Load]) -> list[Load]:
-    start = max((at for at, load in enumerate(loads) if load.kind == _REPLACE), default=0)
-    return loads[start:]
+def _since_replace(loads: list[Load], back: int = 1) -> list[Load]:
+    starts = [0] * back + [at for at, load in enumerate(loads) if load.kind == _REPLACE]
+    return loads[starts[-back] :]
+
+
+def _regraining(number: int, grain: Grain) -> Load:
+    return Load(number, _REPLACE, f"by-{grain.value}-{number}")
 
 
 def sql_string(text: str) -> str:

@@ -99,10 +99,25 @@ class Warehouse:
         """The table with this definition, created if absent."""
         return Table(self.spark, spec, self._folder / spec.name, self.database)
 
+    def existing(self, name: str) -> Table:
+        """A stored table, for looking at it; nothing is created."""
+        spec = TableSpec.stored_in(self._folder / name)
+        if spec is None:
+            raise ValueError(f"{self.location} holds no table {name!r}")
+        return self.open(spec)
+
+    def pin(self, name: str, value: str) -> None:
+        """Record a setting that the stored rows depend on, and refuse any other value from then."""
+        pinned = self._folder.read_text(f"_{name}")
+        if pinned is None:
+            self._folder.write_text(f"_{name}", value)
+        elif pinned != value:
+            raise ValueError(f"{self.location} was built with the {name} {pinned}, not {value}")
+
     def tables(self) -> list[Table]:
         """All tables in the folder, whichever application stored them."""
         names = [path.partition("/")[0] for path in self._folder.find(f"*/{DEFINITION_FILE}")]
-        return [self.open(TableSpec.stored_in(self._folder / name)) for name in names]
+        return [self.existing(name) for name in names]
 
     def progress(self, job: str) -> str:
         """The folder in which a streaming job records how far it has read."""

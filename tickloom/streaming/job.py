@@ -8,16 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources.warehouse import Warehouse
 
+COMPACT_LOADS = 720
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are written to tables of a warehouse.
 
     Spark records a micro-batch as done only after ``process`` returns, and replays it otherwise.
     The replay has the same load name, so the tables skip the writes that had already finished.
+    After every ``compact_loads`` micro-batches, a day's worth at the usual period, its tables are
+    compacted. That keeps the folders and files that a trigger opens from growing with history.
     """
 
     name: str
     output_mode = "append"
+    compact_loads = COMPACT_LOADS
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -42,7 +47,12 @@ class StreamJob(ABC):
         def store(rows: DataFrame, batch_number: int) -> None:
             # The query id lives in the progress folder, as the batch numbers do.
             query_id = context.getLocalProperty("sql.streaming.queryId")
-            self.process(rows, f"{query_id}-{batch_number}")
+            load = f"{query_id}-{batch_number}"
+            self.process(rows, load)
+            if (batch_number + 1) % self.compact_loads == 0:
+                for table in self.warehouse.tables():
+                    if table.has_load(load):
+                        table.compact()
 
         writer = (
             self.prepare(*streams)

@@ -20,6 +20,8 @@ from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.job import StreamJob
 
+_PRUNE_LOADS = 30
+
 _ARRIVAL = """
     feed STRING NOT NULL, seq BIGINT NOT NULL, symbol STRING NOT NULL,
     event_time TIMESTAMP_NTZ NOT NULL, received_at TIMESTAMP_NTZ NOT NULL
@@ -49,17 +51,21 @@ class Watermarks:
         latest = times.groupBy("feed").agg(F.max("received_at").alias("received_at"))
         self.table.replace(latest, load)
 
-    def overdue(self, wait_seconds: int) -> Column:
+    def overdue(self, wait_seconds: int, before: str | None = None) -> Column:
         """Whether the other feed has moved past the last moment at which a counterpart counts."""
         deadline = F.col("received_at") + seconds(wait_seconds)
         overdue = F.lit(False)
-        for feed, reached in self.table.contents().collect():
+        for feed, reached in self.table.read(before).select("feed", "received_at").collect():
             overdue |= (F.col("feed") != feed) & (deadline < moment(reached))
         return overdue
 
 
 class CrossRunJoin(StreamJob):
-    """Pair prices and volumes that arrive up to ``wait_seconds`` apart."""
+    """Pair prices and volumes that arrive up to ``wait_seconds`` apart.
+
+    A tick is added to the waiting table once and passed over when it is overdue. The table is
+    rewritten without those only now and then.
+    """
 
     name = "cross-run-join"
 
@@ -75,7 +81,8 @@ class CrossRunJoin(StreamJob):
         return cleaned(ticks.select("feed", "seq", *TICK_KEY, "received_at", "price", "volume"))
 
     def process(self, rows: DataFrame, load: str) -> None:
-        waiting = self.waiting.read(before=load).select(*rows.columns, F.lit(False).alias("is_new"))
+        waiting = self.waiting.read(load).where(~self.watermarks.overdue(self.wait_seconds, load))
+        waiting = waiting.select(*rows.columns, F.lit(False).alias("is_new"))
         ticks = rows.withColumn("is_new", F.lit(True)).unionByName(waiting)
 
         def side(feed: Feed) -> DataFrame:
@@ -87,7 +94,11 @@ class CrossRunJoin(StreamJob):
         joined = join_feeds(side(PRICES), side(VOLUMES))
         self.pairs.append(joined.where(unseen & (apart <= seconds(self.wait_seconds))), load)
         self.watermarks.advance(rows, load)
-        self.waiting.replace(ticks.where(~self.watermarks.overdue(self.wait_seconds)), load)
+        in_time = ~self.watermarks.overdue(self.wait_seconds)
+        if self.waiting.version % _PRUNE_LOADS:
+            self.waiting.append(rows.where(in_time), load)
+        else:
+            self.waiting.replace(ticks.where(in_time), load)
 
 
 class UnpairedAlerts(StreamJob):
@@ -117,7 +128,7 @@ class UnpairedAlerts(StreamJob):
 
     def finish(self) -> None:
         """Declare both feeds ended, and alert on the ticks that still have no counterpart."""
-        load = f"end-{len(self.waiting.loads())}"
+        load = f"end-{self.waiting.version}"
         waiting = self.waiting.read()
         self.alerts.append(waiting.where(~F.col("settled")), load)
         self.waiting.replace(waiting.withColumn("settled", F.lit(True)), load)

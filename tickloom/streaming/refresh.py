@@ -3,12 +3,15 @@
 Moving averages and pairs are confined to a *run*, the messages that the broker received in one
 period. Runs go by the broker's clock and not by micro-batch, so the tables come out the same
 however the stream is cut, delayed or replayed. When a micro-batch adds to a run that is partly
-stored, that run's stored rows are read back, and those whose values change are updated.
+stored, that run's stored rows are read back, and those whose values change are updated. The run's
+pairs are formed from all its ticks, so it does not matter which job stored them or when.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,17 +28,20 @@ from tickloom.feeds import (
     VOLUMES,
     Feed,
 )
-from tickloom.functions.clock import floor_time, moment
+from tickloom.functions.clock import Grain, floor_time
 from tickloom.operators.messages import (
+    UNDECODABLE,
     classify,
+    feed_of_topic,
     malformed,
     message_id,
     of_feeds,
     spread,
     well_formed,
 )
-from tickloom.operators.offsets import ARRIVAL_ORDER, cut_into_batches
-from tickloom.operators.pairing import average_feeds, in_feed, pair_first_copies
+from tickloom.operators.offsets import ARRIVAL_ORDER, cut_into_batches, from_positions
+from tickloom.operators.pairing import PAIR_VALUES, average_feeds, in_feed, pair_first_copies
+from tickloom.operators.spans import during
 from tickloom.session import Stage, run_together, staging
 from tickloom.sources.jdbc import Database, DatabaseTable
 from tickloom.sources.tables import CHANGE, INSERT, UPDATE, Table
@@ -50,7 +56,7 @@ _POSITION = ("partition_id", "msg_offset")
 
 @dataclass(frozen=True)
 class RunRule:
-    """How long a run lasts, and after how many ticks of a topic it starts another batch."""
+    """How long a run lasts, and after how many decodable messages a topic starts a new batch."""
 
     seconds: int = RUN_SECONDS
     batch_messages: int | None = None
@@ -60,11 +66,20 @@ SCHEDULED = RunRule()
 LIVE = RunRule(BATCH_SECONDS, BATCH_MESSAGES)
 
 
+class _Stored(NamedTuple):
+    """What the tables hold of some runs: their ticks and rejects, and their rows of the run log."""
+
+    messages: DataFrame
+    counts: DataFrame
+
+
 class Refresh(StreamJob):
     """Load the given feeds' tables, and with both feeds also the analytics table.
 
     Bad messages go to the quarantine table, and each load adds its share of the run log. With a
     ``mirror``, the tick tables are also kept in that database before progress is recorded.
+    ``grains`` partitions a feed's new table otherwise than usual. ``positions`` holds the
+    ``next_offset`` of some topics' partitions, and the messages before those are passed over.
     """
 
     def __init__(
@@ -73,11 +88,14 @@ class Refresh(StreamJob):
         feeds: Sequence[Feed] = FEEDS,
         rule: RunRule = SCHEDULED,
         mirror: Database | None = None,
+        grains: Mapping[Feed, Grain | None] | None = None,
+        positions: DataFrame | None = None,
     ):
         super().__init__(warehouse)
+        warehouse.pin("run_rule", json.dumps(asdict(rule)))
         self.name = "-".join(["refresh", *(feed.name for feed in feeds)])
-        self.feeds, self.rule = tuple(feeds), rule
-        self.tables = {feed: warehouse.table(feed.table) for feed in feeds}
+        self.feeds, self.rule, self.positions = tuple(feeds), rule, positions
+        self.tables = {f: warehouse.table(f.table, (grains or {}).get(f)) for f in feeds}
         self.analytics = warehouse.table(ANALYTICS) if set(feeds) == set(FEEDS) else None
         self.quarantine = warehouse.table(QUARANTINE)
         self.counts = warehouse.table(RUN_COUNTS)
@@ -93,20 +111,26 @@ class Refresh(StreamJob):
         return of_feeds(messages, self.feeds).select(*MESSAGE_KEY, "received_at", "payload")
 
     def process(self, rows: DataFrame, load: str) -> None:
-        run_start = floor_time("received_at", self.rule.seconds)
-        classified = classify(spread(rows), self.feeds).withColumn("run_start", run_start)
+        rows = spread(rows)
+        if self.positions is not None:
+            rows = from_positions(rows, self.positions)
         with staging(self.warehouse.spark) as stage:
-            arrived, stored = self._meet_stored(stage(classified), load, stage)
+            arrived = stage(self._with_runs(classify(rows, self.feeds)))
+            stored = self._stored_runs(arrived, load, stage)
+            if stored:
+                seen = stored.messages.select(*MESSAGE_KEY)
+                arrived = stage(arrived.join(seen, list(MESSAGE_KEY), "left_anti"))
             ticks = self._averaged(arrived, stored)
             if self.analytics:
                 ticks = stage(ticks)
             writes = [partial(self._store_feed, feed, ticks, load) for feed in self.feeds]
             writes.append(partial(self._store_rejects, arrived, load))
             if self.analytics:
-                writes.append(partial(self._store_pairs, ticks, load, stage))
+                writes.append(partial(self._store_pairs, ticks, stored, load, stage))
             tallies = [t for t in run_together(self.warehouse.spark, writes) if t is not None]
-            counts = _sum_by_run(_union(tallies)).withColumn("load_name", F.lit(load))
-            self.counts.append(counts, load)
+            counts = _sum_by_run(_union(tallies))
+            moved = F.exists(F.array(*counts.drop("run_start").columns), lambda count: count != 0)
+            self.counts.append(counts.where(moved).withColumn("load_name", F.lit(load)), load)
         for table, mirror in self.mirrors.items():
             mirror.merge(table.changes(load))
 
@@ -114,29 +138,26 @@ class Refresh(StreamJob):
         """Per run, the ticks consumed, the messages rejected, and the pairs joined and stored."""
         return _sum_by_run(self.counts.read())
 
-    def _meet_stored(
-        self, arrived: DataFrame, load: str, stage: Stage
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The messages that are not stored yet, and the stored ticks of their runs, if any.
+    def _with_runs(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn("run_start", floor_time("received_at", self.rule.seconds))
+
+    def _stored_runs(self, arrived: DataFrame, load: str, stage: Stage) -> _Stored | None:
+        """What is stored of the runs that messages arrived for, if anything.
 
         The run log tells which loads hold those runs, so older loads are not opened.
         """
         if not self.counts.loads(before=load):
-            return arrived, None
-        first, last = arrived.agg(F.min("run_start"), F.max("run_start")).first()
-        if first is None:
-            return arrived, None
-        same_runs = F.col("run_start").between(moment(first), moment(last))
+            return None
+        same_runs = during(arrived, "run_start")
         logged = self.counts.read(before=load).where(same_runs)
         earlier = set(logged.agg(F.collect_set("load_name")).first()[0])
         if not earlier:
-            return arrived, None
+            return None
 
         def stored_ticks(feed: Feed) -> DataFrame:
-            rows = self.tables[feed].read_since(earlier, before=load).where(same_runs)
+            rows = self.tables[feed].read_since(earlier, before=load)
             return rows.select(
                 F.lit(feed.topic).alias("topic"),
-                F.lit(feed.name).alias("feed"),
                 *ARRIVAL_ORDER,
                 *_SCOPE,
                 *TICK_KEY,
@@ -144,28 +165,28 @@ class Refresh(StreamJob):
                 F.col(feed.average).alias("stored_average"),
             )
 
-        stored = stage(_union([stored_ticks(feed) for feed in self.feeds]))
-        refused = self.quarantine.read_since(earlier, before=load)
-        seen = stored.select(*MESSAGE_KEY).union(refused.select(*MESSAGE_KEY))
-        if not arrived.join(seen, list(MESSAGE_KEY)).isEmpty():
-            arrived = stage(arrived.join(seen, list(MESSAGE_KEY), "left_anti"))
-        return arrived, stored
+        refused = of_feeds(self.quarantine.read_since(earlier, before=load), self.feeds)
+        refused = self._with_runs(refused.select("topic", *ARRIVAL_ORDER, "reason"))
+        messages = _union([*map(stored_ticks, self.feeds), refused]).where(same_runs)
+        return _Stored(stage(messages.withColumn("feed", feed_of_topic(self.feeds))), logged)
 
-    def _averaged(self, arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+    def _averaged(self, arrived: DataFrame, stored: _Stored | None) -> DataFrame:
         """New and stored ticks with their averages; ``change_type`` is null where nothing moved."""
         unset = {"batch_id": F.lit(0).cast("long"), "stored_average": F.lit(None).cast("double")}
-        ticks = well_formed(arrived).withColumns({"is_new": F.lit(True), **unset})
-        if stored is not None:
-            ticks = _union([ticks, stored.withColumn("is_new", F.lit(False))])
-        if self.rule.batch_messages:
-            # Stored ticks count first, so a batch that has closed stays as it is.
-            order = ["is_new", "batch_id", *ARRIVAL_ORDER]
-            cut = cut_into_batches(ticks, self.rule.batch_messages, ["feed", "run_start"], order)
-            ticks = cut.withColumn("batch_id", F.col("batch_no")).drop("batch_no", "batch_position")
+        messages, is_new = arrived.withColumns({"is_new": F.lit(True), **unset}), F.col("is_new")
+        if stored:
+            messages = _union([messages, stored.messages.withColumn("is_new", F.lit(False))])
+        if size := self.rule.batch_messages:
+            # Stored messages count first and keep their batch, so one that has closed stays so.
+            decodable = messages.where(~F.col("reason").isin(*UNDECODABLE).eqNullSafe(True))
+            order = ["is_new", *ARRIVAL_ORDER]
+            cut = cut_into_batches(decodable, size, ["feed", "run_start"], order)
+            batch = F.when(is_new, F.col("batch_no")).otherwise(F.col("batch_id"))
+            messages = cut.withColumn("batch_id", batch).drop("batch_no", "batch_position")
         average = F.coalesce(PRICES.average, VOLUMES.average)
         moved = ~average.eqNullSafe(F.col("stored_average"))
-        change = F.when(F.col("is_new"), INSERT).when(moved, UPDATE)
-        averaged = average_feeds(ticks, _SCOPE, _POSITION)
+        change = F.when(is_new, INSERT).when(moved, UPDATE)
+        averaged = average_feeds(well_formed(messages), _SCOPE, _POSITION)
         return averaged.withColumns({"id": message_id(), CHANGE: change}).drop("stored_average")
 
     def _store_feed(self, feed: Feed, ticks: DataFrame, load: str) -> None:
@@ -173,14 +194,18 @@ class Refresh(StreamJob):
 
     def _store_rejects(self, arrived: DataFrame, load: str) -> DataFrame:
         """Quarantine the bad messages, and return what all new messages add to the run log."""
-        self.quarantine.append(malformed(arrived), load)
+        self.quarantine.insert_new(malformed(arrived), load)
         return _message_tally(arrived)
 
-    def _store_pairs(self, ticks: DataFrame, load: str, stage: Stage) -> DataFrame:
+    def _store_pairs(
+        self, ticks: DataFrame, stored: _Stored | None, load: str, stage: Stage
+    ) -> DataFrame:
         """Update the analytics table, and return what the pairs add to the run log."""
-        pairs = stage(self._with_claims(_changed_pairs(ticks), ticks, load))
+        pairs = stage(self._with_claims(_pairs(ticks), ticks, load))
         self.analytics.merge(pairs.where(F.col(CHANGE).isNotNull()), load)
-        return _pair_tally(pairs)
+        if not stored:
+            return _pair_tally(pairs)
+        return _pair_tally(pairs).union(stored.counts.selectExpr("run_start", "-joined_rows", "0"))
 
     def _with_claims(self, pairs: DataFrame, ticks: DataFrame, load: str) -> DataFrame:
         """Give a ``change_type`` to each key's earliest pair, unless an earlier run holds the key.
@@ -188,31 +213,28 @@ class Refresh(StreamJob):
         A key has at most one pair per run, so the window is short however often a tick is re-sent.
         """
         holder = F.struct("run_start", F.col("price_batch_id").alias("batch_id")).alias("holder")
-        holders = self.analytics.matching(ticks, before=load).select(*TICK_KEY, holder)
+        values = F.struct("id", *PAIR_VALUES)
+        matching = self.analytics.matching(ticks, before=load)
+        holders = matching.select(*TICK_KEY, holder, values.alias("held"))
         rank = F.row_number().over(Window.partitionBy(*TICK_SORT_KEY).orderBy(*_SCOPE))
         ranked = pairs.withColumn("rank", rank).join(holders, list(TICK_SORT_KEY), "left")
-        claim = F.when(F.col("holder").isNull(), INSERT).when(
-            F.struct(*_SCOPE) <= F.col("holder"), UPDATE
-        )
+        scope, holder = F.struct(*_SCOPE), F.col("holder")
+        replaces = (scope < holder) | (scope == holder) & (values != F.col("held"))
+        claim = F.when(holder.isNull(), INSERT).when(replaces, UPDATE)
         return ranked.withColumns(
             {
                 "price_batch_id": F.col("batch_id"),
                 "volume_batch_id": F.col("batch_id"),
                 CHANGE: F.when(F.col("rank") == 1, claim),
             }
-        )
-
-
-def _changed_pairs(ticks: DataFrame) -> DataFrame:
-    """The pairs with a new or updated tick, and how many ``joined_rows`` the new ticks add."""
+        ).drop("held")
 
-    def combinations(among: Column) -> Column:
-        return F.count_if(in_feed(PRICES) & among) * F.count_if(in_feed(VOLUMES) & among)
 
-    added = (combinations(F.lit(True)) - combinations(~F.col("is_new"))).alias("joined_rows")
-    changed = (F.count(CHANGE) > 0).alias("changed")
-    pairs = pair_first_copies(ticks, _SCOPE, _POSITION, per_feed=["id"], also=[added, changed])
-    return pairs.where("changed").drop("changed", "volume_id").withColumnRenamed("price_id", "id")
+def _pairs(ticks: DataFrame) -> DataFrame:
+    """The first pair of each run and key, and how many ``joined_rows`` all its copies make."""
+    joined = (F.count_if(in_feed(PRICES)) * F.count_if(in_feed(VOLUMES))).alias("joined_rows")
+    pairs = pair_first_copies(ticks, _SCOPE, _POSITION, per_feed=["id"], also=[joined])
+    return pairs.drop("volume_id").withColumnRenamed("price_id", "id")
 
 
 def _message_tally(arrived: DataFrame) -> DataFrame:

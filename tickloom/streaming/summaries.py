@@ -169,12 +169,15 @@ class ActivitySessions(StreamJob):
             self.sessions.merge(self._changes(both), load)
 
     def _within_reach(self, pieces: DataFrame, load: str) -> DataFrame:
-        """The stored sessions that end late enough for a new piece to touch them."""
+        """The stored sessions that end late enough for a new piece of their symbol to touch."""
         stored = self.sessions.read(before=load)
         earliest = pieces.agg(F.min("session_start")).first()[0]
         if earliest is None:
             return stored.where(F.lit(False))
-        return stored.where(F.col("session_end") >= moment(earliest) - seconds(self.gap_seconds))
+        end, gap = F.col("session_end"), seconds(self.gap_seconds)
+        starts = pieces.groupBy("symbol").agg(F.min("session_start").alias("first_new"))
+        recent = stored.where(end >= moment(earliest) - gap).join(starts, "symbol")
+        return recent.where(end >= F.col("first_new") - gap)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Each session that holds a new piece, and a delete for each stored one that it swallows.
