@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import list_array, offsets_of
-from tickloom.llm.linking import Forest, label_components
+from tickloom.llm.linking import Forest, with_component_ids, with_roots
 from tickloom.llm.rows import hash_sample
 from tickloom.operators.skew import join_lookup
 from tickloom.session import materialize
@@ -65,7 +65,7 @@ def embedding_groups(
     counted = points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     nodes = counted.selectExpr("vector", "node", "copies - 1 + coalesce(links, 0) AS n_links")
     members = materialize(join_lookup(usable, nodes, ["vector"], spread_by=["id"]).drop("vector"))
-    linked = label_components(members, found.select("node", "root"))
+    linked = with_component_ids(with_roots(members, found.select("node", "root")))
     alone = rows.where(~_has_direction("vector")).select("id", F.lit(0), "id")
     groups = linked.select("id", "n_links", "component_id").union(alone)
     kept = F.col("id").eqNullSafe(F.col("component_id"))

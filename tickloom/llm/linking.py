@@ -33,12 +33,14 @@ class Forest:
             np.minimum.at(self._parent, np.maximum(left, right), np.minimum(left, right))
 
 
-def label_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to rows with an ``id`` and a ``node`` their component's ``root`` and ``component_id``.
-
-    The root is its lowest node and the id its lowest id, which is null only if all of them are.
-    """
+def with_roots(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to rows with an ``id`` and a ``node`` the lowest node linked to it, as ``root``."""
     rooted = join_lookup(members, component_roots(links), ["node"], spread_by=["id"], how="left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    return rooted.withColumn("root", F.coalesce("root", "node"))
+
+
+def with_component_ids(rooted: DataFrame) -> DataFrame:
+    """Add the lowest id of each row's component, which is null only if all of its ids are."""
+    rooted = materialize(rooted)
     lowest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     return join_lookup(rooted, lowest, ["root"], spread_by=["id"])

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.linking import Forest, label_components
+from tickloom.llm.linking import Forest, with_component_ids, with_roots
 from tickloom.llm.rows import digest, take_rows
 from tickloom.operators.skew import join_lookup
 from tickloom.session import materialize
@@ -58,7 +58,7 @@ def simhash_groups(
 ) -> DataFrame:
     """Per input row: its id, ``fingerprint`` and ``component_id``, the lowest id linked to it."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    groups = _groups(texts, shingle, max_distance, max_cell)
+    groups = with_component_ids(_groups(texts, shingle, max_distance, max_cell))
     return groups.select("id", "node", "component_id").toDF(id_col, "fingerprint", "component_id")
 
 
@@ -109,7 +109,7 @@ def _groups(texts: DataFrame, shingle: int, max_distance: int, max_cell: int) ->
 
     node = fingerprints(F.col("text").cast("binary"))
     members = materialize(texts.withColumn("node", node).drop("text"))
-    return label_components(members, hamming_links(members.select("node"), max_distance, max_cell))
+    return with_roots(members, hamming_links(members.select("node"), max_distance, max_cell))
 
 
 def _form_cells(members: DataFrame, width: int, segments: int) -> DataFrame:
@@ -136,7 +136,7 @@ def _form_cells(members: DataFrame, width: int, segments: int) -> DataFrame:
 
 
 def _segment(start: int, end: int) -> Column:
-    """Bits ``start`` to ``end`` of ``rest`` as a ``value``, and the others closed up as the rest."""
+    """Bits ``start`` to ``end`` of the rest as a ``value``, and the others as the new ``rest``."""
 
     def bits(low: int, high: int) -> Column:
         shifted = F.shiftrightunsigned(F.shiftleft("rest", 64 - high), 64 - high + low)
