@@ -1,4 +1,4 @@
-"""A sparse ensemble of rules (Friedman and Popescu, "Predictive learning via rule ensembles", 2008).
+"""A sparse rule ensemble (Friedman and Popescu, "Predictive learning via rule ensembles", 2008).
 
 Shallow boosted trees propose the rules: every path from a root to a node is a conjunction of
 thresholds. A logistic regression with a lasso penalty then keeps the few that matter. The result
@@ -6,6 +6,7 @@ is short enough to read, and compiles to one Spark expression.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +25,7 @@ _LEARNING_RATE = 0.2
 _ROW_SHARE, _FEATURE_SHARE = 0.7, 0.7
 _MIN_LEAF_ROWS, _MIN_LEAF_SHARE = 2, 0.004
 _MIN_GAIN = 2.0
+_MAX_ALIKE = 5
 _MAX_NEWTON_STEPS, _MAX_SWEEPS, _TOLERANCE = 30, 60, 1e-4
 
 Features = Mapping[str, np.ndarray]
@@ -73,16 +75,19 @@ def fit_rules(features: Features, labels: np.ndarray, sparsity: float = SPARSITY
     """Fit labels from 0 to 1. Without both kinds there are no rules, only the smoothed base rate.
 
     The penalty per unit of weight is ``sparsity`` times the root of the number of rows, which is
-    how the evidence for a rule that fits only noise grows.
+    how the evidence for a rule that fits only noise grows. Rules that hold for the same training
+    rows share one weight, so that new rows are not judged by an arbitrary one of them.
     """
     prior = math.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
     if len(np.unique(labels)) < 2:
         return RuleEnsemble(prior, {})
-    longest_first = sorted(set(_boosted_paths(features, labels, prior)), key=lambda r: (-len(r), r))
-    rules = list({holds(rule, features).tobytes(): rule for rule in longest_first}.values())
-    design = np.column_stack([np.ones(len(labels), bool), *(holds(r, features) for r in rules)])
-    intercept, *weights = _lasso_logistic(design, labels, sparsity * math.sqrt(len(labels))).tolist()
-    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+    alike = defaultdict(list)
+    for rule in sorted(dict.fromkeys(_boosted_paths(features, labels, prior)), key=len):
+        alike[holds(rule, features).tobytes()].append(rule)
+    design = np.column_stack([np.ones(len(labels), bool), *(np.frombuffer(r, bool) for r in alike)])
+    intercept, *weights = _lasso_logistic(design, labels, sparsity * math.sqrt(len(labels)))
+    chosen = [(rules[:_MAX_ALIKE], float(w)) for rules, w in zip(alike.values(), weights) if w]
+    return RuleEnsemble(float(intercept), {r: w / len(rules) for rules, w in chosen for r in rules})
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -96,7 +101,7 @@ def _boosted_paths(features: Features, labels: np.ndarray, prior: float) -> Iter
     for _ in range(TREES):
         fitted = _sigmoid(log_odds)
         slopes = np.stack([labels - fitted, fitted * (1 - fitted)])
-        offered = {name: values for name, values in features.items() if rng.random() < _FEATURE_SHARE}
+        offered = {name: features[name] for name in features if rng.random() < _FEATURE_SHARE}
         nodes = [((), np.flatnonzero(rng.random(len(labels)) < _ROW_SHARE))]
         while nodes:
             path, rows = nodes.pop()
