@@ -49,7 +49,8 @@ def test_counts_equal_brute_force(spark, rule):
 
 
 def test_fields_are_counted_as_they_are_encoded_together(spark):
-    docs = spark.createDataFrame([(1, "under", None, "stand it")], "doc_id INT, a STRING, b STRING, c STRING")
+    schema = "doc_id INT, a STRING, b STRING, c STRING"
+    docs = spark.createDataFrame([(1, "under", None, "stand it")], schema)
     (row,) = count_tokens(docs, *joined_fields(["a", "b", "c"], " "), RANKS).collect()
     assert (row.n_tokens, row.n_crossing, row.unattributed) == (4, 1, 1)
     assert [(part.name, part.tokens) for part in row.sections] == [("a", 1), ("b", 0), ("c", 2)]

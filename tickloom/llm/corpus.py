@@ -17,5 +17,5 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def readable(text: Column | str) -> Column:
-    """A text that Python can decode: empty for null, and with U+FFFD for bytes that are no UTF-8."""
+    """A text that Python can decode: empty for null, with U+FFFD for bytes that are no UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

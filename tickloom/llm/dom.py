@@ -132,7 +132,8 @@ class _OpenElements:
             self.add_text(" ")
         if not is_empty:
             context = _within(parent.context, tag, words) if is_block else parent.context
-            self._path.append(_Element(tag, context, is_block, tag if is_block else parent.block_tag))
+            block_tag = tag if is_block else parent.block_tag
+            self._path.append(_Element(tag, context, is_block, block_tag))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:

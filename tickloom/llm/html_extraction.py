@@ -48,7 +48,8 @@ def train_extractor(
     ``text_col`` labels a page with its main text, one block on each line; null leaves it out.
     Without that column, the pages that have an ``<article>`` element are labelled by it.
     """
-    sample = hash_sample(pages.select(html_col, text_col or F.lit("")).toDF("html", "text"), max_pages)
+    labelled = pages.select(html_col, text_col or F.lit("")).toDF("html", "text").dropna()
+    sample = hash_sample(labelled, max_pages)
     small = sample.where(F.octet_length(F.concat("html", "text")) <= max_page_bytes)
     rows = small.select(readable("html"), readable("text")).collect()
     if text_col:

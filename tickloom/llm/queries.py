@@ -39,7 +39,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose fingerprints of three-word shingles differ by three bits or less."""
+    """Group the documents whose fingerprints of three-word shingles lie within three bits."""
     groups = simhash_groups(read_corpus(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -82,7 +82,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's tokens, and how many are in its first sentence, its body and its last line."""
+    """Every document's tokens, and how many are in its first sentence, body and last line."""
     text = readable("text")
     lead_end = F.length(F.regexp_extract(text, r"^[^.!?\n]*+[.!?]*+\s*+", 0))
     body_end = F.length(text) - F.length(F.substring_index(text, "\n", -1))

@@ -17,7 +17,7 @@ document, or between rows with the same id, remove nothing. A null id comes afte
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -49,6 +49,7 @@ _BUCKETS_PER_CORE = 4
 _SUFFIXES_AT_ONCE = 100_000
 _LAST_ID = np.iinfo(np.int64).max
 _UNIQUE, _SHARED, _CROWDED = range(3)
+_PACK = "ids ARRAY<BIGINT>, size INT, texts BINARY"
 _ROUTE = "pack BIGINT, bucket BIGINT"
 _RESULT = "id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start BIGINT, end BIGINT>>, kept BINARY"
 
@@ -71,16 +72,16 @@ def remove_repeats(
         raise ValueError(f"A window has from 1 to {MAX_DEPTH} bytes")
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    packs = texts.mapInArrow(partial(_pack, pack_bytes), "ids ARRAY<BIGINT>, size INT, texts BINARY")
+    packs = texts.mapInArrow(partial(_pack, pack_bytes), _PACK)
     packs = materialize(packs.withColumn("pack", F.monotonically_increasing_id()))
     needed = (packs.agg(F.sum("size")).first()[0] or 0) / (_PACKS_PER_BUCKET * pack_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     search = _Search(window, max(math.ceil(needed), _BUCKETS_PER_CORE * cores), crowded_anchor)
 
     anchors = packs.mapInArrow(search.send_anchors, f"{_ROUTE}, tags BINARY, counts BINARY")
-    tallied = _with_answers(packs, anchors, lambda rows: search.tally(rows), "kinds")
+    tallied = _with_answers(packs, anchors, search.tally, "kinds")
     excerpts = tallied.mapInArrow(search.send_excerpts, f"{_ROUTE}, texts BINARY")
-    judged = _with_answers(tallied, excerpts, lambda rows: search.judge(rows), "firsts")
+    judged = _with_answers(tallied, excerpts, search.judge, "firsts")
     return judged.mapInArrow(search.cut, _RESULT).withColumnRenamed("id", id_col)
 
 
@@ -93,7 +94,9 @@ def _pack(pack_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"ids": ids, "size": size, "texts": [texts.compress()]})
 
 
-def _with_answers(packs: DataFrame, questions: DataFrame, answer, name: str) -> DataFrame:
+def _with_answers(
+    packs: DataFrame, questions: DataFrame, answer: Callable[[pa.Table], pa.Array], name: str
+) -> DataFrame:
     """Let each bucket ``answer`` its rows, and give each pack its answers in bucket order."""
 
     def reply(rows: pa.Table) -> pa.Table:
@@ -113,7 +116,7 @@ def _each_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Texts]
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that packs and buckets take. A pack derives the same excerpts in each of its own."""
+    """The steps that packs and buckets take. A pack derives the same excerpts every time."""
 
     window: int
     buckets: int
@@ -123,12 +126,13 @@ class _Search:
         for row, texts in _each_pack(batches):
             keys, counts = np.unique(self._addressed(texts).keys, return_counts=True)
             bounds = run_bounds(keys >> 32)
-            route = {"pack": np.full(len(bounds) - 1, row["pack"]), "bucket": keys[bounds[:-1]] >> 32}
+            buckets = keys[bounds[:-1]] >> 32
+            route = {"pack": np.full(len(buckets), row["pack"]), "bucket": buckets}
             tags, counts = (binary_array(values.astype("<u4"), bounds) for values in (keys, counts))
             yield pa.record_batch(route | {"tags": tags, "counts": counts})
 
     def tally(self, rows: pa.Table) -> pa.Array:
-        """Say of each anchor whether it is unique, shared or crowded. A false match only adds work."""
+        """Whether each anchor is unique, shared or crowded. A false match only adds work."""
         (tags, offsets), (counts, _) = flat_bytes(rows["tags"]), flat_bytes(rows["counts"])
         _, anchors, packs = np.unique(tags.view("<u4"), return_inverse=True, return_counts=True)
         is_crowded = np.bincount(anchors, counts.view("<u4")) > self.crowded_anchor
@@ -152,7 +156,7 @@ class _Search:
         distinct, expand = texts.collapse(Excerpts(starts, windows, texts.ids, starts), self.window)
         flags = expand(self._first_windows(texts.cut_out(distinct, self.window)))
         bounds = offsets_of(windows)[offsets_of([len(part.ids) for part in parts])]
-        return pa.array([np.packbits(flags[start:end]).tobytes() for start, end in pairwise(bounds)])
+        return pa.array([np.packbits(own).tobytes() for own in np.split(flags, bounds[1:-1])])
 
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, texts in _each_pack(batches):
@@ -189,8 +193,8 @@ class _Search:
         distinct, expand_distinct = texts.collapse(candidates, self.window)
         crowded = distinct.take(distinct.keys < 0)
         starts = ranges(crowded.starts, crowded.windows)
-        spread = self._bucket(texts.hashes(starts, self.window))
-        singles = Excerpts(starts, np.ones_like(starts), crowded.ids.repeat(crowded.windows), spread)
+        ids, hashes = crowded.ids.repeat(crowded.windows), texts.hashes(starts, self.window)
+        singles = Excerpts(starts, np.ones_like(starts), ids, self._bucket(hashes))
         pieces = Excerpts(*map(np.concatenate, zip(singles, distinct.take(distinct.keys >= 0))))
         sent, expand_sent = texts.collapse(pieces, self.window)
         return candidates, sent, lambda is_first: expand_distinct(expand_sent(is_first))

@@ -120,7 +120,9 @@ class _Vocabulary:
         return self._split_by("(?s).+")
 
     def _split_by(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "counting", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
 
 def _attribute(
