@@ -50,7 +50,7 @@ def test_draws_depend_on_the_seed_alone(spark):
 
 
 def test_the_mix_holds_the_allocated_copies_of_odd_rows(spark):
-    rows = [*odd_documents(), *[(7, "one row many times", "copies")] * 9000]
+    rows = [*odd_documents(), (8, "", "wordless"), *[(7, "one row many times", "copies")] * 9000]
     docs = with_clashing_columns(frame(spark, rows))
     recipe = Recipe({"web": 1, "books": 200, "copies": 300, None: 1}, volume=1.2, max_epochs=2)
     allocated = allocation(docs, recipe).collect()

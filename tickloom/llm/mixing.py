@@ -96,7 +96,7 @@ def _plan(
         F.ceil(F.count("*") / recipe.fan_in).alias("leaves"),
     )
     sources = _with_targets(materialize(_with_weights(sources, recipe.weights)), recipe)
-    epochs = F.least(F.col("target") / F.col("source_size"), F.lit(recipe.max_epochs))
+    epochs = F.least(F.try_divide("target", "source_size"), F.lit(recipe.max_epochs))
     expected = F.when(F.col("size") > 0, epochs * F.col("repeats")).otherwise(0.0)
     units = join_lookup(units, sources, ["source"], spread_by=["digest"]).withColumns(
         {
