@@ -9,6 +9,7 @@ from tickloom.feeds import BATCH_MESSAGES
 from tickloom.functions.clock import Grain, seconds_between
 from tickloom.operators.messages import mark_decodable
 from tickloom.operators.series import Series, running_count, running_max, running_min
+from tickloom.operators.skew import join_lookup
 from tickloom.session import materialize
 
 PARTITION = ("topic", "partition_id")
@@ -31,6 +32,11 @@ def cut_into_batches(
     return numbered.withColumns(batch).drop("_number")
 
 
+def offer(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each message once for every subscription to its topic. A large topic is salted."""
+    return join_lookup(messages, subscriptions, ["topic"], spread_by=["partition_id", "msg_offset"])
+
+
 def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages from each partition's ``next_offset`` on, and all of the other partitions."""
     placed = messages.join(positions.select(*PARTITION, "next_offset"), list(PARTITION), "left")
@@ -114,7 +120,7 @@ def commit_latencies(messages: DataFrame, commits: DataFrame) -> DataFrame:
     earliest commit seen so far is then the first one that covered the current message.
     """
     subscriptions = materialize(commits.select("group_id", "topic").distinct())
-    offered = messages.select(*PARTITION, "msg_offset", "received_at").join(subscriptions, "topic")
+    offered = offer(messages.select(*PARTITION, "msg_offset", "received_at"), subscriptions)
     marks = commits.groupBy(*GROUP_PARTITION, F.col("next_offset").alias("msg_offset")).agg(
         F.min("committed_at").alias("committed_at")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import MESSAGE_KEY
 from tickloom.functions.clock import moment, utc_now
-from tickloom.operators.offsets import GROUP_PARTITION, committed_positions
+from tickloom.operators.offsets import GROUP_PARTITION, committed_positions, offer
 from tickloom.session import materialize
 from tickloom.sources.dataset import SCHEMAS
 from tickloom.sources.tables import TableSpec
@@ -42,7 +42,7 @@ class GroupDelivery(StreamJob):
 
     def process(self, rows: DataFrame, load: str) -> None:
         subscriptions = self._starts.select("group_id", "topic").distinct()
-        offered = rows.join(subscriptions, "topic").join(self._starts, [*GROUP_PARTITION], "left")
+        offered = offer(rows, subscriptions).join(self._starts, [*GROUP_PARTITION], "left")
         start = F.col("next_offset")
         self.delivered.append(offered.where(start.isNull() | (F.col("msg_offset") >= start)), load)
 
