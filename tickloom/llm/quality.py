@@ -21,6 +21,8 @@ from tickloom.llm.rule_ensemble import RuleEnsemble, fit_rules
 MAX_TRAINING_ROWS = 20_000
 MIN_SCORE = 0.3
 
+_STRETCH_WORDS = 50
+
 
 def train_quality(
     docs: DataFrame,
@@ -62,12 +64,14 @@ def filter_quality(
 def _with_statistics(docs: DataFrame, text_col: str, names: Sequence[str]) -> DataFrame:
     """Each input row as the struct ``row``, beside a struct of the named ``statistics``."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
-    values = [_statistics()[name].cast("double").alias(name) for name in names]
+    rows = rows.withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
+    known = _statistics()
+    values = [known[name].cast("double").alias(name) for name in names]
     return rows.select("row", computed_once(F.struct(*values)).alias("statistics"))
 
 
 def _statistics() -> dict[str, Column]:
-    """Measures of the column ``text`` that suit any language written with spaces."""
+    """Measures of a ``text`` and its ``words`` that suit any language written with spaces."""
 
     def share(part: Column, whole: Column) -> Column:
         return part / F.greatest(whole, F.lit(1))
@@ -76,15 +80,19 @@ def _statistics() -> dict[str, Column]:
         return characters - F.length(F.regexp_replace("text", f"{kind}+", ""))
 
     characters = F.length("text")
-    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
     lines = F.array_remove(F.split("text", "\n"), "")
-    n_words, n_lines = F.size(words), F.size(lines)
+    n_words, n_lines = F.size("words"), F.size(lines)
+    # Counted over the whole text, distinct words would make every long document look repetitive.
+    distinct_by_stretch = F.aggregate(
+        F.sequence(F.lit(1), n_words + 1, F.lit(_STRETCH_WORDS)),
+        F.lit(0),
+        lambda seen, at: seen + F.size(F.array_distinct(F.slice("words", at, _STRETCH_WORDS))),
+    )
     return {
         "words": n_words,
         "word_length": share(characters, n_words),
         "line_words": share(n_words, n_lines),
-        "distinct_words": share(F.size(F.array_distinct(words)), n_words),
-        "word_variety": F.log1p(F.size(F.array_distinct(words))) / F.log(n_words + 2),
+        "distinct_words": share(distinct_by_stretch, n_words),
         "distinct_lines": share(F.size(F.array_distinct(lines)), n_lines),
         "capitals": share(characters_in(r"\p{Lu}"), characters),
         "digits": share(characters_in(r"\p{N}"), characters),
