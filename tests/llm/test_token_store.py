@@ -47,6 +47,8 @@ def test_the_encoder_equals_the_library_on_hostile_texts(monkeypatch, path, word
     encoder = Encoder(definition)
     for _ in range(4):
         texts = ["".join(rng.choices(atoms, k=rng.randrange(30))) for _ in range(300)]
+        latin = [*map(chr, range(0x21, 0x250)), *"abc.!' " * 30]
+        texts += ["".join(rng.choices(latin, k=40)) for _ in range(300)]
         ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library_ids(path, texts)
 
@@ -73,7 +75,7 @@ def test_odd_rows_come_back_in_order_and_can_be_searched(spark, tmp_path):
     positions, token = [0, 1000, len(sequence) - 1], sequence[50][2]
     found = store.tokens_at([-1, *positions, len(sequence)])
     assert bag(found) == bag([(position, sequence[position][2]) for position in positions])
-    places = [(i, doc_id, offset) for i, (doc_id, offset, own) in enumerate(sequence) if own == token]
+    places = [(place, *entry[:2]) for place, entry in enumerate(sequence) if entry[2] == token]
     assert bag(store.occurrences(token)) == bag(places)
     assert dict(store.counts([token, 99_999]).collect()) == {token: len(places), 99_999: 0}
 

@@ -2,20 +2,25 @@
 
 import json
 import os
-from itertools import chain
+import re
+from array import array
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import list_array, offsets_of, sized_batches
+from tickloom.llm.arrays import list_array
 
-MAX_REMEMBERED_BYTES = 96 << 20
+MAX_REMEMBERED_BYTES = 64 << 20
 
-_BYTES_PER_CALL = 1 << 14
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_CLOSING_MARKS = '.,;:!?")#$%&*'
 
-# The steps of a tokenizer that treat the text on either side of white space independently.
+# The steps of a tokenizer that treat the text on either side of white space independently. The
+# splitters also part letters from the marks that follow them.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "NFD"},
@@ -24,7 +29,6 @@ _WORDWISE_NORMALIZERS = [
 ]
 _WORD_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -38,7 +42,8 @@ class Encoder:
     """The ids of whole texts, without special tokens, truncation or padding.
 
     Where a tokenizer's definition shows that it drops white space and never looks across it, a
-    text's ids are those of its words end to end. The library then encodes each distinct word once.
+    text's ids are those of its words end to end. The library then encodes each distinct word once,
+    and a word of Latin letters goes straight to its model, spelt as its other steps would spell it.
     """
 
     def __init__(self, definition: str):
@@ -48,12 +53,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_wordwise = is_wordwise(json.loads(definition))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
+        if self._is_wordwise:
+            self._spelling = self._spell_letters()
+            letters = "".join(map(chr, self._spelling))
+            pattern = f"([{letters}]+)([{_CLOSING_MARKS}]*)" if letters else "(?!)"
+            self._plain_word = re.compile(pattern)
+            self._marks_ids = lru_cache(self._text_ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and their offsets."""
         if not self._is_wordwise:
-            ids = self._call_library(texts)
+            ids = _encode_each(texts, self._text_ids)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
@@ -61,25 +72,45 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.take(words.offsets).to_numpy()
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(self._words, value_set=words)
+        places = pc.index_in(self._known["word"], value_set=words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        new_ids = self._call_library(words.take(new))
-        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
-        if self._words.nbytes + self._ids.nbytes < MAX_REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+        new_words = words.take(new)
+        new_ids = _encode_each(new_words, self._word_ids)
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if self._known.nbytes < MAX_REMEMBERED_BYTES:
+            learnt = pa.table({"word": new_words, "ids": new_ids})
+            self._known = pa.concat_tables([self._known, learnt])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
-    def _call_library(self, texts: pa.Array) -> pa.Array:
-        values, lengths = [np.zeros(0, np.uint32)], []
-        for batch in sized_batches([pa.record_batch({"text": texts})], "text", _BYTES_PER_CALL):
-            strings = batch["text"].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            values.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-            lengths += map(len, ids)
-        return list_array(np.concatenate(values), offsets_of(lengths))
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not (plain := self._plain_word.fullmatch(word)):
+            return self._text_ids(word)
+        tokens = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
+        return [token.id for token in tokens] + self._marks_ids(plain[2])
+
+    def _spell_letters(self) -> dict[int, str]:
+        """What the model is given for each Latin letter that joins its neighbours in one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+        alone = {letter: "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+        joins = (c for c in alone if pieces(f"a{c}a") == [alone["a"] + alone[c] + alone["a"]])
+        return {ord(letter): alone[letter] for letter in joins}
+
+
+def _encode_each(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+    ids, offsets = array("I"), [0]
+    for text in texts.to_pylist():
+        ids.fromlist(ids_of(text))
+        offsets.append(len(ids))
+    return list_array(np.array(ids, np.uint32), np.array(offsets))
 
 
 def is_wordwise(definition: dict) -> bool:
@@ -88,11 +119,14 @@ def is_wordwise(definition: dict) -> bool:
     def steps(part: str, sequence: str) -> list[dict]:
         return definition[part].get(sequence, [definition[part]]) if definition.get(part) else []
 
+    def stands_out(token: str) -> bool:
+        return token.split() == [token] and not set(token) <= {*_LATIN_LETTERS, *_CLOSING_MARKS}
+
     splitter, *refiners = steps("pre_tokenizer", "pretokenizers") or [None]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and splitter in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in refiners)
-        and all(t["content"].split() == [t["content"]] for t in definition.get("added_tokens", []))
+        and all(stands_out(token["content"]) for token in definition.get("added_tokens", []))
         and not definition["model"].get("dropout")
     )

@@ -31,7 +31,7 @@ SHARD_TOKENS = 1 << 23
 MAX_PARTS = 1 << 20
 
 _MIN_PART_BYTES, _MAX_PART_BYTES = 1 << 18, 256 << 20
-_BYTES_AT_ONCE = 6 << 20
+_BYTES_AT_ONCE = 4 << 20
 _TOKENS_AT_ONCE = 1 << 19
 
 
@@ -54,7 +54,7 @@ class TokenStore:
         self._id = f"doc_id {shards.schema['doc_ids'].dataType.elementType.simpleString()}"
 
     def documents(self) -> DataFrame:
-        """Per document: ``start``, ``n_tokens`` and its ``ids`` as little-endian 32-bit integers."""
+        """Per document: ``start``, ``n_tokens`` and ``ids`` as little-endian 32-bit integers."""
 
         def decode(shard: Shard) -> Iterator[dict]:
             tokens = shard.tokens.decode()
@@ -191,6 +191,7 @@ def _encode(
             doc_ids = docs["id"].take(np.arange(first, end))
             yield _Piece(written + int(own[0]), tokens[own[0] : own[-1]], doc_ids, np.diff(own))
         written += len(tokens)
+        pa.default_memory_pool().release_unused()
 
 
 def _shard_row(pieces: Sequence[_Piece]) -> pa.RecordBatch:
