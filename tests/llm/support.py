@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests import market
+
 DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
 CLASHING = (
     "id row digest copies copy node root size words start end hash part shard depth score spans"
@@ -42,7 +44,7 @@ def odd_documents() -> list[tuple]:
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: str = DOCUMENTS) -> DataFrame:
-    return spark.createDataFrame(rows, schema).repartition(3)
+    return market.frame(spark, schema, rows).repartition(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

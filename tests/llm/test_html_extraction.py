@@ -11,6 +11,7 @@ from tickloom.llm.dom import leaf_blocks
 from tickloom.llm.html_extraction import main_text, train_extractor
 
 PAGES = "page_id BIGINT, html STRING"
+LABELLED = "html STRING, text STRING"
 ONE, TWO, OTHER = (" ".join(prose(seed, 30).split()) for seed in range(3))
 LINKS = "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Start", "Sport", "Wetter"))
 LAYOUTS = [
@@ -25,6 +26,8 @@ LAYOUTS = [
     f"""<ul>{LINKS}</ul><H1>Title</H1><P>{ONE}<P>No.<P>{TWO}<ul>{LINKS}</ul><p>&copy; 2020 Site""",
     f"""<form id="page"><p>{OTHER}</p><article><header><h1>Title</h1></header><p>{ONE}</p>
     <ul><li>No.</ul><p hidden>{OTHER}</p><blockquote>{TWO}</blockquote></article></form>""",
+    f"""<form><div class="content-sidebar-wrap"><div class="story"><h1>Title</h1><p>{ONE}<p>No.
+    <p>{TWO}</div><div class="sidebar">{OTHER}</div></div><p>{OTHER}</form>""",
 ]
 
 
@@ -54,9 +57,9 @@ def test_labelled_pages_teach_it_a_sites_own_clutter(spark, model):
         text = " ".join(prose(seed, 20).split())
         return f"<article><p>{text}</p><center>{OTHER}</center><p>{TWO}</p>", f"{text}\n{TWO}"
 
-    labelled = frame(spark, [page(seed) for seed in range(10, 40)], "html STRING, text STRING")
+    labelled = frame(spark, [page(seed) for seed in range(10, 40)], LABELLED)
     taught = train_extractor(labelled, text_col="text")
-    unseen = frame(spark, [page(99)], labelled.schema)
+    unseen = frame(spark, [page(99)], LABELLED)
     row = unseen.select("text", main_text("html", taught), main_text("html", model)).first()
     assert row[0] == row[1] != row[2]
 

@@ -19,7 +19,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Names such as has-sidebar or content-sidebar-wrap mention a role that the element does not have.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\bcontent[-_]sidebar[-_]\S*")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # The kinds of HTML elements.
@@ -176,12 +177,11 @@ def _within(outer: Context, tag: str, words: list[str]) -> Context:
     """The context inside a block-level element."""
     tags = outer.tags | {tag} if tag in _BLOCKS else outer.tags
     # A heading's id usually repeats its words, and says nothing about its role.
-    names = [] if tag in _HEADINGS else [tag, *words]
+    names = [tag] if tag in _HEADINGS else [tag, *words]
     roles = {_ROLE_OF[name] for name in names if name in _ROLE_OF}
-    if tag in ("article", "main") and _HOLDS_NO_ARTICLE.isdisjoint(tags | outer.roles | roles):
-        rank = _ARTICLE_RANK if tag == "article" else _CONTENT_RANK[tag]
+    rank = _ARTICLE_RANK if tag == "article" else max(_CONTENT_RANK.get(n, 0) for n in names)
+    # Whole pages get wrapped in a form or a layout element, so content may lie inside clutter.
+    stands_free = tag in ("article", "main") or rank and not roles and outer.roles <= {"form"}
+    if stands_free and _HOLDS_NO_ARTICLE.isdisjoint(tags | outer.roles | roles):
         return Context(tags, frozenset(), max(outer.content, rank))
-    if roles or outer.roles:
-        return Context(tags, outer.roles | roles, outer.content)
-    ranks = [_CONTENT_RANK.get(name, 0) for name in names]
-    return Context(tags, outer.roles, max([outer.content, *ranks]))
+    return Context(tags, outer.roles | roles, outer.content)
