@@ -15,6 +15,7 @@ from tests.llm.test_simhash import plain_fingerprint, plain_groups
 from tests.llm.test_suffix_dedup import brute_force
 from tests.llm.test_token_store import BYTES, WORDS, library_ids
 from tickloom.llm import queries
+from tickloom.llm.__main__ import main
 from tickloom.llm.sql import statement
 
 
@@ -98,6 +99,8 @@ def test_stored_ids_equal_the_librarys(spark, sample_dir, table):
     assert bag(queries.token_id_output(spark, sample_dir)) == bag(expected)
 
 
-def test_every_document_is_in_one_shard(spark, sample_dir, table):
-    rows = sorted(queries.document_sharding(spark, sample_dir).collect())
+def test_the_command_line_puts_every_document_in_one_shard(spark, sample_dir, table, tmp_path):
+    shards, saved = str(tmp_path / "shards"), str(tmp_path / "listing")
+    main(["document_sharding", "--data", sample_dir, "--output", shards, "--save", saved])
+    rows = sorted(spark.read.parquet(saved).collect())
     assert [row.n_bytes for row in rows] == [len(t.encode()) for t in table("documents")["text"]]

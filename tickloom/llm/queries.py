@@ -112,6 +112,20 @@ def document_sharding(spark: SparkSession, data_dir: str, output: str | None = N
     return stored.select("row.doc_id", "shard", "depth", "n_bytes")
 
 
+JOBS = (
+    html_extraction,
+    quality_classifier,
+    simhash_near_dedup,
+    embedding_near_dedup,
+    suffix_array_dedup,
+    benchmark_decontamination,
+    source_mixing,
+    token_counts,
+    token_id_output,
+    document_sharding,
+)
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> RuleEnsemble:
     """Rules fitted to the folder's labels of these documents, less the held-out fifth."""
     labels = read_corpus(docs.sparkSession, data_dir, "labels")
