@@ -124,8 +124,10 @@ def _form_cells(members: DataFrame, width: int, segments: int) -> DataFrame:
     has_bit = F.col("value").bitwiseAND(bit) != 0
     with_zero = variants.where(~has_bit)
     with_one = variants.where(has_bit).withColumn("value", F.col("value").bitwiseXOR(bit))
+    # Spark does not see that variants outnumber values, and would broadcast far too many.
+    with_one = with_one.withColumnRenamed("size", "other").hint("merge")
     signature = ["value", "wildcard", "scope"]
-    neighbours = with_zero.join(with_one.withColumnRenamed("size", "other"), signature).select(
+    neighbours = with_zero.join(with_one, signature).select(
         F.explode(F.array("value", F.col("value").bitwiseOR(bit))).alias("member"),
         "scope",
         (F.col("size") + F.col("other")).alias("size"),
