@@ -42,5 +42,6 @@ def with_roots(members: DataFrame, links: DataFrame) -> DataFrame:
 def with_component_ids(rooted: DataFrame) -> DataFrame:
     """Add the lowest id of each row's component, which is null only if all of its ids are."""
     rooted = materialize(rooted)
-    lowest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    # With both sides stored, Spark can also split the groups that are too small to be salted.
+    lowest = materialize(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
     return join_lookup(rooted, lowest, ["root"], spread_by=["id"])
