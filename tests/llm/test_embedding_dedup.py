@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import bag, components, frame, lowest_ids, with_clashing_columns
+from tickloom.llm import embedding_dedup
 from tickloom.llm.embedding_dedup import embedding_groups
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -28,6 +29,30 @@ def test_links_equal_brute_force_across_many_cells_and_tiles(spark, dimensions,
     assert bag(groups) == bag(brute_force(matrix, min_cosine))
 
 
+@pytest.mark.parametrize("min_cosine", [-0.6, 0.95])
+def test_links_across_the_rims_of_cores_equal_brute_force(spark, min_cosine):
+    angles = np.random.default_rng(1).uniform(0, 2 * math.pi, 300)
+    matrix = np.column_stack([np.cos(angles), np.sin(angles)])
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    groups = embedding_groups(vectors, min_cosine=min_cosine, cell_rows=20)
+    assert bag(groups) == bag(brute_force(matrix, min_cosine))
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_it(spark, monkeypatch):
+    rng, tiled, lay_out = np.random.default_rng(2), [], embedding_dedup._tiles
+
+    def recorded(*arguments):
+        tiled.append(lay_out(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", recorded)
+    crowd = np.ones(64) + 0.1 * rng.normal(size=(1000, 64))
+    matrix = np.vstack([crowd, crowd[:100], rng.normal(size=(20, 64))])
+    groups = embedding_groups(frame(spark, list(enumerate(matrix.tolist())), VECTORS))
+    assert bag(groups) == bag(brute_force(matrix, 0.95))
+    assert tiled[0].select("node").distinct().count() == 20
+
+
 def test_a_chain_links_ends_that_are_far_apart(spark):
     step = math.acos(0.95)
     angles = [0, step - 1e-9, 2 * step - 2e-9, 3 * step - 1e-9]

@@ -6,6 +6,11 @@ plane that lies midway between their pivots, so by the triangle inequality their
 plane add up to no more than r, and one of them is within r / 2. A vector is therefore copied only
 to the cells whose border is that near, and each cell joins its residents with its visitors alone.
 
+The vectors within half the linking angle of a pivot form a cell of their own, its *core*. By the
+same inequality they all link with each other, so they are counted and not compared, and only vectors
+within one and a half times that angle visit them. Pivots move to the middle of the near copies that
+surround them, which puts a large, tight group into one core.
+
 Exact copies are joined once, with a count. A crowded cell is cut into tiles of bounded size. A tile
 returns a link count and one forest edge per vector, never its pairs.
 
@@ -35,6 +40,7 @@ CELL_ROWS = 2048
 MAX_PIVOTS = 4096
 
 _RESIDENT_CELLS_PER_TILE, _PROBE_CELLS_PER_TILE = 2, 8
+_SAMPLES_PER_PIVOT = 16
 _ROWS_AT_ONCE = 256
 _ROUNDING_SLACK = 1e-7
 
@@ -51,8 +57,8 @@ def embedding_groups(
     """Per input row: its id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     The component's id is the lowest that links lead to, and the rows that have it are kept.
-    There is a pivot for every ``cell_rows`` distinct vectors, up to ``max_pivots``; both only
-    steer how the work is spread.
+    There is a pivot for every ``cell_rows`` distinct vectors, from a sample of at most
+    ``max_pivots``; both only steer how the work is spread.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -78,12 +84,12 @@ def _has_direction(vector: str) -> Column:
 
 
 def _range_join(points: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, and the ``root`` that they lead to."""
-    wanted = min(max_pivots, math.ceil(points.count() / cell_rows))
-    sample = hash_sample(points.select("vector"), wanted).toArrow()
-    pivots = _spread_out(sample["vector"], min_cosine)
-    placed = materialize(_place(points, pivots, math.sqrt(2 - 2 * min_cosine)))
-    cells = len(pivots)
+    """Per tile or core and ``node``: its ``links`` there, and the ``root`` that they lead to."""
+    wanted = math.ceil(points.count() / cell_rows)
+    sample = hash_sample(points.select("vector"), min(wanted * _SAMPLES_PER_PIVOT, max_pivots))
+    pivots = _choose_pivots(sample.toArrow()["vector"], max(wanted, 1), min_cosine)
+    placed = materialize(_place(points, pivots, math.acos(min_cosine)))
+    cells = 2 * len(pivots)
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return pa.concat_tables(
@@ -92,7 +98,14 @@ def _range_join(points: DataFrame, min_cosine: float, cell_rows: int, max_pivots
         )
 
     tiles = _tiles(placed, cell_rows).groupBy("cell", "row", "column")
-    return tiles.applyInArrow(join_tile, "node BIGINT, links BIGINT, root BIGINT")
+    compared = tiles.applyInArrow(join_tile, "node BIGINT, links BIGINT, root BIGINT")
+    return compared.union(_core_links(placed.where(F.col("home") >= len(pivots))))
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """Link each vector with the rest of its core. There are no more cores than pivots."""
+    cores = members.groupBy("home").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return members.join(F.broadcast(cores), "home").selectExpr("node", "total - copies", "root")
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -106,21 +119,23 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndar
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _spread_out(sample: pa.ChunkedArray, min_cosine: float) -> np.ndarray:
-    """Pivots from the sample's most common length, no two of which would cut a group of copies."""
+def _choose_pivots(sample: pa.ChunkedArray, wanted: int, min_cosine: float) -> np.ndarray:
+    """Pivots of the sample's most common length: one in the middle of each group of near copies."""
     units = max((units for _, units in _unit_vectors(sample)), key=len, default=np.ones((1, 1)))
-    return units[[not (units[:i] @ unit >= min_cosine).any() for i, unit in enumerate(units)]]
+    sums = (units[:wanted] @ units.T >= max(min_cosine, 0) - _ROUNDING_SLACK) @ units
+    middles = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return middles[~np.tril(middles @ middles.T >= min_cosine, -1).any(axis=1)]
 
 
-def _place(points: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    """Add each vector's ``home`` cell, and all ``cells`` that it probes, its home among them."""
+def _place(points: DataFrame, pivots: np.ndarray, angle: float) -> DataFrame:
+    """Add each vector's ``home`` cell and all ``cells`` that it probes."""
     shared = points.sparkSession.sparkContext.broadcast(pivots)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in pa.table(batch).to_batches(4 * _ROWS_AT_ONCE):
                 for rows, units in _unit_vectors(chunk["vector"]):
-                    home, is_near = _near_cells(units, shared.value, radius)
+                    home, is_near = _near_cells(units, shared.value, angle)
                     numbers = np.nonzero(is_near)[1].astype(np.int32)
                     cells = list_array(numbers, offsets_of(is_near.sum(axis=1)))
                     homed = chunk.take(rows).append_column("home", pa.array(home, pa.int32()))
@@ -130,15 +145,22 @@ def _place(points: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     return points.mapInArrow(place, StructType([*points.schema, *added]))
 
 
-def _near_cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
-    """Each vector's nearest pivot, and whether each cell's border is within half the radius."""
+def _near_cells(units: np.ndarray, pivots: np.ndarray, angle: float) -> tuple[np.ndarray, ...]:
+    """Each vector's home, and whether it probes each cell. Cores are numbered after the others."""
     common = min(units.shape[1], pivots.shape[1])
     cosines = units[:, :common] @ pivots[:, :common].T
-    home = cosines.argmax(axis=1)
+    nearest, highest = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
     # The distance from the plane midway between pivots p and q is x . (p - q) / |p - q|.
-    lead = cosines.max(axis=1, keepdims=True) - cosines
-    apart = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
-    return home, lead <= radius / 2 * apart + _ROUNDING_SLACK
+    apart = np.sqrt(np.maximum(2 - 2 * pivots[nearest] @ pivots.T, 0))
+    near_border = highest - cosines <= math.sin(angle / 2) * apart + _ROUNDING_SLACK
+
+    fits_cores = units.shape[1] == pivots.shape[1]
+    in_core = fits_cores & (highest[:, 0] >= math.cos(angle / 2) + _ROUNDING_SLACK)
+    near_core = fits_cores & (cosines >= math.cos(min(1.5 * angle, math.pi)) - _ROUNDING_SLACK)
+    # Whatever links with a core from outside comes to it, so its vectors probe other cores only.
+    near_border[in_core] = False
+    near_core[in_core, nearest[in_core]] = False
+    return nearest + len(pivots) * in_core, np.hstack([near_border, near_core])
 
 
 def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
@@ -157,7 +179,7 @@ def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
         return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        stays.join(F.broadcast(grids.where(F.col("rows") > 0)), "cell")
+        stays.join(F.broadcast(grids.where(F.least("rows", "columns") > 0)), "cell")
         .withColumn("row", lines("rows", resides))
         .withColumn("column", lines("columns", ~resides))
         .drop("rows", "columns")
