@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import bag, frame, odd_documents, prose, with_clashing_columns
 from tickloom.llm import decontamination
-from tickloom.llm.decontamination import contamination, decontaminate
+from tickloom.llm.decontamination import contamination, decontaminate, mark_candidates
 
 ITEMS = "item_id BIGINT, text STRING"
 QUESTION = "one two three four five six seven eight nine ten eleven"
@@ -56,12 +56,19 @@ def assert_equals_brute_force(spark, **options):
     assert bag(rows) == bag([brute_force(doc_id, text) for doc_id, text, _ in DOCS])
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2000, 1 << 20])
 def test_findings_equal_brute_force(spark, configure, max_broadcast_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_equals_brute_force(spark, max_broadcast_bytes=max_broadcast_bytes)
 
 
+def test_the_filter_passes_every_known_hash_and_few_others(spark):
+    probes = spark.range(200_000).select("id", F.xxhash64("id").alias("hash"))
+    marked = mark_candidates(probes, probes.where("id < 5000"), max_bytes=64 << 10)
+    passed = marked.where("is_candidate").agg(F.count_if(F.col("id") < 5000), F.count("*")).first()
+    assert passed[0] == 5000 and passed[1] - 5000 < 0.02 * 195_000
+
+
 def test_colliding_hashes_are_no_hits(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_window_hash", lambda: F.length("window").alias("hash"))
     assert_equals_brute_force(spark)

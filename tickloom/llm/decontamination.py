@@ -2,7 +2,8 @@
 
 The benchmark's word windows form a hash table that is broadcast. Every window of every document
 probes it during the scan, and a hit counts once its words are found to be the same. Only the hits
-are shuffled.
+are shuffled. Of a benchmark that is too large for that, a Bloom filter of the hashes is broadcast,
+and only the windows that pass it are shuffled to be verified.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. An item with
 fewer words than a window is one shorter window. A null or empty text has no words, so it neither
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.evaluation import computed_once, let
 from tickloom.llm.rows import digest, repeat
+from tickloom.operators.skew import join_lookup
 from tickloom.session import materialize
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 128 << 20
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_BYTES_PER_ENTRY = 96
+_BYTES_PER_ENTRY, _BYTES_PER_SLOT = 96, 64
+_BITS_PER_HASH = 4
 
 
 def contamination(
@@ -38,8 +41,8 @@ def contamination(
     """One row per input row: its id, ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. The spans are the maximal runs of hit words,
-    counted from 0 with the end left out. A benchmark whose table exceeds ``max_broadcast_bytes``
-    is joined by a shuffle instead, with the same result.
+    counted from 0 with the end left out. ``max_broadcast_bytes`` bounds the table or the filter
+    that is broadcast, and never changes the result.
     """
     found = _findings(docs, benchmark, window, id_col, text_col, max_broadcast_bytes)
     report = repeat(materialize(found), "copies")
@@ -91,8 +94,8 @@ def _window_hash() -> Column:
     return F.xxhash64("window").alias("hash")
 
 
-def _window_table(benchmark: DataFrame, window: int, max_bytes: int) -> tuple[DataFrame, list[int]]:
-    """Per ``hash``, a map from its windows to their items; and the window lengths that occur."""
+def _window_table(benchmark: DataFrame, window: int) -> tuple[DataFrame, dict[int, int]]:
+    """Per ``hash``, a map from its ``windows`` to their items; and its bytes by window length."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     items = benchmark.select("item_id", normalised_words(F.col("text")).alias("words"))
@@ -112,16 +115,39 @@ def _window_table(benchmark: DataFrame, window: int, max_bytes: int) -> tuple[Da
         )
     )
     by_length = table.select(F.explode("lengths").alias("length"), "bytes").groupBy("length")
-    sizes = dict(by_length.sum("bytes").collect())
-    table = table.select("hash", "windows")
-    return F.broadcast(table) if sum(sizes.values()) <= max_bytes else table, sorted(sizes) or [1]
+    return table.select("hash", "windows"), dict(by_length.sum("bytes").collect())
+
+
+def _look_up(probes: DataFrame, table: DataFrame, table_bytes: int, max_bytes: int) -> DataFrame:
+    """Add the ``windows`` with each probe's hash. Misses may go, but for a row's first probe."""
+    if table_bytes <= max_bytes:
+        return probes.join(F.broadcast(table), "hash", "left")
+    sieved = mark_candidates(probes, table, max_bytes).where("is_candidate OR is_first")
+    candidates = materialize(sieved.drop("is_candidate"))
+    return join_lookup(candidates, table, ["hash"], spread_by=["digest", "start"], how="left")
+
+
+def mark_candidates(probes: DataFrame, known: DataFrame, max_bytes: int) -> DataFrame:
+    """Add ``is_candidate``: true for every ``hash`` that is known, and for few others.
+
+    A hash sets some bits of one 64-bit slot. The slots are broadcast, and however many hashes are
+    known, there are no more slots than fit into ``max_bytes``.
+    """
+    slot = F.pmod("hash", F.lit(max(max_bytes // _BYTES_PER_SLOT, 1))).alias("slot")
+    places = (f"int(shiftright(hash, {58 - 6 * number}) & 63)" for number in range(_BITS_PER_HASH))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    slots = known.groupBy(slot).agg(F.bit_or(bits).alias("set_bits"))
+    is_candidate = F.col("set_bits").bitwiseAND(bits).eqNullSafe(bits).alias("is_candidate")
+    found = probes.select("*", slot).join(F.broadcast(slots), "slot", "left")
+    return found.select(*probes.columns, is_candidate)
 
 
 def _findings(
     docs: DataFrame, benchmark: DataFrame, window: int, id_col: str, text_col: str, max_bytes: int
 ) -> DataFrame:
     """What was found per distinct id and text, and how many ``copies`` of it there are."""
-    table, lengths = _window_table(benchmark, window, max_bytes)
+    table, sizes = _window_table(benchmark, window)
+    lengths = sorted(sizes) or [1]
     words = normalised_words(F.col(text_col)).alias("words")
     doc = F.struct(F.col(id_col).alias("id"), digest(id_col, text_col), words)
     # A row's first probe is kept whether or not it hits, so that one scan reports clean rows too.
@@ -136,8 +162,7 @@ def _findings(
         .select("id", "digest", "n_words", "is_first", "start", "end", _window_text())
     )
     hits = (
-        probes.select("*", _window_hash())
-        .join(table, "hash", "left")
+        _look_up(probes.select("*", _window_hash()), table, sum(sizes.values()), max_bytes)
         .where(F.col("windows").isNotNull() | F.col("is_first"))
         .withColumn("items", F.try_element_at("windows", "window"))
     )
