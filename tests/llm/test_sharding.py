@@ -50,6 +50,14 @@ def test_odd_rows_come_back_from_one_file_per_shard(spark, tmp_path):
     assert sorted(files) == sorted(f"shard={shard}" for shard in sizes)
 
 
+def test_the_writing_tasks_grow_with_the_corpus(spark, configure, tmp_path):
+    configure("spark.tickloom.taskBytes", 2 * LIMIT)
+    docs, path = frame(spark, documents(200)), tmp_path / "shards"
+    assert bag(write_shards(docs, str(path), LIMIT).select("row.*")) == bag(docs)
+    tasks = {file.name.split("-")[1] for file in path.glob("*/*.parquet")}
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_corpus_that_just_fits_is_one_shard(spark):
     docs = frame(spark, [(1, "éé", None), (2, "abc", None)])
     assert set(sizes_by_shard(assign_shards(docs, 7))) == {"h"}

@@ -4,9 +4,16 @@ An operator that returns its input's columns carries them in one struct, ``row``
 column can clash with them, and knows a row by the ``digest`` of its content instead of by its id.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.session import setting
+
+TASK_BYTES = 256 << 20
+MAX_TASKS = 1 << 20
+
 _EXACT_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -38,6 +45,18 @@ def repeat(rows: DataFrame, times: str) -> DataFrame:
     return spread.withColumn("copy", F.explode(numbers)).drop("_from")
 
 
+def shuffle_by(rows: DataFrame, key: str, total_bytes: int) -> DataFrame:
+    """Bring each key's rows together, in more tasks than the session's if the text needs more.
+
+    A task gets on average at most ``TASK_BYTES``, or the setting ``spark.tickloom.taskBytes``.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(total_bytes / int(setting(spark, "taskBytes") or TASK_BYTES))
+    if needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(key)
+    return rows.repartition(min(needed, MAX_TASKS), key)
+
+
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, the same ones however the input is partitioned."""
     lot = F.xxhash64(*rows.columns)

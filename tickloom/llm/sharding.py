@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.llm.rows import shuffle_by
 from tickloom.session import materialize
 
 HASH_BITS = 63
@@ -33,20 +34,7 @@ def assign_shards(
 
     A shard's name is ``h`` and the bits of its prefix, and for an overflow shard a suffix.
     """
-    if max_bytes < 1:
-        raise ValueError("A shard needs room for at least one byte")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        _row_hash(id_col, text_col).alias("hash"),
-        F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
-    )
-    buckets = _split_buckets(materialize(rows.drop("row")), max_bytes)
-    count, overflowing = buckets.agg(F.count("*"), F.count_if("oversized")).first()
-    placed = _look_up(rows, buckets, count).withColumn("shard", _shard_name())
-    if overflowing:
-        overflow = _fill_overflow(placed.where("oversized"), max_bytes)
-        placed = placed.where(~F.col("oversized")).unionByName(overflow)
-    return placed.select("row", "n_bytes", "depth", "shard")
+    return _assign(docs, max_bytes, id_col, text_col)[0]
 
 
 def write_shards(
@@ -56,8 +44,8 @@ def write_shards(
 
     The files lie in ``<path>/shard=<name>/`` and have the columns of ``assign_shards``.
     """
-    placed = assign_shards(docs, max_bytes, id_col=id_col, text_col=text_col)
-    placed.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
+    placed, size = _assign(docs, max_bytes, id_col, text_col)
+    shuffle_by(placed, "shard", size).write.partitionBy("shard").parquet(path, compression="zstd")
     return read_shards(docs.sparkSession, path, placed.schema)
 
 
@@ -66,6 +54,25 @@ def read_shards(spark: SparkSession, path: str, schema: StructType | None = None
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def _assign(docs: DataFrame, max_bytes: int, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """The rows with their shards, and the bytes of them all."""
+    if max_bytes < 1:
+        raise ValueError("A shard needs room for at least one byte")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        _row_hash(id_col, text_col).alias("hash"),
+        F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
+    )
+    buckets = _split_buckets(materialize(rows.drop("row")), max_bytes)
+    totals = buckets.agg(F.count("*"), F.count_if("oversized"), F.sum("bytes"))
+    count, overflowing, size = totals.first()
+    placed = _look_up(rows, buckets.drop("bytes"), count).withColumn("shard", _shard_name())
+    if overflowing:
+        overflow = _fill_overflow(placed.where("oversized"), max_bytes)
+        placed = placed.where(~F.col("oversized")).unionByName(overflow)
+    return placed.select("row", "n_bytes", "depth", "shard"), size or 0
+
+
 def _row_hash(id_col: str, text_col: str) -> Column:
     from_id = F.shiftrightunsigned(F.xxhash64(id_col), 64 - HASH_BITS + _TEXT_BITS)
     from_text = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - _TEXT_BITS)
@@ -103,7 +110,8 @@ def _split_buckets(sizes: DataFrame, max_bytes: int) -> DataFrame:
             .agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
             .withColumn("exists", (F.col("depth") == 0) | parent_split)
             .where(F.col("exists"))
-            .select("depth", "prefix", too_large(F.col("bytes"), F.col("rows")).alias("oversized"))
+            .withColumn("oversized", too_large(F.col("bytes"), F.col("rows")))
+            .select("depth", "prefix", "bytes", "oversized")
         )
         final.append(buckets.where(~F.col("oversized") | (F.col("depth") == HASH_BITS)))
         unfinished = buckets.where(F.col("oversized") & (F.col("depth") == last))
