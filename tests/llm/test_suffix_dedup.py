@@ -57,6 +57,14 @@ def test_texts_of_two_letters_equal_brute_force(spark, window):
     assert_equals_brute_force(spark, rows, window, pack_bytes=900, crowded_anchor=40)
 
 
+def test_more_tasks_than_the_session_has_give_the_same_result(spark, configure):
+    configure("spark.tickloom.taskBytes", 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(number, f"{prose(number, 30)} {prose(number % 5, 30)}", None) for number in range(40)]
+    assert_equals_brute_force(spark, rows, 50, pack_bytes=500)
+    assert remove_repeats(frame(spark, rows), pack_bytes=500).rdd.getNumPartitions() > 8
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", None), (3, "short", None)]])
 def test_tables_without_a_window(spark, rows):
     assert_equals_brute_force(spark, rows, 50)

@@ -37,6 +37,7 @@ from tickloom.llm.arrays import (
     sized_batches,
 )
 from tickloom.llm.excerpts import Excerpts, Expansion, Texts
+from tickloom.llm.rows import shuffle_by
 from tickloom.llm.suffix_sort import MAX_DEPTH, sort_suffixes
 from tickloom.session import materialize
 
@@ -74,14 +75,15 @@ def remove_repeats(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     packs = texts.mapInArrow(partial(_pack, pack_bytes), _PACK)
     packs = materialize(packs.withColumn("pack", F.monotonically_increasing_id()))
-    needed = (packs.agg(F.sum("size")).first()[0] or 0) / (_PACKS_PER_BUCKET * pack_bytes)
+    size = packs.agg(F.sum("size")).first()[0] or 0
+    needed = size / (_PACKS_PER_BUCKET * pack_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     search = _Search(window, max(math.ceil(needed), _BUCKETS_PER_CORE * cores), crowded_anchor)
 
     anchors = packs.mapInArrow(search.send_anchors, f"{_ROUTE}, tags BINARY, counts BINARY")
-    tallied = _with_answers(packs, anchors, search.tally, "kinds")
+    tallied = _with_answers(packs, anchors, search.tally, "kinds", size)
     excerpts = tallied.mapInArrow(search.send_excerpts, f"{_ROUTE}, texts BINARY")
-    judged = _with_answers(tallied, excerpts, search.judge, "firsts")
+    judged = _with_answers(tallied, excerpts, search.judge, "firsts", size)
     return judged.mapInArrow(search.cut, _RESULT).withColumnRenamed("id", id_col)
 
 
@@ -95,16 +97,22 @@ def _pack(pack_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _with_answers(
-    packs: DataFrame, questions: DataFrame, answer: Callable[[pa.Table], pa.Array], name: str
+    packs: DataFrame,
+    questions: DataFrame,
+    answer: Callable[[pa.Table], pa.Array],
+    name: str,
+    corpus_bytes: int,
 ) -> DataFrame:
     """Let each bucket ``answer`` its rows, and give each pack its answers in bucket order."""
 
     def reply(rows: pa.Table) -> pa.Table:
         return rows.select(["pack", "bucket"]).append_column("answer", answer(rows))
 
-    replies = questions.groupBy("bucket").applyInArrow(reply, f"{_ROUTE}, answer BINARY")
+    asked = shuffle_by(questions, "bucket", corpus_bytes).groupBy("bucket")
+    replies = asked.applyInArrow(reply, f"{_ROUTE}, answer BINARY")
+    returned = shuffle_by(replies, "pack", corpus_bytes).groupBy("pack")
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "answer")))["answer"]
-    return packs.join(replies.groupBy("pack").agg(in_order.alias(name)), "pack", "left")
+    return packs.join(returned.agg(in_order.alias(name)), "pack", "left")
 
 
 def _each_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Texts]]:
