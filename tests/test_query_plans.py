@@ -44,6 +44,7 @@ def plan(spark, sample_dir, configure):
         ("symbol_snapshot", 1),
         ("approx_heavy_symbols", 1),
         ("price_volume_join", 2),
+        ("duplicate_keys", 2),
         ("running_vwap", 2),
         ("volume_move_regression", 2),
         ("ohlcv_bars", 3),

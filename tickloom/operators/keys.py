@@ -43,26 +43,14 @@ def repeated_keys(ticks: DataFrame, feed: Feed) -> DataFrame:
 
     groups = ticks.groupBy(*TICK_KEY).agg(
         F.count("*").alias("copies"),
-        F.count_distinct("batch_id").alias("batch_count"),
+        # A distinct count would shuffle every key twice. The set is no larger than the calendar.
+        F.size(F.collect_set("batch_id")).cast("long").alias("batch_count"),
         F.min("seq").alias("kept_seq"),
         F.greatest(F.lit(False), *map(varies, feed.measures)).alias("values_differ"),
     )
     return groups.where(F.col("copies") > 1).select(F.lit(feed.name).alias("feed"), "*")
 
 
-def refused_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidate pairs whose key another stored pair holds, each with its ``conflict_kind``."""
-    pair = F.struct("price_seq", "volume_seq")
-    holders = stored.select(*TICK_KEY, "price_batch_id", pair.alias("holder"))
-    later = F.col("batch_id") > F.col("price_batch_id")
-    kind = F.when(later, "already_stored").otherwise("repeated_in_batch")
-    return (
-        candidates.join(holders, list(TICK_SORT_KEY))
-        .where(pair != F.col("holder"))
-        .withColumn("conflict_kind", kind)
-    )
-
-
 def combine_versions() -> list[Column]:
     """Aggregates that merge summaries of a key's versions, in any order and any grouping."""
     last_fields = ("batch_id", "seq", *PRICES.measures)

@@ -13,6 +13,7 @@ from tickloom.feeds import FEEDS, PRICES, TICK_KEY, TICK_SORT_KEY, VOLUMES, Feed
 from tickloom.functions.clock import Grain, date_of
 from tickloom.functions.numbers import is_positive, price_volume_ratio
 from tickloom.operators.averages import moving_average
+from tickloom.operators.combinations import join_combinations
 from tickloom.operators.keys import first_of
 from tickloom.operators.series import Series, running_last
 from tickloom.operators.validation import accepted, reject_reason
@@ -79,11 +80,17 @@ def trades(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     return pairs.where(is_positive("price") & is_positive("volume"))
 
 
-def join_feeds(prices: DataFrame, volumes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def join_feeds(
+    prices: DataFrame,
+    volumes: DataFrame,
+    scope: Sequence[str] = (),
+    *,
+    like: DataFrame | None = None,
+) -> DataFrame:
     """Every combination of a price and a volume with equal scope, symbol and time, with the ratio.
 
-    Other columns that both feeds have become ``price_<name>`` and ``volume_<name>``. Both sides
-    are shuffled as they are, which lets Spark split the join of a much repeated key.
+    Other columns that both feeds have become ``price_<name>`` and ``volume_<name>``. Many tasks
+    share the combinations of a much repeated key. ``like`` is as for ``join_combinations``.
     """
     keys = [*TICK_SORT_KEY, *scope]
     clashing = (set(prices.columns) & set(volumes.columns)) - set(keys)
@@ -91,10 +98,24 @@ def join_feeds(prices: DataFrame, volumes: DataFrame, scope: Sequence[str] = ())
     def renamed(ticks: DataFrame, feed: Feed) -> DataFrame:
         return ticks.withColumnsRenamed({name: f"{feed.name}_{name}" for name in clashing})
 
-    joined = renamed(prices, PRICES).join(renamed(volumes, VOLUMES), keys)
+    joined = join_combinations(renamed(prices, PRICES), renamed(volumes, VOLUMES), keys, like=like)
     return joined.withColumn(RATIO, price_volume_ratio())
 
 
+def refused_candidates(prices: DataFrame, volumes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The same-batch combinations whose key another stored pair holds, with a ``conflict_kind``.
+
+    The prices meet their key's holder before they multiply, so no combination is shuffled.
+    """
+    pair, holder = F.struct("price_seq", "volume_seq"), F.col("holder")
+    held = F.struct(pair.alias("pair"), "price_batch_id").alias("holder")
+    contested = prices.join(stored.select(*TICK_KEY, held), list(TICK_SORT_KEY))
+    later = F.col("batch_id") > holder.price_batch_id
+    kind = F.when(later, "already_stored").otherwise("repeated_in_batch")
+    candidates = join_feeds(contested, volumes, ["batch_id"], like=prices)
+    return candidates.where(pair != holder.pair).withColumn("conflict_kind", kind)
+
+
 def latest_price_for_volumes(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     """Each volume with its symbol's latest price at or before its time, however old that is.
 
