@@ -6,7 +6,7 @@ column can clash with them, and knows a row by the ``digest`` of its content ins
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import setting
@@ -45,16 +45,16 @@ def repeat(rows: DataFrame, times: str) -> DataFrame:
     return spread.withColumn("copy", F.explode(numbers)).drop("_from")
 
 
-def shuffle_by(rows: DataFrame, key: str, total_bytes: int) -> DataFrame:
-    """Bring each key's rows together, in more tasks than the session's if the text needs more.
+def tasks_needed(spark: SparkSession, total_bytes: int) -> int:
+    """One task for every ``TASK_BYTES`` of text, or as ``spark.tickloom.taskBytes`` says."""
+    return min(math.ceil(total_bytes / int(setting(spark, "taskBytes") or TASK_BYTES)), MAX_TASKS)
 
-    A task gets on average at most ``TASK_BYTES``, or the setting ``spark.tickloom.taskBytes``.
-    """
-    spark = rows.sparkSession
-    needed = math.ceil(total_bytes / int(setting(spark, "taskBytes") or TASK_BYTES))
-    if needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
-        return rows.repartition(key)
-    return rows.repartition(min(needed, MAX_TASKS), key)
+
+def shuffle_by(rows: DataFrame, key: str, total_bytes: int) -> DataFrame:
+    """Bring each key's rows together, in more tasks than the session's if the text needs more."""
+    needed = tasks_needed(rows.sparkSession, total_bytes)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(needed, key) if needed > usual else rows.repartition(key)
 
 
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:

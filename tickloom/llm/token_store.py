@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import binary_array, list_array, offsets_of, run_bounds, sized_batches
 from tickloom.llm.corpus import readable
 from tickloom.llm.encoding import Encoder
-from tickloom.llm.rows import part_starts
+from tickloom.llm.rows import part_starts, tasks_needed
 from tickloom.llm.wavelet import WaveletMatrix, planes_of
 
 SHARD_TOKENS = 1 << 23
-MAX_PARTS = 1 << 20
 
-_MIN_PART_BYTES, _MAX_PART_BYTES = 1 << 18, 256 << 20
+_MIN_PART_BYTES = 1 << 18
 _BYTES_AT_ONCE = 4 << 20
 _TOKENS_AT_ONCE = 1 << 19
 
@@ -167,12 +166,12 @@ class _Piece(NamedTuple):
 def _in_order(texts: DataFrame) -> DataFrame:
     """Consecutive ranges of the documents: one for each core, unless that is too small or large."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    parts = max(min(cores, size / _MIN_PART_BYTES), size / _MAX_PART_BYTES)
+    spark = texts.sparkSession
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PART_BYTES))
     # The input partition as the last key lets the copies of one row spread over several ranges.
     keyed = texts.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = F.asc_nulls_last("id"), "hash", "origin"
-    ranged = keyed.repartitionByRange(min(math.ceil(parts), MAX_PARTS), *order)
+    ranged = keyed.repartitionByRange(max(busy_cores, tasks_needed(spark, size)), *order)
     return ranged.sortWithinPartitions(*order).select("id", "text")
 
 
