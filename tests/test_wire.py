@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.market import START, frame
 from tickloom.feeds import FEEDS, MEASURES, VOLUMES
@@ -183,8 +184,13 @@ def test_drift_agrees_with_python(mutants, mutant_log):
     assert {row[:4]: row.message_count for row in schema_drift(mutant_log).collect()} == expected
 
 
-def test_ids_differ_for_any_position(spark):
+def test_a_position_gets_an_id_of_its_own_or_is_refused(spark):
     edges = [-1, 0, 1, 2**19 - 1, 2**19, 2**44 - 1, 2**44, 2**63 - 1]
     positions = [(partition, offset) for partition in edges for offset in edges]
-    ids = frame(spark, "partition_id BIGINT, msg_offset BIGINT", positions).select(message_id())
-    assert len(set(ids.collect())) == len(positions)
+    room = {0: 2**58, 1: 2**58, 2**19 - 1: 2**40, 2**19: 2**39}
+    fitting = [(part, offset) for part, offset in positions if 0 <= offset < room.get(part, 0)]
+    schema = "partition_id BIGINT, msg_offset BIGINT"
+    assert len(set(frame(spark, schema, fitting).select(message_id()).collect())) == 20
+    for position in set(positions) - set(fitting):
+        with pytest.raises(SparkRuntimeException, match="does not fit an id"):
+            frame(spark, schema, [position]).select(message_id()).collect()
