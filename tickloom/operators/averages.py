@@ -1,5 +1,6 @@
 """Moving averages by rows, by time and with exponential weights."""
 
+from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
@@ -21,11 +22,13 @@ def moving_average(
     *,
     rows: int = AVERAGE_ROWS,
     min_values: int = 1,
+    also: Callable[[WindowSpec], dict[str, Column]] = lambda window: {},
 ) -> DataFrame:
     """Add the mean of ``value`` over each tick and those just before it, ``rows`` in all.
 
     A null takes a place in the frame but is not averaged; fewer than ``min_values`` numbers give
-    null. A plain frame is averaged per symbol over all of its history.
+    null. A plain frame is averaged per symbol over all of its history. ``also`` adds columns
+    that look at the keys and order of the frame's other rows.
     """
 
     def mean(window: WindowSpec) -> dict[str, Column]:
@@ -33,7 +36,7 @@ def moving_average(
         average = F.avg(value).over(frame)
         if min_values > 1:
             average = F.when(F.count(value).over(frame) >= min_values, average)
-        return {output: average}
+        return {output: average, **also(window)}
 
     series = ticks if isinstance(ticks, Series) else Series.of(ticks)
     return series.rolling(mean, [value], before=rows - 1).rows

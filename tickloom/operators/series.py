@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType
 from tickloom.feeds import TICK_ORDER
 from tickloom.functions.clock import JSON_MICROSECONDS, date_of
 from tickloom.functions.evaluation import computed_once
-from tickloom.operators.skew import HotKeys, find_hot_keys
+from tickloom.operators.skew import HotKeys, find_hot_keys, tasks_for
 from tickloom.session import materialize
 
 SLICE = "_slice"
@@ -114,15 +114,16 @@ class Series:
         *,
         like: DataFrame | None = None,
         chained: bool = False,
+        longest: int | None = None,
     ) -> "Series":
         """Arrange rows by key, ascending in ``order``, which must not tie within a key.
 
         The rows are sampled at once. If they are costly to compute, ``like`` names a cheaper
         frame with much the same keys and order to sample instead. ``chained`` says that more than
-        one step will follow.
+        one step will follow. ``longest`` is as for ``find_hot_keys``.
         """
         sampled = rows if like is None else like
-        hot = find_hot_keys(sampled, keys)
+        hot = find_hot_keys(sampled, keys, longest=longest)
         if not hot:
             return cls(rows.withColumn(SLICE, F.lit(None).cast("int")), tuple(order), hot, 0)
         if not chained:
@@ -171,8 +172,13 @@ class Series:
         return replace(self, place=lambda rows: rows.repartitionById(self.slices, SLICE))
 
     def placed_by(self, keys: Sequence[str]) -> "Series":
-        """Shuffle by only some of the keys, so that a later grouping by them finds its rows."""
+        """Shuffle by only some of the keys, so that a later grouping by them finds its rows.
+
+        The number of tasks grows with the rows.
+        """
         columns = [*keys, SLICE] if self.hot else keys
+        if tasks := tasks_for(self.sliced.sparkSession, self.hot.total_rows):
+            return replace(self, place=lambda rows: rows.repartition(tasks, *columns))
         return replace(self, place=lambda rows: rows.repartition(*columns))
 
     def rolling(

@@ -1,11 +1,11 @@
-"""Finding keys with too many rows for one task, and joining on them."""
+"""Keeping tasks small: finding keys with too many rows, joining on them, and sizing shuffles."""
 
 import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import setting
@@ -18,6 +18,10 @@ MIN_SLICE_ROWS = 10_000
 MAX_SLICE_ROWS = 2_000_000
 HOT_SLICES = 4
 
+# The mean rows of a task that sorts or groups whole ticks. Spark sizes tasks by compressed bytes,
+# of which a tick takes a twentieth of what it takes in a sort and the hash tables after it.
+TASK_ROWS = 250_000
+
 _MIN_CORES = 8
 _SAMPLES_PER_SLICE = 16
 
@@ -32,6 +36,7 @@ class HotKeys:
     keys: tuple[str, ...]
     slices: Mapping[int, int]
     slice_rows: int
+    total_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -64,15 +69,23 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    slice_rows: int | None = None,
+    *,
+    longest: int | None = None,
+) -> HotKeys:
     """Estimate the size of every key from a sample of the key columns.
 
     The rows per slice follow from the total, unless the setting ``spark.tickloom.sliceRows`` or
-    else ``slice_rows`` fixes them.
+    else ``slice_rows`` fixes them. If neither does, a key with more than ``longest`` rows is hot
+    however small its share is.
     """
     spark = rows.sparkSession
     fixed = setting(spark, "sliceRows") or slice_rows
-    least, most = (int(fixed), int(fixed)) if fixed else (MIN_SLICE_ROWS, MAX_SLICE_ROWS)
+    limit = longest // HOT_SLICES if longest else MAX_SLICE_ROWS
+    least, most = (int(fixed), int(fixed)) if fixed else (MIN_SLICE_ROWS, limit)
     fraction = min(1.0, _SAMPLES_PER_SLICE / least)
     largest = (
         rows.sample(fraction, seed=0)
@@ -88,7 +101,31 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int | None =
     share = total / max(_MIN_CORES, spark.sparkContext.defaultParallelism)
     size = math.ceil(max(least, min(share / HOT_SLICES, most), total / MAX_SLICES))
     slices = {key: math.ceil(n / size) for key, n in sizes.items() if n > HOT_SLICES * size}
-    return HotKeys(tuple(keys), slices, size)
+    return HotKeys(tuple(keys), slices, size, math.ceil(total))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """``TASK_ROWS``, or what the setting ``spark.tickloom.taskRows`` says."""
+    return int(setting(spark, "taskRows") or TASK_ROWS)
+
+
+def tasks_for(spark: SparkSession, total_rows: int) -> int | None:
+    """The tasks that a shuffle of so many rows needs; None if the session's own are enough.
+
+    Spark never adds to the session's partitions, and may merge them down to one per core.
+    """
+    needed = min(math.ceil(total_rows / task_rows(spark)), MAX_SLICES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return needed if needed > min(partitions, spark.sparkContext.defaultParallelism) else None
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], total_rows: int) -> DataFrame:
+    """Prepare a grouping or join by keys with few rows each, so that its tasks stay small.
+
+    For many rows this takes the place of the step's own shuffle. Few rows are left as they are.
+    """
+    tasks = tasks_for(rows.sparkSession, total_rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
 
 
 def join_lookup(
