@@ -61,3 +61,18 @@ def test_copies_of_one_tick_do_not_meet_in_one_task(spark, configure):
     averaged = average_feeds(stack_feeds(rows, rows), for_pairing=True)
     assert most_rows(averaged, F.spark_partition_id()) < TASK_ROWS
     assert [row.seq for row in averaged.where("seq % 2 = 0").collect()] == [0, 0]
+
+
+@pytest.mark.parametrize("slice_rows", [100, 1_000])
+def test_history_is_paired_by_small_tasks(spark, busy_dir, configure, slice_rows):
+    configure("spark.tickloom.sliceRows", slice_rows)
+    pairs = JOBS["tick_analytics"](spark, busy_dir)
+    assert most_rows(pairs, F.spark_partition_id()) < 1.5 * TASK_ROWS
+    assert_same_rows(pairs, run_sql(statement("tick_analytics"), busy_dir))
+
+
+def test_a_symbol_below_a_cores_share_is_sliced_if_it_outgrows_a_task(spark, configure):
+    configure("spark.tickloom.taskRows", 40_000)
+    rows = ticks(spark, 700_000, "if(id % 10 = 0, 'BUSY', string(id % 1999))")
+    averaged = average_feeds(stack_feeds(rows, rows))
+    assert most_rows(averaged, F.spark_partition_id()) < 2 * 40_000
