@@ -1,13 +1,17 @@
 """The analytics jobs meet more ticks with more tasks, and return the same rows."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
+from tickloom.loads.ticks import receive
 from tickloom.operators.pairing import average_feeds, stack_feeds
 from tickloom.plans.catalog import jobs
 from tickloom.plans.sql import statement
-from tickloom.sources.dataset import write_table
+from tickloom.sources.dataset import read_feeds, write_table
 
 JOBS = jobs()
 TASK_ROWS = 1_000
@@ -76,3 +80,17 @@ def test_a_symbol_below_a_cores_share_is_sliced_if_it_outgrows_a_task(spark, con
     rows = ticks(spark, 700_000, "if(id % 10 = 0, 'BUSY', string(id % 1999))")
     averaged = average_feeds(stack_feeds(rows, rows))
     assert most_rows(averaged, F.spark_partition_id()) < 2 * 40_000
+
+
+def test_batches_are_paired_and_written_by_small_tasks(spark, busy_dir, configure):
+    configure("spark.tickloom.sliceRows", 100)
+    stored = JOBS["analytics_table_load"](spark, busy_dir)
+    assert most_rows(stored, F.input_file_name()) < TASK_ROWS
+    assert_same_rows(stored, run_sql(statement("analytics_table_load"), busy_dir))
+
+
+def test_received_records_are_stored_without_a_sort_by_folder(spark, busy_dir, warehouse):
+    stacked = stack_feeds(*read_feeds(spark, busy_dir))
+    with patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError("sorts its rows")):
+        receive(warehouse, stacked)
+    assert_same_rows(warehouse.existing("received_ticks").read().select(stacked.columns), stacked)
