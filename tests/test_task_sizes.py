@@ -12,6 +12,7 @@ from tickloom.operators.pairing import average_feeds, stack_feeds
 from tickloom.plans.catalog import jobs
 from tickloom.plans.sql import statement
 from tickloom.sources.dataset import read_feeds, write_table
+from tickloom.sources.tables import Table
 
 JOBS = jobs()
 TASK_ROWS = 1_000
@@ -94,3 +95,14 @@ def test_received_records_are_stored_without_a_sort_by_folder(spark, busy_dir, w
     with patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError("sorts its rows")):
         receive(warehouse, stacked)
     assert_same_rows(warehouse.existing("received_ticks").read().select(stacked.columns), stacked)
+
+
+def test_split_pairs_are_found_and_inserted_by_small_tasks(spark, busy_dir, configure):
+    configure("spark.tickloom.sliceRows", 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with patch.object(Table, "insert_new", autospec=True, side_effect=Table.insert_new) as insert:
+        inserted = JOBS["split_pair_recovery"](spark, busy_dir)
+    _, candidates, _ = insert.call_args.args
+    assert most_rows(candidates, F.spark_partition_id()) < TASK_ROWS
+    assert most_rows(inserted, F.input_file_name()) < TASK_ROWS
+    assert_same_rows(inserted, run_sql(statement("split_pair_recovery"), busy_dir))
