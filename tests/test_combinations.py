@@ -32,3 +32,10 @@ def test_no_task_makes_most_of_the_combinations(spark):
     made = join_combinations(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
     total, largest = made.agg(F.sum("count"), F.max("count")).first()
     assert total == 6000**2 and largest < total / 4
+
+
+def test_the_same_rows_always_get_the_same_grid(spark):
+    copies = spark.range(6000).selectExpr("id DIV 6000 AS key", "id")
+    left, right = copies.toDF("key", "a"), copies.toDF("key", "b")
+    first, *others = (join_combinations(left, right, ["key"]) for _ in range(6))
+    assert all(first.sameSemantics(other) for other in others)

@@ -57,7 +57,9 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotK
     tile_rows = int(setting(left.sparkSession, "sliceRows") or MAX_SLICE_ROWS)
     fraction = min(1.0, _SAMPLES_PER_SIDE / math.sqrt(tile_rows))
     lefts, rights = (
-        side.sample(fraction, seed=number).select(F.xxhash64(*keys).alias("key"), F.lit(number))
+        side.sample(fraction=fraction, seed=number).select(
+            F.xxhash64(*keys).alias("key"), F.lit(number)
+        )
         for number, side in enumerate((left, right))
     )
     sampled = lefts.union(rights).toDF("key", "side").groupBy("key")
