@@ -1,16 +1,23 @@
 """The loads read their rows few times, and odd rows come out as they would the long way."""
 
+import re
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tests.market import write_dataset
+from tests.market import message, write_dataset
+from tests.test_query_plans import explained
+from tickloom.feeds import FEEDS, PRICES
 from tickloom.loads.analytics import REFUSED_PAIRS
+from tickloom.operators.pairing import average_feeds
 from tickloom.plans.catalog import jobs
 from tickloom.plans.sql import statement
+from tickloom.sources.dataset import read_table
+from tickloom.streaming import refresh
 
 JOBS = jobs()
 START = datetime(2024, 3, 1)
@@ -71,3 +78,45 @@ def test_candidates_of_lower_batches_are_judged_again_after_a_backfill(spark, wa
     feeds(tmp_path / "in", [record(3, 6)], [])
     refused = JOBS["stored_key_conflicts"](spark, folder, warehouse.location)
     assert refused.select("price_seq", "conflict_kind").collect() == [(2, "already_stored")]
+
+
+def messages(spark, folder, offsets):
+    """Made-up ticks of both feeds, and after them a message without a payload that comes twice."""
+    ticks = [
+        message(feed.topic, n, {"symbol": f"S{n}", feed.measure: 1, "timestamp": START.isoformat()})
+        for feed in FEEDS
+        for n in offsets
+    ]
+    log = ticks + 2 * [message(PRICES.topic, offsets.stop, None)]
+    return read_table(spark, write_dataset(folder, {"feed_messages": log}), "feed_messages")
+
+
+def test_the_refresh_shuffles_ticks_once_for_their_averages(spark, warehouse, tmp_path):
+    plans = []
+
+    def average(*arguments):
+        plans.append(explained(averaged := average_feeds(*arguments)))
+        return averaged
+
+    with patch.object(refresh, "average_feeds", average):
+        refresh.Refresh(warehouse).process(messages(spark, tmp_path, range(20)), "first")
+    assert [len(re.findall(r"\bExchange ", plan)) for plan in plans] == [1]
+
+
+def test_the_quarantine_reads_only_the_bad_messages(spark, warehouse, tmp_path):
+    job, scanned = refresh.Refresh(warehouse), []
+    insert_new = job.quarantine.insert_new
+
+    def insert(rows, load):
+        files = rows.selectExpr("input_file_name()").distinct().collect()
+        scanned.append(sum(spark.read.parquet(path).count() for (path,) in files))
+        return insert_new(rows, load)
+
+    first = messages(spark, tmp_path / "first", range(20))
+    second = first.union(messages(spark, tmp_path / "second", range(21, 30)))
+    with patch.object(job.quarantine, "insert_new", insert):
+        for number, rows in enumerate([first, second, first.where("false")]):
+            job.process(rows, f"load-{number}")
+    assert scanned == [2, 2, 0]
+    assert job.run_log().select(*refresh.COUNTS).collect() == [(29, 29, 4, 29, 29)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

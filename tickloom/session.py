@@ -14,6 +14,8 @@ from tickloom.sources.filesystem import Folder
 
 SETTING_PREFIX = "spark.tickloom."
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 T = TypeVar("T")
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -76,6 +78,13 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _store(rows, folder)
 
 
+@contextmanager
+def staging_by(spark: SparkSession, flag: str) -> Iterator[Stage]:
+    """A ``staging`` that parts rows by a boolean column, so that either kind can be read alone."""
+    with shared_folder(spark).staging_child() as folder:
+        yield lambda rows: _store_by(rows, folder, flag)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. An error is raised once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -87,3 +96,15 @@ def _store(rows: DataFrame, parent: Folder) -> DataFrame:
     path = parent.fresh_child("rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _store_by(rows: DataFrame, parent: Folder, flag: str) -> DataFrame:
+    spark, path = rows.sparkSession, parent.fresh_child("rows").path
+    usual = spark.conf.get(_OPEN_WRITERS)
+    # A task sorts its rows by folder unless it may open more files than there are folders.
+    spark.conf.set(_OPEN_WRITERS, 3)
+    try:
+        rows.write.partitionBy(flag).parquet(path)
+    finally:
+        spark.conf.set(_OPEN_WRITERS, usual)
+    return spark.read.schema(rows.schema).parquet(path)

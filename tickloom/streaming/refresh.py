@@ -42,7 +42,7 @@ from tickloom.operators.messages import (
 from tickloom.operators.offsets import ARRIVAL_ORDER, cut_into_batches, from_positions
 from tickloom.operators.pairing import PAIR_VALUES, average_feeds, in_feed, pair_first_copies
 from tickloom.operators.spans import during
-from tickloom.session import Stage, run_together, staging
+from tickloom.session import Stage, run_together, staging, staging_by
 from tickloom.sources.jdbc import Database, DatabaseTable
 from tickloom.sources.tables import CHANGE, INSERT, UPDATE, Table
 from tickloom.sources.warehouse import ANALYTICS, QUARANTINE, RUN_COUNTS, Warehouse
@@ -52,6 +52,7 @@ COUNTS = ("price_rows", "volume_rows", "rejected_rows", "joined_rows", "analytic
 
 _SCOPE = ("run_start", "batch_id")
 _POSITION = ("partition_id", "msg_offset")
+_REJECTED = "is_rejected"
 
 
 @dataclass(frozen=True)
@@ -114,20 +115,21 @@ class Refresh(StreamJob):
         rows = spread(rows)
         if self.positions is not None:
             rows = from_positions(rows, self.positions)
-        with staging(self.warehouse.spark) as stage:
-            arrived = stage(self._with_runs(classify(rows, self.feeds)))
+        spark, classified = self.warehouse.spark, self._with_runs(classify(rows, self.feeds))
+        with staging(spark) as stage, staging_by(spark, _REJECTED) as stage_messages:
+            arrived = stage_messages(classified.withColumn(_REJECTED, F.col("reason").isNotNull()))
             stored = self._stored_runs(arrived, load, stage)
             if stored:
                 seen = stored.messages.select(*MESSAGE_KEY)
-                arrived = stage(arrived.join(seen, list(MESSAGE_KEY), "left_anti"))
-            ticks = self._averaged(arrived, stored)
+                arrived = stage_messages(arrived.join(seen, list(MESSAGE_KEY), "left_anti"))
+            ticks = self._averaged(arrived.drop(_REJECTED), stored)
             if self.analytics:
                 ticks = stage(ticks)
             writes = [partial(self._store_feed, feed, ticks, load) for feed in self.feeds]
             writes.append(partial(self._store_rejects, arrived, load))
             if self.analytics:
                 writes.append(partial(self._store_pairs, ticks, stored, load, stage))
-            tallies = [t for t in run_together(self.warehouse.spark, writes) if t is not None]
+            tallies = [t for t in run_together(spark, writes) if t is not None]
             counts = _sum_by_run(_union(tallies))
             moved = F.exists(F.array(*counts.drop("run_start").columns), lambda count: count != 0)
             self.counts.append(counts.where(moved).withColumn("load_name", F.lit(load)), load)
@@ -186,7 +188,9 @@ class Refresh(StreamJob):
         average = F.coalesce(PRICES.average, VOLUMES.average)
         moved = ~average.eqNullSafe(F.col("stored_average"))
         change = F.when(is_new, INSERT).when(moved, UPDATE)
-        averaged = average_feeds(well_formed(messages), _SCOPE, _POSITION)
+        # Spark drops a constant batch from the window's keys, and would then shuffle a second time.
+        scope = _SCOPE if self.rule.batch_messages else ["run_start"]
+        averaged = average_feeds(well_formed(messages), scope, _POSITION)
         return averaged.withColumns({"id": message_id(), CHANGE: change}).drop("stored_average")
 
     def _store_feed(self, feed: Feed, ticks: DataFrame, load: str) -> None:
@@ -194,7 +198,7 @@ class Refresh(StreamJob):
 
     def _store_rejects(self, arrived: DataFrame, load: str) -> DataFrame:
         """Quarantine the bad messages, and return what all new messages add to the run log."""
-        self.quarantine.insert_new(malformed(arrived), load)
+        self.quarantine.insert_new(malformed(arrived.where(_REJECTED)), load)
         return _message_tally(arrived)
 
     def _store_pairs(
