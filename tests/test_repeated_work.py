@@ -12,11 +12,12 @@ from tests.compare import assert_same_rows, run_sql
 from tests.market import message, write_dataset
 from tests.test_query_plans import explained
 from tickloom.feeds import FEEDS, PRICES
-from tickloom.loads.analytics import REFUSED_PAIRS
+from tickloom.loads.analytics import REFUSED_PAIRS, recover_split_pairs
 from tickloom.operators.pairing import average_feeds
 from tickloom.plans.catalog import jobs
 from tickloom.plans.sql import statement
 from tickloom.sources.dataset import read_table
+from tickloom.sources.warehouse import ANALYTICS, Warehouse
 from tickloom.streaming import refresh
 
 JOBS = jobs()
@@ -120,3 +121,29 @@ def test_the_quarantine_reads_only_the_bad_messages(spark, warehouse, tmp_path):
     assert scanned == [2, 2, 0]
     assert job.run_log().select(*refresh.COUNTS).collect() == [(29, 29, 4, 29, 29)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_first_load_and_its_recovery_average_the_ticks_once(spark, tmp_path):
+    prices = [record(seq, seq // 10, second=seq) for seq in range(1_000)]
+    volumes = [record(seq, (seq + 1) // 10, second=seq) for seq in range(1_000)]
+    folder = feeds(tmp_path, prices, volumes)
+    with reading(spark) as read:
+        inserted = JOBS["split_pair_recovery"](spark, folder)
+    assert read.rows < 5 * len(prices + volumes)
+    assert_same_rows(inserted, run_sql(statement("split_pair_recovery"), folder))
+
+
+def test_shared_halves_store_the_same_rows_as_separate_steps(spark, warehouse, tmp_path):
+    odd = [record(20, 1, symbol=None), record(21, 1, second=None), record(22, 1, symbol="TOOLONG")]
+    prices = [record(1, 3, value=None), record(2, 1), record(3, 1, 1, value=5.0), record(4, 2, 1)]
+    prices += [record(5, 1, 2, value=9.0), *2 * [record(6, 7, 3)], record(7, 1, 4)]
+    volumes = [record(1, 2, value=0.0), record(2, 2, 1), record(3, 3, 1), record(4, 2, 2)]
+    volumes += [record(5, None, 3, value=float("nan"))]
+    folder = feeds(tmp_path / "in", prices + odd, volumes + odd)
+    assert JOBS["split_pair_recovery"](spark, folder, warehouse.location).count() == 3
+
+    apart = Warehouse(spark, str(tmp_path / "apart"))
+    JOBS["analytics_table_load"](spark, folder, apart.location)
+    recover_split_pairs(apart.table(ANALYTICS), apart.existing("received_ticks").read())
+    tables = [each.table(ANALYTICS).read().drop("processed_at") for each in (warehouse, apart)]
+    assert_same_rows(*tables)

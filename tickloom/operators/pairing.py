split_pair_recovery: average and group a first load once

Symptom: Loading and recovering 3.1 million records read 23.0 million rows and shuffled 575 MB.
Evidence: The recovery repeated the load's sample, moving averages and both shuffles, then staged and looked up 1,459,665 pairs to insert 87,258.
Fix: When one delivery fills a new table, store each key's halves per batch once, load the paired ones and recover from the unpaired; size the insert's join by the stored rows too. Later runs work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 910 -> 701 s, shuffle 6.02 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 207 MB; at 6 GB of input CPU 3715 -> 2891 s, shuffle 37.05 -> 23.23 GB, spill 0.00 -> 0.00 GB, read 20.87 -> 21.07 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 907 -> 804 s, shuffle 5.69 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 277 -> 206 MB.

@@ -19,7 +19,7 @@ from tickloom.operators.series import Series, running_last
 from tickloom.operators.skew import in_bounded_tasks, task_rows
 from tickloom.operators.validation import accepted, reject_reason
 
-RATIO = "price_volume_ratio"
+RATIO, PAIRED = "price_volume_ratio", "_paired"
 PAIR_VALUES = (*PRICES.measures, PRICES.average, *VOLUMES.measures, VOLUMES.average, RATIO)
 
 
@@ -76,12 +76,14 @@ def pair_first_copies(
     *,
     per_feed: Sequence[str] = (),
     also: Sequence[Column] = (),
+    outer: bool = False,
 ) -> DataFrame:
     """One row per scope, symbol and time that both of the stacked feeds have, with the ratio.
 
     Each feed gives the measures and any moving average of its first copy by ``arrival``. Columns
     in ``per_feed`` are taken from both, as ``price_<name>`` and ``volume_<name>``, and ``also``
-    adds aggregates over all copies.
+    adds aggregates over all copies. ``outer`` keeps the keys that only one feed has too, and the
+    column ``PAIRED`` to tell them by.
     """
     present = set(ticks.columns)
     values = []
@@ -90,8 +92,9 @@ def pair_first_copies(
         for name, value in first_of([*own, *per_feed], arrival, in_feed(feed)).items():
             values.append(value.alias(name if name in own else f"{feed.name}_{name}"))
     paired = F.bool_or(in_feed(PRICES)) & F.bool_or(in_feed(VOLUMES))
-    grouped = ticks.groupBy(*TICK_SORT_KEY, *scope).agg(*values, *also, paired.alias("_paired"))
-    return grouped.where("_paired").drop("_paired").withColumn(RATIO, price_volume_ratio())
+    grouped = ticks.groupBy(*TICK_SORT_KEY, *scope).agg(*values, *also, paired.alias(PAIRED))
+    kept = grouped if outer else grouped.where(PAIRED).drop(PAIRED)
+    return kept.withColumn(RATIO, price_volume_ratio())
 
 
 def trades(prices: DataFrame, volumes: DataFrame) -> DataFrame:

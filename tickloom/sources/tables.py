@@ -238,13 +238,16 @@ class Table:
         """
         return self._write(rows, load, _APPEND)
 
-    def insert_new(self, rows: DataFrame, load: str) -> bool:
-        """Append the rows, one per key, whose key is not stored yet."""
+    def insert_new(self, rows: DataFrame, load: str, *, stored_rows: int = 0) -> bool:
+        """Append the rows, one per key, whose key is not stored yet.
+
+        If few rows are looked up among many, an estimate of those ``stored_rows`` adds tasks.
+        """
         if self.has_load(load) or not self.loads():
             return self.append(rows, load)
         with staging(self.spark) as stage:
             rows = stage(rows)
-            key, count = list(self.spec.key), rows.count()
+            key, count = list(self.spec.key), rows.count() + stored_rows
             stored = self.matching(rows, count=count)
             new = in_bounded_tasks(rows, key, count).join(stored, key, "left_anti")
             return self.append(new, load)
